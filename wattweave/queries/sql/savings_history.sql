@@ -1,0 +1,15 @@
+-- uses: daily_energy, minute_balance
+WITH calendar AS (
+    SELECT site_id, unnest(range(min(local_day), max(local_day), INTERVAL 1 DAY))::DATE AS local_day
+    FROM daily_energy
+    GROUP BY site_id
+), saved AS (
+    SELECT site_id, timezone('Europe/Berlin', minute_ts)::DATE AS local_day,
+           sum(round(saving_w * 10)) / 10 / 60000 AS kwh
+    FROM minute_balance
+    GROUP BY ALL
+)
+SELECT site_id, local_day, kwh_in, kwh_out, kwh_pv, round_even(coalesce(kwh, 0) * 10, 0) / 10 AS kwh_saved
+FROM calendar
+LEFT JOIN daily_energy USING (site_id, local_day)
+LEFT JOIN saved USING (site_id, local_day)
