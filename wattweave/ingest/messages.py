@@ -110,6 +110,11 @@ def routed_messages(messages: DataFrame, routes: Sequence[Route] = ROUTES) -> Da
     return route_messages(messages, routes).where(F.isnotnull("device"))
 
 
+def enrich_devices(messages: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add the ``site_id`` and ``room`` of each message's ``device``; the site is null for an unknown one."""
+    return lookup(messages, devices, "device", spread_by="seq")
+
+
 def decode_messages(
     messages: DataFrame, devices: DataFrame, zone: str = ZONE, routes: Sequence[Route] = ROUTES
 ) -> DataFrame:
@@ -126,7 +131,7 @@ def decode_messages(
     added = [name for name in rows.columns if name not in (*messages.columns, "document") and name[0] != "_"]
     # A generator keeps the optimiser from copying the decoding into each later filter.
     reading = F.inline(F.array(F.struct(*added, F.isnotnull("document").alias("_is_object"))))
-    located = lookup(rows.select(*messages.columns, reading), devices, "device", spread_by="seq")
+    located = enrich_devices(rows.select(*messages.columns, reading), devices)
     reason = (
         F.when(F.isnull("measurement"), "unrouted")
         .when(F.isnull("site_id"), "unknown_device")

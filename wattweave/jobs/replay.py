@@ -1,10 +1,13 @@
 """Backfill after the collector was down: merge a broker log into the store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattweave.ingest.messages import as_writes, decode_log, for_storage, refused
 from wattweave.operators.points import last_value, stack
+from wattweave.session import concurrently
 from wattweave.settings import ZONE
 from wattweave.sources.inputs import read_input
 from wattweave.sources.store import PointTable, Store
@@ -22,7 +25,10 @@ def replay_log(
     messages, devices = read_input(spark, "messages", messages_path), read_input(spark, "devices", devices_path)
     decoded = materialise(for_storage(decode_log(messages, devices, zone)))
     store.quarantine.append(refused(decoded))
-    return stack({table.measurement: _merge_into(table, as_writes(decoded, table.measurement)) for table in store.tables})
+    merges = {
+        table.measurement: partial(_merge_into, table, as_writes(decoded, table.measurement)) for table in store.tables
+    }
+    return stack(dict(zip(merges, concurrently(spark, *merges.values()), strict=True)))
 
 
 def _merge_into(table: PointTable, incoming: DataFrame) -> DataFrame:

@@ -45,5 +45,5 @@ def appliance_series(plug: DataFrame, solar_room: str = SOLAR_ROOM) -> DataFrame
 
 
 def filter_topics(messages: DataFrame, topic_filters: Iterable[str]) -> DataFrame:
-    """The messages that a client with these subscriptions would get, each once."""
+    """The messages that a client with these subscriptions would get; overlapping filters repeat none."""
     return messages.where(reduce(or_, (topic_matches("topic", each) for each in topic_filters), F.lit(False)))

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattweave.functions.timestamps import DAY, floor_time, slot_number
+from wattweave.functions.timestamps import DAY, add_seconds, floor_time, slot_number
 from wattweave.operators.points import last_value
+from wattweave.operators.series import Series, with_previous_row
 
 
 def resample(
@@ -32,6 +33,8 @@ def cut_at_midnight(spans: DataFrame, step: int) -> DataFrame:
     A device clock in 1970 makes one span of millions of slots. Its pieces can be spread over
     tasks before ``explode_slots`` lists them.
     """
+    if DAY % step:
+        raise ValueError(f"slots of {step} seconds do not fill a day")
     days = F.sequence(slot_number("first_slot", DAY), slot_number("last_slot", DAY))
     midnight = F.col("_day") * DAY
     piece = {
@@ -49,6 +52,20 @@ def explode_slots(pieces: DataFrame, step: int, label: str) -> DataFrame:
     return slots.drop("first_slot", "last_slot")
 
 
+def densify(slots: DataFrame, keys: Sequence[str], step: int, label: str) -> DataFrame:
+    """Add a row of nulls for each slot that ``resample`` left out between a series' first and last."""
+    series = Series(keys, label)
+    values = [name for name in slots.columns if name not in (*series.chunk_keys, label)]
+    spans = with_previous_row(slots, series).withColumns(
+        {"first_slot": F.coalesce(add_seconds(f"prev_{label}", step), label), "last_slot": F.col(label)}
+    )
+    dense = explode_slots(series.split(cut_at_midnight(spans, step)), step, "_slot")
+    is_occupied = F.col("_slot") == F.col(label)
+    return dense.select(
+        *keys, F.col("_slot").alias(label), *[F.when(is_occupied, F.col(name)).alias(name) for name in values]
+    )
+
+
 def align(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     """The full outer join of frames that each have one row per key and their own value columns.
 

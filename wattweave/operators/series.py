@@ -148,18 +148,29 @@ def _skipping_nulls(shift: str, value: str, window: WindowSpec) -> Column:
 
 
 def _nearest_rows(chunks: DataFrame, series: Series, before: Sequence[str], after: Sequence[str]) -> DataFrame:
-    """For each chunk and named column, the nearest row outside the chunk in which that column is set."""
-    payload = [name for name in chunks.columns if name not in series.chunk_keys]
-    edges, nearest = [], {}
-    for shift, pick, names in (("lag", F.max_by, before), ("lead", F.min_by, after)):
-        for name in names:
-            place = F.nvl2(name, series.order, F.lit(None))
-            edge = f"{shift}_{name}"
-            # Picking column by column, not the row as a struct, allows a hash aggregate.
-            edges.append(F.struct(*[pick(column, place).alias(column) for column in payload]).alias(edge))
-            nearest[edge] = _skipping_nulls(shift, f"nvl2({edge}.{name}, {edge}, null)", series.across_chunks)
-    neighbours = chunks.groupBy(*series.chunk_keys).agg(*edges).withColumns(nearest)
-    return neighbours.select(*series.chunk_keys, F.inline(F.array(*nearest))).where(F.isnotnull(series.order))
+    """For each chunk and named column, the nearest row outside the chunk in which that column is set.
+
+    The row travels column by column, not as a struct. That allows a hash aggregate, and lets the
+    optimiser prune the same columns here as in the chunks, without which they could not share a shuffle.
+    """
+    payload = [column for column in chunks.columns if column not in series.chunk_keys]
+    searches = [("lag", "max_by", name) for name in before] + [("lead", "min_by", name) for name in after]
+    edges, found = [], {column: [] for column in payload}
+    for number, (shift, pick, name) in enumerate(searches):
+        for column in payload:
+            edges.append(F.expr(f"{pick}({column}, nvl2({name}, {series.order}, null)) as _{number}_{column}"))
+            # The array lets a null value pass, while a chunk without such a row is skipped.
+            boxed = f"nvl2(_{number}_{series.order}, array(_{number}_{column}), null)"
+            found[column].append(_skipping_nulls(shift, boxed, series.across_chunks))
+    by_search = {column: F.array(*values) for column, values in found.items()}
+    return (
+        chunks.groupBy(*series.chunk_keys)
+        .agg(*edges)
+        .withColumns(by_search)
+        .selectExpr("*", f"explode(sequence(0, {len(searches) - 1})) as _search")
+        .selectExpr(*series.chunk_keys, *[f"{column}[_search][0] as {column}" for column in payload])
+        .where(F.isnotnull(series.order))
+    )
 
 
 def _compute(

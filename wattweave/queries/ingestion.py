@@ -1,12 +1,16 @@
 """Getting readings into the store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattweave.ingest.messages import METER_ROUTE, PLUG_ROUTE, decode_log, refused
+from wattweave.ingest.tagged_points import merge_fields, wide_points
 from wattweave.jobs import imports
 from wattweave.jobs.replay import replay_log
 from wattweave.queries.dataset import Dataset
-from wattweave.schemas import METER, PLUG
+from wattweave.schemas import METER, PLUG, Measurement
+from wattweave.session import concurrently
 from wattweave.sources.inputs import read_table, table_path
 from wattweave.sources.store import Store
 from wattweave.sources.workspace import new_folder
@@ -45,15 +49,21 @@ def ingest_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the broker log into a copy of both tables and tell what became of each point in it."""
     data, root = Dataset(spark, data_dir), new_folder(spark, "store")
-    for table in Store(spark, root).tables:
-        table.upsert(data.writes(table.measurement))
+    concurrently(spark, *[partial(table.upsert, data.writes(table.measurement)) for table in Store(spark, root).tables])
     outcomes = replay_log(spark, table_path(data_dir, "messages"), table_path(data_dir, "devices"), root)
     return outcomes.select(*_POINT_COLUMNS, "outcome")
 
 
 def upload_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and upsert points with free tags and fields, and return the stored fields."""
-    return imports.upload_points(read_table(spark, data_dir, "point_writes"), new_folder(spark, "uploads"))
+    table = imports.upload_points(read_table(spark, data_dir, "point_writes"), new_folder(spark, "uploads"))
+    return merge_fields(table.writes())
+
+
+def scan_measurement(spark: SparkSession, data_dir: str, measurement: Measurement = PLUG) -> DataFrame:
+    """Upload the tagged points and read one measurement back wide, with a column per tag and field."""
+    table = imports.upload_points(read_table(spark, data_dir, "point_writes"), new_folder(spark, "uploads"))
+    return wide_points(table.writes(measurement.name), measurement)
 
 
 def decode_meter_registers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,33 @@
 """Questions to the broker log."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattweave.ingest import messages as routing
 from wattweave.ingest.messages import METER_ROUTE, PLUG_ROUTE
+from wattweave.operators import filters
 from wattweave.plans import devices, traffic
 from wattweave.queries.dataset import RUN_TIME, Dataset
 from wattweave.sources.inputs import read_table
 
 
+def filter_topics(
+    spark: SparkSession, data_dir: str, topic_filters: Sequence[str] = ("tele/+/SENSOR", "+/status/switch:0")
+) -> DataFrame:
+    """The messages that a client with these subscriptions gets, by default the collector."""
+    return filters.filter_topics(read_table(spark, data_dir, "messages"), topic_filters).distinct()
+
+
+def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each message would go: its measurement, device, site and room, as far as they are known."""
+    data = Dataset(spark, data_dir)
+    routed = routing.route_messages(data.table("messages").select("seq", "topic").distinct())
+    located = routing.enrich_devices(routed, data.table("devices"))
+    return located.select("seq", "topic", "measurement", "device", "site_id", "room")
+
+
 def unknown_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices that send readings but are missing from the registry."""
     data = Dataset(spark, data_dir)

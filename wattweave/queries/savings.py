@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattweave.jobs.full_run import run_all
 from wattweave.jobs.report import ReportRequest, run_report
+from wattweave.operators.grid import dense_days
+from wattweave.operators.points import field_points
 from wattweave.plans import balance, energy
 from wattweave.queries.dataset import RUN_TIME, Dataset
 from wattweave.schemas import METER, PLUG, SOLAR
@@ -25,6 +27,28 @@ def messages_to_savings_report(spark: SparkSession, data_dir: str, run_time: dat
     return run_all(spark, messages, devices, new_folder(spark, "full-run"), ReportRequest(run_time)).days
 
 
+def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The savings report over the whole history, as one plan that stores nothing."""
+    return energy.daily_report(daily_energy(spark, data_dir), balance.daily_savings(Dataset(spark, data_dir).balance()))
+
+
+def daily_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Self-consumed and imported energy on every day of each site, summed from minutes; 0 on an empty day."""
+    savings = balance.daily_savings(Dataset(spark, data_dir).balance())
+    return dense_days(savings, ["site_id"]).fillna(0.0, subset=["kwh_saved", "kwh_import"])
+
+
+def daily_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters with which each meter opens each local day, as a bill would quote them."""
+    return energy.daily_openings(Dataset(spark, data_dir).writes(METER), METER.keys, METER.counters)
+
+
+def counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy that each plug has counted over its whole history; resets are not corrected."""
+    counted = field_points(Dataset(spark, data_dir).writes(PLUG), PLUG, "kwh_total")
+    return counted.groupBy(*PLUG.keys).agg(energy.counter_increase("kwh_total").alias("kwh"))
+
+
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import, export and production per site and local day, from the counters at each day's start."""
     data = Dataset(spark, data_dir)

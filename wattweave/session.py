@@ -1,9 +1,14 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Building a Spark session that suits these jobs, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # None of these changes a result, so the library also works in a session built elsewhere.
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,3 +27,13 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Get or create the session; without ``master`` the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("wattweave").config(map={**RECOMMENDED, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that the small stages of one leave no cores idle.
+
+    All of them end before the first failure is raised. Cancelling the caller's job group cancels them too.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [each.result() for each in running]

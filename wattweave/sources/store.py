@@ -22,7 +22,7 @@ class PointTable:
     """The writes of one measurement. Appending is an upsert, because readers merge writes into points."""
 
     def __init__(self, spark: SparkSession, path: str, measurement: Measurement) -> None:
-        self.measurement = measurement
+        self.path, self.measurement = path, measurement
         self.log = LogTable(spark, path, f"{measurement.schema}, origin string", "ts")
         without_fields = replace(measurement, gauges=(), counters=())
         self._deleted = LogTable(spark, f"{path.rstrip('/')}_deleted", without_fields.schema, "ts")
