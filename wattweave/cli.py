@@ -72,10 +72,13 @@ def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write estimates for the last day's missing meter and solar minutes."""
-    store, run_time = Store(spark, args.store), args.run_time or datetime.now(UTC)
-    repair_meter(spark, store.meter.path, run_time)
-    repair_solar(spark, store.plug.path, run_time, args.solar_room)
+    """Write estimates for the last day's missing meter minutes."""
+    repair_meter(spark, Store(spark, args.store).meter.path, args.run_time or datetime.now(UTC))
+
+
+def _repair_solar(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write estimates for the last day's missing solar minutes."""
+    repair_solar(spark, Store(spark, args.store).plug.path, args.run_time or datetime.now(UTC), args.solar_room)
 
 
 def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,7 +133,8 @@ _COMMANDS = {
     "ingest": (_ingest, ("messages", "devices", "store", "progress", "zone", "interval", "format")),
     "replay": (_replay, ("messages", "devices", "store", "zone")),
     "upload": (_upload, ("writes", "store")),
-    "repair": (_repair, ("store", "run-time", "solar-room")),
+    "repair": (_repair, ("store", "run-time")),
+    "repair-solar": (_repair_solar, ("store", "run-time", "solar-room")),
     "retract": (_retract, ("store",)),
     "report": (_report, ("store", "output", "run-time", "zone", "solar-room")),
     "run": (_run, ("messages", "devices", "output", "run-time", "zone", "solar-room")),

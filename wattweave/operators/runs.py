@@ -38,7 +38,8 @@ def summarise_runs(
     )
     # A piece without a label continues the run that an earlier chunk started.
     stitched = forward_fill(pieces, Series(series.keys, "_piece", series.chunk), "_run")
-    runs = stitched.groupBy(*series.keys, F.col("_run").alias("start_ts")).agg(
-        *[aggregate(name).alias(name) for name, (aggregate, _) in measures.items()]
+    runs = stitched.groupBy(*series.keys, "_run").agg(
+        F.min("_piece").alias("start_ts"),
+        *[aggregate(name).alias(name) for name, (aggregate, _) in measures.items()],
     )
-    return runs.where(F.col("n_rows") >= min_rows)
+    return runs.where(F.col("n_rows") >= min_rows).drop("_run")
