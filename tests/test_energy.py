@@ -78,7 +78,8 @@ def test_an_empty_day_blanks_the_day_before_and_the_last_day_is_dropped():
         ],
     )
     solar = writes(SOLAR, [(at("2024-06-09 22:00"), 0, 0, 20.0), (at("2024-06-10 22:00"), 0, 0, 22.4)])
-    report = energy.daily_report(energy.daily_energy(meter, solar), balance.daily_savings(balance.minute_balance(meter, solar)))
+    savings = balance.daily_savings(balance.minute_balance(meter, solar))
+    report = energy.daily_report(energy.daily_energy(meter, solar), savings)
     assert tuples(report) == [
         (1, date(2024, 6, 10), 4.0, 1.5, 2.4, 2.4),
         (1, date(2024, 6, 11), None, None, None, 0.0),

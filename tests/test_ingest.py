@@ -122,7 +122,8 @@ def test_tagged_points_are_cleaned_and_merged_whatever_the_order_of_tags():
         (6, 1, "link", [], None, NOW, NOW),
     ]
     checked = tagged_points.check_writes(frame("point_writes", rows))
-    assert tuples(checked.dropna(subset="reason"), "seq", "reason") == [(4, "no_measurement"), (5, "no_field"), (6, "no_field")]
+    rejected = checked.dropna(subset="reason")
+    assert tuples(rejected, "seq", "reason") == [(4, "no_measurement"), (5, "no_field"), (6, "no_field")]
     series = r"a\ b=x\,y\=\\,b=new"
     merged = tagged_points.merge_fields(tagged_points.field_writes(checked))
     assert tuples(merged, "tag_text", "ts", "field_name", "field_value") == [

@@ -112,7 +112,9 @@ def test_few_active_series_are_counted_exactly(spark, messy_dir):
 
 def test_many_active_series_are_counted_closely(spark):
     day = F.floor(F.col("id") / 100_000)
-    log = spark.range(300_000).select((F.col("id") - day * 50_000).alias("site_id"), F.timestamp_seconds(day * 86_400).alias("ts"))
+    log = spark.range(300_000).withColumns(
+        {"site_id": F.col("id") - day * 50_000, "ts": F.timestamp_seconds(day * 86_400)}
+    )
     counts = [row[1:] for row in tuples(catalog.active_series(catalog.daily_series_sketches({METER: log})))]
     assert counts == [pytest.approx((100_000, week), rel=0.03) for week in (100_000, 150_000, 200_000)]
 
@@ -138,7 +140,8 @@ def test_every_site_is_nearest_to_its_own_segment(spark, sample_dir, shapes):
     found = learning.cluster_load_profiles(spark, sample_dir).toPandas().set_index("site_id").sort_index()
     centres = shapes.groupby(found.cluster_id).mean()
     distances = pd.DataFrame({name: np.linalg.norm(shapes - centre, axis=1) for name, centre in centres.iterrows()})
-    assert list(centres.index) == [members.index.min() for _, members in found.groupby("cluster_id")] and len(centres) == 4
+    assert len(centres) == 4
+    assert list(centres.index) == [members.index.min() for _, members in found.groupby("cluster_id")]
     assert list(distances.idxmin(axis=1)) == list(found.cluster_id)
     assert list(distances.min(axis=1)) == pytest.approx(list(found.centre_distance), abs=1e-9)
 
@@ -150,7 +153,8 @@ def test_forecast_beats_the_mean_and_ignores_the_future(sample):
 
     tampered = log.withColumn("watt", F.col("watt") + (F.col("ts") >= TRAINING_CUTOFF).cast("int") * 1000)
     columns = ("site_id", "hour_ts", "forecast_w")
-    assert tuples(forecasts.forecast_hourly_power(tampered.repartition(5), TRAINING_CUTOFF), *columns) == tuples(honest, *columns)
+    misled = forecasts.forecast_hourly_power(tampered.repartition(5), TRAINING_CUTOFF)
+    assert tuples(misled, *columns) == tuples(honest, *columns)
 
 
 def test_neighbours_beat_a_plants_own_past_and_its_own_future_is_not_used(sample):
@@ -159,9 +163,11 @@ def test_neighbours_beat_a_plants_own_past_and_its_own_future_is_not_used(sample
     assert error_ratio(honest, "predicted_w", np.mean) < 0.4
 
     is_own = F.col("site_id") == honest.first().site_id
-    tampered = log.withColumn("watt_last", F.col("watt_last") + (is_own & (F.col("ts") >= TRAINING_CUTOFF)).cast("int") * 777)
+    own_future = is_own & (F.col("ts") >= TRAINING_CUTOFF)
+    tampered = log.withColumn("watt_last", F.col("watt_last") + own_future.cast("int") * 777)
     misled = forecasts.pv_from_neighbours(tampered, sites, TRAINING_CUTOFF)
-    assert tuples(misled.where(is_own), "hour_ts", "predicted_w") == tuples(honest.where(is_own), "hour_ts", "predicted_w")
+    columns = ("hour_ts", "predicted_w")
+    assert tuples(misled.where(is_own), *columns) == tuples(honest.where(is_own), *columns)
 
 
 def test_learned_fill_beats_the_counters_and_ignores_hidden_values(sample):
@@ -214,7 +220,8 @@ def test_a_heater_and_an_absence_stand_out_but_sunshine_and_outages_do_not():
 def test_planted_appliances_are_found_and_the_parts_add_up():
     meter, plugs, truth = [], [], np.zeros(4)
     for minute in range(2 * 1440):
-        ts, production = at("00:00") + timedelta(minutes=minute), round(max(-400 * math.cos(minute / 1440 * math.tau), 0))
+        ts = at("00:00") + timedelta(minutes=minute)
+        production = round(max(-400 * math.cos(minute / 1440 * math.tau), 0))
         parts = [80, 2000 * (30 <= minute % 240 < 34), 700 * (100 <= minute % 480 < 160), 300 * (minute % 90 < 20)]
         truth += np.array(parts) / 60_000
         meter.append((ts, sum(parts) - production, None, None))

@@ -29,7 +29,8 @@ def vector_frame(vectors):
 
 
 def test_each_field_keeps_its_newest_value():
-    log = writes(METER, [(at("10:00"), 420, None, None), (at("10:00"), 400, 10.01, None), (at("10:00"), 410, None, None)])
+    ts = at("10:00")
+    log = writes(METER, [(ts, 420, None, None), (ts, 400, 10.01, None), (ts, 410, None, None)])
     assert tuples(merge_points(log.union(log), METER), *METER.fields, "seq") == [(410, 10.01, None, 3)]
 
 
@@ -62,7 +63,7 @@ def test_percentiles_are_exact_positions():
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_a_table_too_large_to_broadcast_is_joined_with_salt(how):
-    facts = frame("seq int, key string", [(seq, ["hot", "hot", "cold", "unknown", None][seq % 5]) for seq in range(500)])
+    facts = frame("seq int, key string", enumerate(["hot", "hot", "cold", "unknown", None] * 100))
     table = frame("key string, value int", [("hot", 1), ("cold", None), ("unused", 3)])
     salted = lookup(facts, table, "key", spread_by="seq", how=how, broadcast_bytes=10)
     assert tuples(salted) == tuples(facts.join(table, "key", how))
@@ -101,6 +102,7 @@ def test_nearest_neighbours_are_exact_even_with_many_copies(n_rows, block_size):
     scores = (vectors @ vectors.T).round(11)
     np.fill_diagonal(scores, -math.inf)
     best = (-scores).argsort(axis=1, kind="stable")[:, : min(5, n_rows - 1)]
-    found = tuples(nearest_neighbours(vector_frame(vectors), 5, block_size=block_size), "id", "rank", "peer_id", "score")
+    neighbours = nearest_neighbours(vector_frame(vectors), 5, block_size=block_size)
+    found = tuples(neighbours, "id", "rank", "peer_id", "score")
     assert [row[:3] for row in found] == [(own, rank + 1, peer) for (own, rank), peer in np.ndenumerate(best)]
     assert [row[3] for row in found] == pytest.approx([scores[own, peer] for own, _, peer, _ in found])

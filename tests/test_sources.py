@@ -8,6 +8,7 @@ import pytest
 
 from tests.examples import METER_READINGS
 from tests.helpers import at, data_files, frame, tuples, writes
+from wattweave.jobs.exports import export_lines
 from wattweave.schemas import METER, PLUG
 from wattweave.sources import line_protocol, tsv, workspace
 from wattweave.sources.editions import Editions
@@ -55,7 +56,8 @@ def test_revisions_replace_and_withdraw_rows(spark, tmp_path):
 
 def test_any_measurement_name_can_be_stored(spark, tmp_path):
     names = ["plug", "Plug", "../up", "作業室", "x" * 500, "007"]
-    schema = "seq bigint, site_id bigint, measurement string, tag_text string, ts timestamp, field_name string, field_value double"
+    schema = "seq bigint, site_id bigint, measurement string, tag_text string, ts timestamp"
+    schema += ", field_name string, field_value double"
     table = FieldTable(spark, str(tmp_path))
     table.upsert(frame(schema, [(seq, 1, name, "", at("10:00"), "u", 1) for seq, name in enumerate(names)]))
     assert tuples(table.writes(), "seq", "measurement") == list(enumerate(names))
@@ -88,7 +90,11 @@ def test_unfinished_and_damaged_editions_do_not_count(spark, tmp_path):
 
 def test_tab_separated_text_survives_the_round_trip_in_order(spark, tmp_path):
     schema = "n int, ts timestamp, day date, x double, text string"
-    rows = [(1, at("10:00"), date(2024, 6, 10), 0.1 + 0.2, " a\tb "), (2, None, None, None, None), (3, None, None, 5e-4, "")]
+    rows = [
+        (1, at("10:00"), date(2024, 6, 10), 0.1 + 0.2, " a\tb "),
+        (2, None, None, None, None),
+        (3, None, None, 5e-4, ""),
+    ]
     tsv.write_tsv(frame(schema, rows[::-1]), f"{tmp_path}/out", order_by=["n"])
     assert tuples(tsv.read_tsv(spark, f"{tmp_path}/out", schema)) == rows
     lines = b"".join(path.read_bytes() for path in data_files(tmp_path)).split(b"\n")
@@ -96,22 +102,29 @@ def test_tab_separated_text_survives_the_round_trip_in_order(spark, tmp_path):
     assert lines[1].startswith(b"1\t2024-06-10T10:00:00Z\t2024-06-10\t") and lines[2] == b"2\t\t\t\t"
 
 
-def test_line_protocol_is_escaped_and_batched(spark, tmp_path):
-    plugs = [("a b,c=\\\nü", at("10:00"), 80, None, 0.0005), ("", at("10:01"), None, -1.5, None), ("x", at("10:02"), None, None, None)]
-    points = {PLUG: writes(PLUG, plugs), METER: writes(METER, METER_READINGS).coalesce(1)}
-    line_protocol.write_line_protocol(points, f"{tmp_path}/out", batch_size=2)
-    lines = [line for (line,) in tuples(line_protocol.read_line_protocol(spark, f"{tmp_path}/out"))]
+@pytest.mark.parametrize("batches_per_file", [1, 1000])
+def test_line_protocol_is_escaped_and_batched(spark, tmp_path, batches_per_file):
+    plugs = [
+        ("a b,c=\\\nü", at("10:00"), 80, None, 0.0005),
+        ("", at("10:01"), None, -1.5, None),
+        ("x", at("10:02"), None, None, None),
+    ]
+    path = f"{tmp_path}/out"
+    export_lines({PLUG: writes(PLUG, plugs), METER: writes(METER, METER_READINGS)}, path, 2, batches_per_file)
+    lines = [line for (line,) in tuples(line_protocol.read_lines(spark, path))]
     assert lines[0] == "meter,site_id=1 kwh_total_in=10.0,kwh_total_out=5.0,watt=100.0 1718013600"
     assert lines[5:] == [
         r"plug,room=a\ b\,c\=\\\nü,site_id=1 kwh_total=0.0005,watt_now=80.0 1718013600",
         "plug,site_id=1 watt_last=-1.5 1718013660",
     ]
-    assert max(len(path.read_bytes().splitlines()) for path in data_files(tmp_path)) == 2
+    assert max(len(batch.split("\n")) for (batch,) in tuples(line_protocol.read_batches(spark, path))) == 2
+    longest_file = max(len(file.read_bytes().strip().split(b"\n")) for file in data_files(path))
+    assert (longest_file == 2) == (batches_per_file == 1)
 
 
 def test_no_points_give_no_line_files(tmp_path):
-    line_protocol.write_line_protocol({METER: writes(METER, [])}, f"{tmp_path}/out")
-    assert data_files(tmp_path) == []
+    export_lines({METER: writes(METER, [(at("10:00"), None, None, None)])}, f"{tmp_path}/out")
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_definition, assert_same_table
 from tests.helpers import at, frame, tuples, write_table, writes
@@ -68,7 +69,9 @@ def deliver_roughly(spark, name, data_dir, folder):
 @pytest.fixture(scope="module")
 def rough_results(spark, messy_dir, tmp_path_factory):
     with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(deliver_roughly, spark, name, messy_dir, tmp_path_factory.mktemp(name)) for name in JOBS}
+        return {
+            name: pool.submit(deliver_roughly, spark, name, messy_dir, tmp_path_factory.mktemp(name)) for name in JOBS
+        }
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -122,7 +125,7 @@ def test_only_the_days_between_anchors_are_recomputed():
         [(site_id, date(2024, 6, day), True, anchor) for site_id in (1, 2) for day, anchor in anchors.items()],
     )
     days = gap_estimates.days_to_recompute(index, writes(METER, [(at("2024-06-06 12:00"), 1, 1, 1)]))
-    found = [(site_id, day.day, first and first.day) for site_id, day, first in tuples(days, "site_id", "day", "rewrite_from")]
+    found = tuples(days, "site_id", F.day("day"), F.day("rewrite_from"))
     assert found == [(1, 2, None), (1, 4, 3), (1, 5, 5), (1, 6, 6), (1, 9, 7), (1, 10, None), (1, 11, None)]
 
 
@@ -145,5 +148,6 @@ def test_a_few_late_readings_revise_estimates_as_a_full_run_would(spark, tmp_pat
     job = gap_estimates.GapEstimates(spark, str(tmp_path))
     job.apply(frame(METER.schema, log[:n_early]), 0)
     job.apply(frame(METER.schema, log[n_early:]), 1)
-    expected = meter_minutes(merge_points(frame(METER.schema, log), METER)).where("estimated").select(*job.read().columns)
+    minutes = meter_minutes(merge_points(frame(METER.schema, log), METER))
+    expected = minutes.where("estimated").select("site_id", "minute_ts", "watt")
     assert_same_table(job.read().toArrow(), expected.toArrow())

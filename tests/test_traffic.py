@@ -32,11 +32,16 @@ def test_every_short_filter_against_every_short_topic():
     for number, each in enumerate(filters):
         valid = each != "" and "a+" not in each and "#" not in each[:-1]
         expected.append((number, valid, sum(valid and matches(each, topic) for topic in topics)))
-    assert tuples(traffic.match_subscriptions(sent, subscriptions), "subscription_id", "is_valid", "n_messages") == expected
+    matched = traffic.match_subscriptions(sent, subscriptions)
+    assert tuples(matched, "subscription_id", "is_valid", "n_messages") == expected
 
 
 def test_inventory_descends_into_objects_but_not_arrays():
-    payloads = ['{"a":{"b":1,"c":{"d":{"e":null}}},"a.b":2.5,"list":[{"x":1}]}', '{"a":{"b":1},"a":{"b":"1"},"":true}', "{}"]
+    payloads = [
+        '{"a":{"b":1,"c":{"d":{"e":null}}},"a.b":2.5,"list":[{"x":1}]}',
+        '{"a":{"b":1},"a":{"b":"1"},"":true}',
+        "{}",
+    ]
     sent = frame("messages", [(seq, f"tele/{seq}/SENSOR", payload, NOW) for seq, payload in enumerate(payloads)])
     assert tuples(traffic.payload_key_inventory(sent), "key_path", "json_type", "n_messages") == [
         ("", "boolean", 1),
@@ -53,7 +58,9 @@ def test_inventory_descends_into_objects_but_not_arrays():
 def test_a_command_governs_until_the_next_valid_one():
     command, reading = "cmnd/m/TelePeriod", "tele/m/SENSOR"
     events = [(0, reading, ""), (0, command, "0010"), (0, reading, ""), (12, reading, ""), (13, command, "0")]
-    events += [(14, command, " 5"), (24.001, reading, ""), (9000, command, "60"), (9000, command, "30"), (9030, reading, "")]
-    sent = frame("messages", [(seq, topic, text, NOW + timedelta(seconds=s)) for seq, (s, topic, text) in enumerate(events)])
+    events += [(14, command, " 5"), (24.001, reading, "")]
+    events += [(9000, command, "60"), (9000, command, "30"), (9030, reading, "")]
+    rows = [(seq, topic, text, NOW + timedelta(seconds=second)) for seq, (second, topic, text) in enumerate(events)]
+    sent = frame("messages", rows)
     result = traffic.cadence_compliance(sent).withColumn("mean_interval_s", F.round("mean_interval_s", 6))
     assert tuples(result) == [(1, "m", 10, 3, 1, 12.0005), (7, "m", 60, 0, 0, None), (8, "m", 30, 1, 0, None)]

@@ -1,3 +1 @@
 """Ingest, repair and analyse the telemetry of electricity meters, smart plugs and solar plants."""
-
-__version__ = "0.1.0"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattweave.functions.timestamps import in_utc
 from wattweave.jobs import imports, maintenance
-from wattweave.jobs.exports import export_meter_range
+from wattweave.jobs.exports import export_lines, export_meter_range
 from wattweave.jobs.full_run import run_all
 from wattweave.jobs.repair import repair_meter, repair_solar
 from wattweave.jobs.replay import replay_log
@@ -18,7 +18,7 @@ from wattweave.queries import gaps, ingestion, learning, messages, quality, savi
 from wattweave.session import build_session
 from wattweave.settings import SOLAR_ROOM, ZONE
 from wattweave.sources.inputs import read_input
-from wattweave.sources.line_protocol import BATCH_SIZE, write_line_protocol
+from wattweave.sources.line_protocol import BATCH_SIZE, BATCHES_PER_FILE
 from wattweave.sources.store import Store
 from wattweave.sources.tsv import write_tsv
 from wattweave.streaming.collector import start_collector
@@ -49,7 +49,8 @@ _OPTIONS = {
     "solar-room": {"default": SOLAR_ROOM, "help": "room of the plug that measures production (%(default)s)"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "format": {"default": "parquet", "choices": ["parquet", "json"], "help": "format of the message files"},
-    "batch-size": {"default": BATCH_SIZE, "type": int, "help": "lines per file (%(default)s)"},
+    "batch-size": {"default": BATCH_SIZE, "type": int, "help": "lines per batch (%(default)s)"},
+    "batches-per-file": {"default": BATCHES_PER_FILE, "type": int, "help": "1 for a file per batch (%(default)s)"},
 }
 
 
@@ -106,8 +107,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export all points as line protocol."""
-    points = {table.measurement: table.points() for table in Store(spark, args.store).tables}
-    write_line_protocol(points, args.output, args.batch_size)
+    writes = {table.measurement: table.writes() for table in Store(spark, args.store).tables}
+    export_lines(writes, args.output, args.batch_size, args.batches_per_file)
 
 
 def _export_range(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,7 +140,7 @@ _COMMANDS = {
     "report": (_report, ("store", "output", "run-time", "zone", "solar-room")),
     "run": (_run, ("messages", "devices", "output", "run-time", "zone", "solar-room")),
     "compact": (_compact, ("store", "output")),
-    "export-lines": (_export_lines, ("store", "output", "batch-size")),
+    "export-lines": (_export_lines, ("store", "output", "batch-size", "batches-per-file")),
     "export-range": (_export_range, ("store", "output", "after", "before", "zone")),
 }
 

@@ -1,5 +1,7 @@
 """Rounding rules and the conversion of numbers to and from text."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,23 +76,19 @@ def format_plain_decimal(value: Column) -> Column:
 
     The JVM's own text serves while it has no exponent and too few digits to hold a surplus one.
     """
-    text = value.cast("string")
-    candidates = F.transform(
-        F.sequence(F.lit(0), F.lit(16)),
-        lambda decimals: F.printf(F.format_string("%%.%de", decimals), F.abs(value)),
-    )
-    faithful = F.filter(candidates, lambda candidate: candidate.try_cast("double") == F.abs(value))
+    text, magnitude = value.cast("string"), F.abs(value)
+    # Up to 15 digits only one decimal can read back as a normal double, so shorter ones need no trial.
+    decimals = F.sequence(F.when(magnitude < sys.float_info.min, 0).otherwise(14), F.lit(16))
+    candidates = F.transform(decimals, lambda n: F.printf(F.format_string("%%.%de", n), magnitude))
+    faithful = F.filter(candidates, lambda candidate: candidate.try_cast("double") == magnitude)
     unsigned = F.get(F.transform(F.slice(faithful, 1, 1), _without_exponent), 0)
-    return (
-        F.when((F.length(text) <= 16) & ~text.contains("E"), text)
-        .when(value < 0, F.concat(F.lit("-"), unsigned))
-        .otherwise(unsigned)
-    )
+    signed = F.concat(F.when(value < 0, "-").otherwise(""), unsigned)
+    return F.when((F.length(text) > 16) | text.contains("E"), signed).otherwise(text)
 
 
 def _without_exponent(scientific: Column) -> Column:
-    """``1.25e-03`` as ``0.00125``."""
-    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
+    """``1.2500e-03`` as ``0.00125``."""
+    digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
     exponent = F.substring_index(scientific, "e", -1).cast("int")
     zero = F.lit("0")
     padded = F.concat(F.repeat(zero, -exponent), digits, F.repeat(zero, exponent + 2 - F.length(digits)))

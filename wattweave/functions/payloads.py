@@ -1,27 +1,27 @@
 """Strict reading of JSON payloads, which tells missing keys, nulls, numbers and quoted numbers apart."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_document(messages: DataFrame) -> DataFrame:
-    """Add ``document``: the text or binary ``payload`` as a variant, null unless it is one JSON object.
+def parse_object(payload: Column) -> Column:
+    """A text or binary payload as a variant; null unless it is exactly one JSON object.
 
-    This lets the session accept repeated keys in variants, of which the last one counts.
+    Repeated keys make it null too, unless the session has ``spark.sql.variant.allowDuplicateKeys``.
     """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = F.col("payload").cast("string")
+    text = payload.cast("string")
     # The parser ignores whatever follows the first value. In an array that must end with the
     # payload's own hash, trailing text breaks the syntax or shows as a wrong last element.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    values = F.when(text.rlike(r"\A\s*\{"), F.from_json(sealed, "array<variant>", _STRICT))
-    intact = (F.size("_values") == 2) & (F.get("_values", 1).try_cast("bigint") == seal)
-    # A generator keeps the optimiser from copying the parse into each later filter.
-    parsed = messages.withColumn("_values", F.explode(F.array(values)))
-    return parsed.withColumn("document", F.when(intact, F.get("_values", 0))).drop("_values")
+    values = F.from_json(sealed, "array<variant>", _STRICT)
+
+    def first_if_intact(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1).try_cast("bigint") == seal), F.get(parsed, 0))
+
+    return F.when(text.rlike(r"\A\s*\{"), F.get(F.transform(F.array(values), first_if_intact), 0))
 
 
 def json_text(document: Column | str, path: str) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattweave.functions.numbers import parse_plain_decimal
 from wattweave.functions.timestamps import parse_utc
+from wattweave.operators.columns import with_columns_once
 from wattweave.operators.points import last_value
 from wattweave.schemas import METER
 
@@ -15,6 +16,7 @@ def check_lines(extract_files: DataFrame) -> DataFrame:
     """A row per data line with its time and fields, and the ``reason`` if it is rejected.
 
     Columns are found by their header names. ``line_no`` counts from 1, which is the header.
+    The lines are spread before they are parsed, so that one huge file does not hold up the job.
     """
     header = F.split(_without_return(F.substring_index("file_text", "\n", 1)), "\t")
     layouts = extract_files.withColumn("_header", header).withColumns(
@@ -26,22 +28,18 @@ def check_lines(extract_files: DataFrame) -> DataFrame:
     lines = (
         layouts.select("*", F.posexplode(F.split("file_text", "\n")).alias("_index", "line_text"))
         .drop("file_text", "_header")
+        .where((F.col("_index") > 0) & ~F.col("line_text").isin("", "\r"))
         .hint("rebalance")
         .withColumn("line_text", _without_return("line_text"))
-        .where((F.col("_index") > 0) & (F.col("line_text") != ""))
         .withColumn("_cells", F.split("line_text", "\t"))
     )
     cells = {name: F.get("_cells", f"_{name}_at") for name in _COLUMNS}
-    parsed = lines.withColumns(
-        {"ts": parse_utc(cells["time"]), **{field: parse_plain_decimal(cells[field]) for field in METER.fields}}
-    )
+    values = {"ts": parse_utc(cells["time"]), **{field: parse_plain_decimal(cells[field]) for field in METER.fields}}
     reason = F.when(F.size("_cells") != F.col("_n_cells"), "cell_count").when(F.isnull("ts"), "bad_time")
     for field in METER.fields:
         reason = reason.when((cells[field] != "") & F.isnull(field), "bad_number")
-    line_no = (F.col("_index") + 1).alias("line_no")
-    return parsed.select(
-        "file_id", "site_id", "written_at", line_no, "line_text", "ts", *METER.fields, reason.alias("reason")
-    )
+    checked = with_columns_once(lines.withColumns(values), {"reason": reason, "line_no": F.col("_index") + 1})
+    return checked.select("file_id", "site_id", "written_at", "line_no", "line_text", *values, "reason")
 
 
 def merge_lines(checked: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from wattweave.functions.energy import minute_watts, wh_to_kwh
 from wattweave.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER
-from wattweave.functions.payloads import json_number, json_text, with_document
+from wattweave.functions.payloads import json_number, json_text, parse_object
 from wattweave.functions.timestamps import epoch_to_instant, local_to_instant
 from wattweave.functions.topics import device_in_topic
+from wattweave.operators.columns import with_columns_once
 from wattweave.operators.joins import lookup
 from wattweave.schemas import METER, PLUG, Measurement
 from wattweave.settings import ZONE
@@ -47,9 +48,9 @@ def decode_meter(messages: DataFrame, document: Column, zone: str) -> DataFrame:
 
 
 def decode_plug(messages: DataFrame, document: Column, _zone: str) -> DataFrame:
-    """Read a plug payload. Beside the stored fields this gives ``watt_history`` and ``temperature_c``.
+    """Read a plug payload. Beside the stored fields this gives ``mwh_history`` and ``temperature_c``.
 
-    The history lists the mean power of the running minute, which is still changing, and then of
+    The history lists the energy of the running minute, which is still changing, and then of
     the minutes before it. So its second entry is the last full minute.
     """
     extracted = messages.withColumns(
@@ -59,21 +60,20 @@ def decode_plug(messages: DataFrame, document: Column, _zone: str) -> DataFrame:
         }
     )
     entries = F.transform("_entries", lambda entry: F.to_json(entry))
-    milliwatt_hours = F.transform(entries, lambda text: json_number(text, quoted=PLAIN_DECIMAL))
     converted = extracted.withColumns(
         {
             "watt_now": json_number(F.col("_power"), quoted=PLAIN_DECIMAL),
-            "watt_history": F.transform(milliwatt_hours, minute_watts),
+            "mwh_history": F.transform(entries, lambda text: json_number(text, quoted=PLAIN_DECIMAL)),
             "temperature_c": json_number(F.col("_celsius")),
             "_total_wh": json_number(F.col("_total_wh")),
             "_epoch": json_number(F.col("_epoch"), quoted=PLAIN_INTEGER),
         }
     )
-    whole_history = (F.size("watt_history") >= 2) & F.forall("watt_history", F.isnotnull)
+    whole_history = (F.size("mwh_history") >= 2) & F.forall("mwh_history", F.isnotnull)
     valid = F.isnotnull("watt_now") & F.isnotnull("_total_wh") & whole_history
     return converted.withColumns(
         {
-            "watt_last": F.get("watt_history", 1),
+            "watt_last": minute_watts(F.get("mwh_history", 1)),
             "kwh_total": wh_to_kwh(F.col("_total_wh")),
             "_ts": F.when(valid, epoch_to_instant(F.col("_epoch"))),
         }
@@ -110,6 +110,12 @@ def routed_messages(messages: DataFrame, routes: Sequence[Route] = ROUTES) -> Da
     return route_messages(messages, routes).where(F.isnotnull("device"))
 
 
+def with_document(messages: DataFrame) -> DataFrame:
+    """Add ``document``, the parsed payload. This lets the session accept repeated keys, of which the last counts."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_columns_once(messages, {"document": parse_object(F.col("payload"))})
+
+
 def enrich_devices(messages: DataFrame, devices: DataFrame) -> DataFrame:
     """Add the ``site_id`` and ``room`` of each message's ``device``; the site is null for an unknown one."""
     return lookup(messages, devices, "device", spread_by="seq")
@@ -129,9 +135,8 @@ def decode_messages(
         rows = route.decoder(rows, own_document, zone).withColumn("ts", F.coalesce("ts", "_ts"))
 
     added = [name for name in rows.columns if name not in (*messages.columns, "document") and name[0] != "_"]
-    # A generator keeps the optimiser from copying the decoding into each later filter.
-    reading = F.inline(F.array(F.struct(*added, F.isnotnull("document").alias("_is_object"))))
-    located = enrich_devices(rows.select(*messages.columns, reading), devices)
+    reading = {"_is_object": F.isnotnull("document"), **{name: rows[name] for name in added}}
+    located = enrich_devices(with_columns_once(rows, reading).select(*messages.columns, *reading), devices)
     reason = (
         F.when(F.isnull("measurement"), "unrouted")
         .when(F.isnull("site_id"), "unknown_device")
@@ -171,11 +176,12 @@ def as_writes(decoded: DataFrame, measurement: Measurement) -> DataFrame:
 def for_storage(decoded: DataFrame) -> DataFrame:
     """Only what the store keeps: the fields of accepted messages and the text of refused ones."""
     texts = {name: F.nvl2("reason", name, F.lit(None)) for name in ("topic", "payload")}
-    return decoded.withColumns(texts).drop("device", "watt_history", "temperature_c")
+    return decoded.withColumns(texts).drop("device", "mwh_history", "temperature_c")
 
 
 def live_power(messages: DataFrame) -> DataFrame:
     """The power in each meter message, cut to whole watts. Displays need no registry, time or counters."""
     parsed = with_document(routed_messages(messages, [METER_ROUTE]))
     watt = json_number(json_text("document", _METER_PATHS["watt"])).try_cast("int")
-    return parsed.select("seq", "device", "received_at", F.explode(F.array(watt)).alias("watt")).dropna(subset="watt")
+    powers = with_columns_once(parsed, {"watt": watt}).where(F.isnotnull("watt"))
+    return powers.select("seq", "device", "received_at", "watt")

@@ -1,6 +1,8 @@
 """Handing readings to other tools."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -8,8 +10,9 @@ from wattweave.functions.timestamps import format_local, format_utc
 from wattweave.operators.filters import time_range
 from wattweave.operators.points import merge_points
 from wattweave.operators.series import Series, with_row_numbers
-from wattweave.schemas import METER
+from wattweave.schemas import METER, Measurement
 from wattweave.settings import ZONE
+from wattweave.sources.line_protocol import BATCH_SIZE, BATCHES_PER_FILE, to_lines, write_batches
 from wattweave.sources.tsv import read_tsv, write_tsv
 
 
@@ -31,3 +34,17 @@ def export_meter_range(
     )
     write_tsv(rows, path)
     return read_tsv(rows.sparkSession, path, rows.schema)
+
+
+def export_lines(
+    writes: Mapping[Measurement, DataFrame],
+    path: str,
+    batch_size: int = BATCH_SIZE,
+    batches_per_file: int = BATCHES_PER_FILE,
+) -> None:
+    """Write the points of these measurements as batches of line protocol; without any, not even a folder."""
+    filled = {kind: rows.dropna(how="all", subset=list(kind.fields)) for kind, rows in writes.items()}
+    if all(rows.isEmpty() for rows in filled.values()):
+        return
+    lines = [to_lines(merge_points(rows, kind), kind) for kind, rows in filled.items()]
+    write_batches(reduce(DataFrame.union, lines), path, batch_size, batches_per_file)

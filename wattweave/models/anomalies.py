@@ -64,7 +64,10 @@ def unusual_days(
     )
     score = F.col("score")
     verdict = (
-        F.when(F.isnull(score), "learning").when(score > max_score, "high").when(score < -max_score, "low").otherwise("normal")
+        F.when(F.isnull(score), "learning")
+        .when(score > max_score, "high")
+        .when(score < -max_score, "low")
+        .otherwise("normal")
     )
     return (
         days.withColumn("departure", excess - F.median(excess).over(site))

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from wattweave.functions.energy import household_load, watt_minutes_to_kwh
 from wattweave.functions.numbers import clip_lower, share
-from wattweave.functions.timestamps import HOUR, MINUTE, seconds_between
-from wattweave.operators.grid import align
-from wattweave.operators.ranks import small_group_percentile
+from wattweave.functions.timestamps import HOUR, MINUTE, seconds_between, slot_number
+from wattweave.operators.filters import appliance_series
 from wattweave.operators.runs import summarise_runs
 from wattweave.operators.series import Series, with_previous_row
 from wattweave.settings import MAX_HOUSEHOLD_W, SOLAR_ROOM
@@ -36,15 +35,15 @@ def disaggregate(meter_minutes: DataFrame, plug_minutes: DataFrame, solar_room:
     ``kind`` is ``plug`` (the component is the room), ``appliance`` (discovered, with its
     ``typical_w`` and ``n_runs``), ``always_on`` or ``other``.
     """
-    minutes = materialise(_split_off_plugs(meter_minutes, plug_minutes, solar_room))
-    plugs = (
-        minutes.select("site_id", "plug_scale", F.inline("plugs"))
-        .groupBy("site_id", F.col("room").alias("component"))
-        .agg(watt_minutes_to_kwh(F.sum(F.col("watt_last") * F.col("plug_scale"))).alias("kwh"))
-        .withColumn("kind", F.lit("plug"))
-    )
-    rest = minutes.select(*_MINUTE_KEYS, "rest_w")
-    unmetered = _always_on_and_variable(rest).unionByName(discover_appliances(appliance_cycles(rest)), True)
+    plausible = plug_minutes.where(F.col("watt_last").between(0, MAX_HOUSEHOLD_W))
+    room_days = plausible.groupBy(*_MINUTES.chunk_keys, "room").agg(F.sum("watt_last").alias("room_w"))
+    # As one job, both parts read the plugs from the same shuffle.
+    parts = materialise(_condense(_unmetered_load(meter_minutes, plausible, solar_room)).unionByName(room_days, True))
+    stretches, room_days = parts.where(F.isnull("room_w")), parts.where(F.isnotnull("room_w"))
+
+    plugs = _plug_energy(stretches, appliance_series(room_days, solar_room))
+    cycles = appliance_cycles(stretches.where(F.isnotnull("minute_ts")).select(*_MINUTE_KEYS, "rest_w"))
+    unmetered = _always_on_and_variable(stretches).unionByName(discover_appliances(cycles), allowMissingColumns=True)
 
     # Steps can overstate an appliance, but all of them together cannot have used more than was left.
     site = Window.partitionBy("site_id")
@@ -96,41 +95,72 @@ def discover_appliances(cycles: DataFrame) -> DataFrame:
     appliances = (
         bins.withColumn("level", level)
         .groupBy("site_id", "level")
-        .agg((F.sum("sum_w") / F.sum("n_runs")).alias("typical_w"), F.sum("n_runs").alias("n_runs"), F.sum("kwh").alias("kwh"))
+        .agg(
+            (F.sum("sum_w") / F.sum("n_runs")).alias("typical_w"),
+            F.sum("n_runs").alias("n_runs"),
+            F.sum("kwh").alias("kwh"),
+        )
         .where(F.col("n_runs") >= _MIN_RUNS)
     )
     name = F.format_string("about %d W", F.round("typical_w", -1).cast("bigint"))
     return appliances.withColumns({"kind": F.lit("appliance"), "component": name}).drop("level")
 
 
-def _split_off_plugs(meter_minutes: DataFrame, plug_minutes: DataFrame, solar_room: str) -> DataFrame:
-    """Per minute with a plausible load: its appliance ``plugs``, and the ``rest_w`` that they leave.
-
-    Where plugs report more than the load, ``plug_scale`` brings them down to it.
-    """
+def _unmetered_load(meter_minutes: DataFrame, plug_minutes: DataFrame, solar_room: str) -> DataFrame:
+    """Each minute's plausible load in two parts: ``plugs_w``, which plugs account for, and ``rest_w``."""
     watt, is_solar = F.col("watt_last"), F.col("room").eqNullSafe(solar_room)
-    plugs = (
-        plug_minutes.where(watt.between(0, MAX_HOUSEHOLD_W))
+    minutes = (
+        meter_minutes.select(*_MINUTE_KEYS, "watt")
+        .unionByName(plug_minutes, allowMissingColumns=True)
         .groupBy(*_MINUTE_KEYS)
         .agg(
-            F.sum(F.when(is_solar, watt)).alias("pv_w"),
-            F.sum(F.when(~is_solar, watt)).alias("plugs_w"),
-            F.collect_list(F.when(~is_solar, F.struct("room", watt))).alias("plugs"),
+            F.max("watt").alias("meter_w"),
+            F.zeroifnull(F.sum(F.when(is_solar, watt))).alias("pv_w"),
+            F.zeroifnull(F.sum(F.when(~is_solar, watt))).alias("plugs_w"),
         )
+        .where(F.abs("meter_w") <= MAX_HOUSEHOLD_W)
+    )
+    load_w = household_load(F.col("meter_w"), F.col("pv_w"))
+    plugs_w = F.least(load_w, "plugs_w")
+    return minutes.select(*_MINUTE_KEYS, plugs_w.alias("plugs_w"), (load_w - plugs_w).alias("rest_w"))
+
+
+def _condense(minutes: DataFrame) -> DataFrame:
+    """Keep the minutes beside a change or a day's edge, and sum each hour's others under a null ``minute_ts``."""
+    rest_w, window = F.col("rest_w"), _MINUTES.within_chunk
+    before, after = (F.abs(rest_w - shift(rest_w).over(window)) <= _DRIFT_W for shift in (F.lag, F.lead))
+    marked = minutes.withColumns(
+        {
+            "hour": slot_number("minute_ts", HOUR),
+            "minute_ts": F.when(before & after, None).otherwise(F.col("minute_ts")),
+        }
     )
-    load_w, plugs_w = household_load(F.col("watt"), F.zeroifnull("pv_w")), F.zeroifnull("plugs_w")
+    sums = [F.sum(name).alias(name) for name in ("plugs_w", "rest_w")]
+    return marked.groupBy(*_MINUTE_KEYS, "hour").agg(F.count("*").alias("n_minutes"), *sums)
+
+
+def _plug_energy(stretches: DataFrame, room_days: DataFrame) -> DataFrame:
+    """The load that plugs account for, shared out day by day in proportion to what each room reported."""
+    days = _MINUTES.chunk_keys
+    accounted = stretches.groupBy(*days).agg(F.sum("plugs_w").alias("accounted_w"))
+    portion = share("room_w", F.sum("room_w").over(Window.partitionBy(*days)))
     return (
-        align(_MINUTE_KEYS, meter_minutes.select(*_MINUTE_KEYS, "watt"), plugs)
-        .where(F.abs("watt") <= MAX_HOUSEHOLD_W)
-        .select(*_MINUTE_KEYS, "plugs", _fitting(load_w, plugs_w).alias("plug_scale"), clip_lower(load_w - plugs_w).alias("rest_w"))
+        room_days.withColumn("portion", portion)
+        .join(accounted, days)
+        .groupBy("site_id", F.col("room").alias("component"))
+        .agg(watt_minutes_to_kwh(F.sum(F.col("accounted_w") * F.zeroifnull("portion"))).alias("kwh"))
+        .withColumn("kind", F.lit("plug"))
     )
 
 
-def _always_on_and_variable(rest: DataFrame) -> DataFrame:
-    """Per site, the energy below and above each day's low level, as the kinds ``always_on`` and ``other``."""
-    days = rest.groupBy(*_MINUTES.chunk_keys).agg(
-        F.least(small_group_percentile("rest_w", 5) * F.count("*"), F.sum("rest_w")).alias("floor"),
-        F.sum("rest_w").alias("all"),
+def _always_on_and_variable(stretches: DataFrame) -> DataFrame:
+    """Per site, the energy below and above each day's quietest hour, as the kinds ``always_on`` and ``other``."""
+    hours = stretches.groupBy(*_MINUTES.chunk_keys, "hour").agg(
+        F.sum("n_minutes").alias("n_minutes"), F.sum("rest_w").alias("rest_w")
+    )
+    level_w = F.min(F.col("rest_w") / F.col("n_minutes"))
+    days = hours.groupBy(*_MINUTES.chunk_keys).agg(
+        F.least(level_w * F.sum("n_minutes"), F.sum("rest_w")).alias("floor"), F.sum("rest_w").alias("all")
     )
     sites = days.groupBy("site_id").agg(
         watt_minutes_to_kwh(F.sum("floor")).alias("always_on"),

@@ -72,7 +72,8 @@ def pv_from_neighbours(solar_writes: DataFrame, sites: DataFrame, cutoff: dateti
     )
     all_hours = Window.partitionBy("site_id")
     overall = gain(F.sum("output").over(all_hours), F.sum("sunshine").over(all_hours), F.col("pv_peak_w"))
-    gains = history.select("site_id", "hour", "baseline_w", gain(F.col("output"), F.col("sunshine"), overall).alias("gain"))
+    hourly = gain(F.col("output"), F.col("sunshine"), overall)
+    gains = history.select("site_id", "hour", "baseline_w", hourly.alias("gain"))
     predicted_w = _repeatable(clip_lower(F.col("sky") * F.col("gain"))).alias("predicted_w")
     scored = future.where(F.isnotnull("sky")).join(gains, ["site_id", "hour"])
     return scored.select("site_id", "hour_ts", "actual_w", "baseline_w", predicted_w)

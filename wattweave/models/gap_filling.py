@@ -74,7 +74,8 @@ def describe_gaps(points: DataFrame, is_hidden: Column) -> DataFrame:
     before, after = F.col("prev_watt"), F.col("next_watt")
     progress = seconds_between("prev_watt_at", "minute_ts") / seconds_between("prev_watt_at", "next_watt_at")
     imported, exported = (F.col("next_opening")[name] - F.col("prev_closing")[name] for name in METER.counters)
-    counted_w = rate_to_watts((imported - F.zeroifnull(exported)) / seconds_between("prev_closing.ts", "next_opening.ts"))
+    counted_s = seconds_between("prev_closing.ts", "next_opening.ts")
+    counted_w = rate_to_watts((imported - F.zeroifnull(exported)) / counted_s)
     miss_w = F.zeroifnull(counted_w - (before + after) / 2)
     return edges.where(is_hidden & F.isnotnull("actual_w")).select(
         "site_id",

@@ -12,7 +12,8 @@ def normal_power_range(meter_writes: DataFrame, n_deviations: float = 5, block_s
     """Each meter's power once values far from the mean have been discarded again and again until none is left."""
 
     def next_bounds(kept: Column, _whole: Column) -> tuple[Column, Column]:
-        centre, margin = mean(kept), deviation(kept) * n_deviations
+        # A value exactly on the limit stays, however the deviation was rounded.
+        centre, margin = mean(kept), deviation(kept) * (n_deviations + 1e-11)
         return F.greatest(kept.low, centre - margin), F.least(kept.high, centre + margin)
 
     points = field_points(meter_writes, METER, "watt")

@@ -78,7 +78,8 @@ def _search(seekers: DataFrame, members: DataFrame, k: int, block_size: int) ->
     )
     seeks = F.col("seeks")
     sides = {"seeker_block": seeks, "member_block": ~seeks}
-    sizes = rows.groupBy("cell").agg(*[F.ceil(F.count_if(side) / block_size).alias(name) for name, side in sides.items()])
+    n_blocks = [F.ceil(F.count_if(side) / block_size).alias(name) for name, side in sides.items()]
+    sizes = rows.groupBy("cell").agg(*n_blocks)
     placed = rows.join(sizes.where(F.least(*sides) > 0), "cell")
     for name, side in sides.items():
         own, every = F.array(F.pmod(F.hash("id"), name)), F.sequence(F.lit(0), F.col(name) - 1)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattweave.operators.columns import with_columns_once
 from wattweave.operators.ranks import value_counts
 from wattweave.sources.workspace import materialise, stage
 
@@ -39,9 +40,8 @@ def settle_range(
     large = blocks.where(F.col("n_blocks") > 1)
     if not large.isEmpty():
         settled = settled.unionByName(_settle_across_blocks(large, next_bounds))
-    # A generator evaluates the loop once, however many of its fields are used afterwards.
-    states = settled.select("group.*", "whole", F.inline(F.array("state")))
-    return states.select(*keys, "whole", "inside", "n_moves")
+    states = with_columns_once(settled, {"final": F.col("state")})
+    return states.select("group.*", "whole", "final.inside", "final.n_moves")
 
 
 def mean(summary: Column) -> Column:
@@ -103,7 +103,8 @@ def _combine(summaries: Column, finish: Callable[[Column], Column] | None = None
         gap = F.try_divide(left.total, left.n) - F.try_divide(right.total, right.n)
         between = F.coalesce(F.try_divide(F.pow(gap, 2.0) * left.n * right.n, n), F.lit(0.0))
         scatter = left.scatter + right.scatter + between
-        return _summary(n, left.total + right.total, scatter, F.least(left.low, right.low), F.greatest(left.high, right.high))
+        low, high = F.least(left.low, right.low), F.greatest(left.high, right.high)
+        return _summary(n, left.total + right.total, scatter, low, high)
 
     zero, unknown = F.lit(0.0), F.lit(None).cast("double")
     return F.aggregate(summaries, _summary(zero.cast("bigint"), zero, zero, unknown, unknown), add, finish)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattweave.functions.timestamps import utc_day
 from wattweave.operators.points import stack
 from wattweave.schemas import Measurement
+from wattweave.sources.workspace import materialise
 
 # 2**14 registers: about 8 kB a day and a standard error below one percent.
 _SKETCH_BITS = 14
@@ -15,6 +16,7 @@ _SKETCH_BITS = 14
 
 def measurement_catalog(fields: DataFrame) -> DataFrame:
     """Per measurement and field of merged tagged points: its series, its points and the range of its values."""
+    fields = materialise(fields)
     described = fields.groupBy("measurement", "field_name").agg(
         F.count_distinct("site_id", "tag_text").alias("n_series"),
         F.count("*").alias("n_points"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattweave.functions.energy import minute_watts
 from wattweave.functions.timestamps import DAY, MINUTE, add_seconds, floor_time, local_day, seconds_between, utc_offset
 from wattweave.operators.ranks import ranked_percentile, value_counts, with_ranks
 from wattweave.settings import ZONE
@@ -14,13 +15,13 @@ def recover_plug_minutes(plug_messages: DataFrame) -> DataFrame:
 
     The message closest to a minute is believed; ``recovered`` says that its own message was lost.
     """
-    entries = plug_messages.select("site_id", "room", "seq", "ts", F.posexplode("watt_history").alias("age", "watt"))
+    entries = plug_messages.select("site_id", "room", "seq", "ts", F.posexplode("mwh_history").alias("age", "mwh"))
     minute_ts = add_seconds(floor_time("ts", MINUTE), F.col("age") * -MINUTE).alias("minute_ts")
     return (
         entries.where(F.col("age") > 0)
         .groupBy("site_id", "room", minute_ts)
         .agg(
-            F.max_by("watt", F.struct(F.negative("age"), "seq")).alias("watt"),
+            minute_watts(F.max_by("mwh", F.struct(F.negative("age"), "seq"))).alias("watt"),
             (F.min("age") > 1).alias("recovered"),
         )
     )

@@ -13,7 +13,15 @@ from wattweave.functions.energy import sum_kwh
 from wattweave.functions.numbers import clip_lower, round_half_even, share
 from wattweave.functions.timestamps import QUARTER_HOUR, add_seconds, floor_time, local_day, seconds_between
 from wattweave.operators.filters import appliance_series, solar_series
-from wattweave.operators.grid import align, cut_at_midnight, dense_days, drop_last_day, explode_slots, resample, tomorrow
+from wattweave.operators.grid import (
+    align,
+    cut_at_midnight,
+    dense_days,
+    drop_last_day,
+    explode_slots,
+    resample,
+    tomorrow,
+)
 from wattweave.operators.points import first_written, last_written
 from wattweave.operators.series import Series, with_nearest_values, with_previous_row
 from wattweave.plans.gaps import meter_minutes

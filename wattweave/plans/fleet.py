@@ -21,7 +21,8 @@ def solar_plants(sites: DataFrame) -> DataFrame:
 def area_net_load(minutes: DataFrame, sites: DataFrame) -> DataFrame:
     """Import and export per area and minute. Sites without a known area form the null area."""
     watt = F.col("watt")
-    located = lookup(minutes.where(F.isnotnull(watt)), sites.select("site_id", "area"), "site_id", spread_by="minute_ts")
+    areas = sites.select("site_id", "area")
+    located = lookup(minutes.where(F.isnotnull(watt)), areas, "site_id", spread_by="minute_ts")
     return located.groupBy("area", "minute_ts").agg(
         F.count("*").alias("n_sites"),
         F.count_if("estimated").alias("n_estimated"),
@@ -77,7 +78,8 @@ def area_outages(meter_writes: DataFrame, sites: DataFrame, min_sites: int = 3,
 
     Outages are never compared with each other: each start and end moves a running count by one.
     """
-    lifetimes = real_readings(meter_writes).groupBy("site_id").agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
+    lifetime = (F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
+    lifetimes = real_readings(meter_writes).groupBy("site_id").agg(*lifetime)
     changes = (
         _starts_and_ends(lifetimes, "active")
         .unionByName(_starts_and_ends(outages(meter_writes), "out"), allowMissingColumns=True)

@@ -64,7 +64,8 @@ def daily_coverage(meter_writes: DataFrame, solar_writes: DataFrame, zone: str =
 
     An hour's minutes are the bits of one number, so repeats vanish before the shuffle.
     """
-    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(slot_number("ts", MINUTE), 60).cast("int"))
+    minute_of_hour = F.pmod(slot_number("ts", MINUTE), 60).cast("int")
+    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), minute_of_hour)
     hours = (
         meter_writes.unionByName(solar_writes, allowMissingColumns=True)
         .groupBy("site_id", local_day("ts", zone).alias("local_day"), slot_number("ts", HOUR))

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattweave.functions.payloads import json_type, with_document
+from wattweave.functions.payloads import json_type
 from wattweave.functions.timestamps import QUARTER_HOUR, in_utc, instant, seconds_between, slot_number
-from wattweave.functions.topics import device_in_topic, is_valid_filter, topic_levels
-from wattweave.ingest.messages import METER_ROUTE, routed_messages
+from wattweave.functions.topics import device_in_topic, is_valid_filter, topic_level, topic_levels
+from wattweave.ingest.messages import METER_ROUTE, routed_messages, with_document
 from wattweave.operators.joins import lookup
 from wattweave.operators.series import Series, with_nearest_values
 from wattweave.sources.workspace import materialise
@@ -71,7 +71,8 @@ def match_subscriptions(messages: DataFrame, subscriptions: DataFrame) -> DataFr
     )
     shape = ["depth", "wildcards", "open_ended"]
     levels = topic_levels("topic")
-    masked = F.zip_with(F.slice(levels, 1, "depth"), "wildcards", lambda level, wild: F.when(wild, "+").otherwise(level))
+    leading = F.slice(levels, 1, "depth")
+    masked = F.zip_with(leading, "wildcards", lambda level, is_wild: F.when(is_wild, "+").otherwise(level))
     matches = (
         topic_traffic(messages)
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(levels))))
@@ -79,7 +80,7 @@ def match_subscriptions(messages: DataFrame, subscriptions: DataFrame) -> DataFr
         .where(F.col("open_ended") | (F.col("depth") == F.size(levels)))
         .withColumn("masked", masked)
         .join(filters, [*shape, "masked"])
-        .where(~(F.col("topic").startswith("$") & F.col("topic_filter").rlike("^[+#]")))
+        .where(~(F.col("topic").startswith("$") & topic_level("topic_filter", 0).isin("+", "#")))
     )
     traffic = matches.groupBy("subscription_id").agg(
         F.sum("n_messages").alias("n_messages"),
@@ -97,7 +98,8 @@ def payload_key_inventory(messages: DataFrame) -> DataFrame:
     apart, a level at a time until no object is left.
     """
     parsed = with_document(routed_messages(messages).distinct()).where(F.isnotnull("document"))
-    specimens = parsed.groupBy("measurement", "device", F.sha2(F.schema_of_variant("document"), 256).alias("shape")).agg(
+    shape = F.sha2(F.schema_of_variant("document"), 256).alias("shape")
+    specimens = parsed.groupBy("measurement", "device", shape).agg(
         F.count("*").alias("n_messages"),
         F.min("received_at").alias("first_seen"),
         F.any_value("document").alias("value"),
@@ -145,12 +147,13 @@ def cadence_compliance(messages: DataFrame, tolerance_s: int = 2) -> DataFrame:
     )
     linked = with_nearest_values(timeline, Series(["device"], "place", "quarter"), before=["command", "reading"])
     follows_reading = F.col("reading") & (F.col("prev_reading_at") > F.col("prev_command_at"))
+    interval_s = seconds_between("prev_reading_at.received_at", "place.received_at")
     governed = linked.select(
         F.nvl2("command", "place.seq", "prev_command_at.seq").alias("seq"),
         "device",
         F.coalesce("command", "prev_command").alias("period_s"),
         "reading",
-        F.when(follows_reading, seconds_between("prev_reading_at.received_at", "place.received_at")).alias("interval_s"),
+        F.when(follows_reading, interval_s).alias("interval_s"),
     )
     return (
         governed.where(F.isnotnull("seq"))

@@ -110,7 +110,8 @@ def peak_demand(minutes: DataFrame, zone: str = ZONE, n_peaks: int = 3) -> DataF
     )
     by_demand = Window.partitionBy("site_id", "month_start").orderBy(F.desc("demand_w"), "quarter_ts")
     peak_no = F.row_number().over(by_demand).alias("peak_no")
-    return quarters.select("site_id", "month_start", peak_no, "quarter_ts", "demand_w").where(F.col("peak_no") <= n_peaks)
+    ranked = quarters.select("site_id", "month_start", peak_no, "quarter_ts", "demand_w")
+    return ranked.where(F.col("peak_no") <= n_peaks)
 
 
 def storable_surplus(minutes: DataFrame, zone: str = ZONE) -> DataFrame:

@@ -3,10 +3,12 @@ WITH events AS (
            if(topic LIKE 'cmnd/%', try_cast(payload AS INTEGER), NULL) AS period_s
     FROM messages
     WHERE regexp_full_match(topic, 'tele/[^/]*/SENSOR')
-       OR (regexp_full_match(topic, 'cmnd/[^/]*/TelePeriod') AND regexp_full_match(payload, '[0-9]{1,4}') AND period_s > 0)
+       OR (regexp_full_match(topic, 'cmnd/[^/]*/TelePeriod')
+           AND regexp_full_match(payload, '[0-9]{1,4}') AND period_s > 0)
 ), governed AS (
     SELECT *, last_value(if(period_s IS NULL, NULL, seq) IGNORE NULLS) OVER w AS command,
-           if(period_s IS NULL AND lag(period_s) OVER w IS NULL, epoch_us(received_at) - epoch_us(lag(received_at) OVER w), NULL)
+           CASE WHEN period_s IS NULL AND lag(period_s) OVER w IS NULL
+                THEN epoch_us(received_at) - epoch_us(lag(received_at) OVER w) END
                AS interval_us
     FROM events
     WINDOW w AS (PARTITION BY device ORDER BY received_at, seq)

@@ -1,13 +1,16 @@
 WITH files AS (
-    SELECT *, [string_split(regexp_replace(line, '\r$', ''), chr(9)) FOR line IN string_split(file_text, chr(10))] AS lines
+    SELECT *,
+           [string_split(regexp_replace(line, '\r$', ''), chr(9)) FOR line IN string_split(file_text, chr(10))] AS lines
     FROM extract_files
 ), lines AS (
-    SELECT site_id, written_at, file_id, lines[1] AS header, unnest(lines) AS cells, generate_subscripts(lines, 1) AS line_no
+    SELECT site_id, written_at, file_id, lines[1] AS header,
+           unnest(lines) AS cells, generate_subscripts(lines, 1) AS line_no
     FROM files
 ), named AS (
     SELECT site_id, (written_at, file_id, line_no) AS age,
            cells[list_position(header, 'time')] AS clock,
-           [coalesce(cells[list_position(header, field)], '') FOR field IN ['watt', 'kwh_total_in', 'kwh_total_out']] AS measures
+           [coalesce(cells[list_position(header, field)], '')
+            FOR field IN ['watt', 'kwh_total_in', 'kwh_total_out']] AS measures
     FROM lines
     WHERE line_no > 1 AND len(cells) = len(header)
 )

@@ -1,7 +1,8 @@
 WITH filters AS (
     SELECT subscription_id, string_split(topic_filter, '/') AS levels,
            topic_filter <> '' AND list_bool_and(
-               [NOT regexp_matches(level, '[+#]') OR level = '+' OR (level = '#' AND i = len(levels)) FOR level, i IN levels]
+               [NOT regexp_matches(level, '[+#]') OR level = '+' OR (level = '#' AND i = len(levels))
+                FOR level, i IN levels]
            ) AS is_valid,
            array_to_string(
                [CASE level WHEN '+' THEN '/[^/]*' WHEN '#' THEN '(?s:/.*)?' ELSE '/' || regexp_escape(level) END

@@ -6,7 +6,8 @@ WITH openings AS (
     GROUP BY ALL
 ), households AS (
     SELECT site_id, local_day,
-           if(site_id IN (SELECT site_id FROM plug_points WHERE room = 'balcony'), round(kwh_in - kwh_out + kwh_pv, 3), kwh_in)
+           CASE WHEN site_id IN (SELECT site_id FROM plug_points WHERE room = 'balcony')
+                THEN round(kwh_in - kwh_out + kwh_pv, 3) ELSE kwh_in END
                AS kwh_household
     FROM daily_energy
 )

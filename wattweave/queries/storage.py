@@ -13,7 +13,7 @@ from wattweave.operators import points
 from wattweave.plans import catalog
 from wattweave.queries.dataset import RUN_TIME, Dataset
 from wattweave.schemas import METER, PLUG, SOLAR
-from wattweave.sources.line_protocol import BATCH_SIZE, read_line_protocol, write_line_protocol
+from wattweave.sources.line_protocol import BATCH_SIZE, read_lines
 from wattweave.sources.workspace import new_folder
 
 
@@ -58,8 +58,8 @@ def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_line_protocol(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Export all points as batches of line protocol and read the lines back."""
     data, path = Dataset(spark, data_dir), new_folder(spark, "lines")
-    write_line_protocol({kind: data.points(kind) for kind in (METER, PLUG)}, path, batch_size)
-    return read_line_protocol(spark, path)
+    exports.export_lines({kind: data.writes(kind) for kind in (METER, PLUG)}, path, batch_size)
+    return read_lines(spark, path)
 
 
 def export_meter_range(
@@ -69,7 +69,8 @@ def export_meter_range(
     before: datetime = datetime(2024, 10, 29, tzinfo=UTC),
 ) -> DataFrame:
     """Export a range of meter points for spreadsheets, by default the days around the autumn clock change."""
-    return exports.export_meter_range(Dataset(spark, data_dir).writes(METER), new_folder(spark, "export"), after, before)
+    writes = Dataset(spark, data_dir).writes(METER)
+    return exports.export_meter_range(writes, new_folder(spark, "export"), after, before)
 
 
 def cached_pv_extract(

@@ -13,7 +13,8 @@ from wattweave.operators.points import merge_points
 from wattweave.plans.gaps import meter_minutes
 from wattweave.schemas import METER
 from wattweave.sources.tables import RevisedTable
-from wattweave.streaming.base import LiveTable, cached
+from wattweave.sources.workspace import materialise
+from wattweave.streaming.base import LiveTable
 from wattweave.streaming.views import SlotView
 
 _SITE_DAY = ["site_id", "day"]
@@ -48,19 +49,18 @@ class GapEstimates(LiveTable):
     def apply(self, batch: DataFrame, revision: int) -> None:
         self._index.apply(batch, revision)
         log, day = self._index.writes, F.col("day")
-        with cached(days_to_recompute(self._index.read(), batch)) as stretches:
-            writes = log.read(log.days_near(stretches, day=day)).withColumnRenamed("utc_day", "day")
-            in_stretch = writes.join(stretches.select(*_SITE_DAY, "stretch"), _SITE_DAY)
-            points = merge_points(in_stretch, METER, F.max("stretch").alias("stretch"))
-            estimates = meter_minutes(points, ["site_id", "stretch"]).where("estimated")
-
-            stale_days = stretches.select("site_id", F.explode(F.sequence("rewrite_from", "day")).alias("day"))
-            stored = self._table.read(self._table.log.days_near(stale_days, day=day), before=revision)
-            outdated, current = (
-                minutes.withColumn("day", utc_day("minute_ts")).join(stale_days, _SITE_DAY, "left_semi")
-                for minutes in (stored, estimates)
-            )
-            self._table.replace(outdated, current, revision)
+        stretches = materialise(days_to_recompute(self._index.read(), batch))
+        writes = log.read(log.days_near(stretches, day=day)).withColumn("day", utc_day("ts"))
+        points = merge_points(writes.join(stretches, _SITE_DAY), METER, F.max("stretch").alias("stretch"))
+        estimates = meter_minutes(points, ["site_id", "stretch"]).where("estimated")
+
+        stale_days = stretches.select("site_id", F.explode(F.sequence("rewrite_from", "day")).alias("day"))
+        stored = self._table.read(self._table.log.days_near(stale_days, day=day), before=revision)
+        outdated, current = (
+            minutes.withColumn("day", utc_day("minute_ts")).join(stale_days, _SITE_DAY, "left_semi")
+            for minutes in (stored, estimates)
+        )
+        self._table.replace(outdated, current, revision)
 
     def read(self) -> DataFrame:
         return self._table.read()

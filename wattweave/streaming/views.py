@@ -54,7 +54,8 @@ class SlotView(LiveTable):
             history = self.writes.read(earlier_days).withColumn(self.label, self.slot()).join(needed, keys, "left_semi")
             rows = self.summarise(history.select(*self.source.columns).unionByName(batch.select(*self.source.columns)))
             stored = self.table.read(self.table.log.days_near(affected), before=revision)
-            self.table.replace(stored.join(affected, keys, "left_semi"), rows.join(affected, keys, "left_semi"), revision)
+            outdated = stored.join(affected, keys, "left_semi")
+            self.table.replace(outdated, rows.join(affected, keys, "left_semi"), revision)
         else:
             self.table.upsert(self.summarise(batch), revision)
         self.writes.append(batch)
