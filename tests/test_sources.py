@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from tests.examples import METER_READINGS
-from tests.helpers import at, data_files, frame, tuples, writes
+from tests.helpers import arrow_table, at, data_files, frame, tuples, writes
 from wattweave.jobs.exports import export_lines
 from wattweave.schemas import METER, PLUG
+from wattweave.session import concurrently
 from wattweave.sources import line_protocol, tsv, workspace
 from wattweave.sources.editions import Editions
 from wattweave.sources.store import FieldTable, PointTable
@@ -28,16 +29,28 @@ def test_points_lie_in_folders_by_day_and_only_needed_days_are_read(spark, tmp_p
     assert tuples(table.points()) == []
     extremes = [(at("0001-01-01 00:00"), 1, 1, 1), (at("9999-12-31 23:59:59"), 2, 2, 2)]
     table.upsert(writes(METER, METER_READINGS + extremes))
-    assert table.log.days() == [date(1, 1, 1), date(2024, 6, 10), date(9999, 12, 31)]
+    folders = [path.parent.name for path in data_files(tmp_path)]
+    assert folders == ["utc_day=0001-01-01", "utc_day=2024-06-10", "utc_day=9999-12-31"]
     assert tuples(table.points(), "ts", *METER.fields) == sorted(METER_READINGS + extremes)
     recent = table.writes_since(at("10:03"))
     assert recent.count() == 4 and len(recent.inputFiles()) == 2
 
 
+def test_different_jobs_can_write_to_one_table_at_the_same_time(spark, tmp_path):
+    table = PointTable(spark, str(tmp_path), METER)
+
+    def keep_writing(job, site_id):
+        for reading in METER_READINGS:
+            table.upsert(spark.createDataFrame(arrow_table(METER.schema, [(1, site_id, *reading)])), job)
+
+    concurrently(spark, lambda: keep_writing("ingest", 1), lambda: keep_writing("repair", 2))
+    assert table.writes().count() == 10
+
+
 def test_a_deleted_point_can_be_written_again(spark, tmp_path):
     table = PointTable(spark, f"{tmp_path}/plug", PLUG)
     table.upsert(writes(PLUG, [(None, at("10:00"), 1, 1, None), ("office", at("10:00"), 2, 2, 2)]))
-    table.delete(table.points().where("room is null"))
+    table.delete(table.points().where("room is null"), job="clean-up")
     assert tuples(table.points(), "room") == [("office",)]
     table.upsert(writes(PLUG, [(None, at("10:00"), None, None, 3)], first_seq=5))
     assert tuples(table.points(), "room", *PLUG.fields) == [(None, None, None, 3), ("office", 2, 2, 2)]

@@ -100,15 +100,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish both tables anew with one row per point."""
-    for table in Store(spark, args.store).tables:
-        print(maintenance.compact(table.writes(), table.measurement, f"{args.output}/{table.measurement.name}").path)
+    """Publish the store anew with one row per point, and print its new root."""
+    print(maintenance.compact(spark, Store(spark, args.store).writes(), args.output).root)
 
 
 def _export_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export all points as line protocol."""
-    writes = {table.measurement: table.writes() for table in Store(spark, args.store).tables}
-    export_lines(writes, args.output, args.batch_size, args.batches_per_file)
+    export_lines(Store(spark, args.store).writes(), args.output, args.batch_size, args.batches_per_file)
 
 
 def _export_range(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -9,26 +9,25 @@ from wattweave.plans.catalog import daily_series_sketches
 from wattweave.plans.quality import stale_estimates
 from wattweave.schemas import METER, Measurement
 from wattweave.sources.editions import Editions
-from wattweave.sources.store import PointTable
+from wattweave.sources.store import PointTable, Store
 from wattweave.sources.workspace import materialise
 
 
-def compact(writes: DataFrame, measurement: Measurement, folder: str) -> PointTable:
-    """Publish a table with one write per point, which any job can use in place of the old one.
+def compact(spark: SparkSession, writes: Mapping[Measurement, DataFrame], folder: str) -> Store:
+    """Publish a store with one write per point, which any job can use in place of the old one.
 
-    The old table is only read, so a stop midway loses nothing.
+    The old store is only read, so a stop midway loses nothing.
     """
-    spark = writes.sparkSession
-    points = merge_points(writes, measurement)
-    edition = Editions(spark, folder).publish(lambda path: PointTable(spark, path, measurement).upsert(points))
-    return PointTable(spark, edition.path, measurement)
+    points = {kind: merge_points(rows, kind) for kind, rows in writes.items()}
+    edition = Editions(spark, folder).publish(lambda root: Store(spark, root).upsert(points))
+    return Store(spark, edition.path)
 
 
 def retract_stale_estimates(spark: SparkSession, table_path: str) -> DataFrame:
     """Delete the estimates of a meter table that late readings have overtaken, and return them."""
     table = PointTable(spark, table_path, METER)
     stale = materialise(stale_estimates(table.points()))
-    table.delete(stale)
+    table.delete(stale, job="retract")
     return stale.drop("seq")
 
 

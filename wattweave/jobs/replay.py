@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattweave.functions.timestamps import utc_day
 from wattweave.ingest.messages import as_writes, decode_log, for_storage, refused
 from wattweave.operators.points import last_value, stack
 from wattweave.session import concurrently
 from wattweave.settings import ZONE
 from wattweave.sources.inputs import read_input
 from wattweave.sources.store import PointTable, Store
+from wattweave.sources.tables import distinct_days
 from wattweave.sources.workspace import materialise
 
 
@@ -24,7 +26,7 @@ def replay_log(
     store = Store(spark, store_root)
     messages, devices = read_input(spark, "messages", messages_path), read_input(spark, "devices", devices_path)
     decoded = materialise(for_storage(decode_log(messages, devices, zone)))
-    store.quarantine.append(refused(decoded))
+    store.quarantine(refused(decoded), job="replay")
     merges = {
         table.measurement: partial(_merge_into, table, as_writes(decoded, table.measurement)) for table in store.tables
     }
@@ -35,7 +37,8 @@ def _merge_into(table: PointTable, incoming: DataFrame) -> DataFrame:
     measurement = table.measurement
     fields = measurement.fields
     old = {field: f"old_{field}" for field in ("seq", *fields)}
-    stored = table.writes(table.log.days_near(incoming)).withColumnsRenamed(old)
+    days = distinct_days(incoming, utc_day("ts"))
+    stored = table.writes(lambda day: day in days).withColumnsRenamed(old)
     points = (
         incoming.unionByName(stored, allowMissingColumns=True)
         .groupBy(*measurement.keys, "ts")
@@ -51,5 +54,5 @@ def _merge_into(table: PointTable, incoming: DataFrame) -> DataFrame:
     decided = points.withColumns({**merged, "outcome": outcome, "seq": F.greatest("seq", F.col("old_seq") + 1)})
     # The outcomes must be fixed before the table changes under them.
     outcomes = materialise(decided.select(*measurement.columns, "outcome"))
-    table.upsert(outcomes.where(F.col("outcome") != "unchanged"), origin="replay")
+    table.upsert(outcomes.where(F.col("outcome") != "unchanged"), job="replay")
     return outcomes

@@ -1,7 +1,5 @@
 """Getting readings into the store."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wattweave.ingest.messages import METER_ROUTE, PLUG_ROUTE, decode_log, refused
@@ -10,7 +8,6 @@ from wattweave.jobs import imports
 from wattweave.jobs.replay import replay_log
 from wattweave.queries.dataset import Dataset
 from wattweave.schemas import METER, PLUG, Measurement
-from wattweave.session import concurrently
 from wattweave.sources.inputs import read_table, table_path
 from wattweave.sources.store import Store
 from wattweave.sources.workspace import new_folder
@@ -34,7 +31,7 @@ def decode_plug_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every meter or plug message that ingest refuses, with the reason, and read them back."""
     data, store = Dataset(spark, data_dir), Store(spark, new_folder(spark, "store"))
-    store.quarantine.append(refused(decode_log(data.table("messages"), data.table("devices"))))
+    store.quarantine(refused(decode_log(data.table("messages"), data.table("devices"))))
     return store.refused()
 
 
@@ -49,7 +46,7 @@ def ingest_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the broker log into a copy of both tables and tell what became of each point in it."""
     data, root = Dataset(spark, data_dir), new_folder(spark, "store")
-    concurrently(spark, *[partial(table.upsert, data.writes(table.measurement)) for table in Store(spark, root).tables])
+    Store(spark, root).upsert({kind: data.writes(kind) for kind in (METER, PLUG)})
     outcomes = replay_log(spark, table_path(data_dir, "messages"), table_path(data_dir, "devices"), root)
     return outcomes.select(*_POINT_COLUMNS, "outcome")
 

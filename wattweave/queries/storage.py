@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattweave.functions.timestamps import utc_day
 from wattweave.ingest.tagged_points import check_writes, field_writes, merge_fields
 from wattweave.jobs import exports, maintenance
 from wattweave.jobs.report import ReportRequest, cached_extract
@@ -19,8 +20,9 @@ from wattweave.sources.workspace import new_folder
 
 def compact_meter_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the meter log with one row per point, in a folder per day, and read it back."""
-    table = maintenance.compact(Dataset(spark, data_dir).writes(METER), METER, new_folder(spark, "compacted"))
-    return table.log.read().select("site_id", "ts", "utc_day", *METER.fields, F.col("seq").alias("last_seq"))
+    store = maintenance.compact(spark, {METER: Dataset(spark, data_dir).writes(METER)}, new_folder(spark, "compacted"))
+    day, last_seq = utc_day("ts").alias("utc_day"), F.col("seq").alias("last_seq")
+    return store.meter.writes().select("site_id", "ts", day, *METER.fields, last_seq)
 
 
 def retract_stale_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

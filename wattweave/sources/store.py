@@ -1,8 +1,9 @@
 """The telemetry store: a table of writes per measurement, and the messages that ingest refused."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from wattweave.functions.timestamps import in_utc, instant
 from wattweave.operators.points import merge_points, stack
 from wattweave.schemas import METER, PLUG, Measurement
+from wattweave.session import concurrently
 from wattweave.sources import files
-from wattweave.sources.tables import LogTable, append_partitioned, no_rows
+from wattweave.sources.tables import SharedLog, append_partitioned, no_rows
 
 QUARANTINE_SCHEMA = (
     "seq bigint, measurement string, reason string, topic string, payload string, received_at timestamp"
@@ -23,31 +25,29 @@ class PointTable:
 
     def __init__(self, spark: SparkSession, path: str, measurement: Measurement) -> None:
         self.path, self.measurement = path, measurement
-        self.log = LogTable(spark, path, f"{measurement.schema}, origin string", "ts")
-        without_fields = replace(measurement, gauges=(), counters=())
-        self._deleted = LogTable(spark, f"{path.rstrip('/')}_deleted", without_fields.schema, "ts")
+        self._written = SharedLog(spark, f"{path}/written", f"{measurement.schema}, run string", "ts")
+        self._deleted = SharedLog(spark, f"{path}/deleted", replace(measurement, gauges=(), counters=()).schema, "ts")
 
-    def upsert(self, writes: DataFrame, origin: str | None = None) -> None:
-        """Store writes. ``origin`` names the job that made them, if they do not come from a device."""
-        self.log.append(writes.withColumn("origin", F.lit(origin).cast("string")))
+    def upsert(self, writes: DataFrame, job: str = "ingest", run: str | None = None) -> None:
+        """Store writes. A job that must recognise them later signs them with the name of its ``run``."""
+        self._written.of(job).append(writes.withColumn("run", F.lit(run).cast("string")))
 
-    def delete(self, points: DataFrame) -> None:
+    def delete(self, points: DataFrame, job: str) -> None:
         """Remove merged points, that is their writes up to ``seq``. Later writes start them afresh."""
-        self._deleted.append(points)
+        self._deleted.of(job).append(points)
 
-    def writes(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The writes in force, on the given stored days or on all."""
+    def writes(self, on_day: Callable[[date], bool] | None = None) -> DataFrame:
+        """The writes in force, on all UTC days or on those that ``on_day`` accepts."""
         point = (*self.measurement.keys, "ts")
-        covered = [F.col(f"write.{name}").eqNullSafe(F.col(f"deleted.{name}")) for name in point]
-        covered.append(F.col("write.seq") <= F.col("deleted.seq"))
-        stored = self.log.read(days).drop("utc_day").alias("write")
-        return stored.join(self._deleted.read().alias("deleted"), covered, "left_anti")
+        covered = [F.col(f"written.{name}").eqNullSafe(F.col(f"deleted.{name}")) for name in point]
+        covered.append(F.col("written.seq") <= F.col("deleted.seq"))
+        written, deleted = self._written.read(on_day).alias("written"), self._deleted.read(on_day).alias("deleted")
+        return written.join(deleted, covered, "left_anti")
 
     def writes_since(self, start: datetime) -> DataFrame:
         """The writes whose ``ts`` is ``start`` or later."""
-        recent = F.col("ts") >= instant(start)
         first_day = in_utc(start).date()
-        return self.writes(day for day in self.log.days() if day >= first_day).where(recent)
+        return self.writes(lambda day: day >= first_day).where(F.col("ts") >= instant(start))
 
     def points(self) -> DataFrame:
         """The whole table, one row per point."""
@@ -58,22 +58,38 @@ class Store:
     """The tables below one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.meter = PointTable(spark, f"{root}/meter", METER)
-        self.plug = PointTable(spark, f"{root}/plug", PLUG)
-        self.quarantine = LogTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, "received_at")
+        self.spark, self.root = spark, root
+        self.meter, self.plug = self.table(METER), self.table(PLUG)
+        self._quarantine = SharedLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, "received_at")
 
     @property
     def tables(self) -> tuple[PointTable, ...]:
         """The table of each measurement."""
         return (self.meter, self.plug)
 
+    def table(self, measurement: Measurement) -> PointTable:
+        """The table of one measurement."""
+        return PointTable(self.spark, f"{self.root}/{measurement.name}", measurement)
+
+    def upsert(self, writes: Mapping[Measurement, DataFrame]) -> None:
+        """Store the writes of several measurements."""
+        concurrently(self.spark, *[partial(self.table(kind).upsert, rows) for kind, rows in writes.items()])
+
+    def writes(self) -> dict[Measurement, DataFrame]:
+        """The writes of each measurement."""
+        return {table.measurement: table.writes() for table in self.tables}
+
     def points(self) -> DataFrame:
         """The points of all measurements in one frame."""
         return stack({table.measurement: table.points() for table in self.tables})
 
+    def quarantine(self, messages: DataFrame, job: str = "ingest") -> None:
+        """Keep refused messages with their reason."""
+        self._quarantine.of(job).append(messages)
+
     def refused(self) -> DataFrame:
         """The quarantined messages, each once however often it was delivered."""
-        return self.quarantine.read().drop("utc_day").dropDuplicates(["seq"])
+        return self._quarantine.read().dropDuplicates(["seq"])
 
 
 class FieldTable:

@@ -4,8 +4,9 @@ Plain Parquet has no atomic update. These tables therefore append every change a
 changes when they are read: a job that stops halfway destroys nothing, and repeating it is harmless.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+def distinct_days(rows: DataFrame, day: Column) -> set[date]:
+    """The dates on which rows fall. However many rows there are, the calendar keeps these few."""
+    return {row[0] for row in rows.select(day).distinct().collect()}
+
+
 def append_partitioned(rows: DataFrame, path: str, partition: str) -> None:
     """Add rows to a table; without any, no file is written. Busy partitions are split over many tasks."""
     writer = rows.hint("rebalance", partition).write.partitionBy(partition).mode("append")
@@ -59,8 +65,8 @@ class LogTable:
         stored = self.days()
         if not stored:
             return []
-        touched = rows.select(self.day if day is None else day).distinct().collect()
-        near = {row[0].toordinal() + offset for row in touched for offset in range(-reach, reach + 1)}
+        touched = distinct_days(rows, self.day if day is None else day)
+        near = {each.toordinal() + offset for each in touched for offset in range(-reach, reach + 1)}
         return [each for each in stored if each.toordinal() in near]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
@@ -74,6 +80,27 @@ class LogTable:
         return self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*folders)
 
 
+class SharedLog:
+    """A log that several jobs append to.
+
+    Appends to one folder must not overlap in time, since they share its temporary files. So each job
+    has a folder of its own, and a repair can run while ingest goes on.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str) -> None:
+        self._spark, self._path, self._schema, self._time = spark, path, schema, time
+
+    def of(self, job: str) -> LogTable:
+        """The part that one job writes."""
+        return LogTable(self._spark, f"{self._path}/{job}", self._schema, self._time)
+
+    def read(self, on_day: Callable[[date], bool] | None = None) -> DataFrame:
+        """The rows of all jobs, on all UTC days or on those that ``on_day`` accepts."""
+        logs = [self.of(job) for job in files.list_names(self._spark, self._path)]
+        parts = [log.read(filter(on_day, log.days()) if on_day else None).drop("utc_day") for log in logs]
+        return reduce(DataFrame.union, parts) if parts else no_rows(self._spark, self._schema)
+
+
 class RevisedTable:
     """One current row per key. A change carries a revision number, and the highest revision holds.
 

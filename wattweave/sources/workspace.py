@@ -31,9 +31,9 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write the rows as a table and read it back, for loops that join a result to itself.
+    """Write the rows as a table and read it back, so that later joins are planned by its true size.
 
-    A checkpoint would hand on its plan's size estimate, which each such join squares.
+    A checkpoint hands on its plan's estimate instead, which every self-join in a loop would square.
     """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)

@@ -15,6 +15,7 @@ from wattweave.operators.grid import resample, tomorrow
 from wattweave.operators.points import field_points, first_written, last_written, merge_points
 from wattweave.plans.usage import meter_rollup
 from wattweave.schemas import METER, Measurement
+from wattweave.session import concurrently
 from wattweave.settings import ZONE
 from wattweave.sources.tables import LogTable, RevisedTable
 from wattweave.streaming.base import LiveTable, cached
@@ -47,22 +48,27 @@ class SlotView(LiveTable):
         return stream.select(*self.source.columns)
 
     def apply(self, batch: DataFrame, revision: int) -> None:
-        keys = self.table.keys
         earlier_days = self.writes.days_near(batch, self.reach_days)
-        if earlier_days:
-            affected, needed = self._slots_around(batch, 0), self._slots_around(batch, self.span - 1)
-            history = self.writes.read(earlier_days).withColumn(self.label, self.slot()).join(needed, keys, "left_semi")
-            rows = self.summarise(history.select(*self.source.columns).unionByName(batch.select(*self.source.columns)))
-            stored = self.table.read(self.table.log.days_near(affected), before=revision)
-            outdated = stored.join(affected, keys, "left_semi")
-            self.table.replace(outdated, rows.join(affected, keys, "left_semi"), revision)
-        else:
-            self.table.upsert(self.summarise(batch), revision)
-        self.writes.append(batch)
+        earlier = self.writes.read(earlier_days) if earlier_days else None
+        concurrently(
+            batch.sparkSession, lambda: self._revise(batch, earlier, revision), lambda: self.writes.append(batch)
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _revise(self, batch: DataFrame, earlier: DataFrame | None, revision: int) -> None:
+        """Bring the rows that ``batch`` feeds up to date. After a stop, ``earlier`` may hold the batch already."""
+        if earlier is None:
+            self.table.upsert(self.summarise(batch), revision)
+            return
+        keys, columns = self.table.keys, self.source.columns
+        affected, needed = self._slots_around(batch, 0), self._slots_around(batch, self.span - 1)
+        history = earlier.withColumn(self.label, self.slot()).join(needed, keys, "left_semi")
+        current = self.summarise(history.select(*columns).union(batch.select(*columns)))
+        stored = self.table.read(self.table.log.days_near(affected), before=revision)
+        self.table.replace(*(rows.join(affected, keys, "left_semi") for rows in (stored, current)), revision)
+
     def _slots_around(self, batch: DataFrame, ahead: int) -> DataFrame:
         """The slots from the first whose row a write feeds, up to ``ahead`` slots after the write."""
         offsets = batch.withColumn("offset", F.explode(F.lit(list(range(1 - self.span, ahead + 1)))))
