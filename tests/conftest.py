@@ -17,7 +17,6 @@ def spark():
             # Neither UTC nor the fleet's zone, since no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },

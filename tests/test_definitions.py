@@ -30,7 +30,9 @@ def results(request, spark):
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(request, results, name, data):
-    assert_matches_definition(name, results[name, data].result(), request.getfixturevalue(data))
+    result = results[name, data].result()
+    assert result.num_rows > 0
+    assert_matches_definition(name, result, request.getfixturevalue(data))
 
 
 @pytest.mark.parametrize("data", ["empty_dir"])

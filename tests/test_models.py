@@ -205,7 +205,7 @@ def test_a_heater_and_an_absence_stand_out_but_sunshine_and_outages_do_not():
             ts = at("2024-06-01 00:30") + timedelta(days=day, hours=hour)
             if day != 9 or hour < 19:
                 meter += [(ts, load - production, None, None), (ts + timedelta(seconds=1), 65_535, None, None)]
-                solar.append((ts, None, production, None))
+                solar += [(ts, None, production, None)] if 6 <= hour <= 18 else []
     newcomer = writes(METER, meter[:48], site_id=2)
     load = anomalies.hourly_load(writes(METER, meter).union(newcomer), writes(SOLAR, solar))
     days = anomalies.unusual_days(load, "UTC")
@@ -237,3 +237,10 @@ def test_planted_appliances_are_found_and_the_parts_add_up():
             ("plug", None, None, truth[3]),
         ]
     ]
+
+
+def test_two_appliances_stay_apart_when_stray_cycles_fill_the_powers_between():
+    powers = [1000.0] * 20 + [1500.0] * 30 + [1100.0, 1220.0, 1350.0]
+    cycles = frame("site_id bigint, power_w double, kwh double", [(1, power, 0.1) for power in powers])
+    found = tuples(disaggregation.discover_appliances(cycles), "typical_w")
+    assert found == [(pytest.approx(1000, abs=20),), (pytest.approx(1500, abs=20),)]

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from datetime import timedelta
 
@@ -61,13 +62,13 @@ def test_percentiles_are_exact_positions():
     assert tuples(ranked.agg(ranks.ranked_median("x"))) == medians
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_table_too_large_to_broadcast_is_joined_with_salt(how):
-    facts = frame("seq int, key string", enumerate(["hot", "hot", "cold", "unknown", None] * 100))
+    facts = frame("seq int, key string", enumerate(["hot", "hot", "unknown", None] * 100 + ["cold"]))
     table = frame("key string, value int", [("hot", 1), ("cold", None), ("unused", 3)])
-    salted = lookup(facts, table, "key", spread_by="seq", how=how, broadcast_bytes=10)
+    salted = lookup(facts, table, "key", spread_by="seq", how=how, broadcast_bytes=10, rows_per_salt=30)
     assert tuples(salted) == tuples(facts.join(table, "key", how))
-    assert "Broadcast" not in salted._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[key#\d+, _salt", salted._jdf.queryExecution().executedPlan().toString())
 
 
 def test_components_follow_long_chains():

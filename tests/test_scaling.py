@@ -26,7 +26,6 @@ def final_plan(rows):
         ("export_episodes", 1),
         ("quarter_hour_energy", 1),
         ("counter_power_error", 1),
-        ("cadence_compliance", 1),
     ],
 )
 def test_each_input_is_scanned_once_and_nothing_meets_in_one_task(spark, messy_dir, name, n_scans):

@@ -39,6 +39,15 @@ def test_previous_row(rows, whole):
     assert tuples(chunked, "key", "ts", "prev_ts", "prev_a") == plain
 
 
+def test_even_chunks_split_a_flood_within_one_second(spark):
+    flood = spark.range(2_000_000).select(F.lit(1).alias("key"), F.xxhash64("id").alias("seq"))
+    series = ops.Series(["key"], "seq", "chunk")
+    lagged = ops.with_previous_row(ops.with_even_chunks(flood, series), series)
+    chunks = tuples(lagged.groupBy("chunk").agg(F.min("seq"), F.max("seq"), F.min_by("prev_seq", "seq")))
+    assert len(chunks) > 1
+    assert [before for *_, before in chunks] == [None, *[last for _, _, last, _ in chunks[:-1]]]
+
+
 def test_nearest_values_in_both_directions(rows, whole):
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
     later = whole.rowsBetween(1, Window.unboundedFollowing)

@@ -121,29 +121,34 @@ def enrich_devices(messages: DataFrame, devices: DataFrame) -> DataFrame:
     return lookup(messages, devices, "device", spread_by="seq")
 
 
-def decode_messages(
-    messages: DataFrame, devices: DataFrame, zone: str = ZONE, routes: Sequence[Route] = ROUTES
-) -> DataFrame:
-    """Every message with its site, room, time and fields, or with the ``reason`` why it gives no reading.
+def parse_messages(messages: DataFrame, zone: str = ZONE, routes: Sequence[Route] = ROUTES) -> DataFrame:
+    """Every message of a batch or stream with its time and fields, or with the ``reason`` why it has none.
 
-    The reason is the first of ``unrouted``, ``unknown_device``, ``not_json_object`` and
-    ``bad_field`` that applies. Each payload is parsed once, and no payload can fail the job.
+    The reason is ``unrouted``, ``not_json_object`` or ``bad_field``. Each payload is parsed once,
+    and no payload can fail the job.
     """
     rows = with_document(route_messages(messages, routes)).withColumn("ts", F.lit(None).cast("timestamp"))
     for route in routes:
         own_document = F.when(F.col("measurement") == route.measurement.name, F.col("document"))
         rows = route.decoder(rows, own_document, zone).withColumn("ts", F.coalesce("ts", "_ts"))
 
-    added = [name for name in rows.columns if name not in (*messages.columns, "document") and name[0] != "_"]
-    reading = {"_is_object": F.isnotnull("document"), **{name: rows[name] for name in added}}
-    located = enrich_devices(with_columns_once(rows, reading).select(*messages.columns, *reading), devices)
     reason = (
         F.when(F.isnull("measurement"), "unrouted")
-        .when(F.isnull("site_id"), "unknown_device")
-        .when(~F.col("_is_object"), "not_json_object")
+        .when(F.isnull("document"), "not_json_object")
         .when(F.isnull("ts"), "bad_field")
     )
-    return located.withColumn("reason", reason).drop("_is_object")
+    added = [name for name in rows.columns if name not in (*messages.columns, "document") and name[0] != "_"]
+    reading = {"reason": reason, **{name: rows[name] for name in added}}
+    return with_columns_once(rows, reading).select(*messages.columns, *reading)
+
+
+def decode_messages(
+    messages: DataFrame, devices: DataFrame, zone: str = ZONE, routes: Sequence[Route] = ROUTES
+) -> DataFrame:
+    """``parse_messages`` with site and room. The reason ``unknown_device`` comes before any fault of the payload."""
+    located = enrich_devices(parse_messages(messages, zone, routes), devices)
+    is_unknown = F.isnotnull("device") & F.isnull("site_id")
+    return located.withColumn("reason", F.when(is_unknown, "unknown_device").otherwise(F.col("reason")))
 
 
 def decode_log(

@@ -19,16 +19,25 @@ _MAD_TO_DEVIATION = 1.4826
 
 
 def hourly_load(meter_writes: DataFrame, solar_writes: DataFrame) -> DataFrame:
-    """Measured ``load_w`` per site and hour. At a site with panels, an hour counts only if both sides are known."""
+    """Measured ``load_w`` per site and hour.
+
+    An hour without a solar reading counts only at a time of day at which the site has never produced.
+    """
 
     def hourly(writes: DataFrame, measurement: Measurement, field: str) -> DataFrame:
         plausible = field_points(writes, measurement, field).where(F.abs(field) <= MAX_HOUSEHOLD_W)
         return resample(plausible, ["site_id"], HOUR, "hour_ts", F.avg(field).alias(field))
 
     hours = align(["site_id", "hour_ts"], hourly(meter_writes, METER, "watt"), hourly(solar_writes, SOLAR, "watt_last"))
-    panels = solar_writes.select("site_id", F.lit(True).alias("has_panels")).distinct()
-    load_w = household_load(F.col("watt"), F.nvl2("has_panels", "watt_last", F.lit(0.0))).alias("load_w")
-    return hours.join(panels, "site_id", "left").select("site_id", "hour_ts", load_w).dropna()
+    producing = solar_writes.where(F.col("watt_last") > 0)
+    sunlit = producing.select("site_id", local_hour("ts", "UTC").alias("hour"), F.lit(True).alias("sunlit")).distinct()
+    load_w = household_load(F.col("watt"), F.coalesce("watt_last", F.when(F.isnull("sunlit"), 0.0)))
+    return (
+        hours.withColumn("hour", local_hour("hour_ts", "UTC"))
+        .join(sunlit, ["site_id", "hour"], "left")
+        .select("site_id", "hour_ts", load_w.alias("load_w"))
+        .dropna()
+    )
 
 
 def unusual_days(
@@ -37,9 +46,10 @@ def unusual_days(
     """Judge each well-covered day of ``hourly_load`` against the household's own habits.
 
     ``kwh_usual`` adds up the site's median load for the very hours that the day has, so an outage
-    does not look like an absence. ``score`` is the departure in robust standard deviations of the
-    site's days. The ``verdict`` is ``high``, ``low`` or ``normal``, or ``learning`` while the site
-    has too few days. ``strangest_hour`` is the local hour that departs most.
+    does not look like an absence, plus what a typical day has on top of these medians. ``score`` is
+    the departure from it in robust standard deviations of the site's days. The ``verdict`` is
+    ``high``, ``low`` or ``normal``, or ``learning`` while the site has too few days.
+    ``strangest_hour`` is the local hour that departs most.
     """
     hours = materialise(load.withColumn("hour", local_hour("hour_ts", zone)))
     habits = hours.groupBy("site_id", "hour").agg(F.median("load_w").alias("usual_w"))
@@ -58,7 +68,7 @@ def unusual_days(
     site = Window.partitionBy("site_id")
     excess = F.col("kwh_load") - F.col("kwh_usual")
     spread = F.greatest(
-        F.median(F.abs("departure")).over(site) * _MAD_TO_DEVIATION,
+        F.median(F.abs(excess)).over(site) * _MAD_TO_DEVIATION,
         F.col("kwh_usual") * _MIN_SPREAD_SHARE,
         F.lit(_MIN_SPREAD_KWH),
     )
@@ -70,8 +80,7 @@ def unusual_days(
         .otherwise("normal")
     )
     return (
-        days.withColumn("departure", excess - F.median(excess).over(site))
-        .withColumn("score", F.when(F.count("*").over(site) >= min_days, F.col("departure") / spread))
+        days.withColumn("kwh_usual", F.col("kwh_usual") + F.median(excess).over(site))
+        .withColumn("score", F.when(F.count("*").over(site) >= min_days, excess / spread))
         .withColumn("verdict", verdict)
-        .drop("departure")
     )

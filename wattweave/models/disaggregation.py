@@ -24,7 +24,7 @@ _DRIFT_W = 50
 _MIN_APPLIANCE_W = 200
 _MAX_STEP_MISMATCH = 0.25
 _MAX_RUN_S = 6 * HOUR
-# Runs are binned by power in steps of about ten percent, and touching bins are one appliance.
+# Runs are binned by power in steps of about ten percent.
 _BINS_PER_E_FOLD = 10
 _MIN_RUNS = 3
 
@@ -87,16 +87,21 @@ def appliance_cycles(rest: DataFrame) -> DataFrame:
 
 
 def discover_appliances(cycles: DataFrame) -> DataFrame:
-    """Per site, the power levels at which cycles keep coming back."""
+    """Per site, the power levels at which cycles keep coming back: the hills in a histogram of their powers."""
     bins = cycles.groupBy("site_id", F.floor(F.log("power_w") * _BINS_PER_E_FOLD).alias("bin")).agg(
-        F.count("*").alias("n_runs"), F.sum("power_w").alias("sum_w"), F.sum("kwh").alias("kwh")
+        F.count("*").alias("n_runs"), F.avg("power_w").alias("mean_w"), F.sum("kwh").alias("kwh")
     )
-    level = F.col("bin") - F.row_number().over(Window.partitionBy("site_id").orderBy("bin"))
+    by_power, n_runs = Window.partitionBy("site_id").orderBy("bin"), F.col("n_runs")
+    lower_peak = F.least(*[F.max(n_runs).over(by_power.rangeBetween(*side)) for side in ((-3, 0), (0, 3))])
+    is_lowest = (n_runs < F.lag(n_runs).over(by_power)) & (n_runs <= F.lead(n_runs).over(by_power))
+    in_valley = is_lowest & (lower_peak >= F.greatest(n_runs * 2, F.lit(_MIN_RUNS)))
+    after_gap = F.col("bin") > F.lag("bin").over(by_power) + 1
     appliances = (
-        bins.withColumn("level", level)
+        bins.withColumn("starts_level", after_gap | in_valley)
+        .withColumn("level", F.count_if("starts_level").over(by_power))
         .groupBy("site_id", "level")
         .agg(
-            (F.sum("sum_w") / F.sum("n_runs")).alias("typical_w"),
+            F.max_by("mean_w", F.struct("n_runs", "bin")).alias("typical_w"),
             F.sum("n_runs").alias("n_runs"),
             F.sum("kwh").alias("kwh"),
         )

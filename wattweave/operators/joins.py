@@ -1,35 +1,49 @@
-"""Looking up reference data that grows with the fleet."""
+"""A join that neither a growing table nor a busy key can overload."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattweave.sources.workspace import materialise
+
 BROADCAST_BYTES = 128 * 2**20
-_CELL_OVERHEAD_BYTES = 16
-_SALTS = 64
+ROWS_PER_SALT = 500_000
+# Only the busiest keys are salted. Any other key holds less than one in this many rows.
+_MAX_SALTED_KEYS = 100_000
+_CELL_BYTES = 24
 
 
 def estimated_bytes(table: DataFrame) -> int:
-    """The room that a table takes in memory, measured on its rows because files are compressed."""
-    lengths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in table.columns]
-    return table.agg(F.sum(sum(lengths, F.lit(_CELL_OVERHEAD_BYTES * len(lengths))))).first()[0] or 0
+    """The room that a table of flat columns takes in memory, measured on its rows as files are compressed."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    return table.agg(F.sum(sum(texts, F.lit(_CELL_BYTES * len(table.columns))))).first()[0] or 0
 
 
 def lookup(
     facts: DataFrame,
     table: DataFrame,
-    key: str,
-    *,
+    *keys: str,
     spread_by: str,
     how: str = "left",
     broadcast_bytes: int = BROADCAST_BYTES,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join ``facts``, a batch or a stream, to a static ``table`` with one row per ``key``.
+    """Join ``facts`` to a ``table`` that is unique in ``keys``: an inner, left, semi or anti join.
 
-    The table is broadcast if it measures at most ``broadcast_bytes``. Otherwise the join is salted
-    by the facts' column ``spread_by``, so that the rows of one busy key reach many tasks.
+    The table is broadcast if it measures at most ``broadcast_bytes``. Otherwise both sides are
+    shuffled, and the facts of each busy key are spread by their column ``spread_by`` over as many
+    tasks as they need. Only these keys' rows of the table are copied.
     """
+    on = list(keys)
     if estimated_bytes(table) <= broadcast_bytes:
-        return facts.join(F.broadcast(table), key, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+        return facts.join(F.broadcast(table), on, how)
+
+    # A hash stands for the key: it has a fixed size, and a null key can be busy too.
+    facts, table = (rows.withColumn("_key", F.xxhash64(*on)) for rows in (facts, table))
+    sizes = facts.groupBy("_key").agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
+    busy = materialise(sizes.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts")).limit(_MAX_SALTED_KEYS))
+    facts, table = (
+        rows.join(F.broadcast(busy), "_key", "left").fillna({"_n_salts": 1}).drop("_key") for rows in (facts, table)
+    )
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_n_salts")).drop("_n_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))).drop("_n_salts")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

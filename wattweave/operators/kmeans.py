@@ -10,29 +10,35 @@ from wattweave.sources.workspace import materialise
 # Differences beyond this many decimals come from the order of summing, not from the data.
 _DECIMALS = 10
 _ROWS_PER_TASK = 50_000
+# A new centre starts right beside the old one, so that it takes half a cluster and not one outlier.
+_SPLIT_STEP = 1e-3
 
 
 def kmeans(vectors: DataFrame, k: int) -> DataFrame:
     """For rows of ``id`` and ``vector``: the ``cluster`` and the ``distance`` to its centre, at convergence.
 
-    While there are fewer than ``k`` clusters, the row farthest from its centre founds one. That
-    replaces a random start, and gives fewer clusters only if there are fewer distinct vectors.
-    Only the centres leave the executors.
+    While there are fewer than ``k`` clusters, the most scattered one is split in the direction of
+    its farthest row. That replaces a random start, and gives fewer clusters only if there are fewer
+    distinct vectors. Only a summary of each cluster leaves the executors.
     """
     vectors = materialise(vectors)
     n_rows, n_dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     vectors = vectors.coalesce(n_rows // _ROWS_PER_TASK + 1)
-    centre = F.array(*[F.avg(F.get("vector", axis)) for axis in range(n_dimensions or 0)]).alias("centre")
-    remoteness = F.round("distance", _DECIMALS).alias("distance")
-    outsider = F.max(F.struct(remoteness, "id", "vector")).alias("outsider")
+    summary = (
+        F.array(*[F.avg(F.get("vector", axis)) for axis in range(n_dimensions or 0)]).alias("centre"),
+        F.round(F.sqrt(F.sum(F.pow("distance", 2.0))), _DECIMALS).alias("scatter"),
+        F.max_by("vector", F.struct(F.round("distance", _DECIMALS), "id")).alias("farthest"),
+    )
 
     centres = [[0.0] * (n_dimensions or 1)]
     while n_rows:
-        clusters = sorted(_assign(vectors, centres).groupBy("cluster").agg(centre, outsider).collect())
+        clusters = sorted(_assign(vectors, centres).groupBy("cluster").agg(*summary).collect())
         moved = [cluster.centre for cluster in clusters]
-        farthest = max(cluster.outsider for cluster in clusters)
-        if len(moved) < k and not any(_coincide(farthest.vector, each) for each in moved):
-            moved.append(farthest.vector)
+        divisible = [cluster for cluster in clusters if not _coincide(cluster.centre, cluster.farthest)]
+        if len(moved) < k and divisible:
+            widest = max(divisible, key=lambda cluster: cluster.scatter)
+            axes = zip(widest.centre, widest.farthest, strict=True)
+            moved.append([middle + (edge - middle) * _SPLIT_STEP for middle, edge in axes])
         if len(moved) == len(centres) and all(map(_coincide, moved, centres)):
             break
         centres = moved

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattweave.functions.timestamps import utc_day
+from wattweave.sources.workspace import materialise
 
 _BORROWED = "_borrowed"
 
@@ -55,6 +56,15 @@ class Series:
         return self.with_chunk(rows).repartition(*self.chunk_keys)
 
 
+def with_even_chunks(rows: DataFrame, series: Series) -> DataFrame:
+    """Add a chunk column that cuts by number of rows, for series whose density in time has no bound.
+
+    The cuts come from a sample of the order. The checkpoint makes sure that all readers see the same ones.
+    """
+    ranges = rows.repartitionByRange(*series.keys, series.order)
+    return materialise(ranges.withColumn(series.chunk, F.spark_partition_id()))
+
+
 def with_previous_row(rows: DataFrame, series: Series, columns: Sequence[str] = ()) -> DataFrame:
     """Add ``prev_<column>`` from the row before, nulls included, for ``columns`` and the order column."""
     chunks = series.split(rows)
@@ -73,27 +83,25 @@ def with_nearest_values(
     """
     chunks = series.split(rows)
     nearest = {}
-    for prefix, shift, names in (("prev", "lag", before), ("next", "lead", after)):
+    for prefix, find, names in (("prev", previous_value, before), ("next", next_value, after)):
         for name in names:
             place = f"nvl2({name}, {series.order}, null)"
-            nearest[f"{prefix}_{name}"] = _skipping_nulls(shift, name, series.within_chunk)
-            nearest[f"{prefix}_{name}_at"] = _skipping_nulls(shift, place, series.within_chunk)
+            nearest[f"{prefix}_{name}"] = find(name, series.within_chunk)
+            nearest[f"{prefix}_{name}_at"] = find(place, series.within_chunk)
     borrowed = _nearest_rows(chunks, series, before, after)
     return _compute(chunks, borrowed, series, lambda padded: padded.withColumns(nearest))
 
 
-def backfill(rows: DataFrame, series: Series, column: str) -> DataFrame:
-    """Replace each null in ``column`` by the next non-null value of the series."""
-    filled = with_nearest_values(rows, series, after=[column])
-    following = f"next_{column}"
-    return filled.withColumn(column, F.coalesce(column, following)).drop(following, f"{following}_at")
+def backfill(rows: DataFrame, series: Series, *columns: str) -> DataFrame:
+    """Replace each null in ``columns`` by the next non-null value of the series."""
+    filled = {name: F.coalesce(name, f"next_{name}") for name in columns}
+    return with_nearest_values(rows, series, after=columns).withColumns(filled).select(series.with_chunk(rows).columns)
 
 
-def forward_fill(rows: DataFrame, series: Series, column: str) -> DataFrame:
-    """Replace each null in ``column`` by the previous non-null value of the series."""
-    filled = with_nearest_values(rows, series, before=[column])
-    previous = f"prev_{column}"
-    return filled.withColumn(column, F.coalesce(column, previous)).drop(previous, f"{previous}_at")
+def forward_fill(rows: DataFrame, series: Series, *columns: str) -> DataFrame:
+    """Replace each null in ``columns`` by the previous non-null value of the series."""
+    filled = {name: F.coalesce(name, f"prev_{name}") for name in columns}
+    return with_nearest_values(rows, series, before=columns).withColumns(filled).select(series.with_chunk(rows).columns)
 
 
 def with_trailing_rows(
@@ -142,9 +150,14 @@ def with_row_numbers(rows: DataFrame, series: Series, name: str) -> DataFrame:
     return counted.withColumnRenamed("running_one", name).drop("one", "total_one")
 
 
-def _skipping_nulls(shift: str, value: str, window: WindowSpec) -> Column:
-    """``lag`` or ``lead`` to the nearest non-null value, which takes linear time in both directions."""
-    return F.expr(f"{shift}({value}) ignore nulls").over(window)
+def previous_value(expression: str, window: WindowSpec) -> Column:
+    """The value of a SQL expression in the nearest earlier row of the window where it is not null."""
+    return F.expr(f"lag({expression}) ignore nulls").over(window)
+
+
+def next_value(expression: str, window: WindowSpec) -> Column:
+    """The same for later rows. This takes linear time, whereas ``first`` over the rows ahead is quadratic."""
+    return F.expr(f"lead({expression}) ignore nulls").over(window)
 
 
 def _nearest_rows(chunks: DataFrame, series: Series, before: Sequence[str], after: Sequence[str]) -> DataFrame:
@@ -154,14 +167,14 @@ def _nearest_rows(chunks: DataFrame, series: Series, before: Sequence[str], afte
     optimiser prune the same columns here as in the chunks, without which they could not share a shuffle.
     """
     payload = [column for column in chunks.columns if column not in series.chunk_keys]
-    searches = [("lag", "max_by", name) for name in before] + [("lead", "min_by", name) for name in after]
+    searches = [(previous_value, "max_by", name) for name in before] + [(next_value, "min_by", name) for name in after]
     edges, found = [], {column: [] for column in payload}
-    for number, (shift, pick, name) in enumerate(searches):
+    for number, (find, pick, name) in enumerate(searches):
         for column in payload:
             edges.append(F.expr(f"{pick}({column}, nvl2({name}, {series.order}, null)) as _{number}_{column}"))
             # The array lets a null value pass, while a chunk without such a row is skipped.
             boxed = f"nvl2(_{number}_{series.order}, array(_{number}_{column}), null)"
-            found[column].append(_skipping_nulls(shift, boxed, series.across_chunks))
+            found[column].append(find(boxed, series.across_chunks))
     by_search = {column: F.array(*values) for column, values in found.items()}
     return (
         chunks.groupBy(*series.chunk_keys)

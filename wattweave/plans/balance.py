@@ -8,23 +8,12 @@ from pyspark.sql import functions as F
 from wattweave.functions.energy import household_load, self_consumption, sum_kwh, watt_minutes_to_kwh
 from wattweave.functions.numbers import clip_lower, round_half_even, share
 from wattweave.functions.timestamps import local_day, seconds_between
-from wattweave.operators.grid import align
 from wattweave.operators.points import last_value
 from wattweave.operators.series import Series, rolling_mean, with_nearest_values, with_trailing_rows
-from wattweave.plans.gaps import meter_minutes, plug_minutes
+from wattweave.plans.gaps import align_minutes
 from wattweave.plans.power import SMOOTHING_ROWS
-from wattweave.schemas import SOLAR
 from wattweave.settings import ZONE
 
-_MINUTE_KEYS = ("site_id", "utc_day", "minute_ts")
-
-
-def align_minutes(meter_points: DataFrame, solar_points: DataFrame) -> DataFrame:
-    """``meter_w`` and ``pv_w`` in every minute that either gap-filled series of a site covers."""
-    meter = meter_minutes(meter_points).select(*_MINUTE_KEYS, F.col("watt").alias("meter_w"))
-    solar = plug_minutes(solar_points, SOLAR.keys).select(*_MINUTE_KEYS, F.col("watt_last").alias("pv_w"))
-    return align(_MINUTE_KEYS, meter, solar)
-
 
 def minute_balance(meter_points: DataFrame, solar_points: DataFrame) -> DataFrame:
     """Per site and minute: load, grid import, and the solar power and energy used at home."""
@@ -48,7 +37,7 @@ def smoothed_balance(balance: DataFrame, n_rows: int = SMOOTHING_ROWS) -> DataFr
         "load_w": clip_lower(rolling_mean(F.col("meter_w") + F.col("pv_w"), series, n_rows)),
         "pv_w": rolling_mean("pv_w", series, n_rows),
     }
-    powers = balance.select(*_MINUTE_KEYS, "meter_w", "pv_w")
+    powers = balance.select(*series.chunk_keys, "minute_ts", "meter_w", "pv_w")
     smoothed = with_trailing_rows(powers, series, n_rows - 1, lambda rows: rows.withColumns(means))
     saving_w = self_consumption("load_w", "pv_w").alias("saving_w")
     return smoothed.select("site_id", "minute_ts", "load_w", "pv_w", saving_w)

@@ -6,25 +6,27 @@ going on is not filled. Only power is estimated; counters stay null in a minute
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattweave.functions.numbers import round_half_even
 from wattweave.functions.timestamps import MINUTE, add_seconds, floor_time
 from wattweave.operators.grid import cut_at_midnight, explode_slots, resample
-from wattweave.operators.series import Series, backfill
+from wattweave.operators.series import Series, backfill, next_value
 from wattweave.plans.power import meter_power, plug_power
-from wattweave.schemas import METER, PLUG
+from wattweave.schemas import METER, PLUG, SOLAR
+
+_SPAN = ("first_slot", "last_slot", "occupied_ts", "measured")
 
 
 def meter_minutes(points: DataFrame, keys: Sequence[str] = METER.keys) -> DataFrame:
     """Per meter and ``minute_ts``: ``watt``, the closing counters, and whether the power is ``estimated``."""
-    return _fill_minutes(meter_power(points, keys), keys, "watt", "net_w", METER.counters)
+    return _fill(_meter_spans(points, keys), keys, "watt", METER.counters)
 
 
 def plug_minutes(points: DataFrame, keys: Sequence[str] = PLUG.keys) -> DataFrame:
     """Per plug and ``minute_ts``: ``watt_last``, the closing counter, and whether the power is ``estimated``."""
-    return _fill_minutes(plug_power(points, keys), keys, "watt_last", "smoothed_w", PLUG.counters)
+    return _fill(_plug_spans(points, keys), keys, "watt_last", PLUG.counters)
 
 
 def gap_rows(minutes: DataFrame, counter: str) -> DataFrame:
@@ -32,37 +34,85 @@ def gap_rows(minutes: DataFrame, counter: str) -> DataFrame:
     return minutes.where(F.isnull(counter))
 
 
-def _fill_minutes(
-    points: DataFrame, keys: Sequence[str], gauge: str, derived: str, counters: Sequence[str]
-) -> DataFrame:
-    """A minute's mean ``gauge``, else the mean ``derived`` power of the first minute from it on that has one.
+def align_minutes(meter_points: DataFrame, solar_points: DataFrame) -> DataFrame:
+    """``meter_w`` and ``pv_w`` in every minute that either gap-filled series of a site covers.
 
-    Each occupied minute stands for itself and the empty minutes before it. These are listed only
-    after the last shuffle, and the result is partitioned by series and ``utc_day``.
+    This equals a full outer join of ``meter_minutes`` and ``plug_minutes``. But the spans of both go
+    onto one timeline before their minutes are listed, so no dense row is ever shuffled or sorted.
     """
+    sides = {"meter_w": _meter_spans(meter_points, METER.keys), "pv_w": _plug_spans(solar_points, SOLAR.keys)}
+    series = Series(["site_id"], "place")
+    # Where two spans end in the same minute, a second's offset gives them an order.
+    meter, solar = (
+        spans.select(
+            *series.chunk_keys,
+            *_SPAN,
+            F.lit(side).alias("side"),
+            add_seconds("last_slot", side).alias("place"),
+            F.col("derived").alias(name),
+        )
+        for side, (name, spans) in enumerate(sides.items())
+    )
+    timeline = backfill(meter.unionByName(solar, allowMissingColumns=True), series, *sides)
+
+    # Each row lists the minutes since the row before, from the span of either side that ends next.
+    covering, powers = {}, []
+    for side, name in enumerate(sides):
+        own_span = f"if(side = {side}, struct({', '.join(_SPAN)}), null)"
+        covering[f"{name}_span"] = F.coalesce(F.expr(own_span), next_value(own_span, series.within_chunk))
+        span = F.col(f"{name}_span")
+        powers.append(F.when(span.first_slot <= F.col("minute_ts"), _power(span, name)).alias(name))
+    first_slot = F.greatest(
+        add_seconds(F.lag("last_slot").over(series.within_chunk), MINUTE),
+        F.least(*[span.first_slot for span in covering.values()]),
+    )
+    stretches = timeline.withColumns({**covering, "first_slot": first_slot}).where("first_slot <= last_slot")
+    return explode_slots(stretches, MINUTE, "minute_ts").select(*series.chunk_keys, "minute_ts", *powers)
+
+
+def _meter_spans(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _spans(meter_power(points, keys), keys, "watt", "net_w", METER.counters)
+
+
+def _plug_spans(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _spans(plug_power(points, keys), keys, "watt_last", "smoothed_w", PLUG.counters)
+
+
+def _spans(points: DataFrame, keys: Sequence[str], gauge: str, derived: str, counters: Sequence[str]) -> DataFrame:
+    """Each occupied minute with its mean powers, as a span that takes in the empty minutes before it."""
     occupied = resample(
         points,
         [*keys, "utc_day"],
         MINUTE,
         "occupied_ts",
-        F.avg(gauge).alias(gauge),
-        F.avg(derived).alias(derived),
+        F.avg(gauge).alias("measured"),
+        F.avg(derived).alias("derived"),
         F.min("prev_ts").alias("prev_ts"),
         counters=counters,
     )
     after_previous = add_seconds(floor_time("prev_ts", MINUTE), MINUTE)
-    spans = occupied.withColumns(
-        {"first_slot": F.least(after_previous, "occupied_ts"), "last_slot": F.col("occupied_ts")}
-    )
-    pieces = backfill(cut_at_midnight(spans.drop("prev_ts"), MINUTE), Series(keys, "last_slot"), derived)
+    bounds = {"first_slot": F.least(after_previous, "occupied_ts"), "last_slot": F.col("occupied_ts")}
+    return cut_at_midnight(occupied.withColumns(bounds).drop("prev_ts"), MINUTE)
+
 
-    is_occupied = F.col("minute_ts") == F.col("occupied_ts")
-    measured = F.when(is_occupied, F.col(gauge))
-    return explode_slots(pieces, MINUTE, "minute_ts").select(
+def _fill(spans: DataFrame, keys: Sequence[str], gauge: str, counters: Sequence[str]) -> DataFrame:
+    """The minutes of the spans. They are listed after the last shuffle, partitioned by series and ``utc_day``."""
+    minutes = explode_slots(backfill(spans, Series(keys, "last_slot"), "derived"), MINUTE, "minute_ts")
+    span = F.struct("occupied_ts", "measured")
+    return minutes.select(
         *keys,
         "utc_day",
         "minute_ts",
-        round_half_even(F.coalesce(measured, derived), 1).alias(gauge),
-        *[F.when(is_occupied, F.col(counter)).alias(counter) for counter in counters],
-        (F.isnull(measured) & F.isnotnull(derived)).alias("estimated"),
+        _power(span, "derived").alias(gauge),
+        *[_if_occupied(span, F.col(counter)).alias(counter) for counter in counters],
+        (F.isnull(_if_occupied(span, span.measured)) & F.isnotnull("derived")).alias("estimated"),
     )
+
+
+def _power(span: Column, derived: str) -> Column:
+    """A minute's measured power, else the derived power of the first minute from it on that has one."""
+    return round_half_even(F.coalesce(_if_occupied(span, span.measured), derived), 1)
+
+
+def _if_occupied(span: Column, value: Column) -> Column:
+    return F.when(span.occupied_ts == F.col("minute_ts"), value)

@@ -14,12 +14,13 @@ from wattweave.functions.timestamps import (
     slot_number,
 )
 from wattweave.operators.grid import dense_days, resample
+from wattweave.operators.joins import lookup
 from wattweave.operators.runs import summarise_runs
 from wattweave.operators.series import Series, with_nearest_values, with_previous_row
 from wattweave.plans.energy import counter_edges
 from wattweave.schemas import METER, Measurement
 from wattweave.settings import ZONE
-from wattweave.sources.workspace import stage
+from wattweave.sources.workspace import materialise
 
 # Three times the slowest sending period of a meter.
 MAX_SILENCE_S = 900
@@ -125,13 +126,12 @@ def frozen_runs(points: DataFrame, min_points: int = 3, min_duration_s: int = 18
 def overwritten_values(meter_writes: DataFrame) -> DataFrame:
     """The fields of meter points that were written with different values, with the oldest and the newest."""
     differs = F.greatest(*[F.min(field) < F.max(field) for field in METER.fields])
-    # As a table, the few disputed points have a known size, which can spare the writes a second shuffle.
-    disputed = stage(meter_writes.groupBy("site_id", "ts").agg(differs.alias("differs")).where("differs"))
+    disputed = materialise(meter_writes.groupBy("site_id", "ts").agg(differs.alias("differs")).where("differs"))
     values = (
-        meter_writes.join(disputed, ["site_id", "ts"], "left_semi")
+        lookup(meter_writes, disputed, "site_id", "ts", spread_by="seq", how="left_semi")
+        .distinct()
         .unpivot(["site_id", "ts", "seq"], list(METER.fields), "field_name", "value")
         .where(F.isnotnull("value"))
-        .distinct()
     )
     return (
         values.groupBy("site_id", "ts", "field_name")

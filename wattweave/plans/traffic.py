@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattweave.functions.payloads import json_type
-from wattweave.functions.timestamps import QUARTER_HOUR, in_utc, instant, seconds_between, slot_number
+from wattweave.functions.timestamps import in_utc, instant, seconds_between
 from wattweave.functions.topics import device_in_topic, is_valid_filter, topic_level, topic_levels
 from wattweave.ingest.messages import METER_ROUTE, routed_messages, with_document
 from wattweave.operators.joins import lookup
-from wattweave.operators.series import Series, with_nearest_values
+from wattweave.operators.series import Series, with_even_chunks, with_nearest_values
 from wattweave.sources.workspace import materialise
 
 # Sets a meter's sending period to the seconds in the payload.
@@ -142,10 +142,10 @@ def cadence_compliance(messages: DataFrame, tolerance_s: int = 2) -> DataFrame:
             "command",
             F.when(F.isnull("command"), True).alias("reading"),
             F.struct("received_at", "seq").alias("place"),
-            slot_number("received_at", QUARTER_HOUR).alias("quarter"),
         )
     )
-    linked = with_nearest_values(timeline, Series(["device"], "place", "quarter"), before=["command", "reading"])
+    series = Series(["device"], "place", "chunk")
+    linked = with_nearest_values(with_even_chunks(timeline, series), series, before=["command", "reading"])
     follows_reading = F.col("reading") & (F.col("prev_reading_at") > F.col("prev_command_at"))
     interval_s = seconds_between("prev_reading_at.received_at", "place.received_at")
     governed = linked.select(

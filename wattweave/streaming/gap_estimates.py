@@ -5,11 +5,15 @@ A gap can be of any length, so a reading can change estimates far away. What lim
 own, so no estimate before it looks past it. A small index of the days finds the stretch to recompute.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattweave.functions.timestamps import DAY, utc_day
+from wattweave.operators.joins import lookup
 from wattweave.operators.points import merge_points
+from wattweave.operators.series import next_value, previous_value
 from wattweave.plans.gaps import meter_minutes
 from wattweave.schemas import METER
 from wattweave.sources.tables import RevisedTable
@@ -51,7 +55,8 @@ class GapEstimates(LiveTable):
         log, day = self._index.writes, F.col("day")
         stretches = materialise(days_to_recompute(self._index.read(), batch))
         writes = log.read(log.days_near(stretches, day=day)).withColumn("day", utc_day("ts"))
-        points = merge_points(writes.join(stretches, _SITE_DAY), METER, F.max("stretch").alias("stretch"))
+        needed = lookup(writes, stretches, *_SITE_DAY, spread_by="seq", how="inner")
+        points = merge_points(needed, METER, F.max("stretch").alias("stretch"))
         estimates = meter_minutes(points, ["site_id", "stretch"]).where("estimated")
 
         stale_days = stretches.select("site_id", F.explode(F.sequence("rewrite_from", "day")).alias("day"))
@@ -77,16 +82,16 @@ def days_to_recompute(index: DataFrame, batch: DataFrame) -> DataFrame:
     days = index.join(touched, "site_id", "left_semi").join(touched, _SITE_DAY, "left").fillna(False)
     in_order = Window.partitionBy("site_id").orderBy("day")
 
-    def no_anchor_until(flag: str, shift: str) -> Column:
+    def no_anchor_until(flag: str, find: Callable[[str, WindowSpec], Column]) -> Column:
         """Whether, going that way, a flagged day comes no later than the first anchor."""
-        return F.expr(f"{shift}(if({flag} or is_anchor, {flag}, null)) ignore nulls").over(in_order)
+        return find(f"if({flag} or is_anchor, {flag}, null)", in_order)
 
     def any_of(*conditions: Column) -> Column:
         return F.greatest(*conditions, F.lit(False))
 
     can_estimate = F.bool_or("has_counters").over(Window.partitionBy("site_id"))
-    stale = any_of(F.col("touched"), F.lag("touched").over(in_order), no_anchor_until("touched", "lead"))
-    needed = any_of(F.col("stale"), F.lead("stale").over(in_order), no_anchor_until("stale", "lag"))
+    stale = any_of(F.col("touched"), F.lag("touched").over(in_order), no_anchor_until("touched", next_value))
+    needed = any_of(F.col("stale"), F.lead("stale").over(in_order), no_anchor_until("stale", previous_value))
     marked = days.withColumn("stale", stale & can_estimate).withColumn("needed", needed)
     first_day = F.coalesce(F.date_add(F.lag("day").over(in_order), 1), "day")
     numbered = marked.withColumns(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattweave.functions.energy import household_load, self_consumption
 from wattweave.functions.timestamps import DAY, MINUTE, add_seconds, floor_time, local_day
 from wattweave.operators.grid import resample, tomorrow
+from wattweave.operators.joins import lookup
 from wattweave.operators.points import field_points, first_written, last_written, merge_points
 from wattweave.plans.usage import meter_rollup
 from wattweave.schemas import METER, Measurement
@@ -64,7 +65,7 @@ class SlotView(LiveTable):
             return
         keys, columns = self.table.keys, self.source.columns
         affected, needed = self._slots_around(batch, 0), self._slots_around(batch, self.span - 1)
-        history = earlier.withColumn(self.label, self.slot()).join(needed, keys, "left_semi")
+        history = lookup(earlier.withColumn(self.label, self.slot()), needed, *keys, spread_by="seq", how="left_semi")
         current = self.summarise(history.select(*columns).union(batch.select(*columns)))
         stored = self.table.read(self.table.log.days_near(affected), before=revision)
         self.table.replace(*(rows.join(affected, keys, "left_semi") for rows in (stored, current)), revision)
