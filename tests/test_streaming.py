@@ -98,6 +98,25 @@ def test_collector_resumes_and_an_old_message_never_beats_a_newer_one(spark, tmp
     assert tuples(store.refused(), "seq", "reason") == [(6, "not_json_object")]
 
 
+def test_a_running_job_takes_up_new_files_and_can_be_read_meanwhile(spark, tmp_path):
+    def deliver(seq, ts, kwh):
+        write_table(tmp_path / "meter_readings.parquet/_arriving", "meter_readings", [(seq, 1, ts, None, kwh, None)])
+        (tmp_path / "meter_readings.parquet/_arriving").rename(tmp_path / f"meter_readings.parquet/{seq}.parquet")
+
+    deliver(1, at("08:00"), 10.0)
+    deliver(2, at("09:00"), 10.5)
+    job = views.DailyImport(spark, f"{tmp_path}/job")
+    query = job.start(stream_table(spark, str(tmp_path), "meter_readings"), interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert tuples(job.read(), "kwh_opening", "kwh_in", "is_closed") == [(10, 0.5, False)]
+        deliver(3, at("22:00"), 12.0)
+        query.processAllAvailable()
+        assert tuples(job.read(), "kwh_opening", "kwh_in", "is_closed") == [(10, 2, True), (12, 0, False)]
+    finally:
+        query.stop()
+
+
 def test_a_correction_withdraws_an_alert_across_midnight(spark, tmp_path):
     alerts = views.HighLoadAlerts(spark, str(tmp_path))
     times = [at("23:50"), at("23:56"), at("2024-06-11 00:04")]

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattweave.functions.timestamps import utc_day
+from wattweave.functions.timestamps import HOUR, floor_time, utc_day
 from wattweave.ingest.messages import as_writes, decode_log, for_storage, refused
+from wattweave.operators.joins import lookup
 from wattweave.operators.points import last_value, stack
 from wattweave.session import concurrently
 from wattweave.settings import ZONE
@@ -37,8 +38,7 @@ def _merge_into(table: PointTable, incoming: DataFrame) -> DataFrame:
     measurement = table.measurement
     fields = measurement.fields
     old = {field: f"old_{field}" for field in ("seq", *fields)}
-    days = distinct_days(incoming, utc_day("ts"))
-    stored = table.writes(lambda day: day in days).withColumnsRenamed(old)
+    stored = _stored_around(table, incoming).withColumnsRenamed(old)
     points = (
         incoming.unionByName(stored, allowMissingColumns=True)
         .groupBy(*measurement.keys, "ts")
@@ -56,3 +56,12 @@ def _merge_into(table: PointTable, incoming: DataFrame) -> DataFrame:
     outcomes = materialise(decided.select(*measurement.columns, "outcome"))
     table.upsert(outcomes.where(F.col("outcome") != "unchanged"), job="replay")
     return outcomes
+
+
+def _stored_around(table: PointTable, incoming: DataFrame) -> DataFrame:
+    """The stored writes of the sites and hours that the log touches."""
+    hour = floor_time("ts", HOUR).alias("hour_ts")
+    touched = materialise(incoming.select("site_id", hour).distinct())
+    days = distinct_days(touched, utc_day("hour_ts"))
+    stored = table.writes(lambda day: day in days).select(*table.measurement.columns, hour)
+    return lookup(stored, touched, "site_id", "hour_ts", spread_by="seq", how="left_semi")

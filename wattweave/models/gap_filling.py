@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattweave.functions.energy import rate_to_watts
+from wattweave.functions.energy import rate_to_watts, watt_minutes_to_kwh
 from wattweave.functions.timestamps import MINUTE, instant, seconds_between, slot_number
 from wattweave.operators.grid import resample
 from wattweave.operators.ranks import value_counts
@@ -48,8 +48,8 @@ def score_learned_fill(points: DataFrame, held_out_from: datetime) -> DataFrame:
 
 def describe_gaps(points: DataFrame, is_hidden: Column) -> DataFrame:
     """The minutes that ``is_hidden`` picks by their ``minute_ts``, described by the other minutes alone."""
+    net_kwh = F.col("kwh_total_in") - F.zeroifnull("kwh_total_out")
     read_at = F.nvl2("kwh_total_in", "ts", F.lit(None))
-    counted = ("ts", *METER.counters)
     minutes = resample(
         points,
         METER.keys,
@@ -58,24 +58,19 @@ def describe_gaps(points: DataFrame, is_hidden: Column) -> DataFrame:
         # Whole milliwatts add up exactly, which makes the predictions the same on every run.
         (F.avg(F.rint(F.col("watt") * 1000)) / 1000).alias("watt"),
         F.avg("watt").alias("actual_w"),
-        F.struct(*[F.min_by(name, read_at).alias(name) for name in counted]).alias("opening"),
-        F.struct(*[F.max_by(name, read_at).alias(name) for name in counted]).alias("closing"),
+        F.max_by(net_kwh, read_at).alias("kwh"),
+        F.max(read_at).alias("read_at"),
     )
-    is_counted = ~is_hidden & F.isnotnull("opening.ts")
-    visible = minutes.withColumns(
-        {
-            "watt": F.when(~is_hidden, F.col("watt")),
-            "opening": F.when(is_counted, F.col("opening")),
-            "closing": F.when(is_counted, F.col("closing")),
-        }
-    )
-    edges = with_nearest_values(visible, Series(METER.keys, "minute_ts"), ["watt", "closing"], ["watt", "opening"])
+    # A minute's mean power belongs to its middle, so its counter is carried there too.
+    to_middle_s = MINUTE / 2 - seconds_between("minute_ts", "read_at")
+    middle_kwh = F.col("kwh") + watt_minutes_to_kwh(F.col("watt") * to_middle_s / MINUTE)
+    visible = {"watt": F.when(~is_hidden, F.col("watt")), "kwh": F.when(~is_hidden, middle_kwh)}
+    masked = minutes.withColumns(visible).drop("read_at")
+    edges = with_nearest_values(masked, Series(METER.keys, "minute_ts"), before=list(visible), after=list(visible))
 
     before, after = F.col("prev_watt"), F.col("next_watt")
     progress = seconds_between("prev_watt_at", "minute_ts") / seconds_between("prev_watt_at", "next_watt_at")
-    imported, exported = (F.col("next_opening")[name] - F.col("prev_closing")[name] for name in METER.counters)
-    counted_s = seconds_between("prev_closing.ts", "next_opening.ts")
-    counted_w = rate_to_watts((imported - F.zeroifnull(exported)) / counted_s)
+    counted_w = rate_to_watts((F.col("next_kwh") - F.col("prev_kwh")) / seconds_between("prev_kwh_at", "next_kwh_at"))
     miss_w = F.zeroifnull(counted_w - (before + after) / 2)
     return edges.where(is_hidden & F.isnotnull("actual_w")).select(
         "site_id",

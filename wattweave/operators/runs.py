@@ -34,10 +34,12 @@ def summarise_runs(
     measures = {"n_rows": (F.sum, F.lit(1)), **measures}
     pieces = labelled.groupBy(*series.chunk_keys, "_run").agg(
         F.min(series.order).alias("_piece"),
+        # As a new column it gets the few pieces a shuffle of their own, so they are computed only once.
+        F.min(series.chunk).alias("_piece_chunk"),
         *[aggregate(value).alias(name) for name, (aggregate, value) in measures.items()],
     )
     # A piece without a label continues the run that an earlier chunk started.
-    stitched = forward_fill(pieces, Series(series.keys, "_piece", series.chunk), "_run")
+    stitched = forward_fill(pieces, Series(series.keys, "_piece", "_piece_chunk"), "_run")
     runs = stitched.groupBy(*series.keys, "_run").agg(
         F.min("_piece").alias("start_ts"),
         *[aggregate(name).alias(name) for name, (aggregate, _) in measures.items()],

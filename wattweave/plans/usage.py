@@ -19,7 +19,7 @@ from wattweave.functions.timestamps import (
 )
 from wattweave.operators.grid import resample
 from wattweave.operators.points import field_points
-from wattweave.operators.ranks import small_group_percentile
+from wattweave.operators.ranks import ranked_percentile, small_group_percentile, value_counts, with_ranks
 from wattweave.operators.runs import summarise_runs
 from wattweave.operators.series import Series, with_previous_row
 from wattweave.schemas import METER, PLUG
@@ -71,17 +71,15 @@ def power_quantiles(
 
 
 def hourly_load_profile(minutes: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Each site's low, median and high power by local hour. A group grows by at most two hours a day."""
-    weekend = is_weekend(local_day("minute_ts", zone)).alias("is_weekend")
-    return (
-        minutes.where(F.isnotnull("watt"))
-        .groupBy("site_id", weekend, local_hour("minute_ts", zone).alias("local_hour"))
-        .agg(
-            F.count("*").alias("n_minutes"),
-            small_group_percentile("watt", 10).alias("p10_w"),
-            small_group_percentile("watt", 50).alias("median_w"),
-            small_group_percentile("watt", 90).alias("p90_w"),
-        )
+    """Each site's low, median and high power by local hour, on weekdays and on weekends."""
+    clock = {"is_weekend": is_weekend(local_day("minute_ts", zone)), "local_hour": local_hour("minute_ts", zone)}
+    keys = ["site_id", *clock]
+    ranked = with_ranks(value_counts(minutes.withColumns(clock), keys, "watt"), keys, "watt")
+    return ranked.groupBy(*keys).agg(
+        F.sum("n").alias("n_minutes"),
+        ranked_percentile("watt", 10).alias("p10_w"),
+        ranked_percentile("watt", 50).alias("median_w"),
+        ranked_percentile("watt", 90).alias("p90_w"),
     )
 
 
