@@ -5,16 +5,18 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.examples import METER_READINGS
 from tests.helpers import arrow_table, at, data_files, frame, tuples, writes
+from wattweave.functions.timestamps import add_seconds
 from wattweave.jobs.exports import export_lines
 from wattweave.schemas import METER, PLUG
 from wattweave.session import concurrently
 from wattweave.sources import line_protocol, tsv, workspace
 from wattweave.sources.editions import Editions
 from wattweave.sources.store import FieldTable, PointTable
-from wattweave.sources.tables import RevisedTable
+from wattweave.sources.tables import LogTable, RevisedTable
 
 THREE_HOURS = timedelta(hours=3)
 
@@ -36,6 +38,16 @@ def test_points_lie_in_folders_by_day_and_only_needed_days_are_read(spark, tmp_p
     assert recent.count() == 4 and len(recent.inputFiles()) == 2
 
 
+def test_reading_between_times_skips_folders_and_reaches_the_scan(spark, tmp_path):
+    log = LogTable(spark, str(tmp_path), "ts timestamp", "ts")
+    log.append(frame("ts timestamp", [(at("00:00") + timedelta(hours=hour),) for hour in range(96)]))
+    wanted = frame("ts timestamp", [(at("23:00"),), (at("2024-06-12 22:00"),)])
+    found = log.read_between(wanted, F.col("ts"), add_seconds("ts", 7200))
+    assert [ts.hour for (ts,) in tuples(found, "ts")] == [23, 0, 22, 23]
+    assert len(found.inputFiles()) == 3
+    assert "PushedFilters: [Or(" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_different_jobs_can_write_to_one_table_at_the_same_time(spark, tmp_path):
     table = PointTable(spark, str(tmp_path), METER)
 

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from wattweave.jobs.report import ReportRequest, run_report
 from wattweave.queries import gaps, ingestion, learning, messages, quality, savings, storage, streams, usage
 from wattweave.session import build_session
 from wattweave.settings import SOLAR_ROOM, ZONE
+from wattweave.sources import files
 from wattweave.sources.inputs import read_input
 from wattweave.sources.line_protocol import BATCH_SIZE, BATCHES_PER_FILE
 from wattweave.sources.store import Store
@@ -32,7 +34,17 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def _moment(text: str) -> datetime:
-    return in_utc(datetime.fromisoformat(text))
+    try:
+        return in_utc(datetime.fromisoformat(text))
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a time like 2024-10-30T12:00:00Z") from None
+
+
+def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """A store that is not there reads as empty, which would hide a mistyped path from a scheduler."""
+    if not files.list_names(spark, args.store):
+        raise SystemExit(f"there is no store at {args.store}")
+    return Store(spark, args.store)
 
 
 _OPTIONS = {
@@ -74,22 +86,22 @@ def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write estimates for the last day's missing meter minutes."""
-    repair_meter(spark, Store(spark, args.store).meter.path, args.run_time or datetime.now(UTC))
+    repair_meter(spark, _existing_store(spark, args).meter.path, args.run_time)
 
 
 def _repair_solar(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write estimates for the last day's missing solar minutes."""
-    repair_solar(spark, Store(spark, args.store).plug.path, args.run_time or datetime.now(UTC), args.solar_room)
+    repair_solar(spark, _existing_store(spark, args).plug.path, args.run_time, args.solar_room)
 
 
 def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Delete the estimates that late readings have overtaken."""
-    print(maintenance.retract_stale_estimates(spark, Store(spark, args.store).meter.path).count(), "retracted")
+    print(maintenance.retract_stale_estimates(spark, _existing_store(spark, args).meter.path).count(), "retracted")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the savings report of the last 30 days."""
-    store, request = Store(spark, args.store), _request(args)
+    store, request = _existing_store(spark, args), replace(_request(args), source=args.store)
     meter, plug = (table.writes_since(request.start) for table in store.tables)
     print(run_report(meter, plug, args.output, request).path)
 
@@ -101,17 +113,17 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the store anew with one row per point, and print its new root."""
-    print(maintenance.compact(spark, Store(spark, args.store).writes(), args.output).root)
+    print(maintenance.compact(spark, _existing_store(spark, args).writes(), args.output).root)
 
 
 def _export_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export all points as line protocol."""
-    export_lines(Store(spark, args.store).writes(), args.output, args.batch_size, args.batches_per_file)
+    export_lines(_existing_store(spark, args).writes(), args.output, args.batch_size, args.batches_per_file)
 
 
 def _export_range(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a time range of meter points for spreadsheets."""
-    writes = Store(spark, args.store).meter.writes_since(args.after)
+    writes = _existing_store(spark, args).meter.writes_since(args.after)
     export_meter_range(writes, args.output, args.after, args.before, args.zone)
 
 
@@ -125,7 +137,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _request(args: argparse.Namespace) -> ReportRequest:
-    return ReportRequest(args.run_time or datetime.now(UTC), args.zone, args.solar_room)
+    return ReportRequest(args.run_time, args.zone, args.solar_room)
 
 
 _COMMANDS = {
@@ -149,7 +161,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (command, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, run_time=datetime.now(UTC))
         for option in options:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
 

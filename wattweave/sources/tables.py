@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattweave.functions.timestamps import utc_day
+from wattweave.functions.timestamps import DAY, utc_day
 from wattweave.sources import files
 
+_EPOCH = date(1970, 1, 1)
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that joins with it cost nothing."""
@@ -60,14 +62,25 @@ class LogTable:
         names = files.list_names(self.spark, self.path)
         return [date.fromisoformat(name.removeprefix("utc_day=")) for name in names if name.startswith("utc_day=")]
 
-    def days_near(self, rows: DataFrame, reach: int = 0, day: Column | None = None) -> list[date]:
-        """The stored days at most ``reach`` days from the ``day`` of any row, by default from its own folder."""
-        stored = self.days()
-        if not stored:
-            return []
-        touched = distinct_days(rows, self.day if day is None else day)
-        near = {each.toordinal() + offset for each in touched for offset in range(-reach, reach + 1)}
-        return [each for each in stored if each.toordinal() in near]
+    def days_of(self, rows: DataFrame, day: Column | None = None) -> list[date]:
+        """The stored days that are the ``day`` of any row, by default the day of its time column."""
+        stored = set(self.days())
+        return sorted(stored & distinct_days(rows, self.day if day is None else day)) if stored else []
+
+    def read_between(self, rows: DataFrame, start: Column, end: Column) -> DataFrame:
+        """At least the stored rows from ``start`` until ``end`` of any of ``rows``.
+
+        The ranges of one day are joined into one, which lets the scan skip folders and files.
+        """
+        bounds = (F.min(F.unix_seconds(start)).alias("start"), F.max(F.unix_seconds(end)).alias("end"))
+        ranges = rows.groupBy(utc_day(start)).agg(*bounds).collect()
+        touched = {number for each in ranges for number in range(each.start // DAY, (each.end - 1) // DAY + 1)}
+        within = [
+            f"{self.time} >= timestamp_seconds({each.start}) and {self.time} < timestamp_seconds({each.end})"
+            for each in ranges
+        ]
+        stored = self.read(day for day in self.days() if (day - _EPOCH).days in touched)
+        return stored.where(" or ".join(within) or "false")
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows with their ``utc_day``. Given stored ``days``, other folders are not even listed."""

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattweave.functions.timestamps import DAY, utc_day
+from wattweave.functions.timestamps import DAY, day_start, utc_day
 from wattweave.operators.joins import lookup
 from wattweave.operators.points import merge_points
 from wattweave.operators.series import next_value, previous_value
@@ -33,6 +33,9 @@ class _DayIndex(SlotView):
     def slot(self, offset: Column | int = 0) -> Column:
         return F.date_add(utc_day("ts"), offset)
 
+    def start_of(self, slot: Column) -> Column:
+        return day_start(slot, "UTC")
+
     def summarise(self, writes: DataFrame) -> DataFrame:
         complete = F.isnotnull("kwh_total_in") & F.isnotnull("kwh_total_out")
         # With too few other points to keep them apart, two complete points must be adjacent.
@@ -54,13 +57,13 @@ class GapEstimates(LiveTable):
         self._index.apply(batch, revision)
         log, day = self._index.writes, F.col("day")
         stretches = materialise(days_to_recompute(self._index.read(), batch))
-        writes = log.read(log.days_near(stretches, day=day)).withColumn("day", utc_day("ts"))
+        writes = log.read(log.days_of(stretches, day=day)).withColumn("day", utc_day("ts"))
         needed = lookup(writes, stretches, *_SITE_DAY, spread_by="seq", how="inner")
         points = merge_points(needed, METER, F.max("stretch").alias("stretch"))
         estimates = meter_minutes(points, ["site_id", "stretch"]).where("estimated")
 
         stale_days = stretches.select("site_id", F.explode(F.sequence("rewrite_from", "day")).alias("day"))
-        stored = self._table.read(self._table.log.days_near(stale_days, day=day), before=revision)
+        stored = self._table.read(self._table.log.days_of(stale_days, day=day), before=revision)
         outdated, current = (
             minutes.withColumn("day", utc_day("minute_ts")).join(stale_days, _SITE_DAY, "left_semi")
             for minutes in (stored, estimates)

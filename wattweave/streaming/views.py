@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattweave.functions.energy import household_load, self_consumption
-from wattweave.functions.timestamps import DAY, MINUTE, add_seconds, floor_time, local_day
+from wattweave.functions.timestamps import DAY, MINUTE, add_seconds, day_start, floor_time, local_day
 from wattweave.operators.grid import resample, tomorrow
 from wattweave.operators.joins import lookup
 from wattweave.operators.points import field_points, first_written, last_written, merge_points
@@ -26,8 +26,6 @@ class SlotView(LiveTable):
     """A row per site and slot, which depends on the site's writes in ``span`` slots from its own on."""
 
     span = 1
-    # How many UTC days away from a write its rows, and the other writes that they need, can lie.
-    reach_days = 0
 
     def __init__(
         self, spark: SparkSession, folder: str, source: Measurement, step: int, label: str, columns: str
@@ -45,12 +43,16 @@ class SlotView(LiveTable):
         """The slot that lies ``offset`` slots after that of a write."""
         return add_seconds(floor_time("ts", self.step), offset * self.step)
 
+    def start_of(self, slot: Column) -> Column:
+        """The instant at which a slot begins."""
+        return slot
+
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.source.columns)
 
     def apply(self, batch: DataFrame, revision: int) -> None:
-        earlier_days = self.writes.days_near(batch, self.reach_days)
-        earlier = self.writes.read(earlier_days) if earlier_days else None
+        needed = (self.start_of(self.slot(1 - self.span)), self.start_of(self.slot(self.span)))
+        earlier = self.writes.read_between(batch, *needed) if self.writes.days() else None
         concurrently(
             batch.sparkSession, lambda: self._revise(batch, earlier, revision), lambda: self.writes.append(batch)
         )
@@ -67,7 +69,7 @@ class SlotView(LiveTable):
         affected, needed = self._slots_around(batch, 0), self._slots_around(batch, self.span - 1)
         history = lookup(earlier.withColumn(self.label, self.slot()), needed, *keys, spread_by="seq", how="left_semi")
         current = self.summarise(history.select(*columns).union(batch.select(*columns)))
-        stored = self.table.read(self.table.log.days_near(affected), before=revision)
+        stored = self.table.read(self.table.log.days_of(affected), before=revision)
         self.table.replace(*(rows.join(affected, keys, "left_semi") for rows in (stored, current)), revision)
 
     def _slots_around(self, batch: DataFrame, ahead: int) -> DataFrame:
@@ -120,7 +122,6 @@ class HighLoadAlerts(SlotView):
     """Quarter hours, sliding by five minutes, of high mean import. A correction can withdraw an alert."""
 
     span = 3
-    reach_days = 1
 
     def __init__(self, spark: SparkSession, folder: str, limit_w: float = 2000, min_points: int = 3) -> None:
         source = Measurement("power", tags=(), gauges=("watt",), counters=())
@@ -143,7 +144,6 @@ class DailyImport(SlotView):
     """Each site's import so far on a local day, until the next day's first reading closes it."""
 
     span = 2
-    reach_days = 3
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = ZONE) -> None:
         source = Measurement("import", tags=(), gauges=(), counters=("kwh_total_in",))
@@ -154,6 +154,9 @@ class DailyImport(SlotView):
     def slot(self, offset: Column | int = 0) -> Column:
         return F.date_add(local_day("ts", self.zone), offset)
 
+    def start_of(self, slot: Column) -> Column:
+        return day_start(slot, self.zone)
+
     def apply(self, batch: DataFrame, revision: int) -> None:
         """Only a day's first and last reading can ever matter, so only these are stored."""
         write = F.struct("seq", "ts", "kwh_total_in")
