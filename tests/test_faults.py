@@ -4,18 +4,21 @@ import random
 from datetime import timedelta
 from itertools import combinations
 
+import pytest
+
 from tests.helpers import at, frame, tuples
-from wattweave.plans.faults import link_sites
+from wattweave.plans.faults import MIN_CROWD, link_sites
 
 
-def linked(outages):
+def linked(outages, min_crowd=MIN_CROWD):
     """``link_sites`` for one area's outages, given per site as pairs of seconds."""
     rows = [
         (site, "north", *[at("00:00") + timedelta(seconds=second) for second in span])
         for site, spans in outages.items()
         for span in spans
     ]
-    return tuples(link_sites(frame("site_id bigint, area string, start_ts timestamp, end_ts timestamp", rows), 600))
+    located = frame("site_id bigint, area string, start_ts timestamp, end_ts timestamp", rows)
+    return tuples(link_sites(located, 600, min_crowd))
 
 
 def brute_force(outages):
@@ -27,7 +30,8 @@ def brute_force(outages):
     return [(site, group) for site, group in root.items() if site != group]
 
 
-def test_scattered_outages():
+@pytest.mark.parametrize("min_crowd", [1, MIN_CROWD])
+def test_scattered_outages(min_crowd):
     rng = random.Random(4)
     outages = {
         site: [
@@ -40,7 +44,7 @@ def test_scattered_outages():
     outages |= {250: [(900_600, 901_600)], 251: [(900_000, 901_001), (901_001, 902_100)]}
     expected = brute_force(outages)
     assert (251, 250) in expected and len({group for _, group in expected}) > 5
-    assert linked(outages) == expected
+    assert linked(outages, min_crowd) == expected
 
 
 def test_blackouts_of_a_large_area_form_no_pairs():

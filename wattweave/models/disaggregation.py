@@ -15,10 +15,12 @@ from wattweave.operators.filters import appliance_series
 from wattweave.operators.runs import summarise_runs
 from wattweave.operators.series import Series, with_previous_row
 from wattweave.settings import MAX_HOUSEHOLD_W, SOLAR_ROOM
-from wattweave.sources.workspace import materialise
+from wattweave.sources.workspace import materialise, materialise_together
 
 _MINUTES = Series(["site_id"], "minute_ts")
 _MINUTE_KEYS = [*_MINUTES.chunk_keys, "minute_ts"]
+# What a plug draws up to this is part of what is always on.
+_STANDBY_W = 10
 # Daylight and standby drift by less than this from one minute to the next.
 _DRIFT_W = 50
 _MIN_APPLIANCE_W = 200
@@ -35,28 +37,20 @@ def disaggregate(meter_minutes: DataFrame, plug_minutes: DataFrame, solar_room:
     ``kind`` is ``plug`` (the component is the room), ``appliance`` (discovered, with its
     ``typical_w`` and ``n_runs``), ``always_on`` or ``other``.
     """
-    plausible = plug_minutes.where(F.col("watt_last").between(0, MAX_HOUSEHOLD_W))
-    room_days = plausible.groupBy(*_MINUTES.chunk_keys, "room").agg(F.sum("watt_last").alias("room_w"))
-    # As one job, both parts read the plugs from the same shuffle.
-    parts = materialise(_condense(_unmetered_load(meter_minutes, plausible, solar_room)).unionByName(room_days, True))
-    stretches, room_days = parts.where(F.isnull("room_w")), parts.where(F.isnotnull("room_w"))
-
-    plugs = _plug_energy(stretches, appliance_series(room_days, solar_room))
+    floor_w = F.when(F.col("room") == solar_room, 0).otherwise(_STANDBY_W)
+    active = plug_minutes.where((F.col("watt_last") > floor_w) & (F.col("watt_last") <= MAX_HOUSEHOLD_W))
+    stretches, room_days = materialise_together(
+        _condense(_unmetered_load(meter_minutes, active, solar_room)),
+        active.groupBy(*_MINUTES.chunk_keys, "room").agg(F.sum("watt_last").alias("room_w")),
+    )
     cycles = appliance_cycles(stretches.where(F.isnotnull("minute_ts")).select(*_MINUTE_KEYS, "rest_w"))
-    unmetered = _always_on_and_variable(stretches).unionByName(discover_appliances(cycles), allowMissingColumns=True)
-
-    # Steps can overstate an appliance, but all of them together cannot have used more than was left.
-    site = Window.partitionBy("site_id")
-    kind, kwh = F.col("kind"), F.col("kwh")
-    claimed = F.zeroifnull(F.sum(F.when(kind == "appliance", kwh)).over(site))
-    available = F.sum(F.when(kind == "other", kwh)).over(site)
-    fitted = (
-        F.when(kind == "appliance", kwh * _fitting(available, claimed))
-        .when(kind == "other", clip_lower(kwh - claimed))
-        .otherwise(kwh)
+    components = (
+        _always_on_and_variable(stretches)
+        .unionByName(discover_appliances(cycles), allowMissingColumns=True)
+        .unionByName(_plug_energy(stretches, appliance_series(room_days, solar_room)), allowMissingColumns=True)
+        .withColumn("kwh", _with_appliances_taken_from_other())
     )
-    components = unmetered.unionByName(plugs, allowMissingColumns=True).withColumn("kwh", fitted)
-    load_share = share(kwh, F.sum(kwh).over(site)).alias("load_share")
+    load_share = share("kwh", F.sum("kwh").over(Window.partitionBy("site_id"))).alias("load_share")
     return components.select("site_id", "kind", "component", "typical_w", "n_runs", "kwh", load_share)
 
 
@@ -174,6 +168,14 @@ def _always_on_and_variable(stretches: DataFrame) -> DataFrame:
     return sites.unpivot("site_id", ["always_on", "other"], "kind", "kwh").withColumn("component", F.col("kind"))
 
 
-def _fitting(available: Column, claimed: Column) -> Column:
-    """The factor, at most 1, that makes ``claimed`` fit into ``available``."""
-    return F.least(F.try_divide(available, claimed), F.lit(1.0))
+def _with_appliances_taken_from_other() -> Column:
+    """The final ``kwh``. Steps can overstate appliances, so together they get at most what ``other`` had."""
+    site = Window.partitionBy("site_id")
+    kind, kwh = F.col("kind"), F.col("kwh")
+    claimed = F.zeroifnull(F.sum(F.when(kind == "appliance", kwh)).over(site))
+    available = F.sum(F.when(kind == "other", kwh)).over(site)
+    return (
+        F.when(kind == "appliance", kwh * F.least(F.try_divide(available, claimed), F.lit(1.0)))
+        .when(kind == "other", clip_lower(kwh - claimed))
+        .otherwise(kwh)
+    )

@@ -92,14 +92,12 @@ def _search(seekers: DataFrame, members: DataFrame, k: int, block_size: int) ->
         left, right = by_id[is_seeker], by_id[~is_seeker]
         scores = (matrix[left] @ matrix[right].T).round(13)
         scores[ids[left, None] == ids[right]] = -np.inf
-        top = (-scores).argsort(axis=1, kind="stable")[:, :k]
-        best = pd.DataFrame(
-            {
-                "id": ids[left].repeat(top.shape[1]),
-                "peer_id": ids[right][top].ravel(),
-                "score": np.take_along_axis(scores, top, axis=1).ravel(),
-            }
-        )
+        rows, picks = np.arange(len(left)), []
+        for _ in range(k):
+            top = scores.argmax(axis=1)
+            picks.append(pd.DataFrame({"id": ids[left], "peer_id": ids[right][top], "score": scores[rows, top]}))
+            scores[rows, top] = -np.inf
+        best = pd.concat(picks)
         return best[np.isfinite(best["score"])]
 
     return placed.groupBy("cell", *sides).applyInPandas(best_in_block, "id bigint, peer_id bigint, score double")

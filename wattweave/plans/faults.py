@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from wattweave.functions.timestamps import seconds_between, slot_number
 from wattweave.operators.components import connected_components
 from wattweave.plans.quality import outages
-from wattweave.sources.workspace import stage
+from wattweave.sources.workspace import materialise, stage
+
+# A cell with fewer outages than this makes too few pairs to be worth a pass over leaders.
+MIN_CROWD = 20
 
 _CELL = ["area", "start_cell", "end_cell"]
 _OTHER = {name: f"other_{name}" for name in ("site_id", "start_ts", "end_ts", "group_id")}
@@ -31,22 +34,23 @@ def fault_groups(meter_writes: DataFrame, sites: DataFrame, tolerance_s: int = 6
     return groups.join(sizes, "group_id").select("site_id", "group_id", "group_size")
 
 
-def link_sites(area_outages: DataFrame, tolerance_s: int) -> DataFrame:
+def link_sites(area_outages: DataFrame, tolerance_s: int, min_crowd: int = MIN_CROWD) -> DataFrame:
     """The ``connected_components`` of the linked sites, from outages with their ``area``."""
     filed = _file_in_cells(area_outages, tolerance_s)
-    teams = _teams(filed)
-    leaders = filed.join(teams.withColumnRenamed("node", "site_id"), "site_id", "left_anti")
-    known = connected_components(teams.union(_links(leaders.withColumn("group_id", F.col("site_id")), tolerance_s)))
+    known = stage(_teams(filed.where(F.col("crowd") >= min_crowd)))
+    if not known.isEmpty():
+        leaders = _with_group(filed, known).where(F.col("site_id") == F.col("group_id"))
+        known = connected_components(known.union(_links(leaders, tolerance_s)))
     return connected_components(known.union(_links(_with_group(filed, known), tolerance_s)))
 
 
 def _file_in_cells(area_outages: DataFrame, tolerance_s: int) -> DataFrame:
-    """The outages with their cell, and their ``crowd_rank`` within the site, 1 for the most crowded cell."""
+    """The outages with their cell, its ``crowd``, and their ``crowd_rank`` within the site, 1 for the largest."""
     cells = {"start_cell": slot_number("start_ts", tolerance_s), "end_cell": slot_number("end_ts", tolerance_s)}
-    filed = stage(area_outages.select("site_id", "area", "start_ts", "end_ts").withColumns(cells))
-    crowds = filed.groupBy(*_CELL).count()
-    by_crowd = Window.partitionBy("site_id").orderBy(F.desc("count"), "start_ts")
-    return stage(filed.join(crowds, _CELL).withColumn("crowd_rank", F.row_number().over(by_crowd)).drop("count"))
+    filed = materialise(area_outages.select("site_id", "area", "start_ts", "end_ts").withColumns(cells))
+    crowds = filed.groupBy(*_CELL).agg(F.count("*").alias("crowd"))
+    by_crowd = Window.partitionBy("site_id").orderBy(F.desc("crowd"), "start_ts")
+    return stage(filed.join(crowds, _CELL).withColumn("crowd_rank", F.row_number().over(by_crowd)))
 
 
 def _teams(filed: DataFrame) -> DataFrame:

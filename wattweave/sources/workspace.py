@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,6 +32,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_together(*frames: DataFrame) -> list[DataFrame]:
+    """``materialise`` several frames in one job, in which the shuffles that they share run only once."""
+    parts = [rows.select(F.struct("*").alias(f"part_{number}")) for number, rows in enumerate(frames)]
+    whole = materialise(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
+    return [whole.where(F.isnotnull(part)).select(f"{part}.*") for part in whole.columns]
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write the rows as a table and read it back, so that later joins are planned by its true size.
 
