@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import run_sql
 from tests.helpers import at, frame, tuples, writes
-from wattweave.models import anomalies, disaggregation, forecasts, gap_filling, levels, rooms
+from wattweave.models import anomalies, appliances, disaggregation, forecasts, gap_filling, levels, rooms
 from wattweave.operators.value_ranges import BLOCK_SIZE
 from wattweave.plans import catalog
-from wattweave.plans.gaps import meter_minutes, plug_minutes
 from wattweave.queries import learning, storage, usage
 from wattweave.queries.dataset import TRAINING_CUTOFF, Dataset
 from wattweave.queries.definitions import definition
@@ -226,7 +225,7 @@ def test_planted_appliances_are_found_and_the_parts_add_up():
         truth += np.array(parts) / 60_000
         meter.append((ts, sum(parts) - production, None, None))
         plugs += [("balcony", ts, None, production, None), (None, ts, None, parts[3], None)]
-    found = disaggregation.disaggregate(meter_minutes(writes(METER, meter)), plug_minutes(writes(PLUG, plugs)))
+    found = disaggregation.disaggregate(writes(METER, meter), writes(PLUG, plugs))
     assert tuples(found, "kind", "component", "n_runs", "kwh", "load_share") == [
         (kind, component, n_runs, pytest.approx(kwh, abs=1e-9), pytest.approx(kwh / truth.sum(), abs=1e-9))
         for kind, component, n_runs, kwh in [
@@ -235,12 +234,35 @@ def test_planted_appliances_are_found_and_the_parts_add_up():
             ("appliance", "about 700 W", 6, truth[2]),
             ("other", "other", None, 0),
             ("plug", None, None, truth[3]),
+            ("routine", "routine", None, 0),
         ]
     ]
 
 
+def test_cycles_may_overlap_and_cross_midnight():
+    times = [at("23:30") + timedelta(minutes=10 * number) for number in range(6)]
+    steps = [(1, ts, step) for ts, step in zip(times, [100, 2000, -700, -102, -1900, -100], strict=True)]
+    cycles = appliances.appliance_cycles(frame("site_id bigint, start_ts timestamp, step_w double", steps))
+    assert tuples(cycles) == [(1, times[0], times[3], 101), (1, times[1], times[4], 1950)]
+
+
+def test_appliances_whose_plugs_are_hidden_are_found_in_the_meters_curve(sample):
+    meter, plugs = sample.writes(METER), sample.writes(PLUG)
+    is_hidden = F.coalesce(F.col("room").isin("kitchen", "cellar"), F.lit(False))
+    on_powers = plugs.where(is_hidden & (F.col("watt_last") > 30)).groupBy(*PLUG.keys).agg(F.median("watt_last"))
+    metered, blind = (disaggregation.disaggregate(meter, log).toPandas() for log in (plugs, plugs.where(~is_hidden)))
+
+    found_shares = [
+        blind.kwh[(blind.site_id == site_id) & (blind.typical_w / on_w).between(0.7, 1.3)].sum()
+        / metered.kwh[(metered.site_id == site_id) & (metered.component == room)].sum()
+        for site_id, room, on_w in tuples(on_powers)
+    ]
+    assert len(found_shares) >= 3 and min(found_shares) > 0 and 0.6 < np.median(found_shares) < 1.3
+    assert list(blind.groupby("site_id").kwh.sum()) == pytest.approx(list(metered.groupby("site_id").kwh.sum()))
+
+
 def test_two_appliances_stay_apart_when_stray_cycles_fill_the_powers_between():
     powers = [1000.0] * 20 + [1500.0] * 30 + [1100.0, 1220.0, 1350.0]
-    cycles = frame("site_id bigint, power_w double, kwh double", [(1, power, 0.1) for power in powers])
-    found = tuples(disaggregation.discover_appliances(cycles), "typical_w")
+    cycles = frame("site_id bigint, power_w double", [(1, power) for power in powers])
+    found = tuples(appliances.discover_appliances(cycles), "typical_w")
     assert found == [(pytest.approx(1000, abs=20),), (pytest.approx(1500, abs=20),)]

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattweave.functions.energy import household_load
 from wattweave.functions.timestamps import HOUR, local_day, local_hour
 from wattweave.operators.grid import align, resample
 from wattweave.operators.points import field_points
+from wattweave.plans.balance import with_hourly_load
 from wattweave.schemas import METER, SOLAR, Measurement
 from wattweave.settings import MAX_HOUSEHOLD_W, ZONE
 from wattweave.sources.workspace import materialise
@@ -19,25 +19,14 @@ _MAD_TO_DEVIATION = 1.4826
 
 
 def hourly_load(meter_writes: DataFrame, solar_writes: DataFrame) -> DataFrame:
-    """Measured ``load_w`` per site and hour.
+    """Measured ``load_w`` per site and hour, without absurd readings."""
 
-    An hour without a solar reading counts only at a time of day at which the site has never produced.
-    """
-
-    def hourly(writes: DataFrame, measurement: Measurement, field: str) -> DataFrame:
+    def hourly(writes: DataFrame, measurement: Measurement, field: str, name: str) -> DataFrame:
         plausible = field_points(writes, measurement, field).where(F.abs(field) <= MAX_HOUSEHOLD_W)
-        return resample(plausible, ["site_id"], HOUR, "hour_ts", F.avg(field).alias(field))
+        return resample(plausible, ["site_id"], HOUR, "hour_ts", F.avg(field).alias(name))
 
-    hours = align(["site_id", "hour_ts"], hourly(meter_writes, METER, "watt"), hourly(solar_writes, SOLAR, "watt_last"))
-    producing = solar_writes.where(F.col("watt_last") > 0)
-    sunlit = producing.select("site_id", local_hour("ts", "UTC").alias("hour"), F.lit(True).alias("sunlit")).distinct()
-    load_w = household_load(F.col("watt"), F.coalesce("watt_last", F.when(F.isnull("sunlit"), 0.0)))
-    return (
-        hours.withColumn("hour", local_hour("hour_ts", "UTC"))
-        .join(sunlit, ["site_id", "hour"], "left")
-        .select("site_id", "hour_ts", load_w.alias("load_w"))
-        .dropna()
-    )
+    meter, solar = hourly(meter_writes, METER, "watt", "meter_w"), hourly(solar_writes, SOLAR, "watt_last", "pv_w")
+    return with_hourly_load(align(["site_id", "hour_ts"], meter, solar)).select("site_id", "hour_ts", "load_w")
 
 
 def unusual_days(

@@ -1,181 +1,150 @@
 """Splitting a household's consumption among the things that cause it.
 
-Plugs account for what they measure. In the rest of the load, an appliance shows as a step up that a
-like step down follows (Hart, Proceedings of the IEEE 80(12), 1992). Such runs of similar power are
-taken for one appliance. The lowest level of each day is what is always on.
+Each measured hour's load goes, as far as it reaches, first to the plugs, then to the appliances
+discovered in the meter's curve, then to what is always on and to the household's daily routine.
+Gaps are not filled, since an estimated minute would show switches that never happened.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattweave.functions.energy import household_load, watt_minutes_to_kwh
 from wattweave.functions.numbers import clip_lower, share
-from wattweave.functions.timestamps import HOUR, MINUTE, seconds_between, slot_number
-from wattweave.operators.filters import appliance_series
-from wattweave.operators.runs import summarise_runs
+from wattweave.functions.timestamps import HOUR, MINUTE, add_seconds, floor_time, local_day, local_hour, seconds_between
+from wattweave.models.appliances import MINUTES, appliance_cycles, discover_appliances, power_bin, power_steps
+from wattweave.operators.grid import explode_slots, resample
+from wattweave.operators.points import field_points
 from wattweave.operators.series import Series, with_previous_row
-from wattweave.settings import MAX_HOUSEHOLD_W, SOLAR_ROOM
+from wattweave.plans.balance import with_hourly_load
+from wattweave.schemas import Measurement
+from wattweave.settings import MAX_HOUSEHOLD_W, SOLAR_ROOM, ZONE
 from wattweave.sources.workspace import materialise, materialise_together
 
-_MINUTES = Series(["site_id"], "minute_ts")
-_MINUTE_KEYS = [*_MINUTES.chunk_keys, "minute_ts"]
-# What a plug draws up to this is part of what is always on.
-_STANDBY_W = 10
-# Daylight and standby drift by less than this from one minute to the next.
-_DRIFT_W = 50
-_MIN_APPLIANCE_W = 200
-_MAX_STEP_MISMATCH = 0.25
-_MAX_RUN_S = 6 * HOUR
-# Runs are binned by power in steps of about ten percent.
-_BINS_PER_E_FOLD = 10
-_MIN_RUNS = 3
-
-
-def disaggregate(meter_minutes: DataFrame, plug_minutes: DataFrame, solar_room: str = SOLAR_ROOM) -> DataFrame:
+_POWER = Measurement("power", tags=("source", "room"), gauges=("watt",), counters=())
+_SITE_HOUR = ["site_id", "hour_ts"]
+# A change between readings further apart than this is not taken for one switch.
+_MAX_STEP_S = 11 * MINUTE
+# What is always on is what remains in all but this share of a month's hours.
+_QUIET_SHARE = 0.1
+
+
+def disaggregate(
+    meter_writes: DataFrame, plug_writes: DataFrame, zone: str = ZONE, solar_room: str = SOLAR_ROOM
+) -> DataFrame:
     """Per site, the ``kwh`` and ``load_share`` of each ``component`` of its load; together they are the whole.
 
-    ``kind`` is ``plug`` (the component is the room), ``appliance`` (discovered, with its
-    ``typical_w`` and ``n_runs``), ``always_on`` or ``other``.
+    ``kind`` is ``plug`` (the component is the room), ``appliance`` (discovered, with its ``typical_w``
+    and ``n_runs``), ``always_on``, ``routine`` (what recurs at the same time of day) or ``other``.
     """
-    floor_w = F.when(F.col("room") == solar_room, 0).otherwise(_STANDBY_W)
-    active = plug_minutes.where((F.col("watt_last") > floor_w) & (F.col("watt_last") <= MAX_HOUSEHOLD_W))
-    stretches, room_days = materialise_together(
-        _condense(_unmetered_load(meter_minutes, active, solar_room)),
-        active.groupBy(*_MINUTES.chunk_keys, "room").agg(F.sum("watt_last").alias("room_w")),
+    readings = _readings(meter_writes, plug_writes, solar_room)
+    summary = (F.avg("watt").alias("watt"), F.bit_or(_bits_around(F.col("watt"))).alias("bits"))
+    steps, device_hours = materialise_together(
+        power_steps(_unexplained_changes(readings)),
+        resample(readings, [*_POWER.keys, MINUTES.chunk], HOUR, "hour_ts", *summary),
     )
-    cycles = appliance_cycles(stretches.where(F.isnotnull("minute_ts")).select(*_MINUTE_KEYS, "rest_w"))
-    components = (
-        _always_on_and_variable(stretches)
-        .unionByName(discover_appliances(cycles), allowMissingColumns=True)
-        .unionByName(_plug_energy(stretches, appliance_series(room_days, solar_room)), allowMissingColumns=True)
-        .withColumn("kwh", _with_appliances_taken_from_other())
+    plug_hours = device_hours.where(F.col("source") == "plug")
+    loads = with_hourly_load(device_hours.groupBy(*_SITE_HOUR).agg(_total("meter"), _total("pv")))
+    cycles = materialise(_not_behind_a_plug(appliance_cycles(steps), plug_hours))
+
+    plug_claims = plug_hours.withColumns({"kind": F.lit("plug"), "watt": clip_lower(F.col("watt"))})
+    claims = (
+        plug_claims.select(*_SITE_HOUR, "kind", "watt", F.col("room").alias("component"))
+        .unionByName(_appliance_hours(cycles), allowMissingColumns=True)
+        .unionByName(loads.select(*_SITE_HOUR, F.lit("rest").alias("kind"), "load_w"), allowMissingColumns=True)
+        .withColumn("month", F.trunc(local_day("hour_ts", zone), "month"))
+        .repartition("site_id", "month")
     )
-    load_share = share("kwh", F.sum("kwh").over(Window.partitionBy("site_id"))).alias("load_share")
-    return components.select("site_id", "kind", "component", "typical_w", "n_runs", "kwh", load_share)
+    parts = _split_rest(_grant(claims), zone).groupBy("site_id", "kind", "component", "typical_w", "n_runs")
+    energy = parts.agg((F.sum("watt") / 1000).alias("kwh"))
+    return energy.withColumn("load_share", share("kwh", F.sum("kwh").over(Window.partitionBy("site_id"))))
 
 
-def appliance_cycles(rest: DataFrame) -> DataFrame:
-    """The ``power_w`` and ``kwh`` of each step up in ``rest_w`` that the next step takes back.
+def _readings(meter_writes: DataFrame, plug_writes: DataFrame, solar_room: str) -> DataFrame:
+    """All plausible powers with their ``source``, ``meter``, ``pv`` or ``plug``, partitioned by site and day."""
+    source = F.when(F.col("room") == solar_room, "pv").otherwise("plug")
+    plugs = plug_writes.withColumns({"source": source, "watt": F.col("watt_last")})
+    writes = plugs.unionByName(meter_writes.withColumn("source", F.lit("meter")), allowMissingColumns=True)
+    return Series(["site_id"]).split(field_points(writes, _POWER, "watt").where(F.abs("watt") <= MAX_HOUSEHOLD_W))
 
-    A switch in mid-minute is spread over two minute means, so adjacent changes of one sign are one step.
-    """
-    change = F.col("rest_w") - F.col("prev_rest_w")
-    adjacent = seconds_between("prev_minute_ts", "minute_ts") == MINUTE
-    changes = (
-        with_previous_row(rest, _MINUTES, ["rest_w"])
-        .withColumn("change_w", F.when(adjacent & (F.abs(change) > _DRIFT_W), change))
-        .withColumn("goes_on", F.col("change_w") * F.lag("change_w").over(_MINUTES.within_chunk) > 0)
-        .where(F.isnotnull("change_w"))
-    )
-    steps = summarise_runs(changes, _MINUTES, F.col("goes_on"), {"step_w": (F.sum, "change_w")})
-    large = materialise(steps.where(F.abs("step_w") >= _MIN_APPLIANCE_W))
-
-    rise, fall = F.col("prev_step_w"), -F.col("step_w")
-    power_w, duration_s = (rise + fall) / 2, seconds_between("prev_start_ts", "start_ts")
-    is_cycle = (rise > 0) & (F.abs(rise - fall) <= rise * _MAX_STEP_MISMATCH) & (duration_s <= _MAX_RUN_S)
-    return (
-        with_previous_row(large, Series(["site_id"], "start_ts"), ["step_w"])
-        .where(is_cycle)
-        .select("site_id", power_w.alias("power_w"), watt_minutes_to_kwh(power_w * duration_s / MINUTE).alias("kwh"))
-    )
 
+def _from(source: str, value: Column) -> Column:
+    return F.when(F.col("source") == source, value)
 
-def discover_appliances(cycles: DataFrame) -> DataFrame:
-    """Per site, the power levels at which cycles keep coming back: the hills in a histogram of their powers."""
-    bins = cycles.groupBy("site_id", F.floor(F.log("power_w") * _BINS_PER_E_FOLD).alias("bin")).agg(
-        F.count("*").alias("n_runs"), F.avg("power_w").alias("mean_w"), F.sum("kwh").alias("kwh")
-    )
-    by_power, n_runs = Window.partitionBy("site_id").orderBy("bin"), F.col("n_runs")
-    lower_peak = F.least(*[F.max(n_runs).over(by_power.rangeBetween(*side)) for side in ((-3, 0), (0, 3))])
-    is_lowest = (n_runs < F.lag(n_runs).over(by_power)) & (n_runs <= F.lead(n_runs).over(by_power))
-    in_valley = is_lowest & (lower_peak >= F.greatest(n_runs * 2, F.lit(_MIN_RUNS)))
-    after_gap = F.col("bin") > F.lag("bin").over(by_power) + 1
-    appliances = (
-        bins.withColumn("starts_level", after_gap | in_valley)
-        .withColumn("level", F.count_if("starts_level").over(by_power))
-        .groupBy("site_id", "level")
-        .agg(
-            F.max_by("mean_w", F.struct("n_runs", "bin")).alias("typical_w"),
-            F.sum("n_runs").alias("n_runs"),
-            F.sum("kwh").alias("kwh"),
-        )
-        .where(F.col("n_runs") >= _MIN_RUNS)
-    )
-    name = F.format_string("about %d W", F.round("typical_w", -1).cast("bigint"))
-    return appliances.withColumns({"kind": F.lit("appliance"), "component": name}).drop("level")
-
-
-def _unmetered_load(meter_minutes: DataFrame, plug_minutes: DataFrame, solar_room: str) -> DataFrame:
-    """Each minute's plausible load in two parts: ``plugs_w``, which plugs account for, and ``rest_w``."""
-    watt, is_solar = F.col("watt_last"), F.col("room").eqNullSafe(solar_room)
-    minutes = (
-        meter_minutes.select(*_MINUTE_KEYS, "watt")
-        .unionByName(plug_minutes, allowMissingColumns=True)
-        .groupBy(*_MINUTE_KEYS)
-        .agg(
-            F.max("watt").alias("meter_w"),
-            F.zeroifnull(F.sum(F.when(is_solar, watt))).alias("pv_w"),
-            F.zeroifnull(F.sum(F.when(~is_solar, watt))).alias("plugs_w"),
-        )
-        .where(F.abs("meter_w") <= MAX_HOUSEHOLD_W)
-    )
-    load_w = household_load(F.col("meter_w"), F.col("pv_w"))
-    plugs_w = F.least(load_w, "plugs_w")
-    return minutes.select(*_MINUTE_KEYS, plugs_w.alias("plugs_w"), (load_w - plugs_w).alias("rest_w"))
-
-
-def _condense(minutes: DataFrame) -> DataFrame:
-    """Keep the minutes beside a change or a day's edge, and sum each hour's others under a null ``minute_ts``."""
-    rest_w, window = F.col("rest_w"), _MINUTES.within_chunk
-    before, after = (F.abs(rest_w - shift(rest_w).over(window)) <= _DRIFT_W for shift in (F.lag, F.lead))
-    marked = minutes.withColumns(
-        {
-            "hour": slot_number("minute_ts", HOUR),
-            "minute_ts": F.when(before & after, None).otherwise(F.col("minute_ts")),
-        }
-    )
-    sums = [F.sum(name).alias(name) for name in ("plugs_w", "rest_w")]
-    return marked.groupBy(*_MINUTE_KEYS, "hour").agg(F.count("*").alias("n_minutes"), *sums)
-
-
-def _plug_energy(stretches: DataFrame, room_days: DataFrame) -> DataFrame:
-    """The load that plugs account for, shared out day by day in proportion to what each room reported."""
-    days = _MINUTES.chunk_keys
-    accounted = stretches.groupBy(*days).agg(F.sum("plugs_w").alias("accounted_w"))
-    portion = share("room_w", F.sum("room_w").over(Window.partitionBy(*days)))
-    return (
-        room_days.withColumn("portion", portion)
-        .join(accounted, days)
-        .groupBy("site_id", F.col("room").alias("component"))
-        .agg(watt_minutes_to_kwh(F.sum(F.col("accounted_w") * F.zeroifnull("portion"))).alias("kwh"))
-        .withColumn("kind", F.lit("plug"))
-    )
 
+def _total(source: str) -> Column:
+    return F.sum(_from(source, F.col("watt"))).alias(f"{source}_w")
 
-def _always_on_and_variable(stretches: DataFrame) -> DataFrame:
-    """Per site, the energy below and above each day's quietest hour, as the kinds ``always_on`` and ``other``."""
-    hours = stretches.groupBy(*_MINUTES.chunk_keys, "hour").agg(
-        F.sum("n_minutes").alias("n_minutes"), F.sum("rest_w").alias("rest_w")
-    )
-    level_w = F.min(F.col("rest_w") / F.col("n_minutes"))
-    days = hours.groupBy(*_MINUTES.chunk_keys).agg(
-        F.least(level_w * F.sum("n_minutes"), F.sum("rest_w")).alias("floor"), F.sum("rest_w").alias("all")
-    )
-    sites = days.groupBy("site_id").agg(
-        watt_minutes_to_kwh(F.sum("floor")).alias("always_on"),
-        watt_minutes_to_kwh(F.sum(F.col("all") - F.col("floor"))).alias("other"),
-    )
-    return sites.unpivot("site_id", ["always_on", "other"], "kind", "kwh").withColumn("component", F.col("kind"))
-
-
-def _with_appliances_taken_from_other() -> Column:
-    """The final ``kwh``. Steps can overstate appliances, so together they get at most what ``other`` had."""
-    site = Window.partitionBy("site_id")
-    kind, kwh = F.col("kind"), F.col("kwh")
-    claimed = F.zeroifnull(F.sum(F.when(kind == "appliance", kwh)).over(site))
-    available = F.sum(F.when(kind == "other", kwh)).over(site)
-    return (
-        F.when(kind == "appliance", kwh * F.least(F.try_divide(available, claimed), F.lit(1.0)))
-        .when(kind == "other", clip_lower(kwh - claimed))
-        .otherwise(kwh)
+
+def _unexplained_changes(readings: DataFrame) -> DataFrame:
+    """Each measured minute's ``change_w`` at the meter, less what plugs that reported both times explain."""
+    means = [F.avg(_from(source, F.col("watt"))).alias(f"{source}_w") for source in ("meter", "pv")]
+    reporters = F.sum(_from("plug", F.hash("room"))).alias("reporters")
+    minutes = resample(readings, MINUTES.chunk_keys, MINUTE, "minute_ts", *means, _total("plug"), reporters)
+    # Without their chunk column the minutes get a shuffle of their own, so they are aggregated only once.
+    measured = minutes.where(F.isnotnull("meter_w")).drop(MINUTES.chunk)
+
+    def change(name: str) -> Column:
+        return F.col(name) - F.col(f"prev_{name}")
+
+    explained = F.zeroifnull(F.when(change("reporters") == 0, change("plug_w"))) - F.zeroifnull(change("pv_w"))
+    is_close = seconds_between("prev_minute_ts", "minute_ts") <= _MAX_STEP_S
+    linked = with_previous_row(measured, MINUTES, ["meter_w", "pv_w", "plug_w", "reporters"])
+    return linked.withColumn("change_w", F.when(is_close, F.rint((change("meter_w") - explained) * 1024) / 1024))
+
+
+def _bits_around(watts: Column) -> Column:
+    """A power's bin and the two above it as bits. The bits of two powers overlap if these are alike."""
+    return F.call_function("shiftleft", F.lit(0b111).cast("bigint"), power_bin(watts))
+
+
+def _not_behind_a_plug(cycles: DataFrame, plug_hours: DataFrame) -> DataFrame:
+    """The cycles in whose middle hour no plug of the site has reported a like power."""
+    reported = plug_hours.groupBy(*_SITE_HOUR).agg(F.bit_or("bits").alias("bits"))
+    middle = add_seconds("on_ts", seconds_between("on_ts", "off_ts") / 2)
+    placed = cycles.withColumn("hour_ts", floor_time(middle, HOUR)).join(reported, _SITE_HOUR, "left")
+    shared_bits = F.zeroifnull(F.col("bits").bitwiseAND(_bits_around(F.col("power_w"))))
+    return placed.where(shared_bits == 0).select(*cycles.columns)
+
+
+def _appliance_hours(cycles: DataFrame) -> DataFrame:
+    """The mean ``watt`` that each cycle of a discovered appliance adds to each hour that it touches."""
+    appliances = discover_appliances(cycles).withColumn("bin", F.explode("bins"))
+    known = cycles.withColumn("bin", power_bin(F.col("power_w"))).join(appliances, ["site_id", "bin"])
+    spans = known.withColumns({"first_slot": floor_time("on_ts", HOUR), "last_slot": floor_time("off_ts", HOUR)})
+    on_s = seconds_between(F.greatest("on_ts", "hour_ts"), F.least("off_ts", add_seconds("hour_ts", HOUR)))
+    return explode_slots(spans, HOUR, "hour_ts").select(
+        *_SITE_HOUR,
+        F.lit("appliance").alias("kind"),
+        F.format_string("about %d W", F.round("typical_w", -1).cast("bigint")).alias("component"),
+        "typical_w",
+        "n_runs",
+        (F.col("power_w") * on_s / HOUR).alias("watt"),
     )
+
+
+def _grant(claims: DataFrame) -> DataFrame:
+    """Cut the ``watt`` of an hour's claims down to its load, and give the ``rest`` row what they leave."""
+    hour, kind, watt = Window.partitionBy(*_SITE_HOUR, "month"), F.col("kind"), F.col("watt")
+    left, granted = F.max("load_w").over(hour), []
+    for claimant in ("plug", "appliance"):
+        claimed = F.zeroifnull(F.sum(F.when(kind == claimant, watt)).over(hour))
+        remaining = clip_lower(left - claimed)
+        granted.append(F.when(kind == claimant, (left - remaining) * F.zeroifnull(share(watt, claimed))))
+        left = remaining
+    return claims.withColumn("watt", F.coalesce(*granted, left)).where(F.isnotnull(watt))
+
+
+def _split_rest(hours: DataFrame, zone: str) -> DataFrame:
+    """Replace each ``rest`` row by ``always_on``, ``routine`` and ``other``, at levels learned per site and month."""
+    watt, is_rest = F.col("watt"), F.col("kind") == "rest"
+    month = Window.partitionBy("site_id", "month")
+    time_of_day = Window.partitionBy("site_id", "month", local_hour("hour_ts", zone))
+    # Panels without a plug can hide the whole load, so hours without any do not set the floor.
+    floor_w = F.least(watt, F.percentile(F.when(is_rest & (watt > 0), watt), _QUIET_SHARE).over(month))
+    usual_w = F.greatest(floor_w, F.least(watt, F.median(F.when(is_rest, watt)).over(time_of_day)))
+    layers = {"always_on": floor_w, "routine": usual_w - floor_w, "other": watt - usual_w}
+    split = [
+        F.struct(F.lit(name).alias("kind"), F.lit(name).alias("component"), layer.alias("watt"))
+        for name, layer in layers.items()
+    ]
+    parts = F.when(is_rest, F.array(*split)).otherwise(F.array(F.struct("kind", "component", "watt")))
+    return hours.withColumn("parts", parts).select("site_id", "typical_w", "n_runs", F.inline("parts"))

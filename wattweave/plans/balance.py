@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattweave.functions.energy import household_load, self_consumption, sum_kwh, watt_minutes_to_kwh
 from wattweave.functions.numbers import clip_lower, round_half_even, share
-from wattweave.functions.timestamps import local_day, seconds_between
+from wattweave.functions.timestamps import local_day, local_hour, seconds_between
 from wattweave.operators.points import last_value
 from wattweave.operators.series import Series, rolling_mean, with_nearest_values, with_trailing_rows
 from wattweave.plans.gaps import align_minutes
@@ -30,6 +30,16 @@ def minute_balance(meter_points: DataFrame, solar_points: DataFrame) -> DataFram
     )
 
 
+def with_hourly_load(hours: DataFrame) -> DataFrame:
+    """Of measured ``meter_w`` and ``pv_w`` per site and ``hour_ts``, the hours whose ``load_w`` is known.
+
+    An hour without a solar reading counts only at a time of day at which the site has never produced.
+    """
+    sunlit = F.bool_or(F.col("pv_w") > 0).over(Window.partitionBy("site_id", local_hour("hour_ts", "UTC")))
+    pv_w = F.coalesce("pv_w", F.when(sunlit, None).otherwise(0.0))
+    return hours.withColumn("load_w", household_load(F.col("meter_w"), pv_w)).where(F.isnotnull("load_w"))
+
+
 def smoothed_balance(balance: DataFrame, n_rows: int = SMOOTHING_ROWS) -> DataFrame:
     """Load and production as trailing means, so that a plug lagging behind its meter costs no saving."""
     series = Series(["site_id"], "minute_ts")

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattweave.models import anomalies, disaggregation, forecasts, gap_filling, levels, profiles, rooms
-from wattweave.plans.gaps import plug_minutes
 from wattweave.queries.dataset import TRAINING_CUTOFF, Dataset
 from wattweave.schemas import METER, PLUG, SOLAR
 
@@ -58,6 +57,6 @@ def unusual_consumption_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disaggregate_household_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's consumption split among its plugs, discovered appliances and what is always on."""
+    """Each household's consumption split among its plugs, discovered appliances, standby and daily routine."""
     data = Dataset(spark, data_dir)
-    return disaggregation.disaggregate(data.meter_minutes(), plug_minutes(data.points(PLUG)))
+    return disaggregation.disaggregate(data.writes(METER), data.writes(PLUG))
