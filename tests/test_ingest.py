@@ -1,10 +1,13 @@
 """Validation and decoding. All payloads and files here, the corrupted ones too, are made up for the tests."""
 
+import json
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, frame, tuples
-from wattweave.functions.payloads import json_number, json_text
+from tests.helpers import at, evaluate, frame, tuples
+from wattweave.functions.payloads import blank_values, json_number, json_text
 from wattweave.ingest import extracts, messages, tagged_points
 from wattweave.ingest.registers import pivot_registers
 from wattweave.schemas import METER, PLUG, Measurement
@@ -95,6 +98,30 @@ def test_a_new_kind_of_device_needs_only_a_route(devices):
     assert tuples(messages.as_writes(decoded, heat_pump)) == [(0, 1, NOW, 900)]
 
 
+def test_blanking_values_keeps_keys_types_and_faults_of_syntax():
+    def shape(value):
+        if isinstance(value, dict):
+            return {key: shape(member) for key, member in value.items()}
+        return type(value)
+
+    def shape_of(text):
+        try:
+            return shape(json.loads(text, parse_int=float))
+        except ValueError:
+            return None
+
+    def damaged(text):
+        place = rng.randrange(len(text))
+        return text[:place] + rng.choice(["", *'"\\:,0-.e[]{} \n']) + text[place + rng.randrange(2) :]
+
+    rng = random.Random(4)
+    sound = [meter(), plug(), plug(extra=r',"a\":1,":2,":3,":"x\":4,","k5": [1, "b",{"c":6}]')]
+    payloads = sound + [damaged(rng.choice(sound)) for _ in range(5000)]
+    blanked = evaluate("payload string", payloads, blank_values(F.col("payload")))
+    assert blanked[1] == plug("0", "0", "[]", "0")
+    assert list(map(shape_of, blanked)) == list(map(shape_of, payloads))
+
+
 def test_live_power_is_cut_toward_zero():
     powers = ["79.9", "-0.6", "2147483647.5", "2147483648", '"5"', "null"]
     sent = log(*[("tele/any/SENSOR", meter(power, time="null")) for power in powers])

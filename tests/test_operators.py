@@ -10,12 +10,13 @@ import numpy as np
 import pytest
 
 from tests.helpers import at, frame, tuples, writes
+from wattweave.functions.timestamps import utc_day
 from wattweave.operators import filters, ranks
 from wattweave.operators.components import connected_components
 from wattweave.operators.joins import lookup
 from wattweave.operators.kmeans import kmeans
 from wattweave.operators.nearest import nearest_neighbours
-from wattweave.operators.points import merge_points
+from wattweave.operators.points import edge_writes, first_written, last_written, merge_points
 from wattweave.schemas import METER, PLUG
 
 
@@ -35,6 +36,19 @@ def test_each_field_keeps_its_newest_value():
     assert tuples(merge_points(log.union(log), METER), *METER.fields, "seq") == [(410, 10.01, None, 3)]
 
 
+@pytest.mark.parametrize("seqs", [range(900), range(2**45 - 450, 2**45 + 450), range(-(2**63), 2**63, 2**54)])
+def test_edge_writes_keep_each_days_first_and_last_values_for_any_seq(seqs):
+    rng = random.Random(3)
+    times = [at("1969-12-30 00:00") + timedelta(hours=5 * step) for step in range(25)]
+    rows = [(seq, 1, rng.choice(times), *[rng.choice([None, rng.random()]) for _ in METER.fields]) for seq in seqs]
+    log = frame(METER.schema, [*rows, (-5, 2, at("10:00"), 1, None, None)])
+    ends = [end(counter) for counter in METER.counters for end in (first_written, last_written)]
+
+    edges = edge_writes(log, METER.keys, METER.counters, utc_day("ts"), with_last=True)
+    from_edges, from_all = (tuples(each.groupBy("site_id", utc_day("ts")).agg(*ends)) for each in (edges, log))
+    assert from_edges == from_all and len(from_all) == 7
+
+
 def test_time_bounds_are_strict():
     log = writes(METER, [(at(f"10:0{minute}"), minute, None, None) for minute in range(4)])
     assert tuples(filters.time_range(log, at("10:00"), at("10:03")), "watt") == [(1,), (2,)]

@@ -44,6 +44,11 @@ def test_filters_and_columns_reach_the_scan(spark, messy_dir):
     assert not any("watt" in line for line in plan.splitlines() if "FileScan" in line)
 
 
+def test_daily_openings_are_found_without_sorting_the_readings(spark, messy_dir):
+    scanning_stage = final_plan(QUERIES["daily_first"](spark, messy_dir)).rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in scanning_stage and "Sort" not in scanning_stage
+
+
 def test_one_busy_site_is_spread_over_all_tasks(spark):
     second = F.col("id") * 10
     log = spark.range(1_000_000).select(

@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A JSON number.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# The values that change from message to message, each with a blank one of its type.
+_BLANKS = {_NUMBER: "0", r'"[^"\\\x00-\x1f]*+"': '""', rf"\[{_NUMBER}(?:, ?{_NUMBER})*+\]": "[]"}
 
 
 def parse_object(payload: Column) -> Column:
@@ -24,6 +28,18 @@ def parse_object(payload: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\{"), F.get(F.transform(F.array(values), first_if_intact), 0))
 
 
+def blank_values(payload: Column) -> Column:
+    """A payload whose plain numbers, strings and lists of numbers are blanked, without parsing it.
+
+    Keys, types and faults of syntax stay, so payloads of one shape mostly become one text.
+    """
+    text = payload.cast("string")
+    for value, blank in _BLANKS.items():
+        # A quote right after a letter or digit can only close a string, here a key.
+        text = F.regexp_replace(text, rf'":(?<=\w":) ?{value}(?=[\s,}}])', f'":{blank}')
+    return text
+
+
 def json_text(document: Column | str, path: str) -> Column:
     """The JSON text of the value at ``path``: ``null`` for a JSON null, but SQL null for a missing key."""
     return F.to_json(F.try_variant_get(document, path, "variant"))

@@ -35,6 +35,12 @@ def floor_time(time: Column | str, step: int) -> Column:
     return F.timestamp_seconds(slot_number(time, step) * step)
 
 
+def minute_bit(time: Column | str) -> Column:
+    """The minute of the UTC hour as one bit of a number, so that ``bit_or`` gathers an hour's minutes."""
+    minute = F.pmod(slot_number(time, MINUTE), 60).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), minute)
+
+
 def add_seconds(time: Column | str, seconds: Column | int) -> Column:
     """``time`` moved by whole seconds of elapsed time, whatever local clocks do meanwhile."""
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * 1_000_000)

@@ -4,7 +4,7 @@ Writes to the same series and time are one point, and each field holds its newes
 That rule ignores order and repeats, which is what makes late data and replays harmless.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from wattweave.schemas import Measurement
 
+# How ``edge_writes`` shares one number between a write's second and its ``seq``. 17 bits are 36 hours.
+_TIME_BITS, _SEQ_BITS = 17, 45
+
 
 def last_value(field: str, order: Column | str) -> Column:
     """Aggregate: the non-null value of ``field`` that comes last by ``order``."""
@@ -28,6 +31,29 @@ def last_written(field: str) -> Column:
     return last_value(field, F.struct("ts", "seq"))
 
 
+def edge_writes(
+    writes: DataFrame, keys: Sequence[str], fields: Sequence[str], slot: Column, with_last: bool = False
+) -> DataFrame:
+    """A few writes per series and ``slot``, on which ``first_written`` gives the same as on all of them.
+
+    ``with_last`` extends that to ``last_written``. Both order by two columns, for which Spark sorts
+    their whole input. Here the low bits of both make one number and the high bits join the group.
+    """
+    second, seq = F.unix_seconds("ts"), F.col("seq")
+    time, newness = F.pmod(second, 2**_TIME_BITS) * 2**_SEQ_BITS, F.pmod(seq, 2**_SEQ_BITS)
+    orders = [newness - time, newness + time] if with_last else [newness - time]
+
+    def best(field: str, order: Column) -> Column:
+        # A slot in which the field is never set still keeps a write.
+        rank = F.nvl2(field, order, F.lit(-(2**62)))
+        kept = {name: F.max_by(name, rank) for name in ("seq", "ts", field)}
+        return F.struct(*[kept.get(name, F.lit(None)).alias(name) for name in ("seq", "ts", *fields)])
+
+    edges = F.array(*[best(field, order) for field in fields for order in orders])
+    groups = writes.groupBy(*keys, slot, F.shiftright(second, _TIME_BITS), F.shiftright(seq, _SEQ_BITS))
+    return groups.agg(edges.alias("edges")).select(*keys, F.inline("edges"))
+
+
 def merge_points(writes: DataFrame, measurement: Measurement, *extra: Column) -> DataFrame:
     """One row per point, with its highest ``seq`` and any ``extra`` aggregates over its writes.
 

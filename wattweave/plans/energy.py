@@ -22,7 +22,7 @@ from wattweave.operators.grid import (
     resample,
     tomorrow,
 )
-from wattweave.operators.points import first_written, last_written
+from wattweave.operators.points import edge_writes, first_written, last_written
 from wattweave.operators.series import Series, with_nearest_values, with_previous_row
 from wattweave.plans.gaps import meter_minutes
 from wattweave.schemas import METER, PLUG, SOLAR
@@ -35,8 +35,9 @@ _METER_ENERGY = {"kwh_total_in": "kwh_in", "kwh_total_out": "kwh_out"}
 
 def daily_openings(writes: DataFrame, keys: Sequence[str], counters: Sequence[str], zone: str = ZONE) -> DataFrame:
     """Per series and local day with a point: each counter's earliest non-null value."""
+    day = local_day("ts", zone).alias("local_day")
     openings = [first_written(counter).alias(counter) for counter in counters]
-    return writes.groupBy(*keys, local_day("ts", zone).alias("local_day")).agg(*openings)
+    return edge_writes(writes, keys, counters, day).groupBy(*keys, day).agg(*openings)
 
 
 def daily_increase(writes: DataFrame, keys: Sequence[str], names: Mapping[str, str], zone: str = ZONE) -> DataFrame:

@@ -29,6 +29,15 @@ def plug_minutes(points: DataFrame, keys: Sequence[str] = PLUG.keys) -> DataFram
     return _fill(_plug_spans(points, keys), keys, "watt_last", PLUG.counters)
 
 
+def estimated_spans(points: DataFrame, keys: Sequence[str] = METER.keys) -> DataFrame:
+    """The estimated ``meter_minutes`` as spans of one ``watt``, ``first_slot`` to ``last_slot``, within a UTC day."""
+    spans = backfill(_meter_spans(points, keys), Series(keys, "last_slot"), "derived")
+    ends_measured = (F.col("last_slot") == F.col("occupied_ts")) & F.isnotnull("measured")
+    last_slot = add_seconds("last_slot", F.when(ends_measured, -MINUTE).otherwise(0)).alias("last_slot")
+    estimated = spans.select(*keys, "first_slot", last_slot, round_half_even(F.col("derived"), 1).alias("watt"))
+    return estimated.where(F.isnotnull("watt") & (F.col("first_slot") <= F.col("last_slot")))
+
+
 def gap_rows(minutes: DataFrame, counter: str) -> DataFrame:
     """The minutes without a real reading. Earlier estimates have no counter, so they are among them."""
     return minutes.where(F.isnull(counter))

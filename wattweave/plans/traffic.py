@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattweave.functions.payloads import json_type
+from wattweave.functions.payloads import blank_values, json_type
 from wattweave.functions.timestamps import in_utc, instant, seconds_between
 from wattweave.functions.topics import device_in_topic, is_valid_filter, topic_level, topic_levels
 from wattweave.ingest.messages import METER_ROUTE, routed_messages, with_document
@@ -94,16 +94,14 @@ def match_subscriptions(messages: DataFrame, subscriptions: DataFrame) -> DataFr
 def payload_key_inventory(messages: DataFrame) -> DataFrame:
     """Every key path and JSON type in the routed payloads, with how many messages and devices have it.
 
-    Payloads with equal schemas have equal paths, so one specimen per device and schema is taken
-    apart, a level at a time until no object is left.
+    Without their values, a device's payloads are a few different texts. Only these are parsed and
+    taken apart, a level at a time until no object is left.
     """
-    parsed = with_document(routed_messages(messages).distinct()).where(F.isnotnull("document"))
-    shape = F.sha2(F.schema_of_variant("document"), 256).alias("shape")
-    specimens = parsed.groupBy("measurement", "device", shape).agg(
-        F.count("*").alias("n_messages"),
-        F.min("received_at").alias("first_seen"),
-        F.any_value("document").alias("value"),
+    blanked = routed_messages(messages).withColumn("payload", blank_values(F.col("payload"))).drop("topic").distinct()
+    shapes = blanked.groupBy("measurement", "device", "payload").agg(
+        F.count("*").alias("n_messages"), F.min("received_at").alias("first_seen"), F.min("seq").alias("shape")
     )
+    specimens = with_document(shapes).withColumnRenamed("document", "value")
     origin = ["measurement", "device", "shape", "n_messages", "first_seen"]
     members = F.explode(F.try_variant_get("value", "$", "map<string, variant>")).alias("key", "value")
 

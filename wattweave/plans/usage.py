@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattweave.functions.energy import sum_kwh, sum_watts
@@ -46,11 +46,21 @@ def chart_downsample(meter_writes: DataFrame, step: int = HOUR // 2) -> DataFram
 
     This is the M4 rule of Jugel et al., PVLDB 7(10), 2014.
     """
-    watt = F.col("watt")
-    orders = (F.col("ts"), -F.unix_micros("ts"), F.struct(watt, "ts"), F.struct(-watt, "ts"))
-    chosen = F.array_distinct(F.array(*[F.min_by(F.struct("ts", watt), order) for order in orders]))
-    slots = resample(field_points(meter_writes, METER, "watt"), METER.keys, step, "slot_ts", chosen.alias("chosen"))
-    return slots.select("site_id", F.inline("chosen"))
+
+    def point(ts: Column, watt: Column) -> Column:
+        return F.struct(ts.alias("ts"), watt.alias("watt"))
+
+    slot = ["site_id", "slot_ts"]
+    points = field_points(meter_writes, METER, "watt").withColumn("slot_ts", floor_time("ts", step)).repartition(*slot)
+    # With one row per power there are no ties left to break, so neither aggregate has to sort.
+    levels = points.groupBy(*slot, "watt").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    chosen = F.array(
+        point(F.min("first_ts"), F.min_by("watt", "first_ts")),
+        point(F.max("last_ts"), F.max_by("watt", "last_ts")),
+        point(F.min_by("first_ts", "watt"), F.min("watt")),
+        point(F.max_by("first_ts", "watt"), F.max("watt")),
+    )
+    return levels.groupBy(*slot).agg(F.array_distinct(chosen).alias("chosen")).select("site_id", F.inline("chosen"))
 
 
 def power_quantiles(

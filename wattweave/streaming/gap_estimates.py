@@ -10,11 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattweave.functions.timestamps import DAY, day_start, utc_day
+from wattweave.functions.timestamps import DAY, HOUR, MINUTE, day_start, slot_number, utc_day
+from wattweave.operators.grid import explode_slots
 from wattweave.operators.joins import lookup
 from wattweave.operators.points import merge_points
 from wattweave.operators.series import next_value, previous_value
-from wattweave.plans.gaps import meter_minutes
+from wattweave.plans.gaps import estimated_spans
 from wattweave.schemas import METER
 from wattweave.sources.tables import RevisedTable
 from wattweave.sources.workspace import materialise
@@ -25,7 +26,10 @@ _SITE_DAY = ["site_id", "day"]
 
 
 class _DayIndex(SlotView):
-    """Per site and UTC day with a point: whether any point has all counters, and whether it is an anchor."""
+    """Per site and UTC day with a point: whether both counters were read, and whether it is surely an anchor.
+
+    An overlooked anchor only lengthens a stretch, so the writes need not be merged to find them all.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, METER, DAY, "day", "day date, has_counters boolean, is_anchor boolean")
@@ -37,21 +41,25 @@ class _DayIndex(SlotView):
         return day_start(slot, "UTC")
 
     def summarise(self, writes: DataFrame) -> DataFrame:
-        complete = F.isnotnull("kwh_total_in") & F.isnotnull("kwh_total_out")
-        # With too few other points to keep them apart, two complete points must be adjacent.
-        is_anchor = F.count_if(complete) > F.count_if(~complete) + 1
-        days = merge_points(writes, METER).groupBy("site_id", self.slot().alias("day"))
-        return days.agg(F.bool_or(complete).alias("has_counters"), is_anchor.alias("is_anchor"))
+        has_import, has_export = (F.isnotnull(counter) for counter in METER.counters)
+        hours = writes.groupBy("site_id", self.slot().alias("day"), slot_number("ts", HOUR)).agg(
+            (F.bool_or(has_import) & F.bool_or(has_export)).alias("has_counters"),
+            (F.bool_and(has_import & has_export) & (F.min("ts") < F.max("ts"))).alias("is_anchor"),
+        )
+        return hours.groupBy(*_SITE_DAY).agg(*[F.bool_or(flag).alias(flag) for flag in ("has_counters", "is_anchor")])
 
 
 class GapEstimates(LiveTable):
-    """The estimated minutes of every meter, always as a batch run over all readings so far would give them."""
+    """The estimated minutes of every meter, always as a batch run over all readings so far would give them.
+
+    The minutes of a gap share one power, so the table holds a row per gap and day.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
         self._index = _DayIndex(spark, f"{folder}/days")
-        schema = "site_id bigint, minute_ts timestamp, watt double"
-        self._table = RevisedTable(spark, f"{folder}/table", schema, ["site_id", "minute_ts"], "minute_ts")
+        schema = "site_id bigint, first_slot timestamp, last_slot timestamp, watt double"
+        self._table = RevisedTable(spark, f"{folder}/table", schema, ["site_id", "first_slot"], "first_slot")
 
     def apply(self, batch: DataFrame, revision: int) -> None:
         self._index.apply(batch, revision)
@@ -60,18 +68,18 @@ class GapEstimates(LiveTable):
         writes = log.read(log.days_of(stretches, day=day)).withColumn("day", utc_day("ts"))
         needed = lookup(writes, stretches, *_SITE_DAY, spread_by="seq", how="inner")
         points = merge_points(needed, METER, F.max("stretch").alias("stretch"))
-        estimates = meter_minutes(points, ["site_id", "stretch"]).where("estimated")
+        estimates = estimated_spans(points, ["site_id", "stretch"])
 
         stale_days = stretches.select("site_id", F.explode(F.sequence("rewrite_from", "day")).alias("day"))
         stored = self._table.read(self._table.log.days_of(stale_days, day=day), before=revision)
         outdated, current = (
-            minutes.withColumn("day", utc_day("minute_ts")).join(stale_days, _SITE_DAY, "left_semi")
-            for minutes in (stored, estimates)
+            spans.withColumn("day", utc_day("first_slot")).join(stale_days, _SITE_DAY, "left_semi")
+            for spans in (stored, estimates)
         )
         self._table.replace(outdated, current, revision)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return explode_slots(self._table.read(), MINUTE, "minute_ts").select("site_id", "minute_ts", "watt")
 
 
 def days_to_recompute(index: DataFrame, batch: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from wattweave.functions.energy import household_load, self_consumption
 from wattweave.functions.timestamps import DAY, MINUTE, add_seconds, day_start, floor_time, local_day
 from wattweave.operators.grid import resample, tomorrow
 from wattweave.operators.joins import lookup
-from wattweave.operators.points import field_points, first_written, last_written, merge_points
+from wattweave.operators.points import edge_writes, field_points, first_written, last_written, merge_points
 from wattweave.plans.usage import meter_rollup
 from wattweave.schemas import METER, Measurement
 from wattweave.session import concurrently
@@ -130,12 +130,13 @@ class HighLoadAlerts(SlotView):
         self.limit_w, self.min_points = limit_w, min_points
 
     def summarise(self, writes: DataFrame) -> DataFrame:
-        offsets = F.explode(F.lit(list(range(1 - self.span, 1))))
+        sums = (F.count("*").alias("n_points"), F.sum("watt").alias("sum_w"), F.max("watt").alias("max_w"))
+        n_points = F.sum("n_points")
         return (
-            field_points(writes, self.source, "watt")
-            .withColumn("offset", offsets)
+            resample(field_points(writes, self.source, "watt"), ["site_id"], self.step, "ts", *sums)
+            .withColumn("offset", F.explode(F.lit(list(range(1 - self.span, 1)))))
             .groupBy("site_id", self.slot(F.col("offset")).alias(self.label))
-            .agg(F.count("*").alias("n_points"), F.avg("watt").alias("mean_w"), F.max("watt").alias("max_w"))
+            .agg(n_points.alias("n_points"), (F.sum("sum_w") / n_points).alias("mean_w"), F.max("max_w").alias("max_w"))
             .where((F.col("n_points") >= self.min_points) & (F.col("mean_w") > self.limit_w))
         )
 
@@ -159,11 +160,9 @@ class DailyImport(SlotView):
 
     def apply(self, batch: DataFrame, revision: int) -> None:
         """Only a day's first and last reading can ever matter, so only these are stored."""
-        write = F.struct("seq", "ts", "kwh_total_in")
-        edges = F.array(F.min_by(write, F.struct("ts", F.bitwise_not("seq"))), F.max_by(write, F.struct("ts", "seq")))
-        days = batch.where(F.isnotnull("kwh_total_in")).groupBy("site_id", self.slot()).agg(edges.alias("edges"))
-        with cached(days.select("site_id", F.inline("edges"))) as reduced:
-            super().apply(reduced, revision)
+        readings = batch.where(F.isnotnull("kwh_total_in"))
+        with cached(edge_writes(readings, self.source.keys, self.source.fields, self.slot(), with_last=True)) as edges:
+            super().apply(edges, revision)
 
     def summarise(self, writes: DataFrame) -> DataFrame:
         days = writes.groupBy("site_id", self.slot().alias(self.label)).agg(
