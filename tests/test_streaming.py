@@ -15,7 +15,7 @@ from wattweave.operators.filters import solar_series
 from wattweave.operators.points import merge_points
 from wattweave.plans.gaps import meter_minutes
 from wattweave.schemas import METER, PLUG
-from wattweave.sources.inputs import read_table, stream_table
+from wattweave.sources.inputs import stream_table, table_path
 from wattweave.sources.store import Store
 from wattweave.streaming import collector, gap_estimates, monitors, views
 
@@ -37,7 +37,7 @@ JOBS = {
 def deliver_roughly(spark, name, data_dir, folder):
     """Three overlapping deliveries in random order. The second crashes after its writes and comes again."""
     job_class, tables = JOBS[name]
-    devices = read_table(spark, data_dir, "devices")
+    devices = table_path(data_dir, "devices")
     extra = {monitors.LatestState: [devices], monitors.IngestHealth: [devices], collector.LivePoints: [PLUG]}
 
     class Crashing(job_class):

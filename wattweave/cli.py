@@ -1,10 +1,12 @@
-"""The command line: one command per job, and ``query`` for every analysis."""
+"""The command line: one command per job, ``view`` for the live views and ``query`` for every analysis."""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +15,9 @@ from wattweave.jobs import imports, maintenance
 from wattweave.jobs.exports import export_lines, export_meter_range
 from wattweave.jobs.full_run import run_all
 from wattweave.jobs.repair import repair_meter, repair_solar
-from wattweave.jobs.replay import replay_log
+from wattweave.jobs.replay import replay_log, retry_refused
 from wattweave.jobs.report import ReportRequest, run_report
+from wattweave.jobs.rollup import HourlyRollup
 from wattweave.queries import gaps, ingestion, learning, messages, quality, savings, storage, streams, usage
 from wattweave.session import build_session
 from wattweave.settings import SOLAR_ROOM, ZONE
@@ -25,12 +28,20 @@ from wattweave.sources.store import Store
 from wattweave.sources.tsv import write_tsv
 from wattweave.streaming.collector import start_collector
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (savings, ingestion, gaps, storage, messages, quality, usage, streams, learning)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-}
+Query = Callable[..., DataFrame]
+
+
+def _queries_in(*modules: ModuleType) -> dict[str, Query]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+    }
+
+
+QUERIES = _queries_in(savings, ingestion, gaps, storage, messages, quality, usage, streams, learning)
+VIEWS = _queries_in(streams)
 
 
 def _moment(text: str) -> datetime:
@@ -51,6 +62,10 @@ _OPTIONS = {
     "messages": {"required": True, "help": "file or folder of broker messages"},
     "devices": {"required": True, "help": "the device registry"},
     "writes": {"required": True, "help": "file or folder of tagged points"},
+    "readings": {"required": True, "help": "file or folder of meter writes, in which seq only rises"},
+    "readouts": {"required": True, "help": "file or folder of raw register readouts"},
+    "register-map": {"required": True, "help": "the scale and field of each register"},
+    "extracts": {"required": True, "help": "table of the meter files that sites handed in"},
     "store": {"required": True, "help": "root folder of the meter and plug tables"},
     "progress": {"required": True, "help": "folder in which the stream notes how far it has come"},
     "output": {"required": True, "help": "folder to write to"},
@@ -79,11 +94,33 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes.groupBy("measurement", "outcome").count().show()
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest the quarantined messages that pass by now, such as a newly registered device's."""
+    print(retry_refused(spark, args.devices, _existing_store(spark, args).root, args.zone).count(), "released")
+
+
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert points with free tags and fields."""
     imports.upload_points(read_input(spark, "point_writes", args.writes), args.store)
 
 
+def _import_registers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert raw register readouts into the meter table of a store of their own."""
+    readouts = read_input(spark, "register_readings", args.readouts)
+    register_map = read_input(spark, "register_map", args.register_map)
+    imports.import_registers(readouts, register_map, Store(spark, args.store).meter.path)
+
+
+def _import_extracts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the points of handed-in meter files, and their bad lines."""
+    imports.import_extracts(read_input(spark, "extract_files", args.extracts), args.output)
+
+
+def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the hourly rollup of a meter log up to date."""
+    HourlyRollup(spark, args.output).refresh(read_input(spark, "meter_readings", args.readings))
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write estimates for the last day's missing meter minutes."""
     repair_meter(spark, _existing_store(spark, args).meter.path, args.run_time)
@@ -136,6 +173,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show(truncate=False)
 
 
+def _view(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live view current from the files that arrive in a folder of input tables."""
+    VIEWS[args.name](spark, args.data_dir, streams.Deployment(args.output, args.interval)).show(truncate=False)
+
+
 def _request(args: argparse.Namespace) -> ReportRequest:
     return ReportRequest(args.run_time, args.zone, args.solar_room)
 
@@ -143,7 +185,11 @@ def _request(args: argparse.Namespace) -> ReportRequest:
 _COMMANDS = {
     "ingest": (_ingest, ("messages", "devices", "store", "progress", "zone", "interval", "format")),
     "replay": (_replay, ("messages", "devices", "store", "zone")),
+    "retry": (_retry, ("devices", "store", "zone")),
     "upload": (_upload, ("writes", "store")),
+    "import-registers": (_import_registers, ("readouts", "register-map", "store")),
+    "import-extracts": (_import_extracts, ("extracts", "output")),
+    "rollup": (_rollup, ("readings", "output")),
     "repair": (_repair, ("store", "run-time")),
     "repair-solar": (_repair_solar, ("store", "run-time", "solar-room")),
     "retract": (_retract, ("store",)),
@@ -165,13 +211,20 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         for option in options:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
 
-    listing = "\n".join(f"  {name}\n      {function.__doc__}" for name, function in QUERIES.items())
-    query = commands.add_parser(
-        "query", help=_query.__doc__, epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter
-    )
-    query.set_defaults(command=_query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
-    query.add_argument("data_dir", help="folder that holds the tables as <table>.parquet")
+    def add_choice(name: str, command: Callable, choices: Mapping[str, Query]) -> argparse.ArgumentParser:
+        listing = "\n".join(f"  {choice}\n      {function.__doc__}" for choice, function in choices.items())
+        chooser = commands.add_parser(
+            name, help=command.__doc__, epilog=f"names:\n{listing}", formatter_class=argparse.RawTextHelpFormatter
+        )
+        chooser.set_defaults(command=command)
+        chooser.add_argument("name", choices=choices, metavar="name", help="one of the names below")
+        chooser.add_argument("data_dir", help="folder that holds the tables as <table>.parquet")
+        return chooser
+
+    view = add_choice("view", _view, VIEWS)
+    for option in ("output", "interval"):
+        view.add_argument(f"--{option}", **_OPTIONS[option])
+    query = add_choice("query", _query, QUERIES)
     query.add_argument("--output", help="new folder for all rows as tab-separated text; else the first are shown")
     return parser.parse_args(argv)
 
@@ -179,4 +232,6 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.command(build_session(), args)

@@ -138,7 +138,7 @@ def parse_messages(messages: DataFrame, zone: str = ZONE, routes: Sequence[Route
         .when(F.isnull("ts"), "bad_field")
     )
     added = [name for name in rows.columns if name not in (*messages.columns, "document") and name[0] != "_"]
-    reading = {"reason": reason, **{name: rows[name] for name in added}}
+    reading = {"reason": reason, **{name: F.col(name) for name in added}}
     return with_columns_once(rows, reading).select(*messages.columns, *reading)
 
 

@@ -10,6 +10,7 @@ from wattweave.plans.quality import stale_estimates
 from wattweave.schemas import METER, Measurement
 from wattweave.sources.editions import Editions
 from wattweave.sources.store import PointTable, Store
+from wattweave.sources.tables import LogTable
 from wattweave.sources.workspace import materialise
 
 
@@ -26,13 +27,16 @@ def compact(spark: SparkSession, writes: Mapping[Measurement, DataFrame], folder
 def retract_stale_estimates(spark: SparkSession, table_path: str) -> DataFrame:
     """Delete the estimates of a meter table that late readings have overtaken, and return them."""
     table = PointTable(spark, table_path, METER)
-    stale = materialise(stale_estimates(table.points()))
+    stale = materialise(stale_estimates(table.writes()))
     table.delete(stale, job="retract")
     return stale.drop("seq")
 
 
-def publish_series_sketches(spark: SparkSession, writes: Mapping[Measurement, DataFrame], folder: str) -> DataFrame:
-    """Store a sketch of each day's series, from which any range of days can be counted, and read them back."""
-    sketches = daily_series_sketches(writes)
-    edition = Editions(spark, folder).publish(sketches.write.parquet)
-    return spark.read.schema(sketches.schema).parquet(edition.path)
+def record_series_sketches(spark: SparkSession, writes: Mapping[Measurement, DataFrame], folder: str) -> DataFrame:
+    """Add a sketch of each day's series in ``writes`` to those in ``folder``, and return them all.
+
+    Sketches merge, so a run needs only the writes that are new, and one that is repeated counts nothing twice.
+    """
+    table = LogTable(spark, folder, "day date, sketch binary", "day")
+    table.append(daily_series_sketches(writes).withColumnRenamed("utc_day", "day"))
+    return table.read().drop("day")

@@ -1,4 +1,4 @@
-"""Backfill after the collector was down: merge a broker log into the store."""
+"""Backfill with the messages that the collector missed or refused."""
 
 from functools import partial
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattweave.functions.timestamps import HOUR, floor_time, utc_day
-from wattweave.ingest.messages import as_writes, decode_log, for_storage, refused
+from wattweave.ingest.messages import accepted, as_writes, decode_log, decode_messages, for_storage, refused
 from wattweave.operators.joins import lookup
 from wattweave.operators.points import last_value, stack
 from wattweave.session import concurrently
@@ -34,6 +34,21 @@ def replay_log(
     return stack(dict(zip(merges, concurrently(spark, *merges.values()), strict=True)))
 
 
+def retry_refused(spark: SparkSession, devices_path: str, store_root: str, zone: str = ZONE) -> DataFrame:
+    """Ingest the quarantined messages that pass by now, such as a newly registered device's, and return them.
+
+    They keep their ``seq``, so the store ends up as if they had been accepted on arrival. They are
+    released only after that, so a stop in between loses none.
+    """
+    store = Store(spark, store_root)
+    messages = store.refused().drop("measurement").withColumnRenamed("reason", "old_reason")
+    decoded = decode_messages(messages, read_input(spark, "devices", devices_path), zone)
+    changed = materialise(decoded.where(~F.equal_null("reason", "old_reason")))
+    store.upsert({table.measurement: as_writes(changed, table.measurement) for table in store.tables}, job="retry")
+    store.revise_reasons(changed, job="retry")
+    return accepted(changed)
+
+
 def _merge_into(table: PointTable, incoming: DataFrame) -> DataFrame:
     measurement = table.measurement
     fields = measurement.fields

@@ -1,10 +1,14 @@
 """A join that neither a growing table nor a busy key can overload."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattweave.sources.workspace import materialise
 
+logger = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 128 * 2**20
 ROWS_PER_SALT = 500_000
 # Only the busiest keys are salted. Any other key holds less than one in this many rows.
@@ -33,10 +37,11 @@ def lookup(
     shuffled, and the facts of each busy key are spread by their column ``spread_by`` over as many
     tasks as they need. Only these keys' rows of the table are copied.
     """
-    on = list(keys)
-    if estimated_bytes(table) <= broadcast_bytes:
+    on, size = list(keys), estimated_bytes(table)
+    if size <= broadcast_bytes:
         return facts.join(F.broadcast(table), on, how)
 
+    logger.info("joining on %s with salt, as %d bytes are too many to broadcast", ", ".join(on), size)
     # A hash stands for the key: it has a fixed size, and a null key can be busy too.
     facts, table = (rows.withColumn("_key", F.xxhash64(*on)) for rows in (facts, table))
     sizes = facts.groupBy("_key").agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))

@@ -47,10 +47,10 @@ def daily_series_sketches(writes: Mapping[Measurement, DataFrame]) -> DataFrame:
 
 
 def active_series(sketches: DataFrame, n_days: int = 7) -> DataFrame:
-    """Per day with a sketch: the series active on it, and in the ``n_days`` that end with it."""
+    """Per day with one or more sketches: the series active on it, and in the ``n_days`` that end with it."""
     aged = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))))
     days = aged.groupBy(F.date_add("utc_day", "age").alias("utc_day")).agg(
-        F.max(F.when(F.col("age") == 0, F.hll_sketch_estimate("sketch"))).alias("n_series"),
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") == 0, F.col("sketch")), True)).alias("n_series"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"n_series_{n_days}d"),
     )
-    return days.where(F.isnotnull("n_series"))
+    return days.where(F.col("n_series") > 0)

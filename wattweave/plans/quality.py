@@ -10,11 +10,13 @@ from wattweave.functions.timestamps import (
     day_start,
     floor_time,
     local_day,
+    minute_bit,
     seconds_between,
     slot_number,
 )
 from wattweave.operators.grid import dense_days, resample
 from wattweave.operators.joins import lookup
+from wattweave.operators.points import merge_points
 from wattweave.operators.runs import summarise_runs
 from wattweave.operators.series import Series, with_nearest_values, with_previous_row
 from wattweave.plans.energy import counter_edges
@@ -66,14 +68,12 @@ def daily_coverage(meter_writes: DataFrame, solar_writes: DataFrame, zone: str =
 
     An hour's minutes are the bits of one number, so repeats vanish before the shuffle.
     """
-    minute_of_hour = F.pmod(slot_number("ts", MINUTE), 60).cast("int")
-    minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), minute_of_hour)
     hours = (
         meter_writes.unionByName(solar_writes, allowMissingColumns=True)
         .groupBy("site_id", local_day("ts", zone).alias("local_day"), slot_number("ts", HOUR))
         .agg(
-            F.bit_or(F.nvl2("kwh_total_in", minute_bit, F.lit(0))).alias("meter"),
-            F.bit_or(F.nvl2("kwh_total", minute_bit, F.lit(0))).alias("pv"),
+            F.bit_or(F.nvl2("kwh_total_in", minute_bit("ts"), F.lit(0))).alias("meter"),
+            F.bit_or(F.nvl2("kwh_total", minute_bit("ts"), F.lit(0))).alias("pv"),
         )
         .withColumn("both", F.col("meter").bitwiseAND(F.col("pv")))
     )
@@ -145,12 +145,19 @@ def overwritten_values(meter_writes: DataFrame) -> DataFrame:
     )
 
 
-def stale_estimates(points: DataFrame) -> DataFrame:
-    """Written-back estimates, with their ``seq``, in minutes that have since got a real reading."""
+def stale_estimates(meter_writes: DataFrame) -> DataFrame:
+    """Written-back estimates, with their ``seq``, in minutes that have since got a real reading.
+
+    Few minutes have writes of both kinds. A row per hour finds them, and only their writes are merged.
+    """
     is_real = F.isnotnull("kwh_total_in")
     is_estimate = (F.col("ts") == floor_time("ts", MINUTE)) & F.isnull(F.coalesce(*METER.counters))
+    writes = meter_writes.withColumns({"hour": slot_number("ts", HOUR), "bit": minute_bit("ts")})
+    real, estimated = (F.bit_or(F.when(kind, F.col("bit"))) for kind in (is_real, is_estimate))
+    hours = writes.groupBy("site_id", "hour").agg(real.bitwiseAND(estimated).alias("both")).where(F.col("both") != 0)
+    suspects = lookup(writes, materialise(hours), "site_id", "hour", spread_by="seq", how="inner")
     minutes = resample(
-        points,
+        merge_points(suspects.where(F.col("bit").bitwiseAND(F.col("both")) != 0), METER),
         ["site_id"],
         MINUTE,
         "minute_ts",

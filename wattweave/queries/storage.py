@@ -54,7 +54,7 @@ def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of active series per day and trailing week, from stored daily sketches."""
     data = Dataset(spark, data_dir)
     writes = {kind: data.writes(kind) for kind in (METER, PLUG)}
-    return catalog.active_series(maintenance.publish_series_sketches(spark, writes, new_folder(spark, "sketches")))
+    return catalog.active_series(maintenance.record_series_sketches(spark, writes, new_folder(spark, "sketches")))
 
 
 def export_line_protocol(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -80,4 +80,4 @@ def cached_pv_extract(
 ) -> DataFrame:
     """The report's solar points, served from a tab-separated copy in ``cache`` that lasts three hours."""
     writes, folder = Dataset(spark, data_dir).writes(SOLAR), cache or new_folder(spark, "extract")
-    return cached_extract(writes, SOLAR, folder, ReportRequest(run_time), as_text=True).drop("seq")
+    return cached_extract(writes, SOLAR, folder, ReportRequest(run_time, source=data_dir), as_text=True).drop("seq")

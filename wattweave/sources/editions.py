@@ -5,6 +5,7 @@ so readers never see half a result and a rebuild never destroys the previous one
 """
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from wattweave.sources import files
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -42,6 +45,7 @@ class Editions:
             "bytes": files.total_bytes(self.spark, path),
         }
         files.write_text(self.spark, f"{path}.json", json.dumps(manifest))
+        logger.info("published %s with %s bytes", path, manifest["bytes"])
         return edition
 
     def latest(self) -> Edition | None:
@@ -55,6 +59,7 @@ class Editions:
         """The latest edition if it answers the same request and is younger than ``max_age``, else a new one."""
         edition = self.latest()
         if edition and edition.fingerprint == fingerprint and timedelta(0) <= now - edition.built_at < max_age:
+            logger.info("reusing %s, built at %s", edition.path, edition.built_at)
             return edition
         return self.publish(write, now, fingerprint)
 
@@ -73,5 +78,6 @@ class Editions:
         except json.JSONDecodeError:
             return None
         if manifest["bytes"] != files.total_bytes(self.spark, path):
+            logger.warning("ignoring %s, which has changed since it was published", path)
             return None
         return Edition(path, datetime.fromisoformat(manifest["built_at"]), manifest["fingerprint"])

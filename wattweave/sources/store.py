@@ -18,6 +18,7 @@ from wattweave.sources.tables import SharedLog, append_partitioned, no_rows
 QUARANTINE_SCHEMA = (
     "seq bigint, measurement string, reason string, topic string, payload string, received_at timestamp"
 )
+_RETRY_SCHEMA = "seq bigint, reason string, received_at timestamp, retried_at timestamp"
 
 
 class PointTable:
@@ -61,6 +62,7 @@ class Store:
         self.spark, self.root = spark, root
         self.meter, self.plug = self.table(METER), self.table(PLUG)
         self._quarantine = SharedLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, "received_at")
+        self._retries = SharedLog(spark, f"{root}/retries", _RETRY_SCHEMA, "received_at")
 
     @property
     def tables(self) -> tuple[PointTable, ...]:
@@ -71,9 +73,9 @@ class Store:
         """The table of one measurement."""
         return PointTable(self.spark, f"{self.root}/{measurement.name}", measurement)
 
-    def upsert(self, writes: Mapping[Measurement, DataFrame]) -> None:
+    def upsert(self, writes: Mapping[Measurement, DataFrame], job: str = "ingest") -> None:
         """Store the writes of several measurements."""
-        concurrently(self.spark, *[partial(self.table(kind).upsert, rows) for kind, rows in writes.items()])
+        concurrently(self.spark, *[partial(self.table(kind).upsert, rows, job) for kind, rows in writes.items()])
 
     def writes(self) -> dict[Measurement, DataFrame]:
         """The writes of each measurement."""
@@ -87,9 +89,16 @@ class Store:
         """Keep refused messages with their reason."""
         self._quarantine.of(job).append(messages)
 
+    def revise_reasons(self, messages: DataFrame, job: str) -> None:
+        """Give quarantined messages a new ``reason``; a null one releases them."""
+        self._retries.of(job).append(messages.withColumn("retried_at", F.current_timestamp()))
+
     def refused(self) -> DataFrame:
-        """The quarantined messages, each once however often it was delivered."""
-        return self._quarantine.read().dropDuplicates(["seq"])
+        """The quarantined messages with their latest reason, each once however often it was delivered."""
+        retries = self._retries.read().groupBy("seq").agg(F.max_by(F.struct("reason"), "retried_at").alias("retry"))
+        messages = self._quarantine.read().dropDuplicates(["seq"]).join(retries, "seq", "left")
+        current = messages.withColumn("reason", F.nvl2("retry", "retry.reason", "reason")).drop("retry")
+        return current.where(F.isnotnull("reason"))
 
 
 class FieldTable:
@@ -105,8 +114,12 @@ class FieldTable:
 
     def upsert(self, writes: DataFrame) -> None:
         """Store the writes that are not stored yet, in a folder per measurement."""
-        filed = writes.withColumn("folder", _folder_name(F.col("measurement")))
-        new = filed.join(self.writes(), ["folder", "seq", "field_name"], "left_anti")
+        new = writes.withColumn("folder", _folder_name(F.col("measurement")))
+        if files.list_names(self.spark, self.path):
+            # Copies share their seq, so the scan can skip the files of earlier uploads.
+            lowest, highest = writes.agg(F.min("seq"), F.max("seq")).first()
+            rivals = self.writes().where(F.col("seq").between(lowest, highest))
+            new = new.distinct().join(rivals.select("seq", "field_name").distinct(), ["seq", "field_name"], "left_anti")
         append_partitioned(new, self.path, "folder")
 
     def writes(self, measurement: str | None = None) -> DataFrame:
