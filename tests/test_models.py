@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import run_sql
+from tests.comparison import assert_same_table, run_sql
 from tests.helpers import at, frame, tuples, writes
 from wattweave.models import anomalies, appliances, disaggregation, forecasts, gap_filling, levels, rooms
 from wattweave.operators.value_ranges import BLOCK_SIZE
@@ -118,25 +118,30 @@ def test_many_active_series_are_counted_closely(spark):
     assert counts == [pytest.approx((100_000, week), rel=0.03) for week in (100_000, 150_000, 200_000)]
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir"])
+def fleet_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def shapes(sample_dir):
-    points = points_of("meter_points", "watt", sample_dir)
+def shapes(fleet_dir):
+    points = points_of("meter_points", "watt", fleet_dir)
     hours = points.pivot_table("watt", "site_id", points.ts.dt.tz_convert("Europe/Berlin").dt.hour).dropna()
     centred = hours.sub(hours.mean(axis=1), axis=0)
     return centred.div(np.linalg.norm(centred, axis=1), axis=0)
 
 
-def test_peers_are_the_best_correlated_sites(spark, sample_dir, shapes):
+def test_peers_are_the_best_correlated_sites(spark, fleet_dir, shapes):
     expected = [
         (site_id, number, peer_id, pytest.approx(score))
         for site_id, scores in (shapes @ shapes.T).items()
         for number, (peer_id, score) in enumerate(scores.drop(site_id).nlargest(5).items(), 1)
     ]
-    assert tuples(learning.similar_load_sites(spark, sample_dir)) == expected
+    assert tuples(learning.similar_load_sites(spark, fleet_dir)) == expected
 
 
-def test_every_site_is_nearest_to_its_own_segment(spark, sample_dir, shapes):
-    found = learning.cluster_load_profiles(spark, sample_dir).toPandas().set_index("site_id").sort_index()
+def test_every_site_is_nearest_to_its_own_segment(spark, fleet_dir, shapes):
+    found = learning.cluster_load_profiles(spark, fleet_dir).toPandas().set_index("site_id").sort_index()
     centres = shapes.groupby(found.cluster_id).mean()
     distances = pd.DataFrame({name: np.linalg.norm(shapes - centre, axis=1) for name, centre in centres.iterrows()})
     assert len(centres) == 4
@@ -180,6 +185,61 @@ def test_learned_fill_beats_the_counters_and_ignores_hidden_values(sample):
     assert tuples(gap_filling.score_learned_fill(tampered, TRAINING_CUTOFF), *columns) == tuples(honest, *columns)
 
 
+def assert_scored_rows(rows, predicted, sql, data_dir):
+    """Every prediction is finite, and the rows and their other columns are those of a SQL statement."""
+    scored = rows.toArrow()
+    assert scored.num_rows > 20 and np.isfinite(scored[predicted].to_numpy()).all()
+    assert_same_table(scored.drop_columns(predicted), run_sql(sql, data_dir))
+
+
+def test_every_hour_of_a_faulty_fleet_gets_a_forecast(spark, messy_dir):
+    expected = f"""
+        WITH hours AS (
+            SELECT site_id, date_trunc('hour', ts) AS hour_ts, avg(watt) AS actual_w
+            FROM ({definition("meter_points")}) WHERE watt IS NOT NULL GROUP BY ALL)
+        SELECT later.*, avg(earlier.actual_w) AS baseline_w
+        FROM hours later JOIN hours earlier USING (site_id)
+        WHERE earlier.hour_ts < '{TRAINING_CUTOFF}' AND later.hour_ts >= '{TRAINING_CUTOFF}' GROUP BY ALL"""
+    assert_scored_rows(learning.forecast_hourly_power(spark, messy_dir), "forecast_w", expected, messy_dir)
+
+
+def test_only_plants_with_a_known_size_and_a_neighbour_are_estimated(spark, messy_dir):
+    expected = f"""
+        WITH hours AS (
+            SELECT site_id, area, date_trunc('hour', ts) AS hour_ts, avg(watt_last) AS actual_w
+            FROM ({definition("plug_points")}) JOIN sites USING (site_id)
+            WHERE room = 'balcony' AND watt_last IS NOT NULL AND isfinite(pv_peak_w) AND pv_peak_w > 0 GROUP BY ALL)
+        SELECT site_id, later.hour_ts, later.actual_w, avg(earlier.actual_w) AS baseline_w
+        FROM hours later JOIN hours earlier USING (site_id)
+        WHERE earlier.hour_ts < '{TRAINING_CUTOFF}' AND later.hour_ts >= '{TRAINING_CUTOFF}'
+            AND hour(earlier.hour_ts) = hour(later.hour_ts)
+            AND (SELECT count(*) FROM hours WHERE area = later.area AND hour_ts = later.hour_ts) > 1
+        GROUP BY ALL"""
+    assert_scored_rows(learning.estimate_pv_from_neighbours(spark, messy_dir), "predicted_w", expected, messy_dir)
+
+
+def test_the_learned_fill_is_scored_against_a_counter_fill_of_the_whole_history(spark, messy_dir):
+    is_hidden = f"ts >= '{TRAINING_CUTOFF}' AND minute(ts) BETWEEN 20 AND 29"
+    expected = f"""
+        WITH hidden AS (
+            SELECT site_id, date_trunc('minute', ts) AS minute_ts, avg(watt) AS actual_w
+            FROM ({definition("meter_points")}) WHERE {is_hidden} AND watt IS NOT NULL GROUP BY ALL),
+        filled AS (
+            WITH meter_readings AS (FROM main.meter_readings WHERE NOT ({is_hidden}))
+            FROM ({definition("fill_meter_gaps")}))
+        SELECT hidden.*, watt AS baseline_w FROM hidden JOIN filled USING (site_id, minute_ts) WHERE watt IS NOT NULL"""
+    assert_scored_rows(learning.learned_gap_fill(spark, messy_dir), "predicted_w", expected, messy_dir)
+
+
+def test_plugs_in_odd_rooms_are_classified_too(spark, messy_dir):
+    plugs = learning.classify_plug_rooms(spark, messy_dir).toArrow()
+    expected = f"""
+        SELECT site_id, room, count(watt_last) AS n_points, room IS NOT DISTINCT FROM 'balcony' AS is_labelled,
+            'balcony' AS predicted_room
+        FROM ({definition("plug_points")}) GROUP BY ALL HAVING n_points >= 100"""
+    assert_same_table(plugs, run_sql(expected, messy_dir))
+
+
 def test_rooms_are_recognised_from_other_sites(spark, sample_dir):
     labelled = learning.classify_plug_rooms(spark, sample_dir).where("is_labelled").toPandas()
     assert len(labelled) >= 20 and (labelled.predicted_room == labelled.room).mean() >= 0.85

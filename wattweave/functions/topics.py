@@ -40,7 +40,5 @@ def topic_matches(topic: Column | str, topic_filter: str) -> Column:
 def device_in_topic(topic: Column | str, template: str) -> Column:
     """The level that stands for ``{device}`` in a template; null if the topic has another form."""
     before, after = template.split("{device}")
-    length = F.length(topic) - len(before + after)
-    device = F.substring(topic, len(before) + 1, length)
-    has_form = F.startswith(topic, F.lit(before)) & F.endswith(topic, F.lit(after))
-    return F.when(has_form & (length >= 0) & ~device.contains("/"), device)
+    device = F.substring_index(F.substring_index(topic, "/", before.count("/") + 1), "/", -1)
+    return F.when(F.equal_null(F.concat(F.lit(before), device, F.lit(after)), topic), device)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from wattweave.functions.energy import rate_to_watts, watt_minutes_to_kwh
 from wattweave.functions.timestamps import MINUTE, instant, seconds_between, slot_number
 from wattweave.operators.grid import resample
+from wattweave.operators.joins import lookup
+from wattweave.operators.points import merge_points
 from wattweave.operators.ranks import value_counts
 from wattweave.operators.series import Series, with_nearest_values
 from wattweave.plans.gaps import meter_minutes
@@ -29,7 +31,7 @@ _LARGEST_MISS_SIZE = 12
 _LARGEST_SHARE = 3.0
 
 
-def score_learned_fill(points: DataFrame, held_out_from: datetime) -> DataFrame:
+def score_learned_fill(meter_writes: DataFrame, held_out_from: datetime) -> DataFrame:
     """Hide ten minutes of every hour from ``held_out_from`` on and estimate them from the other points.
 
     Each hidden minute gets its ``actual_w``, the counter-based ``baseline_w`` and the model's ``predicted_w``.
@@ -39,9 +41,10 @@ def score_learned_fill(points: DataFrame, held_out_from: datetime) -> DataFrame:
         return _in_minutes(time, HELD_OUT_MINUTES) & (F.col(time) >= instant(held_out_from))
 
     is_practice = _in_minutes("minute_ts", PRACTICE_MINUTES)
-    gaps = materialise(describe_gaps(points, is_practice | is_held_out("minute_ts")))
+    gaps = materialise(describe_gaps(merge_points(meter_writes, METER), is_practice | is_held_out("minute_ts")))
     predictions = predict(gaps.where(~is_practice), learn_shares(gaps.where(is_practice)))
-    baseline = meter_minutes(points.where(~is_held_out("ts"))).where(is_held_out("minute_ts") & F.isnotnull("watt"))
+    recent = merge_points(_since_last_point_before(meter_writes.where(~is_held_out("ts")), held_out_from), METER)
+    baseline = meter_minutes(recent).where(is_held_out("minute_ts") & F.isnotnull("watt"))
     scored = predictions.join(baseline, ["site_id", "minute_ts"])
     return scored.select("site_id", "minute_ts", "actual_w", F.col("watt").alias("baseline_w"), "predicted_w")
 
@@ -100,5 +103,12 @@ def predict(gaps: DataFrame, shares: DataFrame) -> DataFrame:
     return cased.withColumn("predicted_w", F.col("line_w") + F.col("miss_w") * F.zeroifnull("share"))
 
 
+def _since_last_point_before(writes: DataFrame, moment: datetime) -> DataFrame:
+    """The writes on which the counter-based minutes from ``moment`` on depend."""
+    starts = writes.where(F.col("ts") < instant(moment)).groupBy("site_id").agg(F.max("ts").alias("start_ts"))
+    bounded = lookup(writes, materialise(starts), "site_id", spread_by="seq")
+    return bounded.where(F.isnull("start_ts") | (F.col("ts") >= F.col("start_ts")))
+
+
 def _in_minutes(time: str, minutes: tuple[int, int]) -> Column:
     return F.pmod(slot_number(time, MINUTE), 60).between(*minutes)

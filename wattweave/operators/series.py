@@ -42,6 +42,11 @@ class Series:
         """The rows of one chunk, in order."""
         return Window.partitionBy(*self.chunk_keys).orderBy(self.order)
 
+    @property
+    def backwards(self) -> WindowSpec:
+        """The rows of one chunk, from the last to the first."""
+        return Window.partitionBy(*self.chunk_keys).orderBy(F.desc(self.order))
+
     @property
     def across_chunks(self) -> WindowSpec:
         """The chunks of one series, for frames with one row per chunk."""
@@ -92,10 +97,23 @@ def with_nearest_values(
     return _compute(chunks, borrowed, series, lambda padded: padded.withColumns(nearest))
 
 
+def with_following_rows(
+    rows: DataFrame, series: Series, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``compute``, whose windows look ahead as far as the next non-null value of each of ``columns``."""
+    chunks = series.split(rows)
+    return _compute(chunks, _nearest_rows(chunks, series, before=[], after=columns), series, compute)
+
+
+def own_or_next(value: Column | str, series: Series) -> Column:
+    """A row's value, or else the next one that is not null, inside ``with_following_rows``."""
+    return F.last(value, ignorenulls=True).over(series.backwards.rowsBetween(Window.unboundedPreceding, 0))
+
+
 def backfill(rows: DataFrame, series: Series, *columns: str) -> DataFrame:
     """Replace each null in ``columns`` by the next non-null value of the series."""
-    filled = {name: F.coalesce(name, f"next_{name}") for name in columns}
-    return with_nearest_values(rows, series, after=columns).withColumns(filled).select(series.with_chunk(rows).columns)
+    filled = {name: own_or_next(name, series) for name in columns}
+    return with_following_rows(rows, series, columns, lambda padded: padded.withColumns(filled))
 
 
 def forward_fill(rows: DataFrame, series: Series, *columns: str) -> DataFrame:
@@ -109,7 +127,7 @@ def with_trailing_rows(
 ) -> DataFrame:
     """Apply ``compute``, whose windows over ``series.within_chunk`` look ``depth`` rows back in all."""
     chunks = series.split(rows)
-    from_end = F.row_number().over(Window.partitionBy(*series.chunk_keys).orderBy(F.desc(series.order)))
+    from_end = F.row_number().over(series.backwards)
     tails = chunks.withColumn("_from_end", from_end).where(F.col("_from_end") <= depth).drop("_from_end")
     ahead = Window.partitionBy(*series.keys).orderBy(series.order).rowsBetween(1, depth)
     borrowed = (
@@ -152,7 +170,7 @@ def with_row_numbers(rows: DataFrame, series: Series, name: str) -> DataFrame:
 
 def previous_value(expression: str, window: WindowSpec) -> Column:
     """The value of a SQL expression in the nearest earlier row of the window where it is not null."""
-    return F.expr(f"lag({expression}) ignore nulls").over(window)
+    return F.last(F.expr(expression), ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def next_value(expression: str, window: WindowSpec) -> Column:

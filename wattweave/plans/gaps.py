@@ -2,6 +2,9 @@
 
 A series runs from the minute of its first point to that of its last, so an outage that is still
 going on is not filled. Only power is estimated; counters stay null in a minute without readings.
+
+Until the last step a series travels as *spans*, ``first_slot`` to ``last_slot``: a minute with points
+and the empty minutes before it, cut at UTC midnight.
 """
 
 from collections.abc import Sequence
@@ -12,12 +15,10 @@ from pyspark.sql import functions as F
 from wattweave.functions.numbers import round_half_even
 from wattweave.functions.timestamps import MINUTE, add_seconds, floor_time
 from wattweave.operators.grid import cut_at_midnight, explode_slots, resample
-from wattweave.operators.series import Series, backfill, next_value
+from wattweave.operators.series import Series, backfill, own_or_next, with_following_rows
 from wattweave.plans.power import meter_power, plug_power
 from wattweave.schemas import METER, PLUG, SOLAR
 
-_SPAN = ("first_slot", "last_slot", "occupied_ts", "measured")
-
 
 def meter_minutes(points: DataFrame, keys: Sequence[str] = METER.keys) -> DataFrame:
     """Per meter and ``minute_ts``: ``watt``, the closing counters, and whether the power is ``estimated``."""
@@ -32,8 +33,7 @@ def plug_minutes(points: DataFrame, keys: Sequence[str] = PLUG.keys) -> DataFram
 def estimated_spans(points: DataFrame, keys: Sequence[str] = METER.keys) -> DataFrame:
     """The estimated ``meter_minutes`` as spans of one ``watt``, ``first_slot`` to ``last_slot``, within a UTC day."""
     spans = backfill(_meter_spans(points, keys), Series(keys, "last_slot"), "derived")
-    ends_measured = (F.col("last_slot") == F.col("occupied_ts")) & F.isnotnull("measured")
-    last_slot = add_seconds("last_slot", F.when(ends_measured, -MINUTE).otherwise(0)).alias("last_slot")
+    last_slot = add_seconds("last_slot", F.when(F.isnotnull("measured"), -MINUTE).otherwise(0)).alias("last_slot")
     estimated = spans.select(*keys, "first_slot", last_slot, round_half_even(F.col("derived"), 1).alias("watt"))
     return estimated.where(F.isnotnull("watt") & (F.col("first_slot") <= F.col("last_slot")))
 
@@ -55,28 +55,29 @@ def align_minutes(meter_points: DataFrame, solar_points: DataFrame) -> DataFrame
     meter, solar = (
         spans.select(
             *series.chunk_keys,
-            *_SPAN,
-            F.lit(side).alias("side"),
-            add_seconds("last_slot", side).alias("place"),
+            add_seconds("last_slot", offset).alias("place"),
             F.col("derived").alias(name),
+            F.col("measured").alias(f"{name}_measured"),
+            F.col("first_slot").alias(f"{name}_from"),
         )
-        for side, (name, spans) in enumerate(sides.items())
+        for offset, (name, spans) in enumerate(sides.items())
     )
-    timeline = backfill(meter.unionByName(solar, allowMissingColumns=True), series, *sides)
 
     # Each row lists the minutes since the row before, from the span of either side that ends next.
-    covering, powers = {}, []
-    for side, name in enumerate(sides):
-        own_span = f"if(side = {side}, struct({', '.join(_SPAN)}), null)"
-        covering[f"{name}_span"] = F.coalesce(F.expr(own_span), next_value(own_span, series.within_chunk))
-        span = F.col(f"{name}_span")
-        powers.append(F.when(span.first_slot <= F.col("minute_ts"), _power(span, name)).alias(name))
-    first_slot = F.greatest(
-        add_seconds(F.lag("last_slot").over(series.within_chunk), MINUTE),
-        F.least(*[span.first_slot for span in covering.values()]),
+    covering, powers = {"prev_place": F.lead("place").over(series.backwards)}, []
+    for name in sides:
+        measured, start = f"{name}_measured", f"{name}_from"
+        covering |= {column: own_or_next(column, series) for column in (name, measured, start)}
+        covering[f"{measured}_at"] = own_or_next(F.when(F.isnotnull(measured), F.col("place")), series)
+        power = _power(_only_in(floor_time(f"{measured}_at", MINUTE), measured), name)
+        powers.append(F.when(F.col(start) <= F.col("minute_ts"), power).alias(name))
+    timeline = with_following_rows(
+        meter.unionByName(solar, allowMissingColumns=True), series, list(sides), lambda rows: rows.withColumns(covering)
     )
-    stretches = timeline.withColumns({**covering, "first_slot": first_slot}).where("first_slot <= last_slot")
-    return explode_slots(stretches, MINUTE, "minute_ts").select(*series.chunk_keys, "minute_ts", *powers)
+    first_slot = F.greatest(_minute_after("prev_place"), F.least(*[f"{name}_from" for name in sides]))
+    stretches = timeline.withColumns({"first_slot": first_slot, "last_slot": floor_time("place", MINUTE)})
+    minutes = explode_slots(stretches.where("first_slot <= last_slot"), MINUTE, "minute_ts")
+    return minutes.select(*series.chunk_keys, "minute_ts", *powers)
 
 
 def _meter_spans(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,7 +89,7 @@ def _plug_spans(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _spans(points: DataFrame, keys: Sequence[str], gauge: str, derived: str, counters: Sequence[str]) -> DataFrame:
-    """Each occupied minute with its mean powers, as a span that takes in the empty minutes before it."""
+    """Spans with the ``measured`` power and counters of their last minute, and the gap's ``derived`` power."""
     occupied = resample(
         points,
         [*keys, "utc_day"],
@@ -99,29 +100,34 @@ def _spans(points: DataFrame, keys: Sequence[str], gauge: str, derived: str, cou
         F.min("prev_ts").alias("prev_ts"),
         counters=counters,
     )
-    after_previous = add_seconds(floor_time("prev_ts", MINUTE), MINUTE)
-    bounds = {"first_slot": F.least(after_previous, "occupied_ts"), "last_slot": F.col("occupied_ts")}
-    return cut_at_midnight(occupied.withColumns(bounds).drop("prev_ts"), MINUTE)
+    bounds = {"first_slot": F.least(_minute_after("prev_ts"), "occupied_ts"), "last_slot": F.col("occupied_ts")}
+    ends_occupied = F.col("last_slot") == F.col("occupied_ts")
+    readings = {name: F.when(ends_occupied, F.col(name)) for name in ("measured", *counters)}
+    return cut_at_midnight(occupied.withColumns(bounds), MINUTE).withColumns(readings).drop("prev_ts", "occupied_ts")
 
 
 def _fill(spans: DataFrame, keys: Sequence[str], gauge: str, counters: Sequence[str]) -> DataFrame:
     """The minutes of the spans. They are listed after the last shuffle, partitioned by series and ``utc_day``."""
-    minutes = explode_slots(backfill(spans, Series(keys, "last_slot"), "derived"), MINUTE, "minute_ts")
-    span = F.struct("occupied_ts", "measured")
-    return minutes.select(
+    filled = backfill(spans, Series(keys, "last_slot"), "derived").withColumn("read_in", F.col("last_slot"))
+    measured = _only_in(F.col("read_in"), "measured")
+    return explode_slots(filled, MINUTE, "minute_ts").select(
         *keys,
         "utc_day",
         "minute_ts",
-        _power(span, "derived").alias(gauge),
-        *[_if_occupied(span, F.col(counter)).alias(counter) for counter in counters],
-        (F.isnull(_if_occupied(span, span.measured)) & F.isnotnull("derived")).alias("estimated"),
+        _power(measured, "derived").alias(gauge),
+        *[_only_in(F.col("read_in"), counter).alias(counter) for counter in counters],
+        (F.isnull(measured) & F.isnotnull("derived")).alias("estimated"),
     )
 
 
-def _power(span: Column, derived: str) -> Column:
+def _power(measured: Column, derived: str) -> Column:
     """A minute's measured power, else the derived power of the first minute from it on that has one."""
-    return round_half_even(F.coalesce(_if_occupied(span, span.measured), derived), 1)
+    return round_half_even(F.coalesce(measured, derived), 1)
+
+
+def _only_in(minute: Column, column: str) -> Column:
+    return F.when(F.col("minute_ts") == minute, F.col(column))
 
 
-def _if_occupied(span: Column, value: Column) -> Column:
-    return F.when(span.occupied_ts == F.col("minute_ts"), value)
+def _minute_after(time: str) -> Column:
+    return add_seconds(floor_time(time, MINUTE), MINUTE)

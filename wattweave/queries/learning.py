@@ -42,7 +42,7 @@ def estimate_pv_from_neighbours(spark: SparkSession, data_dir: str, cutoff: date
 
 def learned_gap_fill(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """A learned gap filler beside the counter-based one, on minutes hidden from both."""
-    return gap_filling.score_learned_fill(Dataset(spark, data_dir).points(METER), cutoff)
+    return gap_filling.score_learned_fill(Dataset(spark, data_dir).writes(METER), cutoff)
 
 
 def classify_plug_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
