@@ -17,7 +17,7 @@ def spark():
             # Neither UTC nor the fleet's zone, since no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn700m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -2,13 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import at, data_files
 from wattweave.cli import QUERIES
 from wattweave.operators.points import merge_points
 from wattweave.plans.power import meter_power
 from wattweave.schemas import METER
+from wattweave.sources.tables import LogTable
 
 
 def final_plan(rows):
@@ -26,6 +29,8 @@ def final_plan(rows):
         ("export_episodes", 1),
         ("quarter_hour_energy", 1),
         ("counter_power_error", 1),
+        ("period_import_totals", 1),
+        ("chart_downsample", 1),
     ],
 )
 def test_each_input_is_scanned_once_and_nothing_meets_in_one_task(spark, messy_dir, name, n_scans):
@@ -60,3 +65,10 @@ def test_one_busy_site_is_spread_over_all_tasks(spark):
     per_task = meter_power(merge_points(log, METER)).groupBy(F.spark_partition_id()).agg(F.count("net_w"))
     sizes = [size for _, size in per_task.collect()]
     assert sum(sizes) == 999_999 and max(sizes) < sum(sizes) / 3
+
+
+def test_one_busy_day_is_written_by_several_tasks(spark, tmp_path):
+    flood = spark.range(2_000_000, numPartitions=8).withColumn("ts", F.lit(at("10:00")))
+    LogTable(spark, str(tmp_path), "id bigint, ts timestamp", "ts").append(flood)
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(tmp_path)]
+    assert sum(sizes) == 2_000_000 and max(sizes) <= sum(sizes) / 2

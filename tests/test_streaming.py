@@ -2,7 +2,9 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_definition, assert_same_table
 from tests.helpers import at, frame, tuples, write_table, writes
-from wattweave.operators.filters import solar_series
+from wattweave.ingest.messages import METER_ROUTE, decode_meter
+from wattweave.operators.filters import filter_topics, solar_series
 from wattweave.operators.points import merge_points
 from wattweave.plans.gaps import meter_minutes
 from wattweave.schemas import METER, PLUG
@@ -98,6 +101,20 @@ def test_collector_resumes_and_an_old_message_never_beats_a_newer_one(spark, tmp
     assert tuples(store.refused(), "seq", "reason") == [(6, "not_json_object")]
 
 
+def test_ingest_takes_any_stream_and_routes(spark, tmp_path):
+    # A payload made up for the test.
+    payload = '{"Time":"2024-06-10T12:00:00","Grid":{"Power_cur":80,"Total_in":2,"Total_out":1}}'
+    sent = [(seq, f"tele/{device}/SENSOR", payload, at("10:00")) for seq, device in enumerate("ab")]
+    write_table(tmp_path / "messages.parquet", "messages", sent)
+    devices = write_table(tmp_path / "devices.parquet", "devices", [("a", 1, None), ("b", 2, None)])
+
+    subscribed = filter_topics(stream_table(spark, str(tmp_path), "messages"), ["tele/b/#"])
+    routes = [replace(METER_ROUTE, decoder=partial(decode_meter, sensor="Grid"))]
+    store = Store(spark, f"{tmp_path}/store")
+    collector.ingest_stream(subscribed, devices, store.root, f"{tmp_path}/progress", routes=routes).awaitTermination()
+    assert tuples(store.points(), "site_id", "ts", *METER.fields) == [(2, at("10:00"), 80, 2, 1)]
+
+
 def test_a_running_job_takes_up_new_files_and_can_be_read_meanwhile(spark, tmp_path):
     def deliver(seq, ts, kwh):
         write_table(tmp_path / "meter_readings.parquet/_arriving", "meter_readings", [(seq, 1, ts, None, kwh, None)])

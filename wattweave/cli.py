@@ -150,7 +150,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the store anew with one row per point, and print its new root."""
-    print(maintenance.compact(spark, _existing_store(spark, args).writes(), args.output).root)
+    store = _existing_store(spark, args)
+    print(maintenance.compact(spark, store.writes(), args.output, store.refused()).root)
 
 
 def _export_lines(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -19,11 +19,8 @@ from wattweave.schemas import METER, PLUG, Measurement
 from wattweave.settings import ZONE
 
 # Where the devices' firmware puts each value.
-_METER_PATHS = {
-    "watt": "$.Meter.Power_cur",
-    "kwh_total_in": "$.Meter.Total_in",
-    "kwh_total_out": "$.Meter.Total_out",
-}
+METER_SENSOR = "Meter"
+_METER_KEYS = {"watt": "Power_cur", "kwh_total_in": "Total_in", "kwh_total_out": "Total_out"}
 _PLUG_PATHS = {
     "_power": "$.apower",
     "_total_wh": "$.aenergy.total",
@@ -32,15 +29,18 @@ _PLUG_PATHS = {
 }
 
 
-def decode_meter(messages: DataFrame, document: Column, zone: str) -> DataFrame:
-    """Read a meter payload: a local time and three values, each a number or null, but not all null."""
+def decode_meter(messages: DataFrame, document: Column, zone: str, sensor: str = METER_SENSOR) -> DataFrame:
+    """Read a meter payload: a local time and three values, each a number or null, but not all null.
+
+    The values stand in an object that the reader's setup names, here ``sensor``.
+    """
     extracted = messages.withColumns(
         {
             "_time": F.try_variant_get(document, "$.Time", "string"),
-            **{f"_{field}": json_text(document, path) for field, path in _METER_PATHS.items()},
+            **{f"_{field}": json_text(document, f"$.{sensor}.{key}") for field, key in _METER_KEYS.items()},
         }
     )
-    texts = {field: F.col(f"_{field}") for field in _METER_PATHS}
+    texts = {field: F.col(f"_{field}") for field in _METER_KEYS}
     converted = extracted.withColumns({field: json_number(text) for field, text in texts.items()})
     well_typed = reduce(and_, (F.isnotnull(field) | (text == "null") for field, text in texts.items()))
     valid = well_typed & F.isnotnull(F.coalesce(*METER.fields))
@@ -184,9 +184,9 @@ def for_storage(decoded: DataFrame) -> DataFrame:
     return decoded.withColumns(texts).drop("device", "mwh_history", "temperature_c")
 
 
-def live_power(messages: DataFrame) -> DataFrame:
+def live_power(messages: DataFrame, sensor: str = METER_SENSOR) -> DataFrame:
     """The power in each meter message, cut to whole watts. Displays need no registry, time or counters."""
     parsed = with_document(routed_messages(messages, [METER_ROUTE]))
-    watt = json_number(json_text("document", _METER_PATHS["watt"])).try_cast("int")
+    watt = json_number(json_text("document", f"$.{sensor}.{_METER_KEYS['watt']}")).try_cast("int")
     powers = with_columns_once(parsed, {"watt": watt}).where(F.isnotnull("watt"))
     return powers.select("seq", "device", "received_at", "watt")

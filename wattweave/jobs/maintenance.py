@@ -14,14 +14,21 @@ from wattweave.sources.tables import LogTable
 from wattweave.sources.workspace import materialise
 
 
-def compact(spark: SparkSession, writes: Mapping[Measurement, DataFrame], folder: str) -> Store:
-    """Publish a store with one write per point, which any job can use in place of the old one.
+def compact(
+    spark: SparkSession, writes: Mapping[Measurement, DataFrame], folder: str, refused: DataFrame | None = None
+) -> Store:
+    """Publish a store with one write per point and the ``refused`` messages, to be used in place of the old one.
 
     The old store is only read, so a stop midway loses nothing.
     """
-    points = {kind: merge_points(rows, kind) for kind, rows in writes.items()}
-    edition = Editions(spark, folder).publish(lambda root: Store(spark, root).upsert(points))
-    return Store(spark, edition.path)
+
+    def write(root: str) -> None:
+        store = Store(spark, root)
+        store.upsert({kind: merge_points(rows, kind) for kind, rows in writes.items()})
+        if refused is not None:
+            store.quarantine(refused)
+
+    return Store(spark, Editions(spark, folder).publish(write).path)
 
 
 def retract_stale_estimates(spark: SparkSession, table_path: str) -> DataFrame:

@@ -77,16 +77,12 @@ def counter_increase(counter: str) -> Column:
 def period_import_totals(points: DataFrame) -> DataFrame:
     """Each site's grid import twice over: summed from gap-filled minutes, and read from the counter."""
     import_w = clip_lower(F.col("watt"))
-    from_power = (
-        meter_minutes(points)
-        .groupBy("site_id")
-        .agg(
-            sum_kwh(import_w).alias("kwh_from_power"),
-            sum_kwh(F.when(F.col("estimated"), import_w)).alias("kwh_estimated"),
-        )
+    minutes = meter_minutes(points, lowest=F.min("kwh_total_in"), highest=F.max("kwh_total_in"))
+    return minutes.groupBy("site_id").agg(
+        sum_kwh(import_w).alias("kwh_from_power"),
+        sum_kwh(F.when(F.col("estimated"), import_w)).alias("kwh_estimated"),
+        (F.max("highest") - F.min("lowest")).alias("kwh_from_counter"),
     )
-    from_counter = points.groupBy("site_id").agg(counter_increase("kwh_total_in").alias("kwh_from_counter"))
-    return align(["site_id"], from_power, from_counter)
 
 
 def quarter_hour_energy(meter_writes: DataFrame) -> DataFrame:

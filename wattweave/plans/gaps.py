@@ -7,7 +7,7 @@ Until the last step a series travels as *spans*, ``first_slot`` to ``last_slot``
 and the empty minutes before it, cut at UTC midnight.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from wattweave.functions.numbers import round_half_even
 from wattweave.functions.timestamps import MINUTE, add_seconds, floor_time
 from wattweave.operators.grid import cut_at_midnight, explode_slots, resample
+from wattweave.operators.points import last_value
 from wattweave.operators.series import Series, backfill, own_or_next, with_following_rows
 from wattweave.plans.power import meter_power, plug_power
-from wattweave.schemas import METER, PLUG, SOLAR
+from wattweave.schemas import METER, PLUG, SOLAR, Measurement
 
 
-def meter_minutes(points: DataFrame, keys: Sequence[str] = METER.keys) -> DataFrame:
-    """Per meter and ``minute_ts``: ``watt``, the closing counters, and whether the power is ``estimated``."""
-    return _fill(_meter_spans(points, keys), keys, "watt", METER.counters)
+def meter_minutes(points: DataFrame, keys: Sequence[str] = METER.keys, **extra: Column) -> DataFrame:
+    """Per meter and ``minute_ts``: ``watt``, the closing counters, and whether the power is ``estimated``.
+
+    Each ``extra`` aggregate over a minute's points adds a column, which is null in an empty minute.
+    """
+    return _fill(_meter_spans(points, keys, **extra), keys, "watt", [*METER.counters, *extra])
 
 
 def plug_minutes(points: DataFrame, keys: Sequence[str] = PLUG.keys) -> DataFrame:
@@ -80,33 +84,31 @@ def align_minutes(meter_points: DataFrame, solar_points: DataFrame) -> DataFrame
     return minutes.select(*series.chunk_keys, "minute_ts", *powers)
 
 
-def _meter_spans(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _spans(meter_power(points, keys), keys, "watt", "net_w", METER.counters)
+def _meter_spans(points: DataFrame, keys: Sequence[str], **extra: Column) -> DataFrame:
+    return _spans(meter_power(points, keys), keys, "watt", "net_w", {**_closing_counters(METER), **extra})
 
 
 def _plug_spans(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _spans(plug_power(points, keys), keys, "watt_last", "smoothed_w", PLUG.counters)
-
-
-def _spans(points: DataFrame, keys: Sequence[str], gauge: str, derived: str, counters: Sequence[str]) -> DataFrame:
-    """Spans with the ``measured`` power and counters of their last minute, and the gap's ``derived`` power."""
-    occupied = resample(
-        points,
-        [*keys, "utc_day"],
-        MINUTE,
-        "occupied_ts",
-        F.avg(gauge).alias("measured"),
-        F.avg(derived).alias("derived"),
-        F.min("prev_ts").alias("prev_ts"),
-        counters=counters,
-    )
+    return _spans(plug_power(points, keys), keys, "watt_last", "smoothed_w", _closing_counters(PLUG))
+
+
+def _closing_counters(measurement: Measurement) -> dict[str, Column]:
+    return {counter: last_value(counter, "ts") for counter in measurement.counters}
+
+
+def _spans(points: DataFrame, keys: Sequence[str], gauge: str, derived: str, kept: Mapping[str, Column]) -> DataFrame:
+    """Spans with the ``measured`` power and ``kept`` aggregates of their last minute, and their ``derived`` power."""
+    of_minute = {"measured": F.avg(gauge), **kept}
+    of_span = {"derived": F.avg(derived), "prev_ts": F.min("prev_ts")}
+    aggregates = [aggregate.alias(name) for name, aggregate in (of_minute | of_span).items()]
+    occupied = resample(points, [*keys, "utc_day"], MINUTE, "occupied_ts", *aggregates)
     bounds = {"first_slot": F.least(_minute_after("prev_ts"), "occupied_ts"), "last_slot": F.col("occupied_ts")}
     ends_occupied = F.col("last_slot") == F.col("occupied_ts")
-    readings = {name: F.when(ends_occupied, F.col(name)) for name in ("measured", *counters)}
+    readings = {name: F.when(ends_occupied, F.col(name)) for name in of_minute}
     return cut_at_midnight(occupied.withColumns(bounds), MINUTE).withColumns(readings).drop("prev_ts", "occupied_ts")
 
 
-def _fill(spans: DataFrame, keys: Sequence[str], gauge: str, counters: Sequence[str]) -> DataFrame:
+def _fill(spans: DataFrame, keys: Sequence[str], gauge: str, kept: Sequence[str]) -> DataFrame:
     """The minutes of the spans. They are listed after the last shuffle, partitioned by series and ``utc_day``."""
     filled = backfill(spans, Series(keys, "last_slot"), "derived").withColumn("read_in", F.col("last_slot"))
     measured = _only_in(F.col("read_in"), "measured")
@@ -115,7 +117,7 @@ def _fill(spans: DataFrame, keys: Sequence[str], gauge: str, counters: Sequence[
         "utc_day",
         "minute_ts",
         _power(measured, "derived").alias(gauge),
-        *[_only_in(F.col("read_in"), counter).alias(counter) for counter in counters],
+        *[_only_in(F.col("read_in"), name).alias(name) for name in kept],
         (F.isnull(measured) & F.isnotnull("derived")).alias("estimated"),
     )
 

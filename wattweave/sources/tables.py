@@ -16,6 +16,7 @@ from wattweave.functions.timestamps import DAY, utc_day
 from wattweave.sources import files
 
 _EPOCH = date(1970, 1, 1)
+_LANES = 8
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -29,8 +30,13 @@ def distinct_days(rows: DataFrame, day: Column) -> set[date]:
 
 
 def append_partitioned(rows: DataFrame, path: str, partition: str) -> None:
-    """Add rows to a table; without any, no file is written. Busy partitions are split over many tasks."""
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition).mode("append")
+    """Add rows to a table; without any, no file is written.
+
+    Spark splits a busy partition by its compressed size, which a flood of copies keeps small. So each
+    partition is also dealt into a few lanes, which are joined again where they turn out small.
+    """
+    dealt = rows.withColumn("_lane", F.spark_partition_id() % _LANES).hint("rebalance", partition, "_lane")
+    writer = dealt.drop("_lane").write.partitionBy(partition).mode("append")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
 
 
