@@ -276,6 +276,15 @@ def test_a_heater_and_an_absence_stand_out_but_sunshine_and_outages_do_not():
     ]
 
 
+def test_winter_is_normal_but_a_winters_load_in_summer_is_not():
+    def load_w(day):
+        return 600.0 if day == 190 else 400 + 250 * math.cos(day / 365 * math.tau)
+
+    year = [(1, at("2023-01-01 00:00") + timedelta(hours=hour), load_w(hour // 24)) for hour in range(365 * 24)]
+    days = anomalies.unusual_days(frame("site_id bigint, hour_ts timestamp, load_w double", year), "UTC")
+    assert tuples(days.where("verdict != 'normal'"), "local_day", "verdict") == [(date(2023, 7, 10), "high")]
+
+
 def test_planted_appliances_are_found_and_the_parts_add_up():
     meter, plugs, truth = [], [], np.zeros(4)
     for minute in range(2 * 1440):

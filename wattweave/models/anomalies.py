@@ -1,6 +1,6 @@
 """Days on which a household used much more or much less than it normally does."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattweave.functions.timestamps import HOUR, local_day, local_hour
@@ -9,7 +9,6 @@ from wattweave.operators.points import field_points
 from wattweave.plans.balance import with_hourly_load
 from wattweave.schemas import METER, SOLAR, Measurement
 from wattweave.settings import MAX_HOUSEHOLD_W, ZONE
-from wattweave.sources.workspace import materialise
 
 # However regular a household is, a day is taken to vary by at least this share and this energy.
 _MIN_SPREAD_SHARE = 0.1
@@ -30,22 +29,36 @@ def hourly_load(meter_writes: DataFrame, solar_writes: DataFrame) -> DataFrame:
 
 
 def unusual_days(
-    load: DataFrame, zone: str = ZONE, min_hours: int = 18, min_days: int = 4, max_score: float = 3.0
+    load: DataFrame,
+    zone: str = ZONE,
+    min_hours: int = 18,
+    min_days: int = 4,
+    max_score: float = 3.0,
+    reach_days: int = 21,
 ) -> DataFrame:
     """Judge each well-covered day of ``hourly_load`` against the household's own habits.
 
+    Habits follow the seasons, so they are learned from the ``reach_days`` on either side of a day.
     ``kwh_usual`` adds up the site's median load for the very hours that the day has, so an outage
     does not look like an absence, plus what a typical day has on top of these medians. ``score`` is
-    the departure from it in robust standard deviations of the site's days. The ``verdict`` is
+    the departure from it in robust standard deviations of those days. The ``verdict`` is
     ``high``, ``low`` or ``normal``, or ``learning`` while the site has too few days.
     ``strangest_hour`` is the local hour that departs most.
     """
-    hours = materialise(load.withColumn("hour", local_hour("hour_ts", zone)))
-    habits = hours.groupBy("site_id", "hour").agg(F.median("load_w").alias("usual_w"))
+
+    def season(*keys: str) -> WindowSpec:
+        by_date = Window.partitionBy("site_id", *keys).orderBy(F.unix_date("local_day"))
+        return by_date.rangeBetween(-reach_days, reach_days)
+
+    def typical(value: Column | str, *keys: str) -> Column:
+        return F.percentile(value, 0.5).over(season(*keys))
+
+    clock = {"local_day": local_day("hour_ts", zone), "hour": local_hour("hour_ts", zone)}
     strangeness = F.struct(F.round(F.abs(F.col("load_w") - F.col("usual_w")), 6), "hour")
     days = (
-        hours.join(habits, ["site_id", "hour"])
-        .groupBy("site_id", local_day("hour_ts", zone).alias("local_day"))
+        load.withColumns(clock)
+        .withColumn("usual_w", typical("load_w", "hour"))
+        .groupBy("site_id", "local_day")
         .agg(
             F.count("*").alias("n_hours"),
             (F.sum("load_w") / 1000).alias("kwh_load"),
@@ -54,12 +67,9 @@ def unusual_days(
         )
         .where(F.col("n_hours") >= min_hours)
     )
-    site = Window.partitionBy("site_id")
     excess = F.col("kwh_load") - F.col("kwh_usual")
     spread = F.greatest(
-        F.median(F.abs(excess)).over(site) * _MAD_TO_DEVIATION,
-        F.col("kwh_usual") * _MIN_SPREAD_SHARE,
-        F.lit(_MIN_SPREAD_KWH),
+        typical(F.abs(excess)) * _MAD_TO_DEVIATION, F.col("kwh_usual") * _MIN_SPREAD_SHARE, F.lit(_MIN_SPREAD_KWH)
     )
     score = F.col("score")
     verdict = (
@@ -69,7 +79,7 @@ def unusual_days(
         .otherwise("normal")
     )
     return (
-        days.withColumn("kwh_usual", F.col("kwh_usual") + F.median(excess).over(site))
-        .withColumn("score", F.when(F.count("*").over(site) >= min_days, excess / spread))
+        days.withColumn("kwh_usual", F.col("kwh_usual") + typical(excess))
+        .withColumn("score", F.when(F.count("*").over(season()) >= min_days, excess / spread))
         .withColumn("verdict", verdict)
     )

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from wattweave.functions.timestamps import DAY, utc_day
 from wattweave.sources import files
 
+# Version 2 stores rising numbers, such as times and ``seq``, as differences.
+_ENCODING = {"parquet.writer.version": "v2", "compression": "zstd"}
 _EPOCH = date(1970, 1, 1)
 _LANES = 8
 
@@ -36,7 +38,7 @@ def append_partitioned(rows: DataFrame, path: str, partition: str) -> None:
     partition is also dealt into a few lanes, which are joined again where they turn out small.
     """
     dealt = rows.withColumn("_lane", F.spark_partition_id() % _LANES).hint("rebalance", partition, "_lane")
-    writer = dealt.drop("_lane").write.partitionBy(partition).mode("append")
+    writer = dealt.drop("_lane").write.options(**_ENCODING).partitionBy(partition).mode("append")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
 
 
