@@ -29,16 +29,21 @@ def total_bytes(spark: SparkSession, folder: str) -> int | None:
     return system.getContentSummary(location).getLength() if system.exists(location) else None
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; it is an error if the file exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; it is an error if the file exists."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """``write_bytes`` for a text."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _resolve(spark, path)

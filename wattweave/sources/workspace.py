@@ -1,12 +1,17 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import io
 import tempfile
 import uuid
-from functools import reduce
+import zipfile
+from functools import cache, reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattweave.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -47,3 +52,15 @@ def stage(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this package on executors where it is not installed."""
+    package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{new_folder(spark, package.name)}.zip"
+    files.write_bytes(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(path)
