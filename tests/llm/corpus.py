@@ -45,3 +45,9 @@ def numbered(texts, partitions: int = 3):
 def sample_rows(sample_dir: str, table: str = "documents") -> list[dict]:
     rows = pq.read_table(f"{sample_dir}/{table}.parquet")
     return rows.sort_by(rows.column_names[0]).to_pylist()
+
+
+def shingles(text: str | None) -> list[tuple]:
+    """All runs of five lower-case words; a shorter text is one."""
+    found = "".join(character.lower()[0] for character in text or "").encode().split()
+    return [tuple(found[start : start + 5]) for start in range(max(len(found) - 4, 1))]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattweave.llm import byte_bpe, language_id, url_filter
+from wattweave.llm import byte_bpe, language_id, mixing, near_duplicates, repeated_passages, url_filter
 from wattweave.llm.vocabularies import vocabulary_path
 from wattweave.sources.inputs import table_path
 
@@ -55,3 +55,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         url_filter.judge("url", index).alias("decision"),
     )
     return judged.select("page_id", "host", "path", "decision.*")
+
+
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses if 100 bytes that occurred before are removed, with a digest of the rest."""
+    found = repeated_passages.remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text"))
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return found.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("repeats.kept")).alias("n_removed"),
+        F.size("repeats.spans").cast("long").alias("n_spans"),
+        F.sha2("repeats.kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of texts linked by a shingle similarity of 0.8 or more, and whether it is the one kept."""
+    return near_duplicates.duplicate_classes(read_corpus(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from every document when sources weighing 3, 1, 2, ... share 150% of all, at most twice each."""
+    docs = read_corpus(spark, data_dir)
+    return mixing.plan_mix(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
