@@ -3,11 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattweave.llm import byte_bpe, language_id, mixing, near_duplicates, repeated_passages, url_filter
+from wattweave.llm import (
+    byte_bpe,
+    embedding_duplicates,
+    language_id,
+    mixing,
+    near_duplicates,
+    prefix_counts,
+    pseudo_likelihood,
+    repeated_passages,
+    url_filter,
+)
 from wattweave.llm.vocabularies import vocabulary_path
 from wattweave.sources.inputs import table_path
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+TOKEN_LIMIT = 2048
 
 # Host, path and verdict of the crawl's rules.
 URL_RULES = (
@@ -79,3 +91,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from every document when sources weighing 3, 1, 2, ... share 150% of all, at most twice each."""
     docs = read_corpus(spark, data_dir)
     return mixing.plan_mix(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
+
+
+def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pseudo-log-likelihood and pseudo-perplexity under a masked model trained on all of them."""
+    docs = read_corpus(spark, data_dir)
+    score = pseudo_likelihood.score("text", pseudo_likelihood.fit_masked_model(docs))
+    return docs.select("doc_id", score.alias("score")).select("doc_id", "score.*")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, whether it is over ``TOKEN_LIMIT``, and how many characters would fit."""
+    counts = prefix_counts.prefix_counts("text", vocabulary_path(WORD_TOKENIZER))
+    return read_corpus(spark, data_dir).select("doc_id", "text", counts.alias("counts")).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        prefix_counts.total_tokens("counts").alias("n_tokens"),
+        (prefix_counts.total_tokens("counts") > TOKEN_LIMIT).alias("over_limit"),
+        prefix_counts.chars_within("counts", TOKEN_LIMIT).alias("chars_within_limit"),
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.9 or more, its component, and whether it is the one kept."""
+    return embedding_duplicates.duplicate_components(read_corpus(spark, data_dir, "embeddings"))
