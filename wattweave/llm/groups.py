@@ -11,17 +11,22 @@ ROWS_PER_SALT = 100_000
 # The most that a measured side table may take in memory and still be broadcast.
 BROADCAST_BYTES = 16 * 2**20
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder, read them back and let go of the shuffle files that made them.
+    """Write the rows to the shared folder, read them back, and have Spark free the shuffles that made them.
 
-    Spark deletes shuffle files once their plan is garbage-collected, which it otherwise prompts only
-    every half hour. Until then the shuffles of all steps would lie on the executors' disks together.
+    By default it keeps shuffle files until their plan is garbage-collected, so those of all steps would lie on
+    the executors' disks together.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "corpus")
-    rows.write.parquet(path, compression="zstd")
-    spark._jvm.System.gc()
+    path, usual = new_folder(spark, "corpus"), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, usual)
     return spark.read.schema(rows.schema).parquet(path)
 
 
