@@ -263,12 +263,13 @@ def test_a_heater_and_an_absence_stand_out_but_sunshine_and_outages_do_not():
             production = 1500 if day == 5 and 8 <= hour <= 16 else 0
             ts = at("2024-06-01 00:30") + timedelta(days=day, hours=hour)
             if day != 9 or hour < 19:
-                meter += [(ts, load - production, None, None), (ts + timedelta(seconds=1), 65_535, None, None)]
+                meter.append((ts, load - production, None, None))
                 solar += [(ts, None, production, None)] if 6 <= hour <= 18 else []
-    newcomer = writes(METER, meter[:48], site_id=2)
+    newcomer = writes(METER, meter[:24], site_id=2)
+    meter += [(at("2024-06-02 03:00"), 65_535, None, None), (at("2024-06-12 12:00"), -65_535, None, None)]
     load = anomalies.hourly_load(writes(METER, meter).union(newcomer), writes(SOLAR, solar))
     days = anomalies.unusual_days(load, "UTC")
-    assert days.count() == 15
+    assert tuples(days, F.count("*"), F.sum("n_spikes")) == [(15, 2)]
     assert tuples(days.where("verdict != 'normal'"), "site_id", "local_day", "verdict") == [
         (1, date(2024, 6, 4), "high"),
         (1, date(2024, 6, 8), "low"),
@@ -281,10 +282,59 @@ def test_winter_is_normal_but_a_winters_load_in_summer_is_not():
         return 600.0 if day == 190 else 400 + 250 * math.cos(day / 365 * math.tau)
 
     year = [(1, at("2023-01-01 00:00") + timedelta(hours=hour), load_w(hour // 24)) for hour in range(365 * 24)]
-    days = anomalies.unusual_days(frame("site_id bigint, hour_ts timestamp, load_w double", year), "UTC")
+    meter = writes(METER, [(ts, load, None, None) for _, ts, load in year])
+    days = anomalies.unusual_days(anomalies.hourly_load(meter, writes(SOLAR, [])), "UTC")
     assert tuples(days.where("verdict != 'normal'"), "local_day", "verdict") == [(date(2023, 7, 10), "high")]
 
 
+def test_every_day_with_power_is_judged_also_after_the_solar_plug_has_died():
+    meter, solar = [], []
+    for day in range(14):
+        for hour in range({11: 3, 12: 4}.get(day, 24)):
+            ts, production = at("2024-06-01 00:30") + timedelta(days=day, hours=hour), 600 * (6 <= hour <= 18)
+            meter.append((ts, 300 + 2000 * (day in (9, 12)) - production, None, None))
+            solar += [(ts, None, production, None)] if day < 3 else []
+    days = anomalies.unusual_days(anomalies.hourly_load(writes(METER, meter), writes(SOLAR, solar)), "UTC")
+    assert tuples(days.where("verdict != 'normal'"), F.day("local_day"), "verdict", "n_hours", "n_pv_estimated") == [
+        (10, "high", 24, 13),
+        (12, "too_little_data", 3, 0),
+        (13, "high", 4, 0),
+    ]
+    assert days.count() == 14
+
+
+def test_all_days_and_all_load_of_the_sample_are_accounted_for(spark, sample_dir):
+    meter = points_of("meter_points", "watt", sample_dir)
+    days = set(zip(meter.site_id, meter.ts.dt.tz_convert("Europe/Berlin").dt.date, strict=True))
+    assert tuples(learning.unusual_consumption_days(spark, sample_dir), "site_id", "local_day") == sorted(days)
+
+    def hourly(points, field):
+        return points[points[field].abs() < 30_000].groupby(["site_id", points.ts.dt.floor("h")])[field].mean()
+
+    solar = points_of("plug_points", "watt_last", sample_dir).query("room == 'balcony'")
+    hours = pd.concat([hourly(meter, "watt"), hourly(solar, "watt_last")], axis=1).reset_index()
+    monthly, ever = (hours.groupby(["site_id", hours.ts.dt.hour, *by]).watt_last for by in ([hours.ts.dt.month], []))
+    production = hours.watt_last.fillna(monthly.transform("mean")).fillna(ever.transform("mean")).fillna(0)
+    kwh = (hours.watt + production).clip(lower=0).groupby(hours.site_id).sum(min_count=1).dropna() / 1000
+    parts = learning.disaggregate_household_load(spark, sample_dir).groupBy("site_id").agg(F.sum("kwh"))
+    assert dict(tuples(parts)) == pytest.approx(kwh.to_dict())
+
+
+def test_a_workshop_that_always_draws_much_has_no_spikes():
+    meter = [(at("00:00") + timedelta(minutes=minute), 50_000, None, None) for minute in range(600)]
+    parts = disaggregation.disaggregate(writes(METER, [*meter, (at("01:00:30"), 9e6, None, None)]), writes(PLUG, []))
+    assert tuples(parts, F.sum("kwh"), F.max("n_spikes")) == [(pytest.approx(500), 1)]
+
+
+def test_a_heater_is_found_across_thirty_hours_and_sixty_fridge_cycles():
+    def watt(minute):
+        return 50 + 2000 * (5 <= minute % 2400 < 1805) + 100 * (10 <= minute % 30 < 20)
+
+    meter = [(at("00:00") + timedelta(minutes=minute), watt(minute), None, None) for minute in range(7200)]
+    found = disaggregation.disaggregate(writes(METER, meter), writes(PLUG, [])).where("kind = 'appliance'")
+    assert tuples(found, "component", "n_runs", F.round("kwh", 6)) == [("about 100 W", 240, 4), ("about 2000 W", 3, 180)]
+
+
 def test_planted_appliances_are_found_and_the_parts_add_up():
     meter, plugs, truth = [], [], np.zeros(4)
     for minute in range(2 * 1440):

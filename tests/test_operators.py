@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import at, frame, tuples, writes
 from wattweave.functions.timestamps import utc_day
@@ -101,7 +102,9 @@ def test_kmeans_converges_whatever_the_partitioning():
     distances = np.linalg.norm(vectors[:, None] - centres, axis=2)
     assert (distances.argmin(axis=1) == labels).all()
     assert [distance for *_, distance in found] == pytest.approx(distances.min(axis=1))
-    assert tuples(kmeans(vector_frame(vectors).repartition(7), 4), "id", "cluster") == [row[:2] for row in found]
+    reordered = kmeans(vector_frame(vectors).orderBy(F.desc("id")).repartition(7), 4)
+    assert tuples(reordered, "id", "cluster") == [row[:2] for row in found]
+    assert reordered.select(F.spark_partition_id()).distinct().count() > 1
 
 
 @pytest.mark.parametrize("n_distinct", [1, 3, 4])
@@ -110,14 +113,17 @@ def test_kmeans_gives_few_distinct_vectors_a_cluster_each(n_distinct):
     assert tuples(clusters, "count") == [(3,)] * n_distinct
 
 
-@pytest.mark.parametrize(("n_rows", "block_size"), [(1, 2000), (4, 2000), (40, 4), (600, 60)])
-def test_nearest_neighbours_are_exact_even_with_many_copies(n_rows, block_size):
-    vectors = unit_vectors(n_rows)
-    vectors[::3] = vectors[0]
-    scores = (vectors @ vectors.T).round(11)
+@pytest.mark.parametrize(("n_rows", "block_size"), [(1, 2000), (4, 2000), (40, 4), (3000, 100)])
+def test_nearest_neighbours_reach_their_recall_on_noise_and_many_copies(n_rows, block_size):
+    vectors = np.random.default_rng(1).normal(size=(n_rows, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[::6] = vectors[0]
+    scores = vectors @ vectors.T
     np.fill_diagonal(scores, -math.inf)
-    best = (-scores).argsort(axis=1, kind="stable")[:, : min(5, n_rows - 1)]
-    neighbours = nearest_neighbours(vector_frame(vectors), 5, block_size=block_size)
-    found = tuples(neighbours, "id", "rank", "peer_id", "score")
-    assert [row[:3] for row in found] == [(own, rank + 1, peer) for (own, rank), peer in np.ndenumerate(best)]
+    n_peers = min(5, n_rows - 1)
+    found = tuples(nearest_neighbours(vector_frame(vectors), 5, block_size=block_size), "id", "rank", "peer_id", "score")
+    assert [row[:2] for row in found] == [(own, rank + 1) for own in range(n_rows) for rank in range(n_peers)]
+    assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     assert [row[3] for row in found] == pytest.approx([scores[own, peer] for own, _, peer, _ in found])
+    needed = np.sort(scores)[:, -n_peers]
+    assert sum(score >= needed[own] - 1e-11 for own, _, _, score in found) >= 0.9 * len(found)

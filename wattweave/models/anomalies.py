@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattweave.functions.timestamps import HOUR, local_day, local_hour
-from wattweave.operators.grid import align, resample
+from wattweave.models.plausibility import with_spike_flags
+from wattweave.operators.grid import resample
 from wattweave.operators.points import field_points
 from wattweave.plans.balance import with_hourly_load
-from wattweave.schemas import METER, SOLAR, Measurement
-from wattweave.settings import MAX_HOUSEHOLD_W, ZONE
+from wattweave.schemas import METER, SOLAR
+from wattweave.settings import ZONE
 
 # However regular a household is, a day is taken to vary by at least this share and this energy.
 _MIN_SPREAD_SHARE = 0.1
@@ -18,14 +19,21 @@ _MAD_TO_DEVIATION = 1.4826
 
 
 def hourly_load(meter_writes: DataFrame, solar_writes: DataFrame) -> DataFrame:
-    """Measured ``load_w`` per site and hour, without absurd readings."""
-
-    def hourly(writes: DataFrame, measurement: Measurement, field: str, name: str) -> DataFrame:
-        plausible = field_points(writes, measurement, field).where(F.abs(field) <= MAX_HOUSEHOLD_W)
-        return resample(plausible, ["site_id"], HOUR, "hour_ts", F.avg(field).alias(name))
-
-    meter, solar = hourly(meter_writes, METER, "watt", "meter_w"), hourly(solar_writes, SOLAR, "watt_last", "pv_w")
-    return with_hourly_load(align(["site_id", "hour_ts"], meter, solar)).select("site_id", "hour_ts", "load_w")
+    """Per site and hour with meter power: ``load_w``, whether that is ``pv_estimated``, and the ``n_spikes`` left out."""
+    meter = field_points(meter_writes, METER, "watt").withColumn("is_meter", F.lit(True))
+    solar = field_points(solar_writes, SOLAR, "watt_last").withColumn("is_meter", F.lit(False))
+    is_meter, watt = F.col("is_meter"), F.col("watt")
+    hours = resample(
+        with_spike_flags(meter.union(solar)),
+        ["site_id"],
+        HOUR,
+        "hour_ts",
+        F.avg(F.when(is_meter, watt)).alias("meter_w"),
+        F.avg(F.when(~is_meter, watt)).alias("pv_w"),
+        F.count_if("is_spike").alias("n_spikes"),
+        F.bool_or(is_meter).alias("has_meter"),
+    )
+    return with_hourly_load(hours).where("has_meter").select("site_id", "hour_ts", "load_w", "pv_estimated", "n_spikes")
 
 
 def unusual_days(
@@ -36,7 +44,7 @@ def unusual_days(
     max_score: float = 3.0,
     reach_days: int = 21,
 ) -> DataFrame:
-    """Judge each well-covered day of ``hourly_load`` against the household's own habits.
+    """Judge every day of ``hourly_load`` against the household's own habits.
 
     Habits follow the seasons, so they are learned from the ``reach_days`` on either side of a day.
     ``kwh_usual`` adds up the site's median load for the very hours that the day has, so an outage
@@ -44,6 +52,10 @@ def unusual_days(
     the departure from it in robust standard deviations of those days. The ``verdict`` is
     ``high``, ``low`` or ``normal``, or ``learning`` while the site has too few days.
     ``strangest_hour`` is the local hour that departs most.
+
+    Only days of at least ``min_hours`` say what a typical day is. A shorter one can still be ``high``, since more
+    hours would not undo that; otherwise it has ``too_little_data``. ``n_hours``, ``n_pv_estimated`` and
+    ``n_spikes`` tell what a verdict rests on.
     """
 
     def season(*keys: str) -> WindowSpec:
@@ -60,26 +72,30 @@ def unusual_days(
         .withColumn("usual_w", typical("load_w", "hour"))
         .groupBy("site_id", "local_day")
         .agg(
-            F.count("*").alias("n_hours"),
+            F.count("load_w").alias("n_hours"),
+            F.count_if("pv_estimated").alias("n_pv_estimated"),
+            F.sum("n_spikes").alias("n_spikes"),
             (F.sum("load_w") / 1000).alias("kwh_load"),
-            (F.sum("usual_w") / 1000).alias("kwh_usual"),
+            (F.sum(F.when(F.isnotnull("load_w"), F.col("usual_w"))) / 1000).alias("kwh_usual"),
             F.max_by("hour", strangeness).alias("strangest_hour"),
         )
-        .where(F.col("n_hours") >= min_hours)
     )
-    excess = F.col("kwh_load") - F.col("kwh_usual")
+    excess, is_covered = F.col("kwh_load") - F.col("kwh_usual"), F.col("n_hours") >= min_hours
     spread = F.greatest(
-        typical(F.abs(excess)) * _MAD_TO_DEVIATION, F.col("kwh_usual") * _MIN_SPREAD_SHARE, F.lit(_MIN_SPREAD_KWH)
+        typical(F.when(is_covered, F.abs(excess))) * _MAD_TO_DEVIATION,
+        F.greatest("kwh_usual", F.when(~is_covered, typical(F.when(is_covered, F.col("kwh_usual"))))) * _MIN_SPREAD_SHARE,
+        F.lit(_MIN_SPREAD_KWH),
     )
     score = F.col("score")
     verdict = (
-        F.when(F.isnull(score), "learning")
-        .when(score > max_score, "high")
+        F.when(score > max_score, "high")
+        .when(~is_covered, "too_little_data")
+        .when(F.isnull(score), "learning")
         .when(score < -max_score, "low")
         .otherwise("normal")
     )
     return (
-        days.withColumn("kwh_usual", F.col("kwh_usual") + typical(excess))
-        .withColumn("score", F.when(F.count("*").over(season()) >= min_days, excess / spread))
+        days.withColumn("kwh_usual", F.col("kwh_usual") + F.zeroifnull(typical(F.when(is_covered, excess))))
+        .withColumn("score", F.when(F.count_if(is_covered).over(season()) >= min_days, excess / spread))
         .withColumn("verdict", verdict)
     )

@@ -7,9 +7,8 @@ An appliance shows as a step up that a like step down follows (Hart, Proceedings
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattweave.functions.timestamps import HOUR, seconds_between
 from wattweave.operators.runs import summarise_runs
-from wattweave.operators.series import Series, with_trailing_rows
+from wattweave.operators.series import Series, with_previous_row
 
 MINUTES = Series(["site_id"], "minute_ts")
 
@@ -17,17 +16,15 @@ MINUTES = Series(["site_id"], "minute_ts")
 _DRIFT_W = 35
 # A small fridge.
 _MIN_APPLIANCE_W = 60
-_MAX_STEP_MISMATCH = 0.25
-_MAX_RUN_S = 12 * HOUR
-# How many steps back a step down looks for its step up, past those of other appliances.
-_LOOK_BACK_STEPS = 8
 # Powers are binned in steps of about ten percent.
 _BINS_PER_E_FOLD = 10
+# Steps are alike if their bins are no further apart than this.
+_ALIKE_BINS = 2
 _MIN_RUNS = 3
 
 
 def power_bin(watts: Column) -> Column:
-    """The bin of a power: 0 for the smallest appliance, below 63 for any in a household, null for standby."""
+    """The bin of a power: 0 for the smallest appliance, null for standby."""
     return F.when(watts >= _MIN_APPLIANCE_W, (F.log(watts / _MIN_APPLIANCE_W) * _BINS_PER_E_FOLD).cast("int"))
 
 
@@ -47,16 +44,18 @@ def power_steps(changes: DataFrame) -> DataFrame:
 
 
 def appliance_cycles(steps: DataFrame) -> DataFrame:
-    """The ``on_ts``, ``off_ts`` and ``power_w`` of each step down whose last step of like size went up."""
-    series = Series(["site_id"], "start_ts")
-    step, fall = F.struct("start_ts", "step_w"), -F.col("step_w")
-    earlier = [F.lag(step, back).over(series.within_chunk) for back in range(1, _LOOK_BACK_STEPS + 1)]
-    alike = [F.when(F.abs(F.abs(each.step_w) - fall) <= fall * _MAX_STEP_MISMATCH, each) for each in earlier]
-    paired = with_trailing_rows(steps, series, _LOOK_BACK_STEPS, lambda rows: rows.withColumn("on", F.coalesce(*alike)))
-    rise = F.col("on.step_w")
-    return paired.where((rise > 0) & (seconds_between("on.start_ts", "start_ts") <= _MAX_RUN_S)).select(
+    """The ``on_ts``, ``off_ts`` and ``power_w`` of each step down whose last step of like size went up.
+
+    A step is listed in its own bin and the alike ones. In a bin's list, the step before is then the one sought,
+    however long ago it was and however many other appliances have switched since.
+    """
+    near = steps.withColumn("shift", F.explode(F.sequence(F.lit(-_ALIKE_BINS), F.lit(_ALIKE_BINS))))
+    listed = near.select("site_id", "start_ts", "step_w", "shift", (power_bin(F.abs("step_w")) + F.col("shift")).alias("bin"))
+    paired = with_previous_row(listed, Series(["site_id", "bin"], "start_ts"), ["step_w"])
+    rise, fall = F.col("prev_step_w"), -F.col("step_w")
+    return paired.where((F.col("shift") == 0) & (rise > 0) & (fall > 0)).select(
         "site_id",
-        F.col("on.start_ts").alias("on_ts"),
+        F.col("prev_start_ts").alias("on_ts"),
         F.col("start_ts").alias("off_ts"),
         ((rise + fall) / 2).alias("power_w"),
     )

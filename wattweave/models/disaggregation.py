@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from wattweave.functions.numbers import clip_lower, share
 from wattweave.functions.timestamps import HOUR, MINUTE, add_seconds, floor_time, local_day, local_hour, seconds_between
 from wattweave.models.appliances import MINUTES, appliance_cycles, discover_appliances, power_bin, power_steps
-from wattweave.operators.grid import explode_slots, resample
+from wattweave.models.plausibility import with_spike_flags
+from wattweave.operators.grid import cut_at_midnight, explode_slots, resample
 from wattweave.operators.points import field_points
 from wattweave.operators.series import Series, with_previous_row
 from wattweave.plans.balance import with_hourly_load
 from wattweave.schemas import Measurement
-from wattweave.settings import MAX_HOUSEHOLD_W, SOLAR_ROOM, ZONE
+from wattweave.settings import SOLAR_ROOM, ZONE
 from wattweave.sources.workspace import materialise, materialise_together
 
 _POWER = Measurement("power", tags=("source", "room"), gauges=("watt",), counters=())
@@ -25,6 +26,8 @@ _SITE_HOUR = ["site_id", "hour_ts"]
 _MAX_STEP_S = 11 * MINUTE
 # What is always on is what remains in all but this share of a month's hours.
 _QUIET_SHARE = 0.1
+# An appliance cannot have run through an hour whose whole load is less than this share of its power.
+_LEAST_LOAD_SHARE = 0.5
 
 
 def disaggregate(
@@ -33,17 +36,19 @@ def disaggregate(
     """Per site, the ``kwh`` and ``load_share`` of each ``component`` of its load; together they are the whole.
 
     ``kind`` is ``plug`` (the component is the room), ``appliance`` (discovered, with its ``typical_w``
-    and ``n_runs``), ``always_on``, ``routine`` (what recurs at the same time of day) or ``other``.
+    and ``n_runs``), ``always_on``, ``routine`` (what recurs at the same time of day) or ``other``. The whole is
+    the load of every hour with meter power. ``n_spikes`` counts the site's readings that were left out as faulty.
     """
     readings = _readings(meter_writes, plug_writes, solar_room)
-    summary = (F.avg("watt").alias("watt"), F.bit_or(_bits_around(F.col("watt"))).alias("bits"))
+    bits = F.bit_or(_bits_around(F.col("watt"))).alias("bits")
+    summary = (F.avg("watt").alias("watt"), bits, F.count_if("is_spike").alias("n_spikes"))
     steps, device_hours = materialise_together(
         power_steps(_unexplained_changes(readings)),
         resample(readings, [*_POWER.keys, MINUTES.chunk], HOUR, "hour_ts", *summary),
     )
     plug_hours = device_hours.where(F.col("source") == "plug")
     loads = with_hourly_load(device_hours.groupBy(*_SITE_HOUR).agg(_total("meter"), _total("pv")))
-    cycles = materialise(_not_behind_a_plug(appliance_cycles(steps), plug_hours))
+    cycles = materialise(_borne_out(_not_behind_a_plug(appliance_cycles(steps), plug_hours), loads))
 
     plug_claims = plug_hours.withColumns({"kind": F.lit("plug"), "watt": clip_lower(F.col("watt"))})
     claims = (
@@ -54,16 +59,17 @@ def disaggregate(
         .repartition("site_id", "month")
     )
     parts = _split_rest(_grant(claims), zone).groupBy("site_id", "kind", "component", "typical_w", "n_runs")
-    energy = parts.agg((F.sum("watt") / 1000).alias("kwh"))
+    spikes = device_hours.groupBy("site_id").agg(F.sum("n_spikes").alias("n_spikes"))
+    energy = parts.agg((F.sum("watt") / 1000).alias("kwh")).join(spikes, "site_id")
     return energy.withColumn("load_share", share("kwh", F.sum("kwh").over(Window.partitionBy("site_id"))))
 
 
 def _readings(meter_writes: DataFrame, plug_writes: DataFrame, solar_room: str) -> DataFrame:
-    """All plausible powers with their ``source``, ``meter``, ``pv`` or ``plug``, partitioned by site and day."""
+    """All powers with their ``source``, ``meter``, ``pv`` or ``plug``, partitioned by site and day."""
     source = F.when(F.col("room") == solar_room, "pv").otherwise("plug")
     plugs = plug_writes.withColumns({"source": source, "watt": F.col("watt_last")})
     writes = plugs.unionByName(meter_writes.withColumn("source", F.lit("meter")), allowMissingColumns=True)
-    return Series(["site_id"]).split(field_points(writes, _POWER, "watt").where(F.abs("watt") <= MAX_HOUSEHOLD_W))
+    return Series(["site_id"]).split(with_spike_flags(field_points(writes, _POWER, "watt")))
 
 
 def _from(source: str, value: Column) -> Column:
@@ -93,7 +99,7 @@ def _unexplained_changes(readings: DataFrame) -> DataFrame:
 
 def _bits_around(watts: Column) -> Column:
     """A power's bin and the two above it as bits. The bits of two powers overlap if these are alike."""
-    return F.call_function("shiftleft", F.lit(0b111).cast("bigint"), power_bin(watts))
+    return F.call_function("shiftleft", F.lit(0b111).cast("bigint"), power_bin(watts) % 61)
 
 
 def _not_behind_a_plug(cycles: DataFrame, plug_hours: DataFrame) -> DataFrame:
@@ -105,13 +111,23 @@ def _not_behind_a_plug(cycles: DataFrame, plug_hours: DataFrame) -> DataFrame:
     return placed.where(shared_bits == 0).select(*cycles.columns)
 
 
+def _borne_out(cycles: DataFrame, loads: DataFrame) -> DataFrame:
+    """The cycles that no hour between their steps contradicts. Otherwise two steps were missed in between."""
+    spans = cycles.withColumns({"first_slot": floor_time("on_ts", HOUR), "last_slot": floor_time("off_ts", HOUR)})
+    hours = explode_slots(cut_at_midnight(spans, HOUR), HOUR, "hour_ts").join(loads, _SITE_HOUR, "left")
+    is_inside = (F.col("hour_ts") >= F.col("on_ts")) & (add_seconds("hour_ts", HOUR) <= F.col("off_ts"))
+    too_low = is_inside & (F.col("load_w") < F.col("power_w") * _LEAST_LOAD_SHARE)
+    judged = hours.groupBy(*cycles.columns).agg(F.count_if(too_low).alias("n_against"))
+    return judged.where(F.col("n_against") == 0).drop("n_against")
+
+
 def _appliance_hours(cycles: DataFrame) -> DataFrame:
     """The mean ``watt`` that each cycle of a discovered appliance adds to each hour that it touches."""
     appliances = discover_appliances(cycles).withColumn("bin", F.explode("bins"))
     known = cycles.withColumn("bin", power_bin(F.col("power_w"))).join(appliances, ["site_id", "bin"])
     spans = known.withColumns({"first_slot": floor_time("on_ts", HOUR), "last_slot": floor_time("off_ts", HOUR)})
     on_s = seconds_between(F.greatest("on_ts", "hour_ts"), F.least("off_ts", add_seconds("hour_ts", HOUR)))
-    return explode_slots(spans, HOUR, "hour_ts").select(
+    return explode_slots(cut_at_midnight(spans, HOUR), HOUR, "hour_ts").select(
         *_SITE_HOUR,
         F.lit("appliance").alias("kind"),
         F.format_string("about %d W", F.round("typical_w", -1).cast("bigint")).alias("component"),

@@ -36,9 +36,9 @@ def load_profiles(meter_writes: DataFrame, zone: str = ZONE) -> DataFrame:
     return sites.where("has_shape").select(F.col("site_id").alias("id"), vector.alias("vector"))
 
 
-def similar_sites(profiles: DataFrame, n_peers: int = 5, reach: float = 1.0) -> DataFrame:
+def similar_sites(profiles: DataFrame, n_peers: int = 5, recall: float = 0.95) -> DataFrame:
     """Each site's closest peers; ``match_score`` is the correlation of the two shapes."""
-    peers = nearest_neighbours(profiles, n_peers, reach).select("id", "rank", "peer_id", "score")
+    peers = nearest_neighbours(profiles, n_peers, recall).select("id", "rank", "peer_id", "score")
     return peers.toDF("site_id", "peer_no", "peer_id", "match_score")
 
 

@@ -9,7 +9,6 @@ from wattweave.sources.workspace import materialise
 
 # Differences beyond this many decimals come from the order of summing, not from the data.
 _DECIMALS = 10
-_MIN_ROWS_PER_TASK = 2000
 # A new centre starts right beside the old one, so that it takes half a cluster and not one outlier.
 _SPLIT_STEP = 1e-3
 
@@ -21,10 +20,9 @@ def kmeans(vectors: DataFrame, k: int) -> DataFrame:
     its farthest row. That replaces a random start, and gives fewer clusters only if there are fewer
     distinct vectors. Only a summary of each cluster leaves the executors.
     """
-    vectors = materialise(vectors)
+    n_tasks = vectors.sparkSession.sparkContext.defaultParallelism
+    vectors = materialise(vectors.repartition(n_tasks, "id"))
     n_rows, n_dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_tasks = min(n_rows // _MIN_ROWS_PER_TASK, vectors.sparkSession.sparkContext.defaultParallelism)
-    vectors = materialise(vectors.repartition(n_tasks, "id")) if n_tasks > 1 else vectors.coalesce(1)
     summary = (
         F.array(*[F.avg(F.get("vector", axis)) for axis in range(n_dimensions or 0)]).alias("centre"),
         F.round(F.sqrt(F.sum(F.pow("distance", 2.0))), _DECIMALS).alias("scatter"),

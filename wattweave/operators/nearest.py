@@ -1,108 +1,114 @@
-"""Nearest neighbours among unit vectors, without forming all pairs.
+"""Nearest neighbours among unit vectors, with work in proportion to their number.
 
-Each vector belongs to the cell of its closest pivot. A search of that cell gives a distance that
-its true neighbours cannot exceed, and other cells are searched only where their border is nearer.
-A search multiplies two blocks of bounded size and hands on only the best of each row.
+In each of a few tables, the vectors are ordered by the signs of random projections and cut into blocks of
+one size, so similar vectors tend to share a block however they are distributed. A task multiplies one block
+with itself and hands on the best of each row. Each vector then tries its neighbours' neighbours (Dong, Charikar
+and Li, WWW 2011). Such rounds go on until a fixed number of probes, searched exactly, show enough recall.
 
 The functions that run in tasks are nested, so executors need NumPy and pandas but not this package.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattweave.sources.workspace import materialise
+from wattweave.operators.series import Series, with_even_chunks, with_row_numbers
+from wattweave.sources.workspace import stage
 
 BLOCK_SIZE = 2000
-# The pivots go to every task; this many of 24 numbers each are 1.5 MB.
-_MAX_CELLS = 8192
-_ROWS_PER_PRODUCT = 500
+TABLES_PER_ROUND = 6
 
+_N_PROBES = 400
+_CODE_BITS = 48
+# Scores that differ only beyond this many decimals are ties.
+_DECIMALS = 13
 
-def nearest_neighbours(vectors: DataFrame, k: int, reach: float = 1.0, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For rows of ``id`` and unit ``vector``: the ``k`` others, ``peer_id``, of highest dot product, ``score``.
 
-    ``rank`` counts from 1, with ties to the lower id. The result is exact at a ``reach`` of 1; a
-    smaller one searches fewer cells and may miss some neighbours.
+def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.95, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """For rows of ``id`` and unit ``vector``: ``k`` others, ``peer_id``, of high dot product, ``score``.
+
+    ``rank`` counts from 1, with ties to the lower id. At least a share ``recall`` of the probes' peers score as high
+    as their true k-th best.
     """
-    vectors = materialise(vectors)
-    # Of identical vectors, none but the k + 1 lowest ids can be anybody's neighbour.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    contenders = vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
-
-    n_cells = min(math.ceil(4 * vectors.count() / block_size), _MAX_CELLS)
-    if n_cells <= 1:
-        return _best(_search(*(rows.withColumn("cell", F.lit(0)) for rows in (vectors, contenders)), k, block_size), k)
-
-    sample = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_cells)
-    pivots = np.array([row.vector for row in sample.collect()])
-    homed = materialise(_cells_within(vectors.withColumn("radius", F.lit(-1.0)), pivots))
-    members = homed.join(contenders, "id", "left_semi")
-    at_home = materialise(_best(_search(homed, members, k, block_size), k))
-
-    distance = F.sqrt(F.greatest(2 - 2 * F.coalesce("score", F.lit(-1.0)), F.lit(0.0)))
-    radius = F.nvl2("score", distance * reach + 1e-6, F.lit(math.inf))
-    bounded = vectors.join(at_home.where(F.col("rank") == k), "id", "left").withColumn("radius", radius)
-    visitors = materialise(_cells_within(bounded, pivots).where(~F.col("is_home")))
-    return _best(at_home.drop("rank").unionByName(_search(visitors, members, k, block_size)), k)
-
-
-def _cells_within(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Each vector once for its own ``cell``, and for every cell whose border is within its ``radius``."""
-
-    def locate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for start in range(0, len(frame), _ROWS_PER_PRODUCT):
-                rows = frame.iloc[start : start + _ROWS_PER_PRODUCT]
-                scores = np.stack(rows["vector"].tolist()) @ pivots.T
-                home = scores.argmax(axis=1)
-                apart = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 1e-14))
-                to_border = (scores.max(axis=1, keepdims=True) - scores) / apart
-                within = to_border <= rows[["radius"]].to_numpy()
-                within[np.arange(len(rows)), home] = True
-                row, cell = within.nonzero()
-                yield rows.iloc[row][["id", "vector"]].assign(cell=cell, is_home=cell == home[row])
-
-    schema = "id bigint, vector array<double>, cell int, is_home boolean"
-    return vectors.select("id", "vector", "radius").mapInPandas(locate, schema)
-
-
-def _search(seekers: DataFrame, members: DataFrame, k: int, block_size: int) -> DataFrame:
-    """Each seeker's best ``k`` in each block of its cell. A crowded cell is cut into blocks on both sides."""
-    rows = seekers.select("cell", "id", "vector", F.lit(True).alias("seeks")).unionByName(
-        members.select("cell", "id", "vector", F.lit(False).alias("seeks"))
-    )
-    seeks = F.col("seeks")
-    sides = {"seeker_block": seeks, "member_block": ~seeks}
-    n_blocks = [F.ceil(F.count_if(side) / block_size).alias(name) for name, side in sides.items()]
-    sizes = rows.groupBy("cell").agg(*n_blocks)
-    placed = rows.join(sizes.where(F.least(*sides) > 0), "cell")
-    for name, side in sides.items():
-        own, every = F.array(F.pmod(F.hash("id"), name)), F.sequence(F.lit(0), F.col(name) - 1)
-        placed = placed.withColumn(name, F.explode(F.when(side, own).otherwise(every)))
-
-    def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        ids, matrix = block["id"].to_numpy(), np.stack(block["vector"].tolist())
-        by_id = ids.argsort()
-        is_seeker = block["seeks"].to_numpy()[by_id]
-        left, right = by_id[is_seeker], by_id[~is_seeker]
-        scores = (matrix[left] @ matrix[right].T).round(13)
-        scores[ids[left, None] == ids[right]] = -np.inf
-        rows, picks = np.arange(len(left)), []
+    vectors = stage(vectors.select("id", "vector"))
+    n_rows, truth = vectors.count(), _probe(vectors, k)
+    n_blocks = max(-(-n_rows // max(block_size, 2 * k + 2)), 1)
+    found = None
+    for number in count():
+        candidates = _search_blocks(_blocks(vectors, n_rows, n_blocks, seed=number), k)
+        found = stage(_best(candidates if found is None else candidates.union(found.drop("rank")), k))
+        found = stage(_best(found.drop("rank").union(_neighbours_of_neighbours(found, vectors)), k))
+        is_hit = F.col("score") >= F.col("needed") - 10.0 ** (2 - _DECIMALS)
+        measured = found.join(truth, "id").agg(F.avg(is_hit.cast("int"))).first()[0]
+        if measured is None or measured >= recall:
+            return found
+
+
+def _blocks(vectors: DataFrame, n_rows: int, n_blocks: int, seed: int) -> DataFrame:
+    """Each vector once per ``table``, with its ``block`` there."""
+
+    @F.pandas_udf("array<bigint>")
+    def codes(batch: pd.Series) -> pd.Series:
+        matrix = np.stack(batch.tolist())
+        planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], TABLES_PER_ROUND * _CODE_BITS))
+        signs = (matrix @ planes > 0).reshape(len(matrix), TABLES_PER_ROUND, _CODE_BITS)
+        return pd.Series(list(signs @ 2 ** np.arange(_CODE_BITS)))
+
+    series = Series(["table"], "place", "chunk")
+    coded = vectors.select("*", F.posexplode(codes("vector")).alias("table", "code"))
+    numbered = with_row_numbers(with_even_chunks(coded.withColumn("place", F.struct("code", "id")), series), series, "row_no")
+    return numbered.select("table", F.floor((F.col("row_no") - 1) / n_rows * n_blocks).alias("block"), "id", "vector")
+
+
+def _searcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function that gives each seeker's best ``k`` among some members."""
+
+    def search(seekers: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        members = members.sort_values("id")
+        own, peers = seekers["id"].to_numpy(), members["id"].to_numpy()
+        scores = (np.stack(seekers["vector"].tolist()) @ np.stack(members["vector"].tolist()).T).round(_DECIMALS)
+        scores[own[:, None] == peers] = -np.inf
+        rows, picks = np.arange(len(own)), []
         for _ in range(k):
             top = scores.argmax(axis=1)
-            picks.append(pd.DataFrame({"id": ids[left], "peer_id": ids[right][top], "score": scores[rows, top]}))
+            picks.append(pd.DataFrame({"id": own, "peer_id": peers[top], "score": scores[rows, top]}))
             scores[rows, top] = -np.inf
         best = pd.concat(picks)
         return best[np.isfinite(best["score"])]
 
-    return placed.groupBy("cell", *sides).applyInPandas(best_in_block, "id bigint, peer_id bigint, score double")
+    return search
+
+
+def _search_blocks(blocks: DataFrame, k: int) -> DataFrame:
+    search = _searcher(k)
+    schema = "id bigint, peer_id bigint, score double"
+    return blocks.groupBy("table", "block").applyInPandas(lambda block: search(block, block), schema)
+
+
+def _probe(vectors: DataFrame, k: int) -> DataFrame:
+    """For a bounded sample of ids, the score ``needed`` to be among the true best ``k``."""
+    probes, search = vectors.orderBy(F.xxhash64("id")).limit(_N_PROBES).toArrow().to_pandas(), _searcher(k)
+
+    def search_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (search(probes, frame) for frame in frames)
+
+    best = _best(vectors.mapInPandas(search_all, "id bigint, peer_id bigint, score double"), k)
+    return stage(best.groupBy("id").agg(F.min("score").alias("needed")))
+
+
+def _neighbours_of_neighbours(found: DataFrame, vectors: DataFrame) -> DataFrame:
+    onward = found.select(F.col("id").alias("via"), "peer_id")
+    pairs = found.select("id", F.col("peer_id").alias("via")).join(onward, "via").where(F.col("id") != F.col("peer_id"))
+    both = pairs.select("id", "peer_id").distinct().join(vectors, "id").join(vectors.toDF("peer_id", "peer"), "peer_id")
+    product = F.aggregate(F.zip_with("vector", "peer", lambda own, other: own * other), F.lit(0.0), lambda a, b: a + b)
+    return both.select("id", "peer_id", (F.rint(product * 10.0**_DECIMALS) / 10.0**_DECIMALS).alias("score"))
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
+    pairs = candidates.repartition("id").groupBy("id", "peer_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "peer_id"))
-    return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= k)

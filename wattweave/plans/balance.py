@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattweave.functions.energy import household_load, self_consumption, sum_kwh, watt_minutes_to_kwh
 from wattweave.functions.numbers import clip_lower, round_half_even, share
-from wattweave.functions.timestamps import local_day, local_hour, seconds_between
+from wattweave.functions.timestamps import local_day, local_hour, seconds_between, utc_day
 from wattweave.operators.points import last_value
 from wattweave.operators.series import Series, rolling_mean, with_nearest_values, with_trailing_rows
 from wattweave.plans.gaps import align_minutes
@@ -31,13 +31,16 @@ def minute_balance(meter_points: DataFrame, solar_points: DataFrame) -> DataFram
 
 
 def with_hourly_load(hours: DataFrame) -> DataFrame:
-    """Of measured ``meter_w`` and ``pv_w`` per site and ``hour_ts``, the hours whose ``load_w`` is known.
+    """Add ``load_w`` to measured ``meter_w`` and ``pv_w`` per site and ``hour_ts``; it is null only without a meter value.
 
-    An hour without a solar reading counts only at a time of day at which the site has never produced.
+    Where the solar plug was silent, production is taken to be the site's mean at that time of day: in that
+    month, or else ever. ``pv_estimated`` marks the hours in which this adds anything.
     """
-    sunlit = F.bool_or(F.col("pv_w") > 0).over(Window.partitionBy("site_id", local_hour("hour_ts", "UTC")))
-    pv_w = F.coalesce("pv_w", F.when(sunlit, None).otherwise(0.0))
-    return hours.withColumn("load_w", household_load(F.col("meter_w"), pv_w)).where(F.isnotnull("load_w"))
+    time_of_day = ["site_id", local_hour("hour_ts", "UTC")]
+    seasons = [*time_of_day, F.trunc(utc_day("hour_ts"), "month")], time_of_day
+    usual_w = F.coalesce(*[F.avg("pv_w").over(Window.partitionBy(*season)) for season in seasons], F.lit(0.0))
+    load_w = household_load(F.col("meter_w"), F.coalesce("pv_w", usual_w))
+    return hours.withColumns({"load_w": load_w, "pv_estimated": F.isnull("pv_w") & (usual_w > 0)})
 
 
 def smoothed_balance(balance: DataFrame, n_rows: int = SMOOTHING_ROWS) -> DataFrame:

@@ -5,6 +5,3 @@ ZONE = "Europe/Berlin"
 
 # The plug in this room measures a site's solar production.
 SOLAR_ROOM = "balcony"
-
-# More than a household connection can carry; the models take such a power for a faulty reading.
-MAX_HOUSEHOLD_W = 30_000
