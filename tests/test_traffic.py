@@ -55,6 +55,16 @@ def test_inventory_descends_into_objects_but_not_arrays():
     ]
 
 
+def test_the_depth_of_a_payload_does_not_set_the_number_of_jobs(spark):
+    def n_jobs(depth):
+        sent = frame("messages", [(1, "tele/m/SENSOR", '{"a":' * depth + "1" + "}" * depth, NOW)])
+        spark.sparkContext.setJobGroup(group := f"depth {depth}", "")
+        assert len(tuples(traffic.payload_key_inventory(sent))) == depth
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert n_jobs(2) == n_jobs(250)
+
+
 def test_a_command_governs_until_the_next_valid_one():
     command, reading = "cmnd/m/TelePeriod", "tele/m/SENSOR"
     events = [(0, reading, ""), (0, command, "0010"), (0, reading, ""), (12, reading, ""), (13, command, "0")]

@@ -1,5 +1,8 @@
 """Strict reading of JSON payloads, which tells missing keys, nulls, numbers and quoted numbers apart."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,9 +55,25 @@ def json_number(text: Column, quoted: str | None = None) -> Column:
     return text.try_cast("double")
 
 
-def json_type(value: Column | str) -> Column:
-    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number`` for a variant."""
-    names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    by_sql_type = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(by_sql_type, sql_type), F.lit("number"))
+def key_paths(document: Column) -> Column:
+    """The distinct ``key_path`` and ``json_type`` of the keys at any depth of a variant's objects, not of its arrays.
+
+    The function that runs in tasks is nested, so executors do not need this package.
+    """
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number", type(None): "null"}
+
+    def walk(text: str | None) -> list[tuple[str, str]]:
+        # A key with a dot can spell the same path as a nested key, hence the set.
+        found, waiting = set(), [("", json.loads(text, parse_int=float))] if text else []
+        while waiting:
+            prefix, members = waiting.pop()
+            found.update((prefix + key, names[type(value)]) for key, value in members.items())
+            waiting += [(f"{prefix}{key}.", value) for key, value in members.items() if isinstance(value, dict)]
+        return list(found)
+
+    @F.arrow_udf("array<struct<key_path: string, json_type: string>>")
+    def walk_all(texts: pa.Array) -> pa.Array:
+        entry = pa.struct({"key_path": pa.string(), "json_type": pa.string()})
+        return pa.array(map(walk, texts.to_pylist()), pa.list_(entry))
+
+    return walk_all(F.to_json(document))

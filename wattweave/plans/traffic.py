@@ -1,18 +1,16 @@
 """What the broker log tells without decoding readings: who sends, how often and in which shape."""
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattweave.functions.payloads import blank_values, json_type
+from wattweave.functions.payloads import blank_values, key_paths
 from wattweave.functions.timestamps import in_utc, instant, seconds_between
 from wattweave.functions.topics import device_in_topic, is_valid_filter, topic_level, topic_levels
 from wattweave.ingest.messages import METER_ROUTE, routed_messages, with_document
 from wattweave.operators.joins import lookup
 from wattweave.operators.series import Series, with_even_chunks, with_nearest_values
-from wattweave.sources.workspace import materialise
 
 # Sets a meter's sending period to the seconds in the payload.
 _PERIOD_COMMAND = "cmnd/{device}/TelePeriod"
@@ -94,27 +92,15 @@ def match_subscriptions(messages: DataFrame, subscriptions: DataFrame) -> DataFr
 def payload_key_inventory(messages: DataFrame) -> DataFrame:
     """Every key path and JSON type in the routed payloads, with how many messages and devices have it.
 
-    Without their values, a device's payloads are a few different texts. Only these are parsed and
-    taken apart, a level at a time until no object is left.
+    Without their values, a device's payloads are a few different texts. Only these are parsed, and
+    each is walked once, however deep it is.
     """
     blanked = routed_messages(messages).withColumn("payload", blank_values(F.col("payload"))).drop("topic").distinct()
     shapes = blanked.groupBy("measurement", "device", "payload").agg(
-        F.count("*").alias("n_messages"), F.min("received_at").alias("first_seen"), F.min("seq").alias("shape")
+        F.count("*").alias("n_messages"), F.min("received_at").alias("first_seen")
     )
-    specimens = with_document(shapes).withColumnRenamed("document", "value")
-    origin = ["measurement", "device", "shape", "n_messages", "first_seen"]
-    members = F.explode(F.try_variant_get("value", "$", "map<string, variant>")).alias("key", "value")
-
-    objects, levels = specimens.withColumn("key_path", F.lit(None).cast("string")), []
-    while not levels or not objects.isEmpty():
-        children = objects.select(*origin, "key_path", members).withColumns(
-            {"key_path": F.concat_ws(".", "key_path", "key"), "json_type": json_type("value")}
-        )
-        levels.append(materialise(children))
-        objects = levels[-1].where(F.col("json_type") == "object")
-
-    # A key with a dot can spell the same path as a nested key of the same message.
-    paths = reduce(DataFrame.union, levels).select(*origin, "key_path", "json_type").distinct()
+    members = F.inline(key_paths(F.col("document")))
+    paths = with_document(shapes).select("measurement", "device", "n_messages", "first_seen", members)
     return paths.groupBy("measurement", "key_path", "json_type").agg(
         F.sum("n_messages").alias("n_messages"),
         F.count_distinct("device").alias("n_devices"),
