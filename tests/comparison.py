@@ -25,6 +25,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by what summing in another order does."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
+    actual, expected = _maps_as_text(actual), _maps_as_text(expected)
     exact_first = sorted(expected.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -46,3 +47,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_definition(name: str, actual: pa.Table, data_dir: str) -> None:
     """A result equals what the SQL definition of that name gives on the same data."""
     assert_same_table(actual, run_sql(definition(name), data_dir))
+
+
+def _maps_as_text(table: pa.Table) -> pa.Table:
+    columns = [pa.array(map(str, each.to_pylist())) if pa.types.is_map(each.type) else each for each in table.columns]
+    return pa.table(columns, table.column_names)

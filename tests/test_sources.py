@@ -15,7 +15,8 @@ from wattweave.schemas import METER, PLUG
 from wattweave.session import concurrently
 from wattweave.sources import line_protocol, tsv, workspace
 from wattweave.sources.editions import Editions
-from wattweave.sources.store import FieldTable, PointTable
+from wattweave.sources.point_table import PointTable
+from wattweave.sources.store import FieldTable
 from wattweave.sources.tables import LogTable, RevisedTable
 
 THREE_HOURS = timedelta(hours=3)
@@ -38,16 +39,46 @@ def test_points_lie_in_folders_by_day_and_only_needed_days_are_read(spark, tmp_p
     assert recent.count() == 4 and len(recent.inputFiles()) == 2
 
 
-def test_reading_between_times_skips_folders_and_reaches_the_scan(spark, tmp_path):
-    log = LogTable(spark, str(tmp_path), "ts timestamp", "ts")
-    log.append(frame("ts timestamp", [(at("00:00") + timedelta(hours=hour),) for hour in range(96)]))
-    wanted = frame("ts timestamp", [(at("23:00"),), (at("2024-06-12 22:00"),)])
-    found = log.read_between(wanted, F.col("ts"), add_seconds("ts", 7200))
-    assert [ts.hour for (ts,) in tuples(found, "ts")] == [23, 0, 22, 23]
+def test_reading_around_rows_skips_folders_and_reaches_the_scan(spark, tmp_path):
+    schema = "key int, ts timestamp"
+    log = LogTable(spark, str(tmp_path), schema, "ts", key="key")
+    log.append(frame(schema, [(key, at("00:00") + timedelta(hours=hour)) for hour in range(96) for key in (1, 2)]))
+    found = log.read_around(frame(schema, [(1, at("23:00")), (2, at("2024-06-12 22:00"))]), F.col("ts"), add_seconds("ts", 7200))
+    assert [(key, ts.hour) for key, ts in tuples(found)] == [(1, 23), (1, 0), (2, 22), (2, 23)]
     assert len(found.inputFiles()) == 3
     assert "PushedFilters: [Or(" in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("n_minutes", [1, 10])
+def test_more_keys_than_a_scan_can_list_are_all_found(spark, tmp_path, n_minutes):
+    rows = spark.range(6000).withColumn("ts", F.timestamp_seconds(F.col("id") % n_minutes * 60))
+    log = LogTable(spark, str(tmp_path), "id bigint, ts timestamp", "ts", key="id")
+    log.append(rows)
+    assert log.read_around(rows, F.col("ts"), add_seconds("ts", 60)).count() == log.read_keys_of(rows).count() == 6000
+
+
+def test_a_rewrite_replaces_only_the_files_that_it_read_and_only_once_finished(spark, tmp_path):
+    def rows(*numbers, day=10):
+        return frame("n int, ts timestamp", [(number, at(f"2024-06-{day} 10:00")) for number in numbers])
+
+    log = LogTable(spark, str(tmp_path), "n int, ts timestamp", "ts")
+    log.append(rows(1, 2, 3).union(rows(5, day=11)))
+    with pytest.raises(Exception, match="stopped"):
+        log.compact(lambda stored: stored.where(F.raise_error("stopped").isNull()))
+    assert log.read().count() == 4
+
+    def keep_even_while_another_job_appends(stored):
+        log.append(rows(7))
+        return stored.where("n % 2 = 0")
+
+    log.compact(keep_even_while_another_job_appends)
+    assert tuples(log.read(), "n") == [(2,), (7,)]
+    log.compact(lambda stored: stored)
+    written = data_files(tmp_path)
+    log.compact(lambda stored: stored)
+    assert tuples(log.read(), "n") == [(2,), (7,)] and len(log.read().inputFiles()) == 1 and data_files(tmp_path) == written
+
+
 def test_different_jobs_can_write_to_one_table_at_the_same_time(spark, tmp_path):
     table = PointTable(spark, str(tmp_path), METER)
 
@@ -84,7 +115,7 @@ def test_any_measurement_name_can_be_stored(spark, tmp_path):
     schema = "seq bigint, site_id bigint, measurement string, tag_text string, ts timestamp"
     schema += ", field_name string, field_value double"
     table = FieldTable(spark, str(tmp_path))
-    table.upsert(frame(schema, [(seq, 1, name, "", at("10:00"), "u", 1) for seq, name in enumerate(names)]))
+    table.append(frame(schema, [(seq, 1, name, "", at("10:00"), "u", 1) for seq, name in enumerate(names)]), "upload")
     assert tuples(table.writes(), "seq", "measurement") == list(enumerate(names))
     assert tuples(table.writes("Plug"), "seq") == [(1,)]
 

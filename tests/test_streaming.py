@@ -20,6 +20,7 @@ from wattweave.plans.gaps import meter_minutes
 from wattweave.schemas import METER, PLUG
 from wattweave.sources.inputs import stream_table, table_path
 from wattweave.sources.store import Store
+from wattweave.sources.tables import LogTable
 from wattweave.streaming import collector, gap_estimates, monitors, views
 
 # Per definition, the job and the tables that it streams.
@@ -38,7 +39,7 @@ JOBS = {
 
 
 def deliver_roughly(spark, name, data_dir, folder):
-    """Three overlapping deliveries in random order. The second crashes after its writes and comes again."""
+    """Three overlapping deliveries in random order. The second crashes after its writes, is compacted and comes again."""
     job_class, tables = JOBS[name]
     devices = table_path(data_dir, "devices")
     extra = {monitors.LatestState: [devices], monitors.IngestHealth: [devices], collector.LivePoints: [PLUG]}
@@ -62,6 +63,7 @@ def deliver_roughly(spark, name, data_dir, folder):
         if delivery == 1:
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 catch_up(Crashing)
+            job_class(spark, f"{folder}/job", *extra.get(job_class, [])).compact()
         else:
             result = catch_up(job_class)
     if job_class is views.MeterRollup:
@@ -82,6 +84,39 @@ def test_result_does_not_depend_on_delivery(rough_results, messy_dir, name):
     assert_matches_definition(name, rough_results[name].result(), messy_dir)
 
 
+def rows_scanned(rows):
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
+@pytest.mark.parametrize("view", [views.MeterRollup, gap_estimates.GapEstimates, monitors.DeviceSessions])
+def test_a_late_batch_reads_no_more_from_a_fleet_ten_times_the_size(spark, tmp_path, monkeypatch, view):
+    def fleet(n_sites):
+        site_id, step = F.col("id") % n_sites, F.floor(F.col("id") / n_sites)
+        times = dict.fromkeys(("ts", "received_at"), F.timestamp_seconds(step * 120))
+        topic = F.format_string("tele/%d/SENSOR", site_id)
+        values = {"seq": F.col("id"), "site_id": site_id, "topic": topic} | dict.fromkeys(METER.fields, step * 1.0)
+        return spark.range(n_sites * 1440, numPartitions=1).withColumns(values | times)
+
+    def cost(n_sites):
+        job, everything, narrowed = view(spark, f"{tmp_path}/{n_sites}"), [], []
+        job.apply(job.select(fleet(n_sites)), 0)
+
+        def recording(read, results):
+            return lambda *arguments: results.append(read(*arguments)) or results[-1]
+
+        with monkeypatch.context() as patch:
+            for name, results in {"read": everything, "read_around": narrowed, "read_keys_of": narrowed}.items():
+                patch.setattr(LogTable, name, recording(getattr(LogTable, name), results))
+            late = fleet(n_sites).where("site_id = 7 and unix_seconds(ts) = 36000").withColumn("seq", F.lit(10**12))
+            job.apply(job.select(late), 1)
+        assert len(everything) == len(narrowed)
+        return sum(map(rows_scanned, narrowed))
+
+    assert cost(300) <= min(cost(30) + 2000, 10_000)
+
+
 def test_collector_resumes_and_an_old_message_never_beats_a_newer_one(spark, tmp_path):
     devices = write_table(tmp_path / "devices.parquet", "devices", [("m", 1, "cellar")])
 

@@ -5,18 +5,20 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattweave.functions.timestamps import in_utc
+from wattweave.ingest.messages import METER_SENSOR, standard_routes
+from wattweave.ingest.tagged_points import wide_points
 from wattweave.jobs import imports, maintenance
 from wattweave.jobs.exports import export_lines, export_meter_range
-from wattweave.jobs.full_run import run_all
+from wattweave.jobs.full_run import run_all, upload_and_report
 from wattweave.jobs.repair import repair_meter, repair_solar
 from wattweave.jobs.replay import replay_log, retry_refused
-from wattweave.jobs.report import ReportRequest, run_report
+from wattweave.jobs.report import PERIOD, ReportRequest, run_report
 from wattweave.jobs.rollup import HourlyRollup
 from wattweave.queries import gaps, ingestion, learning, messages, quality, savings, storage, streams, usage
 from wattweave.session import build_session
@@ -51,6 +53,10 @@ def _moment(text: str) -> datetime:
         raise argparse.ArgumentTypeError(f"{text!r} is not a time like 2024-10-30T12:00:00Z") from None
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Store:
     """A store that is not there reads as empty, which would hide a mistyped path from a scheduler."""
     if not files.list_names(spark, args.store):
@@ -69,8 +75,14 @@ _OPTIONS = {
     "store": {"required": True, "help": "root folder of the meter and plug tables"},
     "progress": {"required": True, "help": "folder in which the stream notes how far it has come"},
     "output": {"required": True, "help": "folder to write to"},
-    "after": {"required": True, "type": _moment, "help": "ISO time with an offset, not included"},
-    "before": {"required": True, "type": _moment, "help": "ISO time with an offset, not included"},
+    "dump": {"required": True, "help": "file or folder of line protocol"},
+    "measurement": {"required": True, "help": "name of an uploaded measurement"},
+    "after": {"type": _moment, "help": "start, as ISO time with an offset, not included"},
+    "before": {"type": _moment, "help": "end, as ISO time with an offset, not included"},
+    "days": {"type": _days, "help": f"days up to the run time; {PERIOD.days} unless --after or --before is given"},
+    "keep-days": {"type": _days, "default": maintenance.RETENTION, "help": "days to keep in full (%(default)s)"},
+    "sensor": {"default": METER_SENSOR, "help": "object in which meters put their values (%(default)s)"},
+    "subscribe": {"action": "append", "metavar": "FILTER", "help": "take only these topics; may be repeated"},
     "run-time": {"type": _moment, "help": "ISO time with an offset; now by default"},
     "zone": {"default": ZONE, "help": "zone of device clocks and local days (%(default)s)"},
     "solar-room": {"default": SOLAR_ROOM, "help": "room of the plug that measures production (%(default)s)"},
@@ -83,20 +95,20 @@ _OPTIONS = {
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream broker messages into the store."""
-    start_collector(
-        spark, args.messages, args.devices, args.store, args.progress, args.zone, args.interval, args.format
-    ).awaitTermination()
+    paths, routes = (args.messages, args.devices, args.store, args.progress), standard_routes(args.sensor)
+    start_collector(spark, *paths, args.zone, args.interval, args.format, routes, args.subscribe).awaitTermination()
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a whole broker log into the store."""
-    outcomes = replay_log(spark, args.messages, args.devices, args.store, args.zone)
+    outcomes = replay_log(spark, args.messages, args.devices, args.store, args.zone, standard_routes(args.sensor))
     outcomes.groupBy("measurement", "outcome").count().show()
 
 
 def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest the quarantined messages that pass by now, such as a newly registered device's."""
-    print(retry_refused(spark, args.devices, _existing_store(spark, args).root, args.zone).count(), "released")
+    root = _existing_store(spark, args).root
+    print(retry_refused(spark, args.devices, root, args.zone, standard_routes(args.sensor)).count(), "released")
 
 
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,6 +116,24 @@ def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
     imports.upload_points(read_input(spark, "point_writes", args.writes), args.store)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upload tagged points, then publish the savings report with the number of uploaded points per day."""
+    uploads = read_input(spark, "point_writes", args.writes)
+    print(upload_and_report(uploads, args.store, args.output, _request(args)).path)
+
+
+def _import_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the line-protocol dump of a time-series database."""
+    imports.import_lines(spark, args.dump, args.store)
+
+
+def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the uploaded points of any measurement with all their tags and fields."""
+    store = _existing_store(spark, args)
+    declared = {kind.name: kind for kind in store.measurements()}.get(args.measurement, args.measurement)
+    write_tsv(wide_points(store.fields.writes(args.measurement), declared), args.output)
+
+
 def _import_registers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert raw register readouts into the meter table of a store of their own."""
     readouts = read_input(spark, "register_readings", args.readouts)
@@ -137,7 +167,7 @@ def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the savings report of the last 30 days."""
+    """Publish the savings report, by default of the last 30 days."""
     store, request = _existing_store(spark, args), replace(_request(args), source=args.store)
     meter, plug = (table.writes_since(request.start) for table in store.tables)
     print(run_report(meter, plug, args.output, request).path)
@@ -145,13 +175,18 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, repair and report in one go."""
-    print(run_all(spark, args.messages, args.devices, args.output, _request(args)).path)
+    routes = standard_routes(args.sensor)
+    print(run_all(spark, args.messages, args.devices, args.output, _request(args), routes, args.subscribe).path)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the store anew with one row per point, and print its new root."""
-    store = _existing_store(spark, args)
-    print(maintenance.compact(spark, store.writes(), args.output, store.refused()).root)
+    print(maintenance.compact_store(_existing_store(spark, args), args.output).root)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Thin old meter readings to one point per minute."""
+    maintenance.expire_readings(spark, _existing_store(spark, args).meter.path, args.run_time, args.keep_days)
 
 
 def _export_lines(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,27 +211,34 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _view(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live view current from the files that arrive in a folder of input tables."""
-    VIEWS[args.name](spark, args.data_dir, streams.Deployment(args.output, args.interval)).show(truncate=False)
+    deployment = streams.Deployment(args.output, args.interval, args.sensor, args.compact)
+    VIEWS[args.name](spark, args.data_dir, deployment).show(truncate=False)
 
 
 def _request(args: argparse.Namespace) -> ReportRequest:
-    return ReportRequest(args.run_time, args.zone, args.solar_room)
+    period = args.days or (None if args.after or args.before else PERIOD)
+    return ReportRequest(args.run_time, args.zone, args.solar_room, period, args.after, args.before)
 
 
+_REPORT_OPTIONS = ("output", "run-time", "days", "after", "before", "zone", "solar-room")
 _COMMANDS = {
-    "ingest": (_ingest, ("messages", "devices", "store", "progress", "zone", "interval", "format")),
-    "replay": (_replay, ("messages", "devices", "store", "zone")),
-    "retry": (_retry, ("devices", "store", "zone")),
+    "ingest": (_ingest, ("messages", "devices", "store", "progress", "zone", "interval", "format", "sensor", "subscribe")),
+    "replay": (_replay, ("messages", "devices", "store", "zone", "sensor")),
+    "retry": (_retry, ("devices", "store", "zone", "sensor")),
     "upload": (_upload, ("writes", "store")),
+    "backfill": (_backfill, ("writes", "store", *_REPORT_OPTIONS)),
+    "import-lines": (_import_lines, ("dump", "store")),
     "import-registers": (_import_registers, ("readouts", "register-map", "store")),
     "import-extracts": (_import_extracts, ("extracts", "output")),
     "rollup": (_rollup, ("readings", "output")),
     "repair": (_repair, ("store", "run-time")),
     "repair-solar": (_repair_solar, ("store", "run-time", "solar-room")),
     "retract": (_retract, ("store",)),
-    "report": (_report, ("store", "output", "run-time", "zone", "solar-room")),
-    "run": (_run, ("messages", "devices", "output", "run-time", "zone", "solar-room")),
+    "report": (_report, ("store", *_REPORT_OPTIONS)),
+    "run": (_run, ("messages", "devices", *_REPORT_OPTIONS, "sensor", "subscribe")),
     "compact": (_compact, ("store", "output")),
+    "expire": (_expire, ("store", "run-time", "keep-days")),
+    "scan": (_scan, ("store", "measurement", "output")),
     "export-lines": (_export_lines, ("store", "output", "batch-size", "batches-per-file")),
     "export-range": (_export_range, ("store", "output", "after", "before", "zone")),
 }
@@ -223,8 +265,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         return chooser
 
     view = add_choice("view", _view, VIEWS)
-    for option in ("output", "interval"):
+    for option in ("output", "interval", "sensor"):
         view.add_argument(f"--{option}", **_OPTIONS[option])
+    view.add_argument("--compact", action="store_true", help="compact the view's tables instead; it may be running")
     query = add_choice("query", _query, QUERIES)
     query.add_argument("--output", help="new folder for all rows as tab-separated text; else the first are shown")
     return parser.parse_args(argv)

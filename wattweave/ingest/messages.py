@@ -1,8 +1,8 @@
 """Routing broker messages by topic and decoding their payloads into typed readings."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from wattweave.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER
 from wattweave.functions.payloads import json_number, json_text, parse_object
 from wattweave.functions.timestamps import epoch_to_instant, local_to_instant
 from wattweave.functions.topics import device_in_topic
-from wattweave.operators.columns import with_columns_once
+from wattweave.operators.columns import on_all_cores, with_columns_once
 from wattweave.operators.joins import lookup
 from wattweave.schemas import METER, PLUG, Measurement
 from wattweave.settings import ZONE
@@ -98,6 +98,11 @@ PLUG_ROUTE = Route(PLUG, "{device}/status/switch:0", decode_plug)
 ROUTES = (METER_ROUTE, PLUG_ROUTE)
 
 
+def standard_routes(sensor: str = METER_SENSOR) -> tuple[Route, ...]:
+    """``ROUTES`` for meters that put their values in an object named ``sensor``."""
+    return replace(METER_ROUTE, decoder=partial(decode_meter, sensor=sensor)), PLUG_ROUTE
+
+
 def route_messages(messages: DataFrame, routes: Sequence[Route] = ROUTES) -> DataFrame:
     """Add the ``measurement`` and ``device`` of the first route that fits; both are null if none does."""
     devices = {route.measurement.name: device_in_topic("topic", route.topic) for route in routes}
@@ -151,15 +156,20 @@ def decode_messages(
     return located.withColumn("reason", F.when(is_unknown, "unknown_device").otherwise(F.col("reason")))
 
 
-def decode_log(
+def decode_routed(
     messages: DataFrame, devices: DataFrame, zone: str = ZONE, routes: Sequence[Route] = ROUTES
 ) -> DataFrame:
-    """``decode_messages`` for the routed messages of a batch, each once.
-
-    Dropping copies first spares them the parser and spreads the parsing over all cores.
-    """
+    """``decode_messages`` for the routed messages of a batch. Copies stay, as the store takes no harm from them."""
     routed = routed_messages(messages, routes).select(*messages.columns)
-    return decode_messages(routed.distinct(), devices, zone, routes)
+    return decode_messages(on_all_cores(routed), devices, zone, routes)
+
+
+def decode_log(
+    messages: DataFrame, devices: DataFrame, zone: str = ZONE, routes: Sequence[Route] = ROUTES
+) -> DataFrame:
+    """``decode_routed`` with each message once. Only a refused message takes its payload through that shuffle."""
+    decoded = decode_routed(messages, devices, zone, routes)
+    return decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))).dropDuplicates(["seq"])
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -1,41 +1,60 @@
 """Upkeep of the store."""
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattweave.functions.timestamps import in_utc
 from wattweave.operators.points import merge_points
 from wattweave.plans.catalog import daily_series_sketches
 from wattweave.plans.quality import stale_estimates
 from wattweave.schemas import METER, Measurement
 from wattweave.sources.editions import Editions
-from wattweave.sources.store import PointTable, Store
+from wattweave.sources.point_table import PointTable
+from wattweave.sources.store import Store
 from wattweave.sources.tables import LogTable
 from wattweave.sources.workspace import materialise
 
+RETENTION = timedelta(days=7)
 
-def compact(
-    spark: SparkSession, writes: Mapping[Measurement, DataFrame], folder: str, refused: DataFrame | None = None
-) -> Store:
-    """Publish a store with one write per point and the ``refused`` messages, to be used in place of the old one.
 
-    The old store is only read, so a stop midway loses nothing.
-    """
+def compact(spark: SparkSession, writes: Mapping[Measurement, DataFrame], folder: str) -> Store:
+    """Publish logs of writes as a store with one row per point. They are only read, so a stop midway loses nothing."""
 
     def write(root: str) -> None:
-        store = Store(spark, root)
-        store.upsert({kind: merge_points(rows, kind) for kind, rows in writes.items()})
-        if refused is not None:
-            store.quarantine(refused)
+        for kind, rows in writes.items():
+            Store(spark, root).table(kind).load_compacted(rows)
 
     return Store(spark, Editions(spark, folder).publish(write).path)
 
 
+def compact_store(store: Store, folder: str) -> Store:
+    """Publish every table of a store without what was overwritten, deleted or expired, to be used in its place."""
+    edition = Editions(store.spark, folder).publish(lambda root: store.compact_into(Store(store.spark, root)))
+    return Store(store.spark, edition.path)
+
+
+def expire_readings(
+    spark: SparkSession, table_path: str, run_time: datetime, retention: timedelta = RETENTION
+) -> DataFrame:
+    """Thin a meter table to one point per minute on the UTC days that lie wholly before the ``retention``.
+
+    A minute keeps its mean power and its earliest counters, so no day's counter energy changes. Readings that come
+    later still are taken into their minute by the next run. Returns all points, each with the ``n_points`` behind it.
+    """
+    table = PointTable(spark, table_path, METER)
+    table.expire((in_utc(run_time) - retention).date())
+    return merge_points(table.writes(), METER, F.coalesce(F.max("n_points"), F.lit(1)).alias("n_points")).drop("seq")
+
+
 def retract_stale_estimates(spark: SparkSession, table_path: str) -> DataFrame:
     """Delete the estimates of a meter table that late readings have overtaken, and return them."""
     table = PointTable(spark, table_path, METER)
-    stale = materialise(stale_estimates(table.writes()))
-    table.delete(stale, job="retract")
+    writes = table.writes()
+    stale = materialise(stale_estimates(writes))
+    table.delete(stale, job="retract", read_from=writes.where(F.isnull("kwh_total_in")))
     return stale.drop("seq")
 
 
@@ -46,4 +65,4 @@ def record_series_sketches(spark: SparkSession, writes: Mapping[Measurement, Dat
     """
     table = LogTable(spark, folder, "day date, sketch binary", "day")
     table.append(daily_series_sketches(writes).withColumnRenamed("utc_day", "day"))
-    return table.read().drop("day")
+    return table.read().withColumnRenamed("day", "utc_day")

@@ -1,24 +1,32 @@
 """Backfill with the messages that the collector missed or refused."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattweave.functions.timestamps import HOUR, floor_time, utc_day
-from wattweave.ingest.messages import accepted, as_writes, decode_log, decode_messages, for_storage, refused
+from wattweave.ingest.messages import ROUTES, Route, accepted, as_writes, decode_routed, for_storage, refused
 from wattweave.operators.joins import lookup
 from wattweave.operators.points import last_value, stack
+from wattweave.schemas import Measurement
 from wattweave.session import concurrently
 from wattweave.settings import ZONE
 from wattweave.sources.inputs import read_input
-from wattweave.sources.store import PointTable, Store
-from wattweave.sources.tables import distinct_days
+from wattweave.sources.point_table import PointTable
+from wattweave.sources.store import Store
+from wattweave.sources.tables import touched_days
 from wattweave.sources.workspace import materialise
 
 
 def replay_log(
-    spark: SparkSession, messages_path: str, devices_path: str, store_root: str, zone: str = ZONE
+    spark: SparkSession,
+    messages_path: str,
+    devices_path: str,
+    store_root: str,
+    zone: str = ZONE,
+    routes: Sequence[Route] = ROUTES,
 ) -> DataFrame:
     """Merge the log in as newer than everything stored, and return each point it touches with its ``outcome``.
 
@@ -26,32 +34,46 @@ def replay_log(
     """
     store = Store(spark, store_root)
     messages, devices = read_input(spark, "messages", messages_path), read_input(spark, "devices", devices_path)
-    decoded = materialise(for_storage(decode_log(messages, devices, zone)))
+    decoded = materialise(for_storage(decode_routed(messages, devices, zone, routes)))
     store.quarantine(refused(decoded), job="replay")
-    merges = {
-        table.measurement: partial(_merge_into, table, as_writes(decoded, table.measurement)) for table in store.tables
-    }
+    kinds = dict.fromkeys(route.measurement for route in routes)
+    merges = {kind: partial(_merge_into, store, kind, as_writes(decoded, kind)) for kind in kinds}
     return stack(dict(zip(merges, concurrently(spark, *merges.values()), strict=True)))
 
 
-def retry_refused(spark: SparkSession, devices_path: str, store_root: str, zone: str = ZONE) -> DataFrame:
-    """Ingest the quarantined messages that pass by now, such as a newly registered device's, and return them.
+def retry_refused(
+    spark: SparkSession, devices_path: str, store_root: str, zone: str = ZONE, routes: Sequence[Route] = ROUTES
+) -> DataFrame:
+    """Ingest the quarantined messages that pass with the present registry and ``routes``, and return them.
 
     They keep their ``seq``, so the store ends up as if they had been accepted on arrival. They are
     released only after that, so a stop in between loses none.
     """
     store = Store(spark, store_root)
     messages = store.refused().drop("measurement").withColumnRenamed("reason", "old_reason")
-    decoded = decode_messages(messages, read_input(spark, "devices", devices_path), zone)
+    decoded = decode_routed(messages, read_input(spark, "devices", devices_path), zone, routes)
     changed = materialise(decoded.where(~F.equal_null("reason", "old_reason")))
-    store.upsert({table.measurement: as_writes(changed, table.measurement) for table in store.tables}, job="retry")
+    store.upsert({route.measurement: as_writes(changed, route.measurement) for route in routes}, job="retry")
     store.revise_reasons(changed, job="retry")
     return accepted(changed)
 
 
-def _merge_into(table: PointTable, incoming: DataFrame) -> DataFrame:
-    measurement = table.measurement
-    fields = measurement.fields
+def message_outcomes(store: Store, recovered: DataFrame) -> DataFrame:
+    """What became of each message in a store that only ingest has filled, and the power that its point now holds.
+
+    The ``outcome`` is ``accepted``, ``recovered`` for those that a retry returned, or ``refused`` with a ``reason``.
+    """
+    point = F.struct("measurement", "site_id", "room", "ts").alias("point")
+    writes = stack(store.writes()).select("seq", point, F.coalesce("watt", "watt_now").alias("power")).distinct()
+    powers = materialise(writes.groupBy("point").agg(last_value("power", "seq").alias("stored_w")))
+    retried = recovered.select("seq", F.lit("recovered").alias("outcome"))
+    stored = writes.join(powers, "point").join(retried, "seq", "left").select("seq", "point.*", "outcome", "stored_w")
+    left_out = store.refused().select("seq", "measurement", F.lit("refused").alias("outcome"), "reason")
+    return left_out.unionByName(stored.fillna({"outcome": "accepted"}), allowMissingColumns=True)
+
+
+def _merge_into(store: Store, measurement: Measurement, incoming: DataFrame) -> DataFrame:
+    table, fields = store.table(measurement), measurement.fields
     old = {field: f"old_{field}" for field in ("seq", *fields)}
     stored = _stored_around(table, incoming).withColumnsRenamed(old)
     points = (
@@ -69,7 +91,7 @@ def _merge_into(table: PointTable, incoming: DataFrame) -> DataFrame:
     decided = points.withColumns({**merged, "outcome": outcome, "seq": F.greatest("seq", F.col("old_seq") + 1)})
     # The outcomes must be fixed before the table changes under them.
     outcomes = materialise(decided.select(*measurement.columns, "outcome"))
-    table.upsert(outcomes.where(F.col("outcome") != "unchanged"), job="replay")
+    store.upsert({measurement: outcomes.where(F.col("outcome") != "unchanged")}, job="replay")
     return outcomes
 
 
@@ -77,6 +99,6 @@ def _stored_around(table: PointTable, incoming: DataFrame) -> DataFrame:
     """The stored writes of the sites and hours that the log touches."""
     hour = floor_time("ts", HOUR).alias("hour_ts")
     touched = materialise(incoming.select("site_id", hour).distinct())
-    days = distinct_days(touched, utc_day("hour_ts"))
+    days = touched_days(touched, utc_day("hour_ts"), table.days())
     stored = table.writes(lambda day: day in days).select(*table.measurement.columns, hour)
     return lookup(stored, touched, "site_id", "hour_ts", spread_by="seq", how="left_semi")

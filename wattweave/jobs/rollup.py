@@ -36,3 +36,7 @@ class HourlyRollup:
     def read(self) -> DataFrame:
         """The current rollup."""
         return self._view.read()
+
+    def compact(self) -> None:
+        """Merge the files and outdated rows of the days that changed since last time."""
+        self._view.compact()

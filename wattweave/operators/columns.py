@@ -14,3 +14,12 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """The rows of a scan, dealt out before costly work if they have fewer partitions than there are cores.
+
+    A batch is often one small file. Any input large enough for its shuffle to matter is left where it is.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows

@@ -64,6 +64,31 @@ def merge_points(writes: DataFrame, measurement: Measurement, *extra: Column) ->
     return writes.groupBy(*measurement.keys, "ts").agg(*fields, F.max("seq").alias("seq"), *extra)
 
 
+def packed_schema(measurement: Measurement) -> str:
+    """The schema of ``pack_points``."""
+    return ", ".join([measurement.schema, *(f"{field}_seq bigint" for field in measurement.fields)])
+
+
+def pack_points(writes: DataFrame, measurement: Measurement) -> DataFrame:
+    """``merge_points`` with ``<field>_seq`` wherever a field was set by an older write than the point's last."""
+    set_by = {field: F.max(F.when(F.isnotnull(field), F.col("seq"))) for field in measurement.fields}
+    older = [F.when(seq < F.max("seq"), seq).alias(f"{field}_seq") for field, seq in set_by.items()]
+    return merge_points(writes, measurement, *older)
+
+
+def unpack_points(packed: DataFrame, measurement: Measurement) -> DataFrame:
+    """The fewest writes that merge with any others as those given to ``pack_points`` would have."""
+    set_by = {field: F.coalesce(f"{field}_seq", "seq") for field in measurement.fields}
+    writes = packed.withColumn("write_seq", F.explode(F.array_distinct(F.array("seq", *set_by.values()))))
+    fields = [F.when(seq == F.col("write_seq"), F.col(field)).alias(field) for field, seq in set_by.items()]
+    return writes.select(F.col("write_seq").alias("seq"), *measurement.keys, "ts", *fields)
+
+
+def effective_writes(writes: DataFrame, measurement: Measurement) -> DataFrame:
+    """The writes without their copies and overwritten values."""
+    return unpack_points(pack_points(writes, measurement), measurement)
+
+
 def field_points(writes: DataFrame, measurement: Measurement, field: str) -> DataFrame:
     """The points that have ``field``, with that field alone."""
     known = writes.where(F.isnotnull(field))

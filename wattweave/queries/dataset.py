@@ -11,12 +11,15 @@ from wattweave.plans.balance import minute_balance
 from wattweave.plans.gaps import meter_minutes
 from wattweave.schemas import METER, PLUG, SOLAR, Measurement
 from wattweave.sources.inputs import read_table
-from wattweave.sources.store import PointTable
+from wattweave.sources.point_table import PointTable
+from wattweave.sources.store import Store
 from wattweave.sources.workspace import new_folder
 
 # The default "now" of the scheduled jobs, and the moment from which models are scored.
 RUN_TIME = datetime(2024, 10, 30, 12, tzinfo=UTC)
 TRAINING_CUTOFF = datetime(2024, 10, 29, tzinfo=UTC)
+# Readings up to this moment are not reported on.
+HISTORY_START = datetime(2024, 6, 1, tzinfo=UTC)
 
 
 class Dataset:
@@ -51,6 +54,12 @@ class Dataset:
         """The decoded messages that give a reading, on the given routes or on all."""
         return accepted(decode_log(self.table("messages"), self.table("devices"), routes=routes or ROUTES))
 
+    def store(self) -> Store:
+        """Load the meter and plug tables into a new store that a job may change."""
+        store = Store(self.spark, new_folder(self.spark, "store"))
+        store.upsert({kind: self.writes(kind) for kind in (METER, PLUG)})
+        return store
+
     def stored_copy(self, measurement: Measurement) -> str:
         """Load a measurement into a new table that a job may change, and return its path."""
         path = f"{new_folder(self.spark, 'store')}/{measurement.name}"

@@ -1,11 +1,13 @@
 """Getting readings into the store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattweave.ingest.messages import METER_ROUTE, PLUG_ROUTE, decode_log, refused
+from wattweave.functions.topics import is_valid_filter
+from wattweave.ingest.messages import METER_ROUTE, PLUG_ROUTE, decode_routed, refused, standard_routes
 from wattweave.ingest.tagged_points import merge_fields, wide_points
 from wattweave.jobs import imports
-from wattweave.jobs.replay import replay_log
+from wattweave.jobs.replay import message_outcomes, replay_log, retry_refused
 from wattweave.queries.dataset import Dataset
 from wattweave.schemas import METER, PLUG, Measurement
 from wattweave.sources.inputs import read_table, table_path
@@ -31,7 +33,7 @@ def decode_plug_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every meter or plug message that ingest refuses, with the reason, and read them back."""
     data, store = Dataset(spark, data_dir), Store(spark, new_folder(spark, "store"))
-    store.quarantine(refused(decode_log(data.table("messages"), data.table("devices"))))
+    store.quarantine(refused(decode_routed(data.table("messages"), data.table("devices"))))
     return store.refused()
 
 
@@ -45,22 +47,33 @@ def ingest_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the broker log into a copy of both tables and tell what became of each point in it."""
-    data, root = Dataset(spark, data_dir), new_folder(spark, "store")
-    Store(spark, root).upsert({kind: data.writes(kind) for kind in (METER, PLUG)})
+    root = Dataset(spark, data_dir).store().root
     outcomes = replay_log(spark, table_path(data_dir, "messages"), table_path(data_dir, "devices"), root)
     return outcomes.select(*_POINT_COLUMNS, "outcome")
 
 
+def retry_quarantined_messages(
+    spark: SparkSession, data_dir: str, wrong_sensor: str = "Gauge", subscriber: str = "collector"
+) -> DataFrame:
+    """Collect under a wrong sensor name, retry the quarantine under the right one, and tell each message's outcome."""
+    own = read_table(spark, data_dir, "subscriptions").where(F.col("subscriber") == subscriber)
+    filters = [row[0] for row in own.where(is_valid_filter("topic_filter")).select("topic_filter").distinct().collect()]
+    root, devices = new_folder(spark, "store"), table_path(data_dir, "devices")
+    paths = table_path(data_dir, "messages"), devices, root, f"{root}/progress"
+    start_collector(spark, *paths, routes=standard_routes(wrong_sensor), subscriptions=filters).awaitTermination()
+    return message_outcomes(Store(spark, root), retry_refused(spark, devices, root))
+
+
 def upload_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and upsert points with free tags and fields, and return the stored fields."""
-    table = imports.upload_points(read_table(spark, data_dir, "point_writes"), new_folder(spark, "uploads"))
-    return merge_fields(table.writes())
+    store = imports.upload_points(read_table(spark, data_dir, "point_writes"), new_folder(spark, "store"))
+    return merge_fields(store.fields.writes())
 
 
 def scan_measurement(spark: SparkSession, data_dir: str, measurement: Measurement = PLUG) -> DataFrame:
-    """Upload the tagged points and read one measurement back wide, with a column per tag and field."""
-    table = imports.upload_points(read_table(spark, data_dir, "point_writes"), new_folder(spark, "uploads"))
-    return wide_points(table.writes(measurement.name), measurement)
+    """Upload the tagged points and read one measurement back wide, with undeclared tags and fields in two maps."""
+    store = imports.upload_points(read_table(spark, data_dir, "point_writes"), new_folder(spark, "store"))
+    return wide_points(store.fields.writes(measurement.name), measurement)
 
 
 def decode_meter_registers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Energy balances and the solar savings report."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattweave.jobs.full_run import run_all
+from wattweave.jobs.full_run import run_all, upload_and_report
 from wattweave.jobs.report import ReportRequest, run_report
 from wattweave.operators.grid import dense_days
 from wattweave.operators.points import field_points
 from wattweave.plans import balance, energy
-from wattweave.queries.dataset import RUN_TIME, Dataset
+from wattweave.queries.dataset import HISTORY_START, RUN_TIME, Dataset
 from wattweave.schemas import METER, PLUG, SOLAR
 from wattweave.sources.inputs import table_path
 from wattweave.sources.workspace import new_folder
@@ -17,14 +17,26 @@ from wattweave.sources.workspace import new_folder
 
 def pv_savings_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each site's daily grid import, export, solar production and self-consumed energy over 30 days."""
-    data = Dataset(spark, data_dir)
-    return run_report(data.writes(METER), data.writes(PLUG), new_folder(spark, "report"), ReportRequest(run_time)).days
+    data, request = Dataset(spark, data_dir), ReportRequest(run_time, after=HISTORY_START)
+    return run_report(data.writes(METER), data.writes(PLUG), new_folder(spark, "report"), request).days
 
 
 def messages_to_savings_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The savings report from nothing but the broker log, by way of ingest and gap repair."""
     messages, devices = table_path(data_dir, "messages"), table_path(data_dir, "devices")
-    return run_all(spark, messages, devices, new_folder(spark, "full-run"), ReportRequest(run_time)).days
+    request = ReportRequest(run_time, after=HISTORY_START)
+    return run_all(spark, messages, devices, new_folder(spark, "full-run"), request).days
+
+
+def backfill_uploads_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    after: datetime | None = datetime(2024, 9, 26, tzinfo=UTC),
+    before: datetime | None = datetime(2024, 10, 29, tzinfo=UTC),
+) -> DataFrame:
+    """Merge the uploaded points into a copy of both tables, and report the savings of a chosen period."""
+    data, request = Dataset(spark, data_dir), ReportRequest(RUN_TIME, period=None, after=after, before=before)
+    return upload_and_report(data.table("point_writes"), data.store().root, new_folder(spark, "report"), request).days
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:

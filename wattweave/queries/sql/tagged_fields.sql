@@ -8,6 +8,7 @@ WITH writes AS (
     GROUP BY ALL
 ), series AS (
     SELECT seq, any_value(tag_value) FILTER (tag_name = 'room') AS room,
+           list((tag_name, tag_value) ORDER BY tag_name) FILTER (tag_name <> 'room') AS other_tags,
            string_agg(
                regexp_replace(tag_name, '[\\,= ]', '\\\0', 'g')
                || '=' || regexp_replace(tag_value, '[\\,= ]', '\\\0', 'g'),
@@ -20,7 +21,8 @@ WITH writes AS (
 )
 SELECT site_id, measurement, coalesce(tag_text, '') AS tag_text, room,
        to_timestamp(floor(epoch(coalesce(ts, received_at)))) AS ts, field_name,
-       first(field_value ORDER BY seq DESC, place DESC) AS field_value, max(seq) AS seq
+       first(field_value ORDER BY seq DESC, place DESC) AS field_value, max(seq) AS seq,
+       any_value(other_tags) AS other_tags
 FROM writes JOIN fields USING (seq) LEFT JOIN series USING (seq)
 WHERE field_name <> '' AND isfinite(field_value)
 GROUP BY 1, 2, 3, 4, 5, 6

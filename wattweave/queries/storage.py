@@ -12,7 +12,7 @@ from wattweave.jobs.report import ReportRequest, cached_extract
 from wattweave.jobs.rollup import HourlyRollup
 from wattweave.operators import points
 from wattweave.plans import catalog
-from wattweave.queries.dataset import RUN_TIME, Dataset
+from wattweave.queries.dataset import HISTORY_START, RUN_TIME, Dataset
 from wattweave.schemas import METER, PLUG, SOLAR
 from wattweave.sources.line_protocol import BATCH_SIZE, read_lines
 from wattweave.sources.workspace import new_folder
@@ -22,7 +22,7 @@ def compact_meter_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the meter log with one row per point, in a folder per day, and read it back."""
     store = maintenance.compact(spark, {METER: Dataset(spark, data_dir).writes(METER)}, new_folder(spark, "compacted"))
     day, last_seq = utc_day("ts").alias("utc_day"), F.col("seq").alias("last_seq")
-    return store.meter.writes().select("site_id", "ts", day, *METER.fields, last_seq)
+    return store.meter.points().select("site_id", "ts", day, *METER.fields, last_seq)
 
 
 def retract_stale_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,11 @@ def retract_stale_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.retract_stale_estimates(spark, Dataset(spark, data_dir).stored_copy(METER))
 
 
+def expire_raw_readings(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Thin the readings older than a week to one per minute in a copy of the meter table, and read it back."""
+    return maintenance.expire_readings(spark, Dataset(spark, data_dir).stored_copy(METER), run_time)
+
+
 def refresh_hourly_rollup(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
     """Bring an empty hourly meter rollup up to date, delivery by delivery, and read it back."""
     rollup = HourlyRollup(spark, new_folder(spark, "rollup"))
@@ -78,6 +83,8 @@ def export_meter_range(
 def cached_pv_extract(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, cache: str | None = None
 ) -> DataFrame:
-    """The report's solar points, served from a tab-separated copy in ``cache`` that lasts three hours."""
+    """The report's solar points, as a second request gets them from a tab-separated copy that lasts three hours."""
     writes, folder = Dataset(spark, data_dir).writes(SOLAR), cache or new_folder(spark, "extract")
-    return cached_extract(writes, SOLAR, folder, ReportRequest(run_time, source=data_dir), as_text=True).drop("seq")
+    request = ReportRequest(run_time, after=HISTORY_START, source=data_dir)
+    cached_extract(writes, SOLAR, folder, request, as_text=True)
+    return cached_extract(writes, SOLAR, folder, request, as_text=True).drop("seq")

@@ -1,6 +1,7 @@
 """Declared schemas of the input tables and the measurements. Nothing is ever inferred."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import astuple, dataclass
 
 
 @dataclass(frozen=True)
@@ -34,12 +35,29 @@ class Measurement:
         fields = [f"{field} double" for field in self.fields]
         return ", ".join(["seq bigint", "site_id bigint", *tags, "ts timestamp", *fields])
 
+    def to_json(self) -> str:
+        """The form in which a store remembers a measurement."""
+        return json.dumps(astuple(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "Measurement":
+        """The reverse of ``to_json``."""
+        name, *columns = json.loads(text)
+        return cls(name, *map(tuple, columns))
+
 
 METER = Measurement("meter", tags=(), gauges=("watt",), counters=("kwh_total_in", "kwh_total_out"))
 PLUG = Measurement("plug", tags=("room",), gauges=("watt_now", "watt_last"), counters=("kwh_total",))
 # The one plug of a site that measures production; the room no longer tells anything apart.
 SOLAR = Measurement("solar", tags=(), gauges=PLUG.gauges, counters=PLUG.counters)
 
+# What identifies a point with free tags, and one of its fields.
+POINT_KEYS = ("site_id", "measurement", "tag_text", "ts")
+FIELD_KEYS = (*POINT_KEYS, "field_name")
+
+# Senders number their writes from about 0. Estimates rank below all of them, and uploads above.
+ESTIMATE_SEQ, UPLOAD_SEQ = -(2**62), 2**62
+
 TABLES = {
     "meter_readings": METER.schema,
     "plug_readings": PLUG.schema,

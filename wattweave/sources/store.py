@@ -1,58 +1,23 @@
-"""The telemetry store: a table of writes per measurement, and the messages that ingest refused."""
+"""The telemetry store: a table of writes per measurement, the points with free tags and fields, and what was refused."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import replace
-from datetime import date, datetime
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattweave.functions.timestamps import in_utc, instant
-from wattweave.operators.points import merge_points, stack
-from wattweave.schemas import METER, PLUG, Measurement
+from wattweave.operators.points import stack
+from wattweave.schemas import FIELD_KEYS, METER, PLUG, TABLES, Measurement
 from wattweave.session import concurrently
 from wattweave.sources import files
-from wattweave.sources.tables import SharedLog, append_partitioned, no_rows
+from wattweave.sources.point_table import PointTable
+from wattweave.sources.tables import LogTable, SharedLog, append_partitioned, no_rows
 
 QUARANTINE_SCHEMA = (
     "seq bigint, measurement string, reason string, topic string, payload string, received_at timestamp"
 )
 _RETRY_SCHEMA = "seq bigint, reason string, received_at timestamp, retried_at timestamp"
-
-
-class PointTable:
-    """The writes of one measurement. Appending is an upsert, because readers merge writes into points."""
-
-    def __init__(self, spark: SparkSession, path: str, measurement: Measurement) -> None:
-        self.path, self.measurement = path, measurement
-        self._written = SharedLog(spark, f"{path}/written", f"{measurement.schema}, run string", "ts")
-        self._deleted = SharedLog(spark, f"{path}/deleted", replace(measurement, gauges=(), counters=()).schema, "ts")
-
-    def upsert(self, writes: DataFrame, job: str = "ingest", run: str | None = None) -> None:
-        """Store writes. A job that must recognise them later signs them with the name of its ``run``."""
-        self._written.of(job).append(writes.withColumn("run", F.lit(run).cast("string")))
-
-    def delete(self, points: DataFrame, job: str) -> None:
-        """Remove merged points, that is their writes up to ``seq``. Later writes start them afresh."""
-        self._deleted.of(job).append(points)
-
-    def writes(self, on_day: Callable[[date], bool] | None = None) -> DataFrame:
-        """The writes in force, on all UTC days or on those that ``on_day`` accepts."""
-        point = (*self.measurement.keys, "ts")
-        covered = [F.col(f"written.{name}").eqNullSafe(F.col(f"deleted.{name}")) for name in point]
-        covered.append(F.col("written.seq") <= F.col("deleted.seq"))
-        written, deleted = self._written.read(on_day).alias("written"), self._deleted.read(on_day).alias("deleted")
-        return written.join(deleted, covered, "left_anti")
-
-    def writes_since(self, start: datetime) -> DataFrame:
-        """The writes whose ``ts`` is ``start`` or later."""
-        first_day = in_utc(start).date()
-        return self.writes(lambda day: day >= first_day).where(F.col("ts") >= instant(start))
-
-    def points(self) -> DataFrame:
-        """The whole table, one row per point."""
-        return merge_points(self.writes(), self.measurement)
+_LINE_SCHEMA = "file_name string, reason string, line_text string, rejected_at timestamp"
 
 
 class Store:
@@ -61,29 +26,40 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
         self.meter, self.plug = self.table(METER), self.table(PLUG)
+        self.fields = FieldTable(spark, f"{root}/fields")
+        self.rejected_writes = LogTable(spark, f"{root}/rejected", f"{TABLES['point_writes']}, reason string", "received_at")
+        self.rejected_lines = LogTable(spark, f"{root}/rejected_lines", _LINE_SCHEMA, "rejected_at")
         self._quarantine = SharedLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, "received_at")
         self._retries = SharedLog(spark, f"{root}/retries", _RETRY_SCHEMA, "received_at")
 
     @property
     def tables(self) -> tuple[PointTable, ...]:
-        """The table of each measurement."""
+        """The meter and the plug table."""
         return (self.meter, self.plug)
 
     def table(self, measurement: Measurement) -> PointTable:
         """The table of one measurement."""
         return PointTable(self.spark, f"{self.root}/{measurement.name}", measurement)
 
+    def measurements(self) -> list[Measurement]:
+        """Meter, plug, and the measurement of every other route that has written here."""
+        folder = f"{self.root}/measurements"
+        texts = (files.read_text(self.spark, f"{folder}/{name}") for name in files.list_names(self.spark, folder))
+        return [METER, PLUG, *map(Measurement.from_json, texts)]
+
     def upsert(self, writes: Mapping[Measurement, DataFrame], job: str = "ingest") -> None:
         """Store the writes of several measurements."""
+        for kind in writes:
+            self._declare(kind)
         concurrently(self.spark, *[partial(self.table(kind).upsert, rows, job) for kind, rows in writes.items()])
 
     def writes(self) -> dict[Measurement, DataFrame]:
         """The writes of each measurement."""
-        return {table.measurement: table.writes() for table in self.tables}
+        return {kind: self.table(kind).writes() for kind in self.measurements()}
 
     def points(self) -> DataFrame:
         """The points of all measurements in one frame."""
-        return stack({table.measurement: table.points() for table in self.tables})
+        return stack({kind: self.table(kind).points() for kind in self.measurements()})
 
     def quarantine(self, messages: DataFrame, job: str = "ingest") -> None:
         """Keep refused messages with their reason."""
@@ -100,9 +76,30 @@ class Store:
         current = messages.withColumn("reason", F.nvl2("retry", "retry.reason", "reason")).drop("retry")
         return current.where(F.isnotnull("reason"))
 
+    def compact_into(self, other: "Store") -> None:
+        """Fill an empty store with everything that is in force here."""
+        for kind in self.measurements():
+            other._declare(kind)
+        concurrently(
+            self.spark,
+            *[partial(self.table(kind).compact_into, other.table(kind)) for kind in self.measurements()],
+            lambda: other.fields.append(self.fields.newest(), "compact"),
+            lambda: other.quarantine(self.refused(), "compact"),
+            lambda: other.rejected_writes.append(self.rejected_writes.read()),
+            lambda: other.rejected_lines.append(self.rejected_lines.read()),
+        )
+
+    def _declare(self, measurement: Measurement) -> None:
+        path = f"{self.root}/measurements/{measurement.name}.json"
+        if measurement not in (METER, PLUG) and not files.is_file(self.spark, path):
+            files.write_text(self.spark, path, measurement.to_json())
+
 
 class FieldTable:
-    """Writes of points with free tags and fields, a row per field, so new ones need no change of schema."""
+    """Writes of points with free tags and fields, a row per field, so new ones need no change of schema.
+
+    Each job has a folder of its own, and in it one per measurement.
+    """
 
     _SCHEMA = (
         "seq bigint, site_id bigint, measurement string, tag_text string, ts timestamp, "
@@ -112,26 +109,38 @@ class FieldTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
 
-    def upsert(self, writes: DataFrame) -> None:
-        """Store the writes that are not stored yet, in a folder per measurement."""
-        new = writes.withColumn("folder", _folder_name(F.col("measurement")))
-        if files.list_names(self.spark, self.path):
-            # Copies share their seq, so the scan can skip the files of earlier uploads.
-            lowest, highest = writes.agg(F.min("seq"), F.max("seq")).first()
-            rivals = self.writes().where(F.col("seq").between(lowest, highest))
-            new = new.distinct().join(rivals.select("seq", "field_name").distinct(), ["seq", "field_name"], "left_anti")
-        append_partitioned(new, self.path, "folder")
+    def append(self, writes: DataFrame, job: str) -> None:
+        """Store writes."""
+        rows = writes.select("seq", *FIELD_KEYS, "field_value", _folder_name(F.col("measurement")).alias("folder"))
+        append_partitioned(rows, f"{self.path}/{job}", "folder")
+
+    def unseen(self, writes: DataFrame) -> DataFrame:
+        """The writes that are not stored yet."""
+        if not self._folders():
+            return writes
+        # Copies share their seq, so the scan can skip the files of earlier uploads.
+        lowest, highest = writes.agg(F.min("seq"), F.max("seq")).first()
+        rivals = self.writes().where(F.col("seq").between(lowest, highest)).select("seq", *FIELD_KEYS)
+        return writes.distinct().join(rivals.distinct(), rivals.columns, "left_anti")
 
     def writes(self, measurement: str | None = None) -> DataFrame:
-        """The writes of one measurement, read from its folder alone, or of all."""
-        if not files.list_names(self.spark, self.path):
-            return no_rows(self.spark, self._SCHEMA)
-        stored = self.spark.read.schema(self._SCHEMA).parquet(self.path)
+        """The writes of one measurement, read from its folders alone, or of all."""
+        stored = no_rows(self.spark, self._SCHEMA)
+        for folder in self._folders():
+            stored = stored.union(self.spark.read.schema(self._SCHEMA).parquet(folder))
         if measurement is None:
             return stored
         name = F.lit(measurement)
         return stored.where((F.col("folder") == _folder_name(name)) & (F.col("measurement") == name))
 
+    def newest(self) -> DataFrame:
+        """The write that holds for each point and field."""
+        return self.writes().groupBy(*FIELD_KEYS).agg(F.max_by("field_value", "seq").alias("field_value"), F.max("seq").alias("seq"))
+
+    def _folders(self) -> list[str]:
+        folders = (f"{self.path}/{job}" for job in files.list_names(self.spark, self.path))
+        return [folder for folder in folders if files.list_names(self.spark, folder)]
+
 
 def _folder_name(measurement: Column) -> Column:
     """Senders choose the names. One that a file system might refuse or fold in case is hashed."""

@@ -6,19 +6,21 @@ changes when they are read: a job that stops halfway destroys nothing, and repea
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattweave.functions.timestamps import DAY, utc_day
+from wattweave.functions.timestamps import day_start, utc_day
 from wattweave.sources import files
+from wattweave.sources.rewrites import DAY_PREFIX, Rewrites, RewrittenDay
 
-# Version 2 stores rising numbers, such as times and ``seq``, as differences.
-_ENCODING = {"parquet.writer.version": "v2", "compression": "zstd"}
-_EPOCH = date(1970, 1, 1)
+# Version 2 stores rising numbers, such as times and ``seq``, as differences. A scan can skip single pages.
+_ENCODING = {"parquet.writer.version": "v2", "compression": "zstd", "parquet.page.row.count.limit": "1000"}
 _LANES = 8
+# A scan is given at most so many keys a day; beyond that, their range.
+_MAX_LISTED_KEYS = 2000
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -26,79 +28,135 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
 
 
-def distinct_days(rows: DataFrame, day: Column) -> set[date]:
-    """The dates on which rows fall. However many rows there are, the calendar keeps these few."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
-
-
-def append_partitioned(rows: DataFrame, path: str, partition: str) -> None:
-    """Add rows to a table; without any, no file is written.
+def append_partitioned(rows: DataFrame, path: str, partition: str, sort_by: Sequence[str] = ()) -> None:
+    """Add rows to a table, each file sorted by ``sort_by``; without any, no file is written.
 
     Spark splits a busy partition by its compressed size, which a flood of copies keeps small. So each
     partition is also dealt into a few lanes, which are joined again where they turn out small.
     """
     dealt = rows.withColumn("_lane", F.spark_partition_id() % _LANES).hint("rebalance", partition, "_lane")
-    writer = dealt.drop("_lane").write.options(**_ENCODING).partitionBy(partition).mode("append")
+    ordered = dealt.drop("_lane").sortWithinPartitions(partition, *sort_by)
+    writer = ordered.write.options(**_ENCODING).partitionBy(partition).mode("append")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
 
 
+def touched_days(rows: DataFrame, day: Column, stored: Iterable[date]) -> set[date]:
+    """Those of the ``stored`` days on which rows fall. Wild device clocks cannot make them more."""
+    stored = list(stored)
+    return {row[0] for row in rows.where(_among(day, stored)).select(day).distinct().collect()} if stored else set()
+
+
 class LogTable:
-    """Appended rows in one folder per ``utc_day`` of their ``time`` column."""
+    """Appended rows in one folder per UTC day of their ``time`` column.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str) -> None:
-        self.spark, self.path, self.time = spark, path, time
-        self._fields = StructType.fromDDL(schema)
-        self._stored_schema = f"{schema}, utc_day date"
+    Given a ``key``, files are sorted by it and then by time, so that a few keys are read without the others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, key: str | None = None) -> None:
+        self.spark, self.path, self.time, self.key = spark, path, time, key
+        self._schema, self._fields = schema, StructType.fromDDL(schema)
+        self.rewrites = Rewrites(spark, f"{path}/rewritten")
 
     @property
     def columns(self) -> list[str]:
-        """The declared columns, without ``utc_day``."""
+        """The declared columns."""
         return self._fields.fieldNames()
 
     @property
     def day(self) -> Column:
         """The folder of a row. Where the time column is a date, it names the folder as it is."""
-        is_date = self._fields[self.time].dataType.typeName() == "date"
-        return F.col(self.time) if is_date else utc_day(self.time)
+        return F.col(self.time) if self._has_dates else utc_day(self.time)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, of which other columns than the declared ones are ignored."""
-        append_partitioned(rows.select(*self.columns, self.day.alias("utc_day")), self.path, "utc_day")
+        self._write(rows, self.path)
+
+    def rewrite(self, rows: DataFrame, read_from: DataFrame) -> None:
+        """Let ``rows`` take the place of all the files behind ``read_from``, in one step."""
+        self.rewrites.publish(partial(self._write, rows), read_from.inputFiles())
+
+    def compact(self, shrink: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the days that were appended to since their last rewrite with what ``shrink`` leaves of their rows."""
+        rewritten = self.rewrites.days()
+        stored = self.read(day for day in self._appended_days() if self._appended(day, rewritten.get(day)))
+        self.rewrite(shrink(stored), stored)
 
     def days(self) -> list[date]:
-        """The days that have a folder."""
-        names = files.list_names(self.spark, self.path)
-        return [date.fromisoformat(name.removeprefix("utc_day=")) for name in names if name.startswith("utc_day=")]
+        """The days that may have rows."""
+        return sorted({*self._appended_days(), *self.rewrites.days()})
+
+    def read(self, days: Iterable[date] | None = None, rewritten_by: Rewrites | None = None) -> DataFrame:
+        """The rows, less those that another table's rewrites replace. Given ``days``, others are not even listed."""
+        own, appended = self.rewrites.days(), set(self._appended_days())
+        hiding = rewritten_by.days() if rewritten_by else own
+        paths = []
+        for day in sorted(appended | own.keys() if days is None else days):
+            paths += self._appended(day, hiding.get(day)) if day in appended else []
+            paths += [own[day].folder] if day in own and own[day].folder else []
+        if not paths:
+            return no_rows(self.spark, self._schema)
+        return self.spark.read.schema(self._fields).option("recursiveFileLookup", True).parquet(*paths)
+
+    def read_around(self, wanted: DataFrame, start: Column, end: Column) -> DataFrame:
+        """At least the stored rows that have the key of a ``wanted`` row and a time from its ``start`` until its ``end``.
+
+        Per stored day, the scan gets two boxes of time by keys. One covers the ranges that much of the fleet asks
+        for, usually the last minutes. The other lists the few keys that ask for anything else, such as late senders.
+        """
+        stored = self.days()
+        boxes = self._boxes(wanted, start, end, stored) if stored else []
+        return self.read({box.day for box in boxes}).where(_any_of([self._inside(box) for box in boxes]))
 
-    def days_of(self, rows: DataFrame, day: Column | None = None) -> list[date]:
-        """The stored days that are the ``day`` of any row, by default the day of its time column."""
-        stored = set(self.days())
-        return sorted(stored & distinct_days(rows, self.day if day is None else day)) if stored else []
+    def read_days_of(self, wanted: DataFrame, day: Column) -> DataFrame:
+        """``read_around`` for whole days."""
+        return self.read_around(wanted, day_start(day, "UTC"), day_start(F.date_add(day, 1), "UTC"))
 
-    def read_between(self, rows: DataFrame, start: Column, end: Column) -> DataFrame:
-        """At least the stored rows from ``start`` until ``end`` of any of ``rows``.
+    def read_keys_of(self, wanted: DataFrame) -> DataFrame:
+        """At least the stored rows, of any day, that have the key of a ``wanted`` row."""
+        keys = [row[0] for row in wanted.select(self.key).distinct().limit(_MAX_LISTED_KEYS + 1).collect()]
+        return self.read().where(self._has_key(keys))
 
-        The ranges of one day are joined into one, which lets the scan skip folders and files.
-        """
-        bounds = (F.min(F.unix_seconds(start)).alias("start"), F.max(F.unix_seconds(end)).alias("end"))
-        ranges = rows.groupBy(utc_day(start)).agg(*bounds).collect()
-        touched = {number for each in ranges for number in range(each.start // DAY, (each.end - 1) // DAY + 1)}
-        within = [
-            f"{self.time} >= timestamp_seconds({each.start}) and {self.time} < timestamp_seconds({each.end})"
-            for each in ranges
-        ]
-        stored = self.read(day for day in self.days() if (day - _EPOCH).days in touched)
-        return stored.where(" or ".join(within) or "false")
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows with their ``utc_day``. Given stored ``days``, other folders are not even listed."""
-        if days is None:
-            folders = [self.path] if self.days() else []
+    @property
+    def _has_dates(self) -> bool:
+        return self._fields[self.time].dataType.typeName() == "date"
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        sort_by = [self.key, self.time] if self.key else []
+        append_partitioned(rows.select(*self.columns, self.day.alias("utc_day")), path, "utc_day", sort_by)
+
+    def _appended_days(self) -> list[date]:
+        names = files.list_names(self.spark, self.path)
+        return [date.fromisoformat(name.removeprefix(DAY_PREFIX)) for name in names if name.startswith(DAY_PREFIX)]
+
+    def _appended(self, day: date, rewritten: RewrittenDay | None) -> list[str]:
+        """A day's folder, or the files in it that no rewrite has replaced."""
+        folder = f"{self.path}/{DAY_PREFIX}{day.isoformat()}"
+        if rewritten is None:
+            return [folder]
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, folder) if name not in rewritten.replaced]
+
+    def _boxes(self, wanted: DataFrame, start: Column, end: Column, stored: list[date]) -> list[Row]:
+        first, last = F.unix_micros(start), F.unix_micros(end) - 1
+        asked = wanted.select(F.col(self.key).alias("key"), first.alias("first"), last.alias("last")).distinct()
+        number = F.row_number().over(Window.partitionBy("first", "last").orderBy("key"))
+        listed = asked.withColumn("number", number).where(F.col("number") <= _MAX_LISTED_KEYS // 2)
+        ranges = listed.groupBy("first", "last").agg(F.collect_list("key").alias("keys"))
+        days = F.sequence(*[F.floor(F.col(edge) / 86_400e6).cast("int") for edge in ("first", "last")])
+        by_day = ranges.withColumn("day", F.explode(days)).withColumn("day", F.date_from_unix_date("day"))
+        is_crowded = F.size("keys") == _MAX_LISTED_KEYS // 2
+        keys = F.slice(F.array_distinct(F.flatten(F.collect_list(F.when(~is_crowded, F.col("keys"))))), 1, _MAX_LISTED_KEYS + 1)
+        boxes = by_day.where(_among(F.col("day"), stored)).groupBy("day", is_crowded.alias("is_crowded"))
+        return boxes.agg(F.min("first").alias("first"), F.max("last").alias("last"), keys.alias("keys")).collect()
+
+    def _inside(self, box: Row) -> Column:
+        if self._has_dates:
+            in_time = F.col(self.time) == box.day
         else:
-            folders = [f"{self.path}/utc_day={each.isoformat()}" for each in days]
-        if not folders:
-            return no_rows(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*folders)
+            in_time = F.col(self.time).between(*(F.timestamp_micros(F.lit(edge)) for edge in (box.first, box.last)))
+        return in_time if box.is_crowded else in_time & self._has_key(box.keys)
+
+    def _has_key(self, keys: list) -> Column:
+        return F.col(self.key).isin(keys) if len(keys) <= _MAX_LISTED_KEYS else F.lit(True)
 
 
 class SharedLog:
@@ -108,29 +166,35 @@ class SharedLog:
     has a folder of its own, and a repair can run while ingest goes on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str) -> None:
-        self._spark, self._path, self._schema, self._time = spark, path, schema, time
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, rewritten_by: Rewrites | None = None) -> None:
+        self._spark, self._path, self._schema, self._time, self._rewritten_by = spark, path, schema, time, rewritten_by
 
     def of(self, job: str) -> LogTable:
         """The part that one job writes."""
         return LogTable(self._spark, f"{self._path}/{job}", self._schema, self._time)
 
+    def days(self) -> set[date]:
+        """The days on which any job has written."""
+        return {day for log in self._logs() for day in log.days()}
+
     def read(self, on_day: Callable[[date], bool] | None = None) -> DataFrame:
         """The rows of all jobs, on all UTC days or on those that ``on_day`` accepts."""
-        logs = [self.of(job) for job in files.list_names(self._spark, self._path)]
-        parts = [log.read(filter(on_day, log.days()) if on_day else None).drop("utc_day") for log in logs]
+        parts = [log.read(filter(on_day, log.days()) if on_day else None, self._rewritten_by) for log in self._logs()]
         return reduce(DataFrame.union, parts) if parts else no_rows(self._spark, self._schema)
 
+    def _logs(self) -> list[LogTable]:
+        return [self.of(job) for job in files.list_names(self._spark, self._path)]
+
 
 class RevisedTable:
     """One current row per key. A change carries a revision number, and the highest revision holds.
 
-    Reading single days is right only if ``time`` is one of the keys.
+    Files are sorted by the first key. Reading single days is right only if ``time`` is one of the keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str) -> None:
         self.keys = list(keys)
-        self.log = LogTable(spark, path, f"{schema}, revision bigint, withdrawn boolean", time)
+        self.log = LogTable(spark, path, f"{schema}, revision bigint, withdrawn boolean", time, keys[0])
         self.columns = self.log.columns[:-2]
 
     def upsert(self, rows: DataFrame, revision: int) -> None:
@@ -144,14 +208,37 @@ class RevisedTable:
         changes = new.join(old, self.keys, "full").where(~F.equal_null("new", "old"))
         self._record(changes.select(*self.keys, "new.*", F.isnull("new").alias("withdrawn")), revision)
 
-    def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` a revision."""
-        changes = self.log.read(days)
+    def read(self, changes: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The rows that are current, or were ``before`` a revision, in all of ``log`` or in ``changes`` read from it."""
+        changes = self.log.read() if changes is None else changes
         if before is not None:
             changes = changes.where(F.col("revision") < before)
-        values = [name for name in (*self.columns, "withdrawn") if name not in self.keys]
-        latest = changes.groupBy(*self.keys).agg(*[F.max_by(name, "revision").alias(name) for name in values])
-        return latest.where(~F.col("withdrawn")).select(*self.columns)
+        return self._latest(changes).where(~F.col("withdrawn")).select(*self.columns)
+
+    def compact(self) -> None:
+        """Drop outdated changes. What the last revision replaced stays, since after a stop it may be applied again."""
+
+        def shrink(changes: DataFrame) -> DataFrame:
+            is_last = F.col("revision") == F.lit(changes.agg(F.max("revision")).first()[0])
+            return self._latest(changes.withColumn("is_last", is_last), "is_last")
+
+        self.log.compact(shrink)
+
+    def _latest(self, changes: DataFrame, *within: str) -> DataFrame:
+        values = [name for name in self.log.columns if name not in self.keys]
+        return changes.groupBy(*self.keys, *within).agg(*[F.max_by(name, "revision").alias(name) for name in values])
 
     def _record(self, changes: DataFrame, revision: int) -> None:
         self.log.append(changes.withColumn("revision", F.lit(revision).cast("bigint")))
+
+
+def _among(day: Column, days: Iterable[date]) -> Column:
+    """As one text, the dates reach the JVM in one call instead of one each."""
+    return F.array_contains(F.split(F.lit(",".join(map(str, days))), ",").cast("array<date>"), day)
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of alternatives, since a long chain would overflow the planner's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

@@ -64,14 +64,15 @@ class GapEstimates(LiveTable):
     def apply(self, batch: DataFrame, revision: int) -> None:
         self._index.apply(batch, revision)
         log, day = self._index.writes, F.col("day")
-        stretches = materialise(days_to_recompute(self._index.read(), batch))
-        writes = log.read(log.days_of(stretches, day=day)).withColumn("day", utc_day("ts"))
+        index = self._index.table
+        stretches = materialise(days_to_recompute(index.read(index.log.read_keys_of(batch)), batch))
+        writes = log.read_days_of(stretches, day).withColumn("day", utc_day("ts"))
         needed = lookup(writes, stretches, *_SITE_DAY, spread_by="seq", how="inner")
         points = merge_points(needed, METER, F.max("stretch").alias("stretch"))
         estimates = estimated_spans(points, ["site_id", "stretch"])
 
         stale_days = stretches.select("site_id", F.explode(F.sequence("rewrite_from", "day")).alias("day"))
-        stored = self._table.read(self._table.log.days_of(stale_days, day=day), before=revision)
+        stored = self._table.read(self._table.log.read_days_of(stale_days, day), before=revision)
         outdated, current = (
             spans.withColumn("day", utc_day("first_slot")).join(stale_days, _SITE_DAY, "left_semi")
             for spans in (stored, estimates)
@@ -81,6 +82,10 @@ class GapEstimates(LiveTable):
     def read(self) -> DataFrame:
         return explode_slots(self._table.read(), MINUTE, "minute_ts").select("site_id", "minute_ts", "watt")
 
+    def compact(self) -> None:
+        self._index.compact()
+        self._table.compact()
+
 
 def days_to_recompute(index: DataFrame, batch: DataFrame) -> DataFrame:
     """The days whose points must be read after ``batch``, numbered by unbroken ``stretch``.

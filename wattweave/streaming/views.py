@@ -13,7 +13,14 @@ from wattweave.functions.energy import household_load, self_consumption
 from wattweave.functions.timestamps import DAY, MINUTE, add_seconds, day_start, floor_time, local_day
 from wattweave.operators.grid import resample, tomorrow
 from wattweave.operators.joins import lookup
-from wattweave.operators.points import edge_writes, field_points, first_written, last_written, merge_points
+from wattweave.operators.points import (
+    edge_writes,
+    effective_writes,
+    field_points,
+    first_written,
+    last_written,
+    merge_points,
+)
 from wattweave.plans.usage import meter_rollup
 from wattweave.schemas import METER, Measurement
 from wattweave.session import concurrently
@@ -32,7 +39,7 @@ class SlotView(LiveTable):
     ) -> None:
         super().__init__(folder)
         self.source, self.step, self.label = source, step, label
-        self.writes = LogTable(spark, f"{folder}/writes", source.schema, "ts")
+        self.writes = LogTable(spark, f"{folder}/writes", source.schema, "ts", key="site_id")
         self.table = RevisedTable(spark, f"{folder}/table", f"site_id bigint, {columns}", ["site_id", label], label)
 
     @abstractmethod
@@ -52,7 +59,7 @@ class SlotView(LiveTable):
 
     def apply(self, batch: DataFrame, revision: int) -> None:
         needed = (self.start_of(self.slot(1 - self.span)), self.start_of(self.slot(self.span)))
-        earlier = self.writes.read_between(batch, *needed) if self.writes.days() else None
+        earlier = self.writes.read_around(batch, *needed) if self.writes.days() else None
         concurrently(
             batch.sparkSession, lambda: self._revise(batch, earlier, revision), lambda: self.writes.append(batch)
         )
@@ -60,6 +67,10 @@ class SlotView(LiveTable):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def compact(self) -> None:
+        self.writes.compact(lambda writes: effective_writes(writes, self.source))
+        self.table.compact()
+
     def _revise(self, batch: DataFrame, earlier: DataFrame | None, revision: int) -> None:
         """Bring the rows that ``batch`` feeds up to date. After a stop, ``earlier`` may hold the batch already."""
         if earlier is None:
@@ -69,7 +80,9 @@ class SlotView(LiveTable):
         affected, needed = self._slots_around(batch, 0), self._slots_around(batch, self.span - 1)
         history = lookup(earlier.withColumn(self.label, self.slot()), needed, *keys, spread_by="seq", how="left_semi")
         current = self.summarise(history.select(*columns).union(batch.select(*columns)))
-        stored = self.table.read(self.table.log.days_of(affected), before=revision)
+        log, slot = self.table.log, F.col(self.label)
+        changes = log.read_days_of(affected, slot) if self.step == DAY else log.read_around(affected, slot, add_seconds(slot, 1))
+        stored = self.table.read(changes, before=revision)
         self.table.replace(*(rows.join(affected, keys, "left_semi") for rows in (stored, current)), revision)
 
     def _slots_around(self, batch: DataFrame, ahead: int) -> DataFrame:
