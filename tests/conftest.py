@@ -26,16 +26,23 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """A month of readings from thirteen sites."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def messy_dir(tmp_path_factory):
+def messy_dir(data_root, tmp_path_factory):
     """A few sites that have every fault at once."""
     folder = tmp_path_factory.mktemp("messy")
-    messy_fleet.write(folder, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    messy_fleet.write(folder, os.path.join(data_root, "sf0.001"))
     return str(folder)
 
 

@@ -40,7 +40,10 @@ def write_table(path: Path, table: str, rows) -> str:
 
 def tuples(rows: DataFrame, *columns) -> list[tuple]:
     """The rows, or some of their columns, in ascending order with nulls first."""
-    table = (rows.select(*columns) if columns else rows).toArrow()
+    return table_tuples((rows.select(*columns) if columns else rows).toArrow())
+
+
+def table_tuples(table: pa.Table) -> list[tuple]:
     found = zip(*(_values(column) for column in table.columns), strict=True)
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
