@@ -14,7 +14,7 @@ from wattweave.llm.vocabularies import vocabulary_path
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter or of ambiguous language, as learned from the labelled rows. Unlabelled rows may stay."""
+    """Drop texts without a letter or of ambiguous language, labelled or not, as learned from the labelled ones."""
     return language_id.keep_identified(docs, language_id.fit_languages(docs))
 
 
@@ -24,7 +24,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that occurred before, drop texts that lose everything, and update ``n_chars``."""
+    """Cut passages of 100 bytes or more that occurred before, drop texts that lose all, and update ``n_chars``."""
     return repeated_passages.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -25,7 +25,8 @@ def test_overlapping_parts_merge_into_the_sketch_of_the_whole():
     whole = evaluate("text string", [" ".join(stock)], sketch("text"))[0]
     halves = frame("a string, b string", [(" ".join(stock[:1504]), " ".join(stock[1500:]))])
     assert tuples(halves, merge(sketch("a"), sketch("b"))) == [(whole,)]
-    parts = frame("key string, text string", [(None, " ".join(stock[start : start + 104])) for start in range(0, 3000, 100)] * 2)
+    rows = [(None, " ".join(stock[start : start + 104])) for start in range(0, 3000, 100)]
+    parts = frame("key string, text string", rows * 2)
     assert tuples(merge_by(parts.withColumn("hash", sketch("text")), ["key"], "hash")) == [(None, whole)]
 
 

@@ -46,7 +46,8 @@ def bag(weights):
 )
 def test_signatures_agree_as_often_as_the_weighted_sets_do(one, other):
     first, second = signatures([bag(one), bag(other)], 4096)
-    assert (first == second).mean() == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.03)
+    expected = np.minimum(one, other).sum() / np.maximum(one, other).sum()
+    assert (first == second).mean() == pytest.approx(expected, abs=0.03)
 
 
 def test_a_signature_is_full_and_does_not_depend_on_its_batch():
@@ -56,7 +57,8 @@ def test_a_signature_is_full_and_does_not_depend_on_its_batch():
 
 
 def test_block_similarities_are_exact():
-    texts = [" ".join(random.Random(seed).choices(["a", "B", "b", "c", "long" * 5, "é"], k=seed * 400)) for seed in range(9)]
+    stock = ["a", "B", "b", "c", "long" * 5, "é"]
+    texts = [" ".join(random.Random(seed).choices(stock, k=seed * 400)) for seed in range(9)]
     found = similarities(shingle_hashes(pa.array(texts)))
     for one, other in combinations(range(len(texts)), 2):
         assert found[one, other] == similarity(Counter(shingles(texts[one])), Counter(shingles(texts[other])))

@@ -10,7 +10,7 @@ from wattweave.llm import queries
 from wattweave.llm.prefix_counts import PrefixCounter, chars_within, prefix_counts, total_tokens
 from wattweave.llm.vocabularies import read_vocabulary, vocabulary_path
 
-COMBINING = "̣́̇ᅡᆫ"
+COMBINING = "̣́̇ᅡᆫ"
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,8 @@ def test_totals_of_unnormalised_and_very_long_texts(path, n_tokens):
 
 def test_a_budget_gives_the_longest_prefix_that_fits(path, n_tokens):
     text, budgets = "Unbelievable international photographers aren't ready ", range(10)
-    found = evaluate("text string", [text, None], F.array([chars_within(prefix_counts("text", path), n) for n in budgets]))
+    counts = prefix_counts("text", path)
+    found = evaluate("text string", [text, None], F.array([chars_within(counts, budget) for budget in budgets]))
     assert found == [[max(end for end in range(len(text) + 1) if n_tokens(text[:end]) <= n) for n in budgets], [0] * 10]
 
 
@@ -58,5 +59,8 @@ def test_another_kind_of_tokenizer_is_refused():
 
 
 def test_the_sample_counts_as_in_the_library(spark, sample_dir, n_tokens):
-    expected = [(row["doc_id"], len(row["text"].encode()), n := n_tokens(row["text"]), n > 2048) for row in sample_rows(sample_dir)]
+    expected = [
+        (row["doc_id"], len(row["text"].encode()), count := n_tokens(row["text"]), count > 2048)
+        for row in sample_rows(sample_dir)
+    ]
     assert tuples(queries.token_counts(spark, sample_dir).drop("chars_within_limit")) == expected

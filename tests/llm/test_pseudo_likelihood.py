@@ -35,7 +35,8 @@ def scores(texts, model):
 def test_probabilities_in_a_window_add_up_to_one(model):
     window = model.network.windows(*model.tokenise(pa.array([" ".join(walk(5, 1))])))[:, [2]]
     everything = np.arange(len(model.ids))
-    assert np.exp(model.network.log_probabilities(window.repeat(len(everything), 1), everything)).sum() == pytest.approx(1, 1e-5)
+    each = model.network.log_probabilities(window.repeat(len(everything), 1), everything)
+    assert np.exp(each).sum() == pytest.approx(1, 1e-5)
 
 
 def test_a_step_follows_the_numerical_gradient():
@@ -45,7 +46,8 @@ def test_a_step_follows_the_numerical_gradient():
     stepped = replace(start, weights=weights.copy())
     stepped.learn(windows, ids, np.full(weights.shape, 1e12), rate=1e6)
     direction = np.random.default_rng(2).normal(0, 1e-7, weights.shape)
-    ahead, behind = (replace(start, weights=weights + way * direction).log_probabilities(windows, ids).sum() for way in (1, -1))
+    moved = (replace(start, weights=weights + way * direction) for way in (1, -1))
+    ahead, behind = (network.log_probabilities(windows, ids).sum() for network in moved)
     assert ((stepped.weights - weights) * direction).sum() == pytest.approx((ahead - behind) / 2, rel=1e-3)
 
 

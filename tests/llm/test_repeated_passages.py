@@ -74,7 +74,8 @@ def test_very_long_and_periodic_texts():
 
 def test_null_ids_repeated_rows_and_clashing_columns():
     passage = prose(40, 4)
-    rows = [(1, passage, "a", 1), (1, passage, "a", 1), (None, f"{passage}!", "b", 2), (2, passage, "c", 3), (3, None, "d", 4)]
+    rows = [(1, passage, "a", 1), (1, passage, "a", 1), (None, f"{passage}!", "b", 2)]
+    rows += [(2, passage, "c", 3), (3, None, "d", 4)]
     docs = frame("doc_id long, text string, repeats string, row int", rows)
     assert tuples(without_repeats(docs)) == [(None, "!", "b", 2), rows[0], rows[1], rows[4]]
     assert tuples(without_repeats(docs.limit(0))) == []

@@ -70,7 +70,8 @@ def test_many_rules_decide_as_a_scan_of_them_does():
     draw = random.Random(3)
 
     def location():
-        return ".".join(draw.choices("abcde", k=draw.randint(1, 4))), "/" + "".join(draw.choices("xy/", k=draw.randint(0, 4)))
+        host = ".".join(draw.choices("abcde", k=draw.randint(1, 4)))
+        return host, "/" + "".join(draw.choices("xy/", k=draw.randint(0, 4)))
 
     rules = {location(): draw.choice(["allow", "block"]) for _ in range(400)}
     pages = [location() for _ in range(1000)]

@@ -22,7 +22,7 @@ _REGIONS_AT_ONCE = 2**15
 
 
 def signatures(bags: Sequence[np.ndarray], n_coordinates: int) -> np.ndarray:
-    """Bags by coordinates: the earliest dart. A bag is sorted and not empty; an element weighs as often as it occurs."""
+    """Bags by coordinates: the earliest dart. A bag is sorted and not empty; an element's weight is its count."""
     sizes = np.fromiter(map(len, bags), np.int64)
     hashes, owners = np.concatenate(bags), np.repeat(np.arange(len(bags)), sizes)
     heads = np.flatnonzero(starts_run(hashes) | starts_run(owners))

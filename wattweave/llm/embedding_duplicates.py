@@ -110,10 +110,12 @@ def close_pairs(
         hopeful = np.flatnonzero(bounds >= threshold - _SLACK)
         for first in range(0, len(hopeful), _PAIRS_AT_ONCE):
             one, other = np.divmod(hopeful[first : first + _PAIRS_AT_ONCE], bounds.shape[1])
-            bound, one, other = (each[one + top < other + side] for each in (bounds[one, other], one + top, other + side))
+            in_order = one + top < other + side
+            bound, one, other = (each[in_order] for each in (bounds[one, other], one + top, other + side))
             for done, cut in pairwise(cuts):
                 bound += np.einsum("ij,ij->i", rotated[one, done:cut], rotated[other, done:cut])
-                bound += suffix_norm[cut][one] * suffix_norm[cut][other] - suffix_norm[done][one] * suffix_norm[done][other]
+                bound += suffix_norm[cut][one] * suffix_norm[cut][other]
+                bound -= suffix_norm[done][one] * suffix_norm[done][other]
                 bound, one, other = (each[bound >= threshold - _SLACK] for each in (bound, one, other))
             yield one, other
 

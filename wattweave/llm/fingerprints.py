@@ -37,12 +37,12 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
 
 
 def merge(one: Column | str, other: Column | str, k: int = SKETCH_SIZE) -> Column:
-    """The sketch of both texts' shingles. Parts that overlap by all but one word of a shingle give that of the whole."""
+    """The sketch of both texts' shingles. Parts that overlap by a shingle less one word give that of the whole."""
     return F.slice(F.sort_array(F.array_union(one, other)), 1, k)
 
 
 def merge_by(parts: DataFrame, keys: Sequence[str], column: str, k: int = SKETCH_SIZE) -> DataFrame:
-    """``merge`` the sketches in ``column`` over groups of any size. Null is a key; groups without a sketch get no row."""
+    """``merge`` the sketches in ``column`` over groups of any size. Null is a key; a group of nulls gets no row."""
     hashes = parts.select(F.struct(*keys).alias("key"), F.explode(column).alias("hash")).distinct()
     for salt in (F.pmod("hash", F.lit(_MERGE_SALTS)), F.lit(0)):
         place = F.row_number().over(Window.partitionBy("key", "salt").orderBy("hash"))
@@ -64,7 +64,8 @@ def containment(part: Column | str, whole: Column | str, k: int = SKETCH_SIZE) -
     Only hashes that the whole's sketch would have kept can tell. If the part is too small to have any, it is null.
     """
     known_up_to = F.coalesce(F.get(whole, k - 1), F.lit(_LARGEST_HASH))
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(F.filter(part, lambda each: each <= known_up_to)))
+    telling = F.filter(part, lambda each: each <= known_up_to)
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(telling))
 
 
 def distinct_shingles(hashes: Column | str, k: int = SKETCH_SIZE) -> Column:

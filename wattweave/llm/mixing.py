@@ -22,6 +22,7 @@ FAN_IN = 256
 
 # Fractions of words are counted in whole units, so that trading them loses nothing to rounding.
 _UNITS_PER_WORD = 2**20
+_OUTCOME = "struct<open: struct<room: long, unit: long, mass: long>, full: array<long>>"
 
 
 def word_count(text: Column | str) -> Column:
@@ -61,9 +62,9 @@ def plan_mix(
     )
     extra = _rounded_up(units.where(F.col("mass") > 0), fan_in).withColumn("extra", F.lit(1))
     copies = F.when(F.col("size") > 0, F.floor(rate) + F.zeroifnull("extra")).otherwise(0)
-    return rows.join(extra, ["source_key", "unit"], "left").select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"), "source"
-    )
+    taken = {"taken": copies * F.col("size"), "copies": copies}
+    decided = rows.join(extra, ["source_key", "unit"], "left").withColumns(taken)
+    return decided.select("doc_id", "size", "source_size", "target", *taken, "source")
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
@@ -83,7 +84,8 @@ def _source_key() -> Column:
 
 def _with_weights(sources: DataFrame, weights: Sequence[float] | DataFrame) -> DataFrame:
     if isinstance(weights, DataFrame):
-        weighed = sources.join(weights.groupBy(_source_key()).agg(F.max("weight").alias("weight")), "source_key", "left")
+        given = weights.groupBy(_source_key()).agg(F.max("weight").alias("weight"))
+        weighed = sources.join(given, "source_key", "left")
     else:
         by_name = Series([], "source_key", "chunk")
         numbered = with_row_numbers(with_even_chunks(sources, by_name), by_name, "number")
@@ -145,5 +147,5 @@ def _contest(entrants: Column, depth: int) -> Column:
         holder_gains = draw * (most - least) < holder["mass"] - least
         return F.when(holder_gains, outcome(holder, rival)).otherwise(outcome(rival, holder))
 
-    start = F.struct(entrants[0], F.array()).cast("struct<open: struct<room: long, unit: long, mass: long>, full: array<long>>")
+    start = F.struct(entrants[0], F.array()).cast(_OUTCOME)
     return F.aggregate(F.slice(entrants, 2, F.size(entrants)), start, trade)

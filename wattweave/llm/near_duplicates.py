@@ -49,7 +49,7 @@ def duplicate_classes(
     linked through any of its texts; rows without an id are left out. Only ``doc_id`` and ``text`` are read.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    sketches = settle(texts.select("doc_id", _sketch("text", n_bands, band_rows).alias("sketch")).select("doc_id", "sketch.*"))
+    sketches = settle(texts.withColumn("sketch", _sketch("text", n_bands, band_rows)).select("doc_id", "sketch.*"))
     copies = _with_smallest(sketches.select("doc_id", "digest.*"), ["high", "low"]).select("doc_id", "pivot")
     banded = sketches.groupBy("digest", "load", "bands").agg(F.min("doc_id").alias("doc_id"))
     buckets = _with_smallest(banded.select("doc_id", "load", F.explode("bands").alias("band")), ["band"])

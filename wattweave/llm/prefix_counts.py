@@ -124,7 +124,7 @@ class PrefixTable:
 
 
 class PrefixCounter:
-    """Counts for whole texts, under a ``tokenizers`` file that normalises, splits by a pattern and drops white space."""
+    """Counts for whole texts, under a ``tokenizers`` file that splits by a pattern and drops white space."""
 
     def __init__(self, description: str):
         settings = json.loads(description)
@@ -136,7 +136,7 @@ class PrefixCounter:
         specials = [token["content"] for token in settings["added_tokens"]]
         self._split_specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})").split
         self._normalise = lru_cache(2**16)(Tokenizer.from_str(description).normalizer.normalize_str)
-        # Characters that normalisation only lower-cases, whatever stands around them. Final sigma would be lowered wrongly.
+        # Characters that normalisation only lower-cases, in any context. Python treats a last sigma apart.
         stable = regex.findall(r"(?=\p{ccc=0})\p{NFC_QC=Y}", "".join(map(chr, range(0xD800))))
         plain = {each for each in stable if self._normalise(each) in (each.lower()[0], " ") and len(each.lower()) == 1}
         self._is_plain = (plain - {"Σ", *(special[0] for special in specials)}).issuperset

@@ -22,7 +22,7 @@ from wattweave.llm.texts import NOT_BLANK, chunks, text_function, whole_text, wo
 from wattweave.llm.window_network import WindowNetwork
 from wattweave.sources.workspace import ship_library
 
-_WORDS_AND_SIGNS = NOT_BLANK * np.array([1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)], np.uint8)
+_WORDS_AND_SIGNS = NOT_BLANK * np.uint8([1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)])
 _N_ENDINGS = 256
 _SHUFFLED_BYTES, _BATCH_TOKENS, _SCORED_AT_ONCE = 2**20, 2048, 2**13
 _LEARNING_RATE = 0.3
@@ -78,7 +78,7 @@ def fit_masked_model(
 
 
 def score(text: Column | str, model: MaskedModel) -> Column:
-    """A struct of a whole text's ``n_tokens``, their summed ``log_likelihood``, and the pseudo-``perplexity`` per token.
+    """A struct of a whole text's ``n_tokens``, their summed ``log_likelihood``, and the pseudo-``perplexity``.
 
     A null, empty or blank text has no tokens, a sum of 0 and a null perplexity. Each row is scored by itself, and
     no other column is read.
@@ -117,7 +117,9 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pa.chunked_array(hashes, pa.int64()).value_counts().flatten(), ["word", "n"])
 
 
-def _train(batches: Iterable[pa.RecordBatch], model: MaskedModel, mask_rate: float, step: int) -> Iterator[pa.RecordBatch]:
+def _train(
+    batches: Iterable[pa.RecordBatch], model: MaskedModel, mask_rate: float, step: int
+) -> Iterator[pa.RecordBatch]:
     """One row for a partition: the number of tokens it learned from, followed by its weights times that number."""
     network = replace(model.network, weights=model.network.weights.copy())
     squares, draw, n_masked = np.ones_like(network.weights), np.random.default_rng(step), 0

@@ -39,6 +39,7 @@ GROUP_BYTES = 2**19
 _ROW = ["doc_order", "variant"]
 _WINDOWS = "doc_order long, variant int, start int, stop int"
 _WINDOW_TYPES = {"doc_order": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "stop": pa.int32()}
+_SPAN_TYPE = pa.struct({"start": pa.int32(), "stop": pa.int32()})
 _PLACE_BITS = 17
 _STRIDE = 2**15
 _PIECES_IN_MEMORY = 100_000
@@ -223,8 +224,8 @@ def _first_occurrences(batches: Iterable[pa.RecordBatch], window: int) -> Iterat
     for block in _blocks(batches):
         index = RunLengthIndex(list(block))
         length, source = index.matching_statistics()
-        position = np.arange(len(length), dtype=np.int32)
-        chain, earliest, matched = follow(np.where(length >= window, source, position)), position.copy(), length >= window
+        position, matched = np.arange(len(length), dtype=np.int32), length >= window
+        chain, earliest = follow(np.where(matched, source, position)), position.copy()
         np.minimum.at(earliest, chain[matched], position[matched])
         start, stop = _true_ranges((earliest[chain] == position) & (index.bytes_left() >= window))
         piece = np.searchsorted(index.offsets, start, "right") - 1
@@ -266,7 +267,7 @@ def _remove(texts: pa.Array, ranges: pa.ListArray, window: int, whole_characters
             spans = [(first, end) for first, end in spans if first < end]
         all_spans.append(spans)
         kept.append(b"".join(text[left[1] : right[0]] for left, right in pairwise([(0, 0), *spans, (len(text), 0)])))
-    flat = pa.array([span for spans in all_spans for span in spans], pa.struct({"start": pa.int32(), "stop": pa.int32()}))
+    flat = pa.array([span for spans in all_spans for span in spans], _SPAN_TYPE)
     spans = list_array(flat, offsets_of(np.fromiter(map(len, all_spans), np.int64)))
     return pa.StructArray.from_arrays([spans, pa.array(kept, pa.binary())], ["spans", "kept"])
 

@@ -92,7 +92,8 @@ class WindowNetwork:
         n_classes = len(self.class_offsets) - 1
         classes = np.repeat(np.arange(n_classes, dtype=np.uint8), np.diff(self.class_offsets))[targets]
         yield slice(None), slice(first_token - n_classes, first_token), classes
-        members = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes, minlength=n_classes))[:-1])
+        sizes = np.bincount(classes, minlength=n_classes)
+        members = np.split(np.argsort(classes, kind="stable"), np.cumsum(sizes)[:-1])
         for examples, (low, high) in zip(members, pairwise(self.class_offsets), strict=True):
             if len(examples) and high - low > 1:
                 yield examples, slice(first_token + low, first_token + high), targets[examples] - low
