@@ -106,7 +106,8 @@ case(
 )
 case(
     "counter_increase",
-    [plug("10:00", 0, 99), plug("10:00", 0, 5), plug("10:01", 0, 1), plug("10:02", 0, 3), plug("10:00", 7, None, "hall")],
+    [plug("10:00", 0, 99), plug("10:00", 0, 5), plug("10:01", 0, 1), plug("10:02", 0, 3)]
+    + [plug("10:00", 7, None, "hall")],
     "room kwh",
     [("balcony", 4)],
 )
@@ -226,8 +227,8 @@ case(
 )
 case(
     "unknown_devices",
-    [*DEVICES, *[message("10:00", topic) for topic in (METER_TOPIC, "tele/M/SENSOR", "tele//SENSOR", "tele/a/b/SENSOR")]]
-    + [message("11:00", "tele/M/SENSOR")],
+    [*DEVICES, *[message("10:00", topic) for topic in (METER_TOPIC, "tele/M/SENSOR", "tele//SENSOR")]]
+    + [message("11:00", "tele/M/SENSOR"), message("11:00", "tele/a/b/SENSOR")],
     "device n_messages last_seen",
     [("", 1, at("10:00")), ("M", 2, at("11:00"))],
 )

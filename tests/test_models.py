@@ -332,7 +332,8 @@ def test_a_heater_is_found_across_thirty_hours_and_sixty_fridge_cycles():
 
     meter = [(at("00:00") + timedelta(minutes=minute), watt(minute), None, None) for minute in range(7200)]
     found = disaggregation.disaggregate(writes(METER, meter), writes(PLUG, [])).where("kind = 'appliance'")
-    assert tuples(found, "component", "n_runs", F.round("kwh", 6)) == [("about 100 W", 240, 4), ("about 2000 W", 3, 180)]
+    expected = [("about 100 W", 240, 4), ("about 2000 W", 3, 180)]
+    assert tuples(found, "component", "n_runs", F.round("kwh", 6)) == expected
 
 
 def test_planted_appliances_are_found_and_the_parts_add_up():

@@ -43,7 +43,8 @@ def test_reading_around_rows_skips_folders_and_reaches_the_scan(spark, tmp_path)
     schema = "key int, ts timestamp"
     log = LogTable(spark, str(tmp_path), schema, "ts", key="key")
     log.append(frame(schema, [(key, at("00:00") + timedelta(hours=hour)) for hour in range(96) for key in (1, 2)]))
-    found = log.read_around(frame(schema, [(1, at("23:00")), (2, at("2024-06-12 22:00"))]), F.col("ts"), add_seconds("ts", 7200))
+    wanted = frame(schema, [(1, at("23:00")), (2, at("2024-06-12 22:00"))])
+    found = log.read_around(wanted, F.col("ts"), add_seconds("ts", 7200))
     assert [(key, ts.hour) for key, ts in tuples(found)] == [(1, 23), (1, 0), (2, 22), (2, 23)]
     assert len(found.inputFiles()) == 3
     assert "PushedFilters: [Or(" in found._jdf.queryExecution().executedPlan().toString()
@@ -76,7 +77,8 @@ def test_a_rewrite_replaces_only_the_files_that_it_read_and_only_once_finished(s
     log.compact(lambda stored: stored)
     written = data_files(tmp_path)
     log.compact(lambda stored: stored)
-    assert tuples(log.read(), "n") == [(2,), (7,)] and len(log.read().inputFiles()) == 1 and data_files(tmp_path) == written
+    assert tuples(log.read(), "n") == [(2,), (7,)]
+    assert len(log.read().inputFiles()) == 1 and data_files(tmp_path) == written
 
 
 def test_different_jobs_can_write_to_one_table_at_the_same_time(spark, tmp_path):

@@ -43,7 +43,7 @@ def point_at(table, time):
 
 
 def uploads(*points):
-    rows = [(seq, 1, name, list(tags.items()), list(fields.items()), ts, NOON) for seq, name, tags, fields, ts in points]
+    rows = [(seq, 1, name, [*tags.items()], [*fields.items()], ts, NOON) for seq, name, tags, fields, ts in points]
     return frame("point_writes", rows)
 
 
@@ -88,7 +88,8 @@ def test_uploads_beat_stored_readings_reach_the_repair_and_keep_their_other_fiel
         (3, "meter", {}, {"kwh_total_in": 10.002, "kwh_total_out": 5.0}, at("10:02")),
     )
     upload_points(sent, store.root)
-    assert tuples(repair_meter(spark, store.meter.path, NOON), "watt", "repaired") == [(None, False), (60, False), (60, True)]
+    day = repair_meter(spark, store.meter.path, NOON)
+    assert tuples(day, "watt", "repaired") == [(None, False), (60, False), (60, True)]
     wide = wide_points(store.fields.writes("meter"), METER).where("seq = 2")
     assert tuples(wide, "watt", "other_tags", "other_fields") == [(60, [("via", "usb")], [("supply, V", 230)])]
     undeclared = wide_points(store.fields.writes("meter"), "meter").where("seq = 2")
@@ -138,7 +139,8 @@ def test_a_dump_is_validated_unescaped_and_loaded_once(spark, store, tmp_path):
         "meter,site_id=1 watt=1e999 5": "bad_field",
         "meter,site_id=1 watt=1d 5": "bad_field",
     }
-    first = ["# a comment", "", "meter,site_id=1 watt=1,u=2 60", r"radio\ link,z=\\n\n\,\=\ ,site_id=-2,a=ü x\=y=-.5 -1"]
+    first = ["# a comment", "", "meter,site_id=1 watt=1,u=2 60"]
+    first += [r"radio\ link,z=\\n\n\,\=\ ,site_id=-2,a=ü x\=y=-.5 -1"]
     second = ["meter,site_id=1 watt=9 60", "meter,site_id=1 watt=3 60", *faults]
     (tmp_path / "dump").mkdir()
     for name, lines in {"b": second, "a": first}.items():

@@ -39,7 +39,7 @@ JOBS = {
 
 
 def deliver_roughly(spark, name, data_dir, folder):
-    """Three overlapping deliveries in random order. The second crashes after its writes, is compacted and comes again."""
+    """Three overlapping deliveries in random order. The second crashes, is compacted and comes again."""
     job_class, tables = JOBS[name]
     devices = table_path(data_dir, "devices")
     extra = {monitors.LatestState: [devices], monitors.IngestHealth: [devices], collector.LivePoints: [PLUG]}

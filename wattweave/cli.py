@@ -222,7 +222,10 @@ def _request(args: argparse.Namespace) -> ReportRequest:
 
 _REPORT_OPTIONS = ("output", "run-time", "days", "after", "before", "zone", "solar-room")
 _COMMANDS = {
-    "ingest": (_ingest, ("messages", "devices", "store", "progress", "zone", "interval", "format", "sensor", "subscribe")),
+    "ingest": (
+        _ingest,
+        ("messages", "devices", "store", "progress", "zone", "interval", "format", "sensor", "subscribe"),
+    ),
     "replay": (_replay, ("messages", "devices", "store", "zone", "sensor")),
     "retry": (_retry, ("devices", "store", "zone", "sensor")),
     "upload": (_upload, ("writes", "store")),

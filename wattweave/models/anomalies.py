@@ -19,7 +19,7 @@ _MAD_TO_DEVIATION = 1.4826
 
 
 def hourly_load(meter_writes: DataFrame, solar_writes: DataFrame) -> DataFrame:
-    """Per site and hour with meter power: ``load_w``, whether that is ``pv_estimated``, and the ``n_spikes`` left out."""
+    """Per site and hour with meter power: ``load_w``, ``pv_estimated``, and the ``n_spikes`` left out."""
     meter = field_points(meter_writes, METER, "watt").withColumn("is_meter", F.lit(True))
     solar = field_points(solar_writes, SOLAR, "watt_last").withColumn("is_meter", F.lit(False))
     is_meter, watt = F.col("is_meter"), F.col("watt")
@@ -81,9 +81,10 @@ def unusual_days(
         )
     )
     excess, is_covered = F.col("kwh_load") - F.col("kwh_usual"), F.col("n_hours") >= min_hours
+    whole_day = F.when(is_covered, F.col("kwh_usual"))
     spread = F.greatest(
         typical(F.when(is_covered, F.abs(excess))) * _MAD_TO_DEVIATION,
-        F.greatest("kwh_usual", F.when(~is_covered, typical(F.when(is_covered, F.col("kwh_usual"))))) * _MIN_SPREAD_SHARE,
+        F.coalesce(whole_day, typical(whole_day)) * _MIN_SPREAD_SHARE,
         F.lit(_MIN_SPREAD_KWH),
     )
     score = F.col("score")

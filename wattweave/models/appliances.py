@@ -50,7 +50,8 @@ def appliance_cycles(steps: DataFrame) -> DataFrame:
     however long ago it was and however many other appliances have switched since.
     """
     near = steps.withColumn("shift", F.explode(F.sequence(F.lit(-_ALIKE_BINS), F.lit(_ALIKE_BINS))))
-    listed = near.select("site_id", "start_ts", "step_w", "shift", (power_bin(F.abs("step_w")) + F.col("shift")).alias("bin"))
+    listed_in = (power_bin(F.abs("step_w")) + F.col("shift")).alias("bin")
+    listed = near.select("site_id", "start_ts", "step_w", "shift", listed_in)
     paired = with_previous_row(listed, Series(["site_id", "bin"], "start_ts"), ["step_w"])
     rise, fall = F.col("prev_step_w"), -F.col("step_w")
     return paired.where((F.col("shift") == 0) & (rise > 0) & (fall > 0)).select(

@@ -60,7 +60,8 @@ def _blocks(vectors: DataFrame, n_rows: int, n_blocks: int, seed: int) -> DataFr
 
     series = Series(["table"], "place", "chunk")
     coded = vectors.select("*", F.posexplode(codes("vector")).alias("table", "code"))
-    numbered = with_row_numbers(with_even_chunks(coded.withColumn("place", F.struct("code", "id")), series), series, "row_no")
+    placed = with_even_chunks(coded.withColumn("place", F.struct("code", "id")), series)
+    numbered = with_row_numbers(placed, series, "row_no")
     return numbered.select("table", F.floor((F.col("row_no") - 1) / n_rows * n_blocks).alias("block"), "id", "vector")
 
 

@@ -31,7 +31,7 @@ def minute_balance(meter_points: DataFrame, solar_points: DataFrame) -> DataFram
 
 
 def with_hourly_load(hours: DataFrame) -> DataFrame:
-    """Add ``load_w`` to measured ``meter_w`` and ``pv_w`` per site and ``hour_ts``; it is null only without a meter value.
+    """Add ``load_w`` to ``meter_w`` and ``pv_w`` per site and ``hour_ts``; it is null only if ``meter_w`` is.
 
     Where the solar plug was silent, production is taken to be the site's mean at that time of day: in that
     month, or else ever. ``pv_estimated`` marks the hours in which this adds anything.

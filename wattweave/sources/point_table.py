@@ -48,7 +48,8 @@ class PointTable:
 
     def days(self) -> set[date]:
         """The UTC days that may have writes."""
-        return {day for part in (self._written, self._provisional, self._compacted, self._expired) for day in part.days()}
+        parts = self._written, self._provisional, self._compacted, self._expired
+        return {day for part in parts for day in part.days()}
 
     def writes(self, on_day: Callable[[date], bool] | None = None) -> DataFrame:
         """The writes in force, on all UTC days or on those that ``on_day`` accepts.

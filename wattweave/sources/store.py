@@ -1,4 +1,4 @@
-"""The telemetry store: a table of writes per measurement, the points with free tags and fields, and what was refused."""
+"""The telemetry store: a table of writes per measurement, points with free tags and fields, and all refusals."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -17,6 +17,7 @@ QUARANTINE_SCHEMA = (
     "seq bigint, measurement string, reason string, topic string, payload string, received_at timestamp"
 )
 _RETRY_SCHEMA = "seq bigint, reason string, received_at timestamp, retried_at timestamp"
+_WRITE_SCHEMA = f"{TABLES['point_writes']}, reason string"
 _LINE_SCHEMA = "file_name string, reason string, line_text string, rejected_at timestamp"
 
 
@@ -27,7 +28,7 @@ class Store:
         self.spark, self.root = spark, root
         self.meter, self.plug = self.table(METER), self.table(PLUG)
         self.fields = FieldTable(spark, f"{root}/fields")
-        self.rejected_writes = LogTable(spark, f"{root}/rejected", f"{TABLES['point_writes']}, reason string", "received_at")
+        self.rejected_writes = LogTable(spark, f"{root}/rejected", _WRITE_SCHEMA, "received_at")
         self.rejected_lines = LogTable(spark, f"{root}/rejected_lines", _LINE_SCHEMA, "rejected_at")
         self._quarantine = SharedLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, "received_at")
         self._retries = SharedLog(spark, f"{root}/retries", _RETRY_SCHEMA, "received_at")
@@ -135,7 +136,8 @@ class FieldTable:
 
     def newest(self) -> DataFrame:
         """The write that holds for each point and field."""
-        return self.writes().groupBy(*FIELD_KEYS).agg(F.max_by("field_value", "seq").alias("field_value"), F.max("seq").alias("seq"))
+        fields = self.writes().groupBy(*FIELD_KEYS)
+        return fields.agg(F.max_by("field_value", "seq").alias("field_value"), F.max("seq").alias("seq"))
 
     def _folders(self) -> list[str]:
         folders = (f"{self.path}/{job}" for job in files.list_names(self.spark, self.path))

@@ -98,7 +98,7 @@ class LogTable:
         return self.spark.read.schema(self._fields).option("recursiveFileLookup", True).parquet(*paths)
 
     def read_around(self, wanted: DataFrame, start: Column, end: Column) -> DataFrame:
-        """At least the stored rows that have the key of a ``wanted`` row and a time from its ``start`` until its ``end``.
+        """At least the stored rows with the key of a ``wanted`` row and a time from its ``start`` until its ``end``.
 
         Per stored day, the scan gets two boxes of time by keys. One covers the ranges that much of the fleet asks
         for, usually the last minutes. The other lists the few keys that ask for anything else, such as late senders.
@@ -144,7 +144,8 @@ class LogTable:
         days = F.sequence(*[F.floor(F.col(edge) / 86_400e6).cast("int") for edge in ("first", "last")])
         by_day = ranges.withColumn("day", F.explode(days)).withColumn("day", F.date_from_unix_date("day"))
         is_crowded = F.size("keys") == _MAX_LISTED_KEYS // 2
-        keys = F.slice(F.array_distinct(F.flatten(F.collect_list(F.when(~is_crowded, F.col("keys"))))), 1, _MAX_LISTED_KEYS + 1)
+        few_keys = F.array_distinct(F.flatten(F.collect_list(F.when(~is_crowded, F.col("keys")))))
+        keys = F.slice(few_keys, 1, _MAX_LISTED_KEYS + 1)
         boxes = by_day.where(_among(F.col("day"), stored)).groupBy("day", is_crowded.alias("is_crowded"))
         return boxes.agg(F.min("first").alias("first"), F.max("last").alias("last"), keys.alias("keys")).collect()
 
@@ -166,7 +167,9 @@ class SharedLog:
     has a folder of its own, and a repair can run while ingest goes on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, rewritten_by: Rewrites | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str, rewritten_by: Rewrites | None = None
+    ) -> None:
         self._spark, self._path, self._schema, self._time, self._rewritten_by = spark, path, schema, time, rewritten_by
 
     def of(self, job: str) -> LogTable:
@@ -209,7 +212,7 @@ class RevisedTable:
         self._record(changes.select(*self.keys, "new.*", F.isnull("new").alias("withdrawn")), revision)
 
     def read(self, changes: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The rows that are current, or were ``before`` a revision, in all of ``log`` or in ``changes`` read from it."""
+        """The rows that are current, or were ``before`` a revision, in ``log`` or in ``changes`` read from it."""
         changes = self.log.read() if changes is None else changes
         if before is not None:
             changes = changes.where(F.col("revision") < before)

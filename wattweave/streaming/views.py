@@ -81,8 +81,8 @@ class SlotView(LiveTable):
         history = lookup(earlier.withColumn(self.label, self.slot()), needed, *keys, spread_by="seq", how="left_semi")
         current = self.summarise(history.select(*columns).union(batch.select(*columns)))
         log, slot = self.table.log, F.col(self.label)
-        changes = log.read_days_of(affected, slot) if self.step == DAY else log.read_around(affected, slot, add_seconds(slot, 1))
-        stored = self.table.read(changes, before=revision)
+        moment = day_start(slot, "UTC") if self.step == DAY else slot
+        stored = self.table.read(log.read_around(affected, moment, add_seconds(moment, 1)), before=revision)
         self.table.replace(*(rows.join(affected, keys, "left_semi") for rows in (stored, current)), revision)
 
     def _slots_around(self, batch: DataFrame, ahead: int) -> DataFrame:
