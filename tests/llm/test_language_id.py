@@ -78,6 +78,11 @@ def test_repeats_order_and_partitions_do_not_change_the_model(model):
     assert np.array_equal(fit_languages(frame(LABELLED, ROWS[::-1] + ROWS[:9]).repartition(5)).weights, model.weights)
 
 
+def test_one_huge_text_does_not_crowd_other_languages_out_of_the_sample():
+    model = fit_languages(frame(LABELLED, [*ROWS, (sentence("l0", 2_000_000, 1), "l0")]), max_passages=400)
+    assert [each["lang"] for each in found([sentence(lang, 20, 99) for lang in LEXICONS], model)] == list(LEXICONS)
+
+
 def test_filtering_keeps_repeated_rows_and_clashing_columns(model):
     clean = (sentence("l3", 30, 5), None, 1)
     docs = frame("text string, found string, row int", [clean, clean, (None, "x", 2), ("42", "y", 3)])

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattweave.llm.arrays import list_array, unite
-from wattweave.llm.groups import settle, with_group_totals
+from wattweave.llm.groups import BROADCAST_BYTES, settle, with_group_totals
 from wattweave.operators.components import connected_components
+from wattweave.operators.joins import lookup
 from wattweave.sources.workspace import ship_library
 
 BLOCK_ROWS = 4096
@@ -85,7 +86,7 @@ def duplicate_components(
     found = settle(tiles.applyInArrow(compare, "node long, root long, n_links long"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = settle(degrees.join(connected_components(found.select("node", "root")), "node", "left"))
-    known = members.drop("embedding").join(linked, "node", "left")
+    known = lookup(members.drop("embedding"), linked, "node", spread_by="vec_id", broadcast_bytes=BROADCAST_BYTES)
     component = F.coalesce("root", "node", "vec_id")
     return vectors.join(known, "vec_id", "left").select(
         "vec_id",

@@ -117,9 +117,12 @@ def _sample_passages(labelled: DataFrame, rows_per_language: int, max_passages:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
     n_texts = F.create_map(*[F.lit(value) for size in sizes for value in size]).cast("map<string, long>")
     drawn = rows.where(F.pmod("draw", n_texts[F.col("lang")]) < rows_per_language)
-    passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0))
-    passages = drawn.select("lang", passage.alias("passage")).distinct()
-    return passages.orderBy(F.xxhash64("passage", "lang")).limit(max_passages).toArrow()
+    cut = F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0))
+    passages = drawn.select("lang", cut.alias("number", "passage")).groupBy("lang", "passage")
+    # The chance of a text's passages falls with their number, so that one huge text cannot crowd out the others.
+    passages = passages.agg(F.min("number").alias("number")).withColumn("draw", F.xxhash64("passage", "lang"))
+    cost = F.pmod("draw", F.lit(2**20)) * (F.col("number") + 1)
+    return passages.orderBy(cost, "draw").limit(max_passages).toArrow().sort_by("draw")
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from wattweave.llm.arrays import GOLDEN, list_array, starts_run, unite
 from wattweave.llm.dart_minhash import band_keys, signatures
-from wattweave.llm.groups import settle, with_group_totals
+from wattweave.llm.groups import BROADCAST_BYTES, settle, with_group_totals
 from wattweave.llm.texts import chunks, shingle_hashes, text_function, whole_text
 from wattweave.operators.components import connected_components
+from wattweave.operators.joins import lookup
 
 THRESHOLD = 0.8
 # Two texts of similarity 0.8 share none of these bands with probability 0.00006, and at 0.9 with 3 in 10^11.
@@ -144,7 +145,7 @@ def _compare(rows: DataFrame, keys: list[str], threshold: float, node: str = "do
         roots = nodes[unite(np.arange(len(nodes)), numbers[one], numbers[other])]
         return pa.table({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
 
-    return rows.groupBy(*keys).applyInArrow(connect, "node long, root long")
+    return rows.distinct().groupBy(*keys).applyInArrow(connect, "node long, root long")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -153,7 +154,8 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     known = settle(known.select("pivot", "doc_id", "load", F.coalesce("root", "doc_id").alias("root")))
     classes = known.groupBy("pivot", "root").count()
     main = classes.groupBy("pivot").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("n"))
-    mixed = known.join(settle(main.where(F.col("n") > 1)), "pivot")
+    main = settle(main.where(F.col("n") > 1))
+    mixed = lookup(known, main, "pivot", spread_by="doc_id", how="inner", broadcast_bytes=BROADCAST_BYTES)
     return mixed.select(*known.columns, (F.col("root") != F.col("main")).alias("is_outsider"))
 
 

@@ -35,7 +35,7 @@ WINDOW_BYTES = 100
 BLOCK_BYTES = 2**17
 GROUP_BYTES = 2**19
 
-# Rows are ordered by id and, where different texts share one, by the text's hash.
+# Rows are ordered by id and, where different texts share one or have none, by the text's hash.
 _ROW = ["doc_order", "variant"]
 _WINDOWS = "doc_order long, variant int, start int, stop int"
 _WINDOW_TYPES = {"doc_order": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "stop": pa.int32()}
@@ -106,7 +106,7 @@ def _bytes(text: str) -> Column:
 
 
 def _row_order() -> list[Column]:
-    doc_order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    doc_order = F.coalesce(F.col("doc_id").cast("long"), 2**63 - 1 - F.shiftrightunsigned(F.xxhash64("text"), 32))
     return [doc_order.alias("doc_order"), F.hash("text").alias("variant")]
 
 
@@ -116,7 +116,9 @@ def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
     Only one piece per anchor and batch goes to be counted, and gets the count ``n_total``. The others are known
     to be shared already and are spread by document, so a passage in every text does not pile up in one task.
     """
-    pieces = texts.mapInArrow(partial(_anchor, window=window), f"{_WINDOWS}, anchor long, n_local int")
+    # Sorted, a retried task sees the same batches and picks the same pieces, in whatever order its rows arrive.
+    ordered = texts.sortWithinPartitions(_ROW)
+    pieces = ordered.mapInArrow(partial(_anchor, window=window), f"{_WINDOWS}, anchor long, n_local int")
     salted = pieces.withColumn("salt", F.when(F.col("n_local") == 0, F.col("doc_order")))
     counted = salted.withColumn("n_total", F.sum("n_local").over(Window.partitionBy("anchor", "salt")))
     return settle(counted.where(F.col("n_total") != 1).drop("salt", "n_local"))
