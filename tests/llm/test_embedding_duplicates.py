@@ -32,6 +32,18 @@ def test_links_and_components_equal_brute_force(options):
     assert tuples(found) == brute_force(matrix)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_billion_pairs():
+    draw = np.random.default_rng(2)
+    centre, sideways = np.eye(64)[:2]
+    crowd, on_the_edge = centre + draw.normal(0, 0.01, (45_000, 64)), 0.903 * centre + 0.43 * sideways
+    matrix = np.vstack([on_the_edge, crowd, draw.normal(size=(3000, 64))])
+    touches = crowd @ on_the_edge / np.linalg.norm(crowd, axis=1) / np.linalg.norm(on_the_edge) >= 0.9
+    found = tuples(duplicate_components(frame(VECTORS, enumerate(matrix.tolist()))))
+    assert 0.1 < touches.mean() < 0.9
+    assert [row[1] for row in found] == [touches.sum(), *(44_999 + touches), *[0] * 3000]
+    assert sum(kept for *_, kept in found) == 3001
+
+
 def test_bounds_rule_out_nearly_all_pairs_and_no_link():
     units = clustered()[:1500]
     units = (units / np.linalg.norm(units, axis=1, keepdims=True)).astype(np.float32)

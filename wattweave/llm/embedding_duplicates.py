@@ -8,6 +8,9 @@ Tiles of all vectors against all would still be quadratic. So the signs of rando
 into cells of about one block, in as many tables as it takes for a pair at the threshold to meet nearly for certain
 (Charikar, STOC 2002). A pair counts in the first table in which it meets. A crowded cell is cut into blocks,
 copies of a vector are compared as one, and tasks report counts and one link per vector, never pairs.
+
+Near copies too many for one block form a *crowd*: all within half the threshold's angle of one centre. They are
+linked to each other by the triangle inequality, so their blocks have to meet only the other vectors of a cell.
 """
 
 import math
@@ -21,13 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattweave.llm.arrays import list_array, unite
-from wattweave.llm.groups import BROADCAST_BYTES, settle, with_group_totals
+from wattweave.llm.groups import BROADCAST_BYTES, block_pairs, settle, with_group_totals
+from wattweave.operators.columns import with_columns_once
 from wattweave.operators.components import connected_components
 from wattweave.operators.joins import lookup
 from wattweave.sources.workspace import ship_library
 
 BLOCK_ROWS = 4096
-# The axes are fitted on at most so many vectors, and for no more dimensions. They affect only speed.
+# Axes and crowds are found in at most so many vectors, of no more dimensions. They affect only speed.
 SAMPLE_ROWS = 4096
 
 _TILE_ROWS, _PAIRS_AT_ONCE = 512, 4096
@@ -35,6 +39,8 @@ _TILE_ROWS, _PAIRS_AT_ONCE = 512, 4096
 _STEPS = (0.375, 0.625)
 # Far more than single precision can be off by.
 _SLACK = 1e-3
+_CELL, _LINKS = ["length", "table", "cell"], "node long, root long, n_links long"
+_MAX_CROWDS, _NO_CROWD = 256, -1
 
 
 @dataclass(frozen=True)
@@ -57,6 +63,25 @@ class Cells:
         return (matrix @ planes > 0).reshape(len(matrix), self.n_tables, self.n_bits) @ 2 ** np.arange(self.n_bits)
 
 
+@dataclass(frozen=True)
+class Shape:
+    """Of the vectors of the most common length: the principal ``axes`` and the ``centres`` of crowds, largest first."""
+
+    axes: np.ndarray
+    centres: np.ndarray
+
+    def rotate(self, units: np.ndarray) -> np.ndarray:
+        """The vectors on the principal axes; those of another length stay as they are."""
+        return (units @ self.axes if len(self.axes) == units.shape[1] else units).astype(np.float32)
+
+    def crowd_of(self, units: np.ndarray, threshold: float) -> np.ndarray:
+        """The number of each vector's crowd, if it is in any."""
+        if len(self.axes) != units.shape[1] or not len(self.centres):
+            return np.full(len(units), _NO_CROWD)
+        is_inside = units @ self.centres.T > math.cos(math.acos(threshold) / 2) + 1e-9
+        return np.where(is_inside.any(axis=1), is_inside.argmax(axis=1), _NO_CROWD)
+
+
 def duplicate_components(
     vectors: DataFrame, threshold: float = 0.9, miss_probability: float = 1e-6, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -77,13 +102,11 @@ def duplicate_components(
     distinct = members.where(F.col("vec_id") == F.col("node")).withColumn("length", F.size("embedding")).drop("vec_id")
 
     cells = Cells.sized_for(distinct.count() / block_rows, threshold, miss_probability)
-    axes = _principal_axes(distinct)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, cells, axes, threshold)
-
-    tiles = _block_pairs(distinct, cells, block_rows).groupBy("length", "table", "cell", "low", "high")
-    found = settle(tiles.applyInArrow(compare, "node long, root long, n_links long"))
+    shape = _fit_shape(distinct, threshold, block_rows)
+    dealt = settle(_deal(distinct, cells, shape, threshold))
+    tiles = _tiles(dealt, block_rows).join(distinct.select("node", "embedding"), "node").groupBy(*_CELL, "low", "high")
+    compared = tiles.applyInArrow(lambda tile: _compare(tile, cells, shape, threshold), _LINKS)
+    found = settle(compared.union(_links_within_crowds(dealt)))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = settle(degrees.join(connected_components(found.select("node", "root")), "node", "left"))
     known = lookup(members.drop("embedding"), linked, "node", spread_by="vec_id", broadcast_bytes=BROADCAST_BYTES)
@@ -127,54 +150,75 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _principal_axes(vectors: DataFrame) -> np.ndarray:
-    """For the most common length, the eigenvectors of the unit vectors' second moments, the largest first."""
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=-1, keepdims=True)
+
+
+def _fit_shape(vectors: DataFrame, threshold: float, block_rows: int) -> Shape:
     common = vectors.where(F.col("length") <= SAMPLE_ROWS).groupBy("length").count().orderBy(F.desc("count")).first()
     if common is None:
-        return np.zeros((0, 0))
+        return Shape(np.zeros((0, 0)), np.zeros(0))
     is_drawn = F.pmod(F.xxhash64("node"), F.lit(common["count"])) < SAMPLE_ROWS
     sample = vectors.where((F.col("length") == common["length"]) & is_drawn).limit(SAMPLE_ROWS).toArrow()
-    units = _matrix(sample["embedding"].combine_chunks())
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    return np.linalg.eigh(units.T @ units)[1][:, ::-1].copy()
-
-
-def _block_pairs(vectors: DataFrame, cells: Cells, block_rows: int) -> DataFrame:
-    """Each vector, with its ``own`` block, once for every two blocks ``low`` and ``high`` of a cell that it is in."""
-
-    @F.arrow_udf("array<long>")
-    def cells_of(batch: pa.Array) -> pa.Array:
-        lengths, found = batch.value_lengths().to_numpy(), np.zeros((len(batch), cells.n_tables), np.int64)
+    units = _units(_matrix(sample["embedding"].combine_chunks()))
+    is_near = np.concatenate([part @ units.T >= threshold for part in np.array_split(units, 8)])
+    centres, n_near = [], is_near.sum(axis=1)
+    while len(centres) < _MAX_CROWDS and n_near.max() > max(block_rows * len(units) / common["count"], 2):
+        crowd = is_near[n_near.argmax()] & (n_near > 0)
+        centres.append(_units(units[crowd].sum(axis=0)))
+        n_near = np.where(crowd, 0, n_near - is_near[crowd].sum(axis=0))
+    return Shape(np.linalg.eigh(units.T @ units)[1][:, ::-1].copy(), np.array(centres))
+
+
+def _deal(vectors: DataFrame, cells: Cells, shape: Shape, threshold: float) -> DataFrame:
+    """Each vector's ``crowd`` and its ``cell`` in every ``table``, without its components."""
+
+    @F.arrow_udf("crowd long, cells array<long>")
+    def place(batch: pa.Array) -> pa.Array:
+        lengths = batch.value_lengths().to_numpy()
+        crowd, found = np.zeros(len(batch), np.int64), np.zeros((len(batch), cells.n_tables), np.int64)
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             for part in np.array_split(rows, -(-len(rows) // BLOCK_ROWS)):
-                found[part] = cells.of(_matrix(batch.take(part)))
-        return list_array(found.ravel(), np.arange(len(batch) + 1) * cells.n_tables)
+                matrix = _matrix(batch.take(part))
+                crowd[part], found[part] = shape.crowd_of(_units(matrix), threshold), cells.of(matrix)
+        by_table = list_array(found.ravel(), np.arange(len(batch) + 1) * cells.n_tables)
+        return pa.StructArray.from_arrays([crowd, by_table], ["crowd", "cells"])
 
-    dealt = settle(vectors.select("node", "length", F.posexplode(cells_of("embedding")).alias("table", "cell")))
+    placed = with_columns_once(vectors, {"place": place("embedding")})
+    in_tables = F.posexplode("place.cells").alias("table", "cell")
+    return placed.select("node", "n_copies", "length", "place.crowd", in_tables)
+
+
+def _tiles(dealt: DataFrame, block_rows: int) -> DataFrame:
+    """The ``block_pairs`` of all cells, in which the members of a cell's largest crowd need not meet."""
+    largest = F.min(F.nullif("crowd", F.lit(_NO_CROWD))).alias("largest")
+    marked = with_group_totals(dealt, _CELL, largest, spread_by="node")
+    roles = {"is_outsider": ~F.col("crowd").eqNullSafe(F.col("largest")), "load": F.lit(1)}
     # Cells vary in size, and cutting one doubles its traffic, so blocks may be up to twice the average.
-    n_blocks = F.ceil(F.count("*") / (2 * block_rows)).alias("n_blocks")
-    sized = with_group_totals(dealt, ["length", "table", "cell"], n_blocks, spread_by="node")
-    partner = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    placed = sized.join(vectors.drop("length"), "node").withColumn("partner", partner)
-    own = F.pmod(F.xxhash64("node"), "n_blocks")
-    return placed.withColumns({"own": own, "low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
+    return block_pairs(marked.withColumns(roles), _CELL, "node", 2 * block_rows).drop("largest", *roles)
+
+
+def _links_within_crowds(dealt: DataFrame) -> DataFrame:
+    inside = dealt.where((F.col("table") == 0) & (F.col("crowd") != _NO_CROWD))
+    totals = F.min("node").alias("root"), F.sum("n_copies").alias("n_inside")
+    crowds = with_group_totals(inside, ["crowd"], *totals, spread_by="node")
+    return crowds.select("node", "root", F.col("n_inside") - F.col("n_copies"))
 
 
-def _compare(tile: pa.Table, cells: Cells, axes: np.ndarray, threshold: float) -> pa.Table:
+def _compare(tile: pa.Table, cells: Cells, shape: Shape, threshold: float) -> pa.Table:
     """Compare a block with itself or with another: each linked ``node``, its ``n_links`` and its ``root`` here."""
     tile = tile.sort_by("own")
-    nodes, copies, own = (tile[name].to_numpy() for name in ("node", "n_copies", "own"))
+    nodes, copies, crowd, own = (tile[name].to_numpy() for name in ("node", "n_copies", "crowd", "own"))
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
     matrix = _matrix(tile["embedding"].combine_chunks())
     norms, earlier_cells = np.linalg.norm(matrix, axis=1), cells.of(matrix)[:, :table]
-    units = matrix / norms[:, None]
-    rotated = (units @ axes if len(axes) == units.shape[1] else units).astype(np.float32)
 
     n_links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     left, right = range(np.searchsorted(own, low, "right")), range(np.searchsorted(own, high), len(own))
-    for one, other in close_pairs(rotated, left, right, threshold):
+    for one, other in close_pairs(shape.rotate(_units(matrix)), left, right, threshold):
         is_new = (earlier_cells[one] != earlier_cells[other]).all(axis=1)
+        is_new &= (crowd[one] != crowd[other]) | (crowd[one] == _NO_CROWD)
         one, other = one[is_new], other[is_new]
         is_link = np.einsum("ij,ij->i", matrix[one], matrix[other]) / (norms[one] * norms[other]) >= threshold
         one, other = one[is_link], other[is_link]

@@ -52,3 +52,21 @@ def with_group_totals(
     salted = salted.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.coalesce("_n_salts", F.lit(1))))
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
     return salted.drop("_n_salts").join(copies.drop("_n_salts"), [*keys, "_salt"]).drop("_salt")
+
+
+def block_pairs(members: DataFrame, keys: Sequence[str], member: str, block_load: int) -> DataFrame:
+    """Cut groups into blocks of about ``block_load``, and copy each member to every pair of blocks that has to meet.
+
+    Members have a ``load`` and say whether each ``is_outsider``. The others of a group need not meet each other, so
+    the copies grow only in proportion to their number. A copy has its ``own`` block and the pair's, ``low``
+    and ``high``.
+    """
+    outside = F.col("is_outsider")
+    sides = {"n_outside": outside, "n_inside": ~outside}
+    totals = [F.ceil(F.sum(F.col("load") * side.cast("int")) / block_load).alias(name) for name, side in sides.items()]
+    sized = with_group_totals(members, keys, *totals, spread_by=member).where(F.col("n_outside") > 0)
+    draw, n_outside = F.xxhash64(member), F.col("n_outside")
+    own = F.when(outside, F.pmod(draw, n_outside)).otherwise(n_outside + F.pmod(draw, "n_inside"))
+    partner = F.explode(F.sequence(F.lit(0), n_outside + F.when(outside, F.col("n_inside")).otherwise(0) - 1))
+    paired = sized.select(*members.columns, own.alias("own"), partner.alias("partner"))
+    return paired.withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")}).drop("partner")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wattweave.llm.arrays import GOLDEN, list_array, starts_run, unite
 from wattweave.llm.dart_minhash import band_keys, signatures
-from wattweave.llm.groups import BROADCAST_BYTES, settle, with_group_totals
+from wattweave.llm.groups import BROADCAST_BYTES, block_pairs, settle, with_group_totals
 from wattweave.llm.texts import chunks, shingle_hashes, text_function, whole_text
 from wattweave.operators.components import connected_components
 from wattweave.operators.joins import lookup
@@ -64,8 +64,8 @@ def duplicate_classes(
 
     unsettled = _unsettled(placed.where(F.col("n_blocks") > 1).drop("n_blocks"), roots)
     if not unsettled.isEmpty():
-        tiles = _tiles(_within_reach(unsettled, texts, threshold), block_shingles).join(texts, "doc_id")
-        links = settle(_compare(tiles, ["pivot", "outsider_block", "member_block"], threshold, node="root"))
+        tiles = block_pairs(_within_reach(unsettled, texts, threshold), ["pivot"], "doc_id", block_shingles)
+        links = settle(_compare(tiles.join(texts, "doc_id"), ["pivot", "low", "high"], threshold, node="root"))
         roots = roots if links.isEmpty() else connected_components(links.union(roots))
 
     ids = sketches.select("doc_id").distinct()
@@ -179,17 +179,3 @@ def _within_reach(members: DataFrame, texts: DataFrame, threshold: float) -> Dat
     hopeful = members.join(sizes.where(F.col("size") <= allowed), "doc_id")
     hopeful = with_group_totals(hopeful, ["pivot"], F.min("size").alias("least"), spread_by="doc_id", min_rows=2)
     return settle(hopeful.where((F.col("size") + F.col("least")) / (1 + threshold) <= allowed).select(members.columns))
-
-
-def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Copies of the members such that every block of a group's outsiders meets every later block of the group."""
-    outside = F.col("is_outsider")
-    sides = {"n_outside": outside, "n_inside": ~outside}
-    totals = [F.ceil(F.sum(F.col("load") * side.cast("int")) / block_shingles).alias(n) for n, side in sides.items()]
-    sized = with_group_totals(members, ["pivot"], *totals, spread_by="doc_id").where(F.col("n_outside") > 0)
-    draw, n_outside = F.xxhash64("doc_id"), F.col("n_outside")
-    own = F.when(outside, F.pmod(draw, n_outside)).otherwise(n_outside + F.pmod(draw, "n_inside"))
-    partner = F.explode(F.sequence(F.lit(0), n_outside + F.when(outside, F.col("n_inside")).otherwise(0) - 1))
-    paired = sized.select("pivot", "doc_id", "root", own.alias("own"), partner.alias("partner"))
-    blocks = F.least("own", "partner").alias("outsider_block"), F.greatest("own", "partner").alias("member_block")
-    return paired.select("pivot", "doc_id", "root", *blocks)
