@@ -82,6 +82,7 @@ _OPTIONS = {
     "days": {"type": _days, "help": f"days up to the run time; {PERIOD.days} unless --after or --before is given"},
     "keep-days": {"type": _days, "default": maintenance.RETENTION, "help": "days to keep in full (%(default)s)"},
     "sensor": {"default": METER_SENSOR, "help": "object in which meters put their values (%(default)s)"},
+    "compact": {"action": "store_true", "help": "also merge small files and outdated rows"},
     "subscribe": {"action": "append", "metavar": "FILTER", "help": "take only these topics; may be repeated"},
     "run-time": {"type": _moment, "help": "ISO time with an offset; now by default"},
     "zone": {"default": ZONE, "help": "zone of device clocks and local days (%(default)s)"},
@@ -148,7 +149,10 @@ def _import_extracts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the hourly rollup of a meter log up to date."""
-    HourlyRollup(spark, args.output).refresh(read_input(spark, "meter_readings", args.readings))
+    rollup = HourlyRollup(spark, args.output)
+    rollup.refresh(read_input(spark, "meter_readings", args.readings))
+    if args.compact:
+        rollup.compact()
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -233,7 +237,7 @@ _COMMANDS = {
     "import-lines": (_import_lines, ("dump", "store")),
     "import-registers": (_import_registers, ("readouts", "register-map", "store")),
     "import-extracts": (_import_extracts, ("extracts", "output")),
-    "rollup": (_rollup, ("readings", "output")),
+    "rollup": (_rollup, ("readings", "output", "compact")),
     "repair": (_repair, ("store", "run-time")),
     "repair-solar": (_repair_solar, ("store", "run-time", "solar-room")),
     "retract": (_retract, ("store",)),
