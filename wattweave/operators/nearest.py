@@ -20,7 +20,7 @@ from wattweave.operators.series import Series, with_even_chunks, with_row_number
 from wattweave.sources.workspace import stage
 
 BLOCK_SIZE = 2000
-TABLES_PER_ROUND = 6
+TABLES_PER_ROUND = 12
 
 _N_PROBES = 400
 _CODE_BITS = 48
@@ -35,11 +35,12 @@ def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.95, block_s
     as their true k-th best.
     """
     vectors = stage(vectors.select("id", "vector"))
-    n_rows, truth = vectors.count(), _probe(vectors, k)
+    probes = vectors.orderBy(F.xxhash64("id")).limit(_N_PROBES).toArrow().to_pandas()
+    n_rows, truth = vectors.count(), _needed_scores(probes, vectors, k)
     n_blocks = max(-(-n_rows // max(block_size, 2 * k + 2)), 1)
     found = None
     for number in count():
-        candidates = _search_blocks(_blocks(vectors, n_rows, n_blocks, seed=number), k)
+        candidates = _search_blocks(_blocks(vectors, probes, n_rows, n_blocks, seed=number), k)
         found = stage(_best(candidates if found is None else candidates.union(found.drop("rank")), k))
         found = stage(_best(found.drop("rank").union(_neighbours_of_neighbours(found, vectors)), k))
         is_hit = F.col("score") >= F.col("needed") - 10.0 ** (2 - _DECIMALS)
@@ -48,14 +49,15 @@ def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.95, block_s
             return found
 
 
-def _blocks(vectors: DataFrame, n_rows: int, n_blocks: int, seed: int) -> DataFrame:
-    """Each vector once per ``table``, with its ``block`` there."""
+def _blocks(vectors: DataFrame, sample: pd.DataFrame, n_rows: int, n_blocks: int, seed: int) -> DataFrame:
+    """Each vector once per ``table``, with its ``block`` there. Projections favour where the sample spreads most."""
 
     @F.pandas_udf("array<bigint>")
     def codes(batch: pd.Series) -> pd.Series:
-        matrix = np.stack(batch.tolist())
-        planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], TABLES_PER_ROUND * _CODE_BITS))
-        signs = (matrix @ planes > 0).reshape(len(matrix), TABLES_PER_ROUND, _CODE_BITS)
+        matrix, known = np.stack(batch.tolist()), np.stack(sample["vector"].tolist())
+        centre = known.mean(axis=0)
+        mixtures = np.random.default_rng(seed).standard_normal((len(known), TABLES_PER_ROUND * _CODE_BITS))
+        signs = ((matrix - centre) @ ((known - centre).T @ mixtures) > 0).reshape(-1, TABLES_PER_ROUND, _CODE_BITS)
         return pd.Series(list(signs @ 2 ** np.arange(_CODE_BITS)))
 
     series = Series(["table"], "place", "chunk")
@@ -90,9 +92,9 @@ def _search_blocks(blocks: DataFrame, k: int) -> DataFrame:
     return blocks.groupBy("table", "block").applyInPandas(lambda block: search(block, block), schema)
 
 
-def _probe(vectors: DataFrame, k: int) -> DataFrame:
-    """For a bounded sample of ids, the score ``needed`` to be among the true best ``k``."""
-    probes, search = vectors.orderBy(F.xxhash64("id")).limit(_N_PROBES).toArrow().to_pandas(), _searcher(k)
+def _needed_scores(probes: pd.DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """For each probe, the score ``needed`` to be among its true best ``k``."""
+    search = _searcher(k)
 
     def search_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (search(probes, frame) for frame in frames)
