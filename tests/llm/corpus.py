@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "İstanbul ΟΔΟΣ Straße ǅ ﬁn Å",
     "cafe\u0301 q\u0323\u0307 \u1112\u1161\u11ab",
     "日本語の文章です。 한국어 текст العربية",
-    "👩‍👩‍👧 🙂🙂🙂 ½ ² ٣",
+    "👩‍👩‍👧 🙂🙂🙂 ½ ² ٣ a\u088f's \U000323b0",
     "one<|endoftext|>two !<|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endof",
     "a" * 301,
     "ab" * 200,

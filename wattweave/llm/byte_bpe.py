@@ -17,13 +17,12 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wattweave.llm.arrays import list_array, offsets_of, starts_run
 from wattweave.llm.texts import distinct_parts, flat_bytes, text_function
-from wattweave.llm.vocabularies import read_vocabulary
+from wattweave.llm.vocabularies import read_vocabulary, splitter
 from wattweave.sources.workspace import ship_library
 
 # The pre-tokens of the rank files: English contractions, then letters, digits or signs after one optional space.
@@ -215,7 +214,7 @@ def _codec(rank_file: str) -> Codec:
 
 def _split(words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The pre-tokens of all words, dictionary-encoded, and each word's offsets among them."""
-    find_all = regex.compile(SPLIT_PATTERN).findall
+    find_all = splitter(SPLIT_PATTERN)
     found = [(word,) if word.removeprefix(" ").isalpha() else find_all(word) for word in words.to_numpy(False)]
     pre_tokens = pa.array(list(chain.from_iterable(found)), pa.binary())
     return pre_tokens.dictionary_encode(), offsets_of(np.fromiter(map(len, found), np.int64))

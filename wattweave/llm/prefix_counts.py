@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from wattweave.llm.arrays import list_array, segment_sums
 from wattweave.llm.texts import NOT_BLANK, distinct_parts, flat_bytes, text_function
-from wattweave.llm.vocabularies import read_vocabulary
+from wattweave.llm.vocabularies import read_vocabulary, splitter
 
 # The larger a chunk, the more prefixes its words have in common.
 _CHUNK_BYTES = 8 * 2**20
@@ -132,7 +132,7 @@ class PrefixCounter:
             raise ValueError("the tokenizer is not BPE with word ends")
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"]]
         self._table = PrefixTable(merges, settings["model"]["end_of_word_suffix"])
-        self._split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + r"|\s+").findall
+        self._split = splitter(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + r"|\s+")
         specials = [token["content"] for token in settings["added_tokens"]]
         self._split_specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})").split
         self._normalise = lru_cache(2**16)(Tokenizer.from_str(description).normalizer.normalize_str)

@@ -1,8 +1,11 @@
-"""Finding tokenizer files and bringing them to the executors."""
+"""Finding tokenizer files, bringing them to the executors, and splitting by their patterns."""
 
 import os
+from collections.abc import Callable
 
+import regex
 from pyspark.sql import SparkSession
+from tokenizers import Regex, pre_tokenizers
 
 from wattweave.sources import files
 
@@ -22,3 +25,19 @@ def read_vocabulary(path: str) -> str:
     if (files.total_bytes(spark, path) or 0) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer file")
     return files.read_text(spark, path)
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that lists the matches of a pattern which leaves out no character.
+
+    ``regex`` is quicker, but may know a later version of Unicode than tokenizers do, and so more letters. A word with
+    a character that is not printable here, as recent ones are not, is therefore split by the tokenizers' own engine.
+    """
+    quick, exact = regex.compile(pattern).findall, pre_tokenizers.Split(Regex(pattern), "isolated").pre_tokenize_str
+
+    def split(word: str) -> list[str]:
+        if word.isascii() or word.replace("\n", "").isprintable():
+            return quick(word)
+        return [match for match, _ in exact(word)]
+
+    return split
