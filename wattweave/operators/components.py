@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from wattweave.sources.workspace import stage
 
+_SALTS = 1024
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two columns: each ``node`` with the smallest node of its component, its ``root``.
@@ -32,16 +34,20 @@ def _forms_stars(edges: DataFrame) -> bool:
     return _both_ways(edges).groupBy("centre").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
+def _with_smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Add the ``smallest`` value of each row's key. A hub's rows are joined under many salts, not in one task."""
+    salted = rows.withColumn("salt", F.pmod(F.hash(value), F.lit(_SALTS)))
+    groups = salted.groupBy(key).agg(F.min(value).alias("smallest"), F.collect_set("salt").alias("salt"))
+    return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"])
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node around it."""
-    around = _both_ways(edges)
-    smallest = around.groupBy("centre").agg(F.least(F.min("neighbour"), "centre").alias("root"))
-    larger = around.where(F.col("neighbour") > F.col("centre"))
-    return larger.join(smallest, "centre").select(F.col("neighbour").alias("node"), "root")
+    larger = _with_smallest(_both_ways(edges), "centre", "neighbour").where(F.col("neighbour") > F.col("centre"))
+    return larger.select(F.col("neighbour").alias("node"), F.least("smallest", "centre").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    return _with_smallest(edges, "node", "root").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
