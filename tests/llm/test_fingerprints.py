@@ -3,7 +3,16 @@ from pyspark.sql import functions as F
 
 from tests.helpers import evaluate, frame, tuples
 from tests.llm.corpus import ODD_TEXTS, shingles, words
-from wattweave.llm.fingerprints import as_hex, containment, distinct_shingles, merge, merge_by, resemblance, sketch
+from wattweave.llm.fingerprints import (
+    as_hex,
+    containment,
+    distinct_shingles,
+    merge,
+    merge_by,
+    resemblance,
+    sketch,
+    sketch_each,
+)
 
 
 def estimates(one, other, k):
@@ -37,10 +46,9 @@ def test_equal_shingles_and_only_those_give_equal_fingerprints():
     assert list(map(found.index, found)) == list(map(expected.index, expected))
 
 
-def test_two_columns_of_very_different_size_are_sketched_in_one_step():
-    rows = [(" ".join(words(3000, seed)), "short") for seed in range(400)]
-    sizes = tuples(frame("a string, b string", rows).coalesce(1), F.size(sketch("a")), F.size(sketch("b")))
-    assert sizes == [(128, 1)] * 400
+def test_several_texts_of_a_row_are_sketched_as_each_by_itself():
+    rows = frame("a string, b string", [(" ".join(words(9000, seed)), odd) for seed, odd in enumerate(ODD_TEXTS)])
+    assert tuples(rows.coalesce(1), sketch_each("a", "b")) == tuples(rows, F.array(sketch("a"), sketch("b")))
 
 
 def test_empty_texts_resemble_each_other_and_an_empty_table_stays_empty():

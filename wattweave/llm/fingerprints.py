@@ -6,14 +6,16 @@ All but ``merge_by`` map columns to columns: each row gets its own result, and n
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattweave.llm.arrays import list_array, offsets_of, starts_run
-from wattweave.llm.texts import SHINGLE_WORDS, shingle_hashes, text_function
+from wattweave.llm.texts import SHINGLE_WORDS, chunks, shingle_hashes, text_function, whole_text
+from wattweave.sources.workspace import ship_library
 
 # Resemblance is then estimated with a standard error of at most 0.044.
 SKETCH_SIZE = 128
@@ -27,13 +29,20 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
 
     A shorter text is one shingle, so null, empty and blank texts have the same sketch, of one hash.
     """
+    return text_function(partial(_smallest, k=k, shingle_words=shingle_words), "array<long>")(text)
 
-    def smallest(texts: pa.Array) -> pa.Array:
-        sketches = [bag[starts_run(bag)][:k] for bag in shingle_hashes(texts, shingle_words)]
-        sizes = np.fromiter(map(len, sketches), np.int64)
-        return list_array((np.concatenate(sketches) >> 1).view(np.int64), offsets_of(sizes))
 
-    return text_function(smallest, "array<long>")(text)
+def sketch_each(*texts: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """An array with the ``sketch`` of each of a row's texts. Separate calls would take a Python worker each."""
+    ship_library(SparkSession.active())
+    n_texts = len(texts)
+
+    @F.arrow_udf("array<array<long>>")
+    def sketch_lists(rows: pa.Array) -> pa.Array:
+        sketches = [_smallest(chunk, k, shingle_words) for chunk in chunks(rows.flatten())]
+        return list_array(pa.concat_arrays(sketches), np.arange(len(rows) + 1) * n_texts)
+
+    return sketch_lists(F.array(*map(whole_text, texts)))
 
 
 def merge(one: Column | str, other: Column | str, k: int = SKETCH_SIZE) -> Column:
@@ -76,3 +85,9 @@ def distinct_shingles(hashes: Column | str, k: int = SKETCH_SIZE) -> Column:
 def as_hex(hashes: Column | str) -> Column:
     """A sketch as one string, with sixteen hexadecimal digits per hash."""
     return F.array_join(F.transform(hashes, lambda each: F.lpad(F.hex(each), 16, "0")), "")
+
+
+def _smallest(texts: pa.Array, k: int, shingle_words: int) -> pa.Array:
+    sketches = [bag[starts_run(bag)][:k] for bag in shingle_hashes(texts, shingle_words)]
+    sizes = np.fromiter(map(len, sketches), np.int64)
+    return list_array((np.concatenate(sketches) >> 1).view(np.int64), offsets_of(sizes))
