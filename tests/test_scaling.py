@@ -11,6 +11,7 @@ from wattweave.cli import QUERIES
 from wattweave.operators.points import merge_points
 from wattweave.plans.power import meter_power
 from wattweave.schemas import METER
+from wattweave.sources.inputs import read_table
 from wattweave.sources.tables import LogTable
 
 
@@ -43,6 +44,32 @@ def test_a_payload_is_parsed_once(spark, messy_dir):
     assert final_plan(QUERIES["decode_plug_messages"](spark, messy_dir)).count("from_json") == 1
 
 
+def shuffled_rows(plan):
+    """The number of rows that each shuffle of an executed plan wrote."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return shuffled_rows(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+    return own + [rows for number in range(children.size()) for rows in shuffled_rows(children.apply(number))]
+
+
+@pytest.mark.parametrize(("name", "n_shuffles"), [("fill_meter_gaps", 2), ("fill_plug_gaps", 2), ("minute_balance", 4)])
+def test_gap_filling_shuffles_an_input_only_to_merge_it_and_to_split_it_by_day(spark, sample_dir, name, n_shuffles):
+    execution = QUERIES[name](spark, sample_dir)._jdf.queryExecution()
+    execution.toRdd().count()
+    sizes = shuffled_rows(execution.executedPlan())
+    assert sum(size > max(sizes) / 10 for size in sizes) == n_shuffles
+
+
+def test_decoding_shuffles_no_payload_of_an_input_that_fills_the_cores(spark, messy_dir, tmp_path):
+    messages = read_table(spark, messy_dir, "messages")
+    messages.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/messages.parquet")
+    read_table(spark, messy_dir, "devices").write.parquet(f"{tmp_path}/devices.parquet")
+    plan = final_plan(QUERIES["decode_meter_messages"](spark, str(tmp_path)))
+    after_shuffle, _ = re.split(r"\bExchange", plan)
+    assert "payload" not in after_shuffle
+
+
 def test_filters_and_columns_reach_the_scan(spark, messy_dir):
     plan = final_plan(QUERIES["daily_energy"](spark, messy_dir))
     assert "EqualTo(room,balcony)" in plan

@@ -4,7 +4,8 @@ A series runs from the minute of its first point to that of its last, so an outa
 going on is not filled. Only power is estimated; counters stay null in a minute without readings.
 
 Until the last step a series travels as *spans*, ``first_slot`` to ``last_slot``: a minute with points
-and the empty minutes before it, cut at UTC midnight.
+and the empty minutes before it, cut at UTC midnight. Spans stay in the task that holds their day's points, and
+only the pieces of gaps that lie on earlier days are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattweave.functions.numbers import round_half_even
-from wattweave.functions.timestamps import MINUTE, add_seconds, floor_time
+from wattweave.functions.timestamps import DAY, MINUTE, add_seconds, floor_time
 from wattweave.operators.grid import cut_at_midnight, explode_slots, resample
 from wattweave.operators.points import last_value
-from wattweave.operators.series import Series, backfill, own_or_next, with_following_rows
+from wattweave.operators.series import Series, next_value, own_or_next
 from wattweave.plans.power import meter_power, plug_power
 from wattweave.schemas import METER, PLUG, SOLAR, Measurement
 
@@ -36,7 +37,7 @@ def plug_minutes(points: DataFrame, keys: Sequence[str] = PLUG.keys) -> DataFram
 
 def estimated_spans(points: DataFrame, keys: Sequence[str] = METER.keys) -> DataFrame:
     """The estimated ``meter_minutes`` as spans of one ``watt``, ``first_slot`` to ``last_slot``, within a UTC day."""
-    spans = backfill(_meter_spans(points, keys), Series(keys, "last_slot"), "derived")
+    spans = _backfilled(_meter_spans(points, keys), keys)
     last_slot = add_seconds("last_slot", F.when(F.isnotnull("measured"), -MINUTE).otherwise(0)).alias("last_slot")
     estimated = spans.select(*keys, "first_slot", last_slot, round_half_even(F.col("derived"), 1).alias("watt"))
     return estimated.where(F.isnotnull("watt") & (F.col("first_slot") <= F.col("last_slot")))
@@ -59,7 +60,7 @@ def align_minutes(meter_points: DataFrame, solar_points: DataFrame) -> DataFrame
     meter, solar = (
         spans.select(
             *series.chunk_keys,
-            add_seconds("last_slot", offset).alias("place"),
+            add_seconds("place", offset).alias("place"),
             F.col("derived").alias(name),
             F.col("measured").alias(f"{name}_measured"),
             F.col("first_slot").alias(f"{name}_from"),
@@ -75,9 +76,7 @@ def align_minutes(meter_points: DataFrame, solar_points: DataFrame) -> DataFrame
         covering[f"{measured}_at"] = own_or_next(F.when(F.isnotnull(measured), F.col("place")), series)
         power = _power(_only_in(floor_time(f"{measured}_at", MINUTE), measured), name)
         powers.append(F.when(F.col(start) <= F.col("minute_ts"), power).alias(name))
-    timeline = with_following_rows(
-        meter.unionByName(solar, allowMissingColumns=True), series, list(sides), lambda rows: rows.withColumns(covering)
-    )
+    timeline = meter.unionByName(solar, allowMissingColumns=True).withColumns(covering)
     first_slot = F.greatest(_minute_after("prev_place"), F.least(*[f"{name}_from" for name in sides]))
     stretches = timeline.withColumns({"first_slot": first_slot, "last_slot": floor_time("place", MINUTE)})
     minutes = explode_slots(stretches.where("first_slot <= last_slot"), MINUTE, "minute_ts")
@@ -97,20 +96,40 @@ def _closing_counters(measurement: Measurement) -> dict[str, Column]:
 
 
 def _spans(points: DataFrame, keys: Sequence[str], gauge: str, derived: str, kept: Mapping[str, Column]) -> DataFrame:
-    """Spans with the ``measured`` power and ``kept`` aggregates of their last minute, and their ``derived`` power."""
-    of_minute = {"measured": F.avg(gauge), **kept}
+    """Spans with the ``measured`` power and ``kept`` aggregates of their last minute, and their ``derived`` power.
+
+    They are partitioned by series and ``utc_day``, and ordered by ``place``. Every day but the last ends with a piece
+    of the gap that follows it. That may be empty, and brings the next derived power from however far ahead.
+    """
+    series, of_minute = Series(keys), {"measured": F.avg(gauge), **kept}
     of_span = {"derived": F.avg(derived), "prev_ts": F.min("prev_ts")}
     aggregates = [aggregate.alias(name) for name, aggregate in (of_minute | of_span).items()]
-    occupied = resample(points, [*keys, "utc_day"], MINUTE, "occupied_ts", *aggregates)
-    bounds = {"first_slot": F.least(_minute_after("prev_ts"), "occupied_ts"), "last_slot": F.col("occupied_ts")}
-    ends_occupied = F.col("last_slot") == F.col("occupied_ts")
-    readings = {name: F.when(ends_occupied, F.col(name)) for name in of_minute}
-    return cut_at_midnight(occupied.withColumns(bounds), MINUTE).withColumns(readings).drop("prev_ts", "occupied_ts")
+    occupied = resample(points, series.chunk_keys, MINUTE, "place", *aggregates)
+    midnight = floor_time("place", DAY)
+    own_start = F.greatest(F.least(_minute_after("prev_ts"), "place"), midnight)
+    staying = occupied.withColumns({"first_slot": own_start, "last_slot": F.col("place")})
+
+    # Each day's first minute is taken whole, so that both branches need the same columns and share their shuffle.
+    openers = occupied.groupBy(*series.chunk_keys).agg(
+        *[F.min_by(name, "place").alias(name) for name in ("place", "prev_ts", *of_minute)],
+        F.min_by("derived", F.when(F.isnotnull("derived"), F.col("place"))).alias("derived"),
+    )
+    gaps = openers.withColumn("derived", F.coalesce("derived", next_value("derived", series.across_chunks)))
+    bounds = {"first_slot": F.coalesce("prev_ts", "place"), "last_slot": F.col("place")}
+    earlier = cut_at_midnight(gaps.withColumns(bounds), MINUTE).where(F.col("last_slot") < midnight)
+    readings = {name: F.when(F.col("last_slot") == F.col("place"), F.col(name)) for name in of_minute}
+    moved = {"first_slot": F.greatest("first_slot", _minute_after("prev_ts")), "place": add_seconds("last_slot", 30)}
+    return staying.unionByName(series.split(earlier.withColumns(readings | moved))).drop("prev_ts")
+
+
+def _backfilled(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The spans that have a minute, each with the first ``derived`` power from its own on."""
+    return spans.withColumn("derived", own_or_next("derived", Series(keys, "place"))).where("first_slot <= last_slot")
 
 
 def _fill(spans: DataFrame, keys: Sequence[str], gauge: str, kept: Sequence[str]) -> DataFrame:
     """The minutes of the spans. They are listed after the last shuffle, partitioned by series and ``utc_day``."""
-    filled = backfill(spans, Series(keys, "last_slot"), "derived").withColumn("read_in", F.col("last_slot"))
+    filled = _backfilled(spans, keys).withColumn("read_in", F.col("last_slot"))
     measured = _only_in(F.col("read_in"), "measured")
     return explode_slots(filled, MINUTE, "minute_ts").select(
         *keys,
