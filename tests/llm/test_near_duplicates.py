@@ -71,7 +71,8 @@ def test_the_threshold_itself_links_and_chains_form_one_class():
     assert classes_of(list(map(" ".join, texts))) == [0, 0, 0, 3, 4]
 
 
-def test_groups_cut_into_many_blocks_lose_no_link():
+@pytest.mark.parametrize("block_shingles", [1000, 3000])
+def test_groups_cut_into_many_blocks_lose_no_link(block_shingles):
     draw, base, passage = random.Random(3), words(100, 4), prose(100, 5)
 
     def edited(n_edits):
@@ -81,7 +82,7 @@ def test_groups_cut_into_many_blocks_lose_no_link():
     texts = [edited(draw.randint(1, 4)) for _ in range(120)]
     texts += [f"{passage} {prose(draw.randint(11, 50), seed)}" for seed in range(100, 200)]
     texts += [text + " tail" for text in texts[::9]]
-    assert classes_of(texts, block_shingles=3000) == brute_force(texts)
+    assert classes_of(texts, block_shingles=block_shingles) == brute_force(texts)
 
 
 def test_odd_and_very_long_texts():

@@ -64,7 +64,11 @@ def duplicate_classes(
 
     unsettled = _unsettled(placed.where(F.col("n_blocks") > 1).drop("n_blocks"), roots)
     if not unsettled.isEmpty():
-        tiles = block_pairs(_within_reach(unsettled, texts, threshold), ["pivot"], "doc_id", block_shingles)
+        # Outsiders that fit one block cost linear work as they are; only larger numbers are thinned out first.
+        are_many = F.col("outside_load") > block_shingles
+        few, many = unsettled.where(~are_many), unsettled.where(are_many)
+        hopeful = few if many.isEmpty() else few.union(_within_reach(many, texts, threshold))
+        tiles = block_pairs(hopeful, ["pivot"], "doc_id", block_shingles)
         links = settle(_compare(tiles.join(texts, "doc_id"), ["pivot", "low", "high"], threshold, node="root"))
         roots = roots if links.isEmpty() else connected_components(links.union(roots))
 
@@ -152,11 +156,12 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of groups with several classes: each one's ``root``, and whether it is outside the largest class."""
     known = members.join(roots, F.col("doc_id") == F.col("node"), "left")
     known = settle(known.select("pivot", "doc_id", "load", F.coalesce("root", "doc_id").alias("root")))
-    classes = known.groupBy("pivot", "root").count()
-    main = classes.groupBy("pivot").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("n"))
-    main = settle(main.where(F.col("n") > 1))
-    mixed = lookup(known, main, "pivot", spread_by="doc_id", how="inner", broadcast_bytes=BROADCAST_BYTES)
-    return mixed.select(*known.columns, (F.col("root") != F.col("main")).alias("is_outsider"))
+    classes = known.groupBy("pivot", "root").agg(F.sum("load").alias("load"))
+    main, outside_load = F.max(F.struct("load", "root"))["root"], F.sum("load") - F.max("load")
+    groups = classes.groupBy("pivot").agg(main.alias("main"), outside_load.alias("outside_load"))
+    groups = settle(groups.where(F.col("outside_load") > 0))
+    mixed = lookup(known, groups, "pivot", spread_by="doc_id", how="inner", broadcast_bytes=BROADCAST_BYTES)
+    return mixed.select(*known.columns, "outside_load", (F.col("root") != F.col("main")).alias("is_outsider"))
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
