@@ -106,7 +106,7 @@ def with_following_rows(
 
 
 def own_or_next(value: Column | str, series: Series) -> Column:
-    """A row's value, or else the next one that is not null, inside ``with_following_rows``."""
+    """A row's value, or else the next one in its chunk that is not null; see ``with_following_rows``."""
     return F.last(value, ignorenulls=True).over(series.backwards.rowsBetween(Window.unboundedPreceding, 0))
 
 
