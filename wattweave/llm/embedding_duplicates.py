@@ -98,7 +98,9 @@ def duplicate_components(
     vectors = settle(by_id.agg(F.min("embedding").alias("embedding")))
     usable = F.exists("embedding", lambda x: x != 0) & F.forall("embedding", lambda x: F.abs(x) < math.inf)
     totals = F.min("vec_id").alias("node"), F.count("*").alias("n_copies")
-    members = settle(with_group_totals(vectors.where(usable), ["embedding"], *totals, spread_by="vec_id"))
+    digest = {half: F.xxhash64(F.lit(half), "embedding") for half in ("high", "low")}
+    copies = with_group_totals(vectors.where(usable).withColumns(digest), list(digest), *totals, spread_by="vec_id")
+    members = settle(copies.drop(*digest))
     distinct = members.where(F.col("vec_id") == F.col("node")).withColumn("length", F.size("embedding")).drop("vec_id")
 
     cells = Cells.sized_for(distinct.count() / block_rows, threshold, miss_probability)
@@ -192,8 +194,8 @@ def _deal(vectors: DataFrame, cells: Cells, shape: Shape, threshold: float) -> D
 
 def _tiles(dealt: DataFrame, block_rows: int) -> DataFrame:
     """The ``block_pairs`` of all cells, in which the members of a cell's largest crowd need not meet."""
-    largest = F.min(F.nullif("crowd", F.lit(_NO_CROWD))).alias("largest")
-    marked = with_group_totals(dealt, _CELL, largest, spread_by="node")
+    crowded = dealt.where(F.col("crowd") != _NO_CROWD).groupBy(_CELL).agg(F.min("crowd").alias("largest"))
+    marked = lookup(dealt, crowded, *_CELL, spread_by="node", broadcast_bytes=BROADCAST_BYTES)
     roles = {"is_outsider": ~F.col("crowd").eqNullSafe(F.col("largest")), "load": F.lit(1)}
     # Cells vary in size, and cutting one doubles its traffic, so blocks may be up to twice the average.
     return block_pairs(marked.withColumns(roles), _CELL, "node", 2 * block_rows).drop("largest", *roles)
