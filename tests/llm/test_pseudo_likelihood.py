@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -6,10 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import evaluate, frame, tuples
+from tests.helpers import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, numbered, sample_rows, words
 from wattweave.llm import queries
-from wattweave.llm.pseudo_likelihood import fit_masked_model, score
+from wattweave.llm.pseudo_likelihood import fit_masked_model, score_documents
 from wattweave.llm.window_network import WindowNetwork
 
 LEXICON = sorted(set(words(60, 1)))
@@ -29,13 +30,15 @@ def model():
 
 
 def scores(texts, model):
-    return evaluate("perplexity string", texts, score("perplexity", model))
+    docs = numbered(texts).withColumns({clashing: F.lit("other") for clashing in ("perplexity", "row", "word")})
+    return score_documents(docs, model).toArrow().sort_by("doc_id").drop_columns("doc_id").to_pylist()
 
 
 def test_probabilities_in_a_window_add_up_to_one(model):
-    window = model.network.windows(*model.tokenise(pa.array([" ".join(walk(5, 1))])))[:, [2]]
-    everything = np.arange(len(model.ids))
-    each = model.network.log_probabilities(window.repeat(len(everything), 1), everything)
+    predictor = model.predictor
+    window = predictor.network.windows(*predictor.tokenise(pa.array([" ".join(walk(5, 1))])))[:, [2]]
+    everything = np.arange(len(predictor.ids))
+    each = predictor.network.log_probabilities(window.repeat(len(everything), 1), everything)
     assert np.exp(each).sum() == pytest.approx(1, 1e-5)
 
 
@@ -59,14 +62,38 @@ def test_both_sides_predict_unseen_text_better_than_one_side_could(model):
 
 def test_the_score_sums_every_token_masked_by_itself(model):
     tokens = [*walk(30, 5), "unseen", "?!"]
-    total = 0
+    total, predictor, network = 0, model.predictor, model.predictor.network
     for place in range(len(tokens)):
-        ids, offsets = model.tokenise(pa.array([" ".join(tokens[max(place - 2, 0) : place + 3])]))
-        each = model.network.log_probabilities(model.network.windows(ids, offsets), ids) - model.sharing[ids]
+        ids, offsets = predictor.tokenise(pa.array([" ".join(tokens[max(place - 2, 0) : place + 3])]))
+        each = network.log_probabilities(network.windows(ids, offsets), ids) - predictor.sharing[ids]
         total += each[min(place, 2)]
     assert scores(["before", " ".join(tokens), "after"], model)[1]["log_likelihood"] == pytest.approx(total, rel=1e-5)
 
 
+@pytest.mark.parametrize("n_listed", [0, 60, 10_000])
+def test_words_beyond_the_network_are_as_likely_as_their_counts_whether_listed_or_joined(n_listed):
+    lexicon = sorted(set(words(400, 2)))
+    corpus = ["the", "of"] * 1500 + random.Random(1).choices(lexicon, 1 / np.arange(1, len(lexicon) + 1), k=3000)
+    docs = numbered(" ".join(corpus[first::29]) for first in range(29))
+    model = fit_masked_model(docs, n_words=2, n_averages=1, n_listed=n_listed)
+    assert len(model.listed) <= n_listed
+
+    tokens, network = ["the", *lexicon, "of", *lexicon[::3], "neverseen"], model.predictor.network
+    ids, offsets = model.predictor.tokenise(pa.array([" ".join(tokens)]))
+    times, endings = Counter(corpus), Counter(word.encode()[-1] for word in corpus[3000:])
+    shares = [max(times[word], 1) / (endings[word.encode()[-1]] + 1) for word in tokens if word not in ("the", "of")]
+    expected = network.log_probabilities(network.windows(ids, offsets), ids).sum() + np.log(shares).sum()
+    assert scores([" ".join(tokens)], model)[0]["log_likelihood"] == pytest.approx(expected, rel=1e-6)
+
+
+def test_repeated_rows_and_null_ids_are_each_scored_once():
+    text = " ".join(walk(50, 1))
+    docs = frame("doc_id long, text string", [(1, text), (1, text), (2, text), (None, text), (None, text)])
+    found = score_documents(docs, fit_masked_model(docs, n_words=2, n_averages=1, n_listed=0)).toArrow()
+    assert Counter(found["doc_id"].to_pylist()) == {1: 2, 2: 1, None: 2}
+    assert found["log_likelihood"].to_pylist() == pytest.approx([found["log_likelihood"][0].as_py()] * 5)
+
+
 def test_odd_and_very_long_texts(model):
     found = scores([*ODD_TEXTS, " ".join(walk(300_000, 7))], model)
     assert found[:4] == [{"n_tokens": 0, "log_likelihood": 0.0, "perplexity": None}] * 4
@@ -83,8 +110,8 @@ def test_an_empty_corpus_gives_an_even_model():
 def test_a_model_of_clean_text_finds_held_out_junk_unlikely(spark, sample_dir):
     docs = queries.read_corpus(spark, sample_dir).withColumn("is_junk", F.col("text").rlike("%%%|&&&|###"))
     model = fit_masked_model(docs.where("doc_id % 5 > 0 and not is_junk"))
-    per_character = score("text", model)["log_likelihood"] / F.length("text")
-    rates = tuples(docs.where("doc_id % 5 = 0 or is_junk"), "is_junk", per_character)
+    scored = score_documents(docs.where("doc_id % 5 = 0 or is_junk"), model).join(docs, "doc_id")
+    rates = tuples(scored, "is_junk", F.col("log_likelihood") / F.length("text"))
     junk, clean = ([rate for is_junk, rate in rates if is_junk == wanted] for wanted in (True, False))
     assert np.median(junk) < np.percentile(clean, 10)
 

@@ -3,7 +3,11 @@
 A ``WindowNetwork`` is trained on the corpus and then predicts every token from both sides; a document's score is
 the sum of these conditional log-probabilities. Tokens are lower-cased words and runs of ASCII signs. All
 documents are counted for the vocabulary and all are trained on. Each partition improves a copy of the network,
-and the copies are averaged in a tree after each of several rounds (McDonald, Hall and Mann, NAACL 2010).
+and the copies are averaged in a tree several times an epoch (McDonald, Hall and Mann, NAACL 2010).
+
+The vocabulary is every word of the corpus. The network picks a frequent word directly and any other by its last
+byte, after which the words with that ending are as likely as their counts say. The commoner of these counts travel
+with the tasks. The rest, which grow with the corpus, stay in a table and are joined.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,24 +20,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattweave.llm.arrays import segment_sums
+from wattweave.llm.arrays import list_array, segment_sums
 from wattweave.llm.groups import settle
 from wattweave.llm.texts import NOT_BLANK, chunks, text_function, whole_text, word_hashes
 from wattweave.llm.window_network import WindowNetwork
+from wattweave.operators.joins import lookup
 from wattweave.sources.workspace import ship_library
 
+# So many words' counts, of 16 bytes each, travel with the tasks.
+N_LISTED = 2**17
+
 _WORDS_AND_SIGNS = NOT_BLANK * np.uint8([1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)])
 _N_ENDINGS = 256
 _SHUFFLED_BYTES, _BATCH_TOKENS, _SCORED_AT_ONCE = 2**20, 2048, 2**13
 _LEARNING_RATE = 0.3
+# Joined logarithms are summed as whole numbers, so that their order of arrival does not matter.
+_UNITS_PER_NAT = 2**28
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A network and its vocabulary: the hashes of the frequent ``words``, then one entry per last byte of the others.
+class Predictor:
+    """A network and its entries: the hashes of the frequent ``words``, then one per last byte of the others.
 
-    ``ids`` gives each entry's token id. The probability of a rare word is its entry's, shared evenly with the
-    other rare words of the corpus that end alike and with one for those never seen; ``sharing`` is that cost by id.
+    ``ids`` gives each entry's token id. By id, ``sharing`` is the logarithm of the number of occurrences that share an
+    ending's probability: all in the corpus, and one for words never seen. It is 0 for a frequent word.
     """
 
     words: np.ndarray
@@ -41,11 +51,32 @@ class MaskedModel:
     sharing: np.ndarray
     network: WindowNetwork
 
+    def entries(self, hashes: np.ndarray) -> np.ndarray:
+        """The entry of each word."""
+        entry = pc.index_in(hashes, pa.array(self.words)).fill_null(-1).to_numpy()
+        return np.where(entry < 0, len(self.words) + hashes.astype(np.uint8).astype(np.int32), entry)
+
     def tokenise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, and each text's offsets among them."""
         hashes, offsets = word_hashes(texts, _WORDS_AND_SIGNS)
-        entry = pc.index_in(hashes, pa.array(self.words)).fill_null(-1).to_numpy()
-        return self.ids[np.where(entry < 0, len(self.words) + hashes.astype(np.uint8).astype(np.int32), entry)], offsets
+        return self.ids[self.entries(hashes)], offsets
+
+    def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Each token's log-probability between its neighbours, with an ending standing for a word seen once."""
+        windows, each = self.network.windows(ids, offsets), -self.sharing[ids]
+        for first in range(0, len(ids), _SCORED_AT_ONCE):
+            part = slice(first, first + _SCORED_AT_ONCE)
+            each[part] += self.network.log_probabilities(windows[:, part], ids[part])
+        return each
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A ``predictor``, and the count ``n`` of each ``word`` seen more than once: ``listed`` by hash or ``unlisted``."""
+
+    predictor: Predictor
+    listed: pa.Table
+    unlisted: DataFrame
 
 
 def fit_masked_model(
@@ -54,61 +85,92 @@ def fit_masked_model(
     radius: int = 2,
     width: int = 23,
     mask_rate: float = 0.15,
-    rounds: int = 3,
+    n_averages: int = 3,
     epochs: int = 1,
+    n_listed: int = N_LISTED,
 ) -> MaskedModel:
     """Train on the whole column ``text``, repeated rows as often as they occur.
 
-    An epoch deals the documents over ``rounds`` and masks a share ``mask_rate`` of the tokens in each. The model's
-    size is set by ``n_words``, the ``radius`` of the window and the hidden ``width``, not by the corpus. Equally
-    frequent words enter in the order of their hashes. Without any token, all endings of words are about equally
-    likely. A retried task repeats its draws; another partitioning gives a slightly different network.
+    An epoch deals the documents into ``n_averages`` parts and masks a share ``mask_rate`` of the tokens in each. The
+    network's size is set by ``n_words``, the ``radius`` of the window and the hidden ``width``. Equally frequent words
+    enter it in the order of their hashes. ``n_listed`` bounds what is sent to the tasks and changes no probability.
+    Without any token, all endings of words are about equally likely. A retried task repeats its draws; another
+    partitioning gives a slightly different network.
     """
     ship_library(docs.sparkSession)
     texts = docs.select(whole_text("text").alias("text"))
-    model = _untrained(texts, n_words, radius, width)
-    for step in range(epochs * rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == step % rounds)
-        copies = share.mapInArrow(partial(_train, model=model, mask_rate=mask_rate, step=step), "sums binary")
+    counts = settle(texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    predictor = _untrained(counts, n_words, radius, width)
+    for step in range(epochs * n_averages):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(n_averages)) == step % n_averages)
+        copies = share.mapInArrow(partial(_train, predictor=predictor, mask_rate=mask_rate, step=step), "sums binary")
         total = copies.rdd.map(lambda row: np.frombuffer(row.sums)).treeAggregate(np.zeros(1), np.add, np.add, depth=3)
         if total[0]:
-            weights = (total[1:] / total[0]).astype(np.float32).reshape(model.network.weights.shape)
-            model = replace(model, network=replace(model.network, weights=weights))
-    return model
+            weights = (total[1:] / total[0]).astype(np.float32).reshape(predictor.network.weights.shape)
+            predictor = replace(predictor, network=replace(predictor.network, weights=weights))
+    repeated = counts.where(F.col("n") > 1)
+    is_listed = F.col("n") > _highest_unlisted(repeated, n_listed)
+    return MaskedModel(predictor, repeated.where(is_listed).toArrow().sort_by("word"), repeated.where(~is_listed))
 
 
-def score(text: Column | str, model: MaskedModel) -> Column:
-    """A struct of a whole text's ``n_tokens``, their summed ``log_likelihood``, and the pseudo-``perplexity``.
+def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per row: ``doc_id``, its whole text's ``n_tokens``, their summed ``log_likelihood``, and the ``perplexity``.
 
-    A null, empty or blank text has no tokens, a sum of 0 and a null perplexity. Each row is scored by itself, and
-    no other column is read.
+    A null, empty or blank text has no tokens, a sum of 0 and a null perplexity. A word never seen is as likely as one
+    seen once. Each row is scored by itself, also if it is repeated or its id is null, and other columns are ignored.
     """
-
-    def score_chunk(texts: pa.Array) -> pa.Array:
-        ids, offsets = model.tokenise(texts)
-        windows, each = model.network.windows(ids, offsets), -model.sharing[ids]
-        for first in range(0, len(ids), _SCORED_AT_ONCE):
-            part = slice(first, first + _SCORED_AT_ONCE)
-            each[part] += model.network.log_probabilities(windows[:, part], ids[part])
-        n_tokens, total = np.diff(offsets), segment_sums(each, offsets)
-        perplexity = pa.array(np.exp(-total / np.maximum(n_tokens, 1)), mask=n_tokens == 0)
-        return pa.StructArray.from_arrays([n_tokens, total, perplexity], ["n_tokens", "log_likelihood", "perplexity"])
-
-    return text_function(score_chunk, "n_tokens long, log_likelihood double, perplexity double")(text)
-
-
-def _untrained(texts: DataFrame, n_words: int, radius: int, width: int) -> MaskedModel:
-    counts = settle(texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    row = F.monotonically_increasing_id().alias("row")
+    rows = settle(docs.select("doc_id", _predict("text", model).alias("found")).select(row, "doc_id", "found.*"))
+    table = model.unlisted.select("word", F.round(F.log("n") * _UNITS_PER_NAT).cast("long").alias("gain"))
+    mentions = rows.select("row", F.explode("unlisted").alias("word"))
+    known = lookup(mentions, table, "word", spread_by="row", how="inner", broadcast_bytes=0)
+    gains = known.groupBy("row").agg((F.sum("gain") / _UNITS_PER_NAT).alias("gain"))
+    total = F.col("total") + F.zeroifnull("gain")
+    return rows.join(gains, "row", "left").select(
+        "doc_id", "n_tokens", total.alias("log_likelihood"), F.exp(F.try_divide(-total, "n_tokens")).alias("perplexity")
+    )
+
+
+def _predict(text: str, model: MaskedModel) -> Column:
+    """A text's ``n_tokens``, and their ``total`` log-probability if each ``unlisted`` word had been seen once."""
+    predictor, listed, gains = model.predictor, model.listed["word"].to_numpy(), np.log(model.listed["n"].to_numpy())
+
+    def predict(texts: pa.Array) -> pa.Array:
+        hashes, offsets = word_hashes(texts, _WORDS_AND_SIGNS)
+        entries = predictor.entries(hashes)
+        each = predictor.log_probabilities(predictor.ids[entries], offsets)
+        rare = np.flatnonzero(entries >= len(predictor.words))
+        words = hashes[rare].view(np.int64)
+        place = np.searchsorted(listed, words)
+        is_listed = place < len(listed)
+        is_listed[is_listed] = listed[place[is_listed]] == words[is_listed]
+        each[rare[is_listed]] += gains[place[is_listed]]
+        unlisted = list_array(words[~is_listed], np.searchsorted(rare[~is_listed], offsets))
+        columns = {"n_tokens": np.diff(offsets), "total": segment_sums(each, offsets), "unlisted": unlisted}
+        return pa.StructArray.from_arrays(columns.values(), list(columns))
+
+    return text_function(predict, "n_tokens long, total double, unlisted array<long>")(text)
+
+
+def _highest_unlisted(counts: DataFrame, n_listed: int) -> int:
+    """A count that at most ``n_listed`` words exceed, from a histogram with eight bins for each doubling."""
+    bins = counts.groupBy(F.floor(F.log2("n") * 8)).agg(F.max("n").alias("highest"), F.count("*").alias("n_words"))
+    for highest, n_words in sorted(bins.select("highest", "n_words").collect(), reverse=True):
+        n_listed -= n_words
+        if n_listed < 0:
+            return highest
+    return 0
+
+
+def _untrained(counts: DataFrame, n_words: int, radius: int, width: int) -> Predictor:
     words, n_times = map(np.array, counts.orderBy(F.desc("n"), "word").limit(n_words).toArrow().columns)
-    by_ending = counts.groupBy(F.pmod("word", F.lit(_N_ENDINGS))).agg(F.sum("n"), F.count("*")).toArrow()
-    ending, all_times, all_words = map(np.array, by_ending.columns)
+    ending, all_times = map(np.array, counts.groupBy(F.pmod("word", F.lit(_N_ENDINGS))).sum("n").toArrow().columns)
     rare_times = np.bincount(ending, all_times, _N_ENDINGS) - np.bincount(words % _N_ENDINGS, n_times, _N_ENDINGS)
-    rare_words = np.bincount(ending, all_words, _N_ENDINGS) - np.bincount(words % _N_ENDINGS, minlength=_N_ENDINGS)
     frequency = np.concatenate([n_times, rare_times + 1])
     order = np.argsort(-frequency, kind="stable")
-    sharing = np.pad(np.log1p(rare_words), (len(words), 0))[order]
+    sharing = np.pad(np.log1p(rare_times), (len(words), 0))[order]
     network = WindowNetwork.from_counts(frequency[order], radius, width)
-    return MaskedModel(words.view(np.uint64), np.argsort(order).astype(np.int32), sharing, network)
+    return Predictor(words.view(np.uint64), np.argsort(order).astype(np.int32), sharing, network)
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,14 +180,14 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(
-    batches: Iterable[pa.RecordBatch], model: MaskedModel, mask_rate: float, step: int
+    batches: Iterable[pa.RecordBatch], predictor: Predictor, mask_rate: float, step: int
 ) -> Iterator[pa.RecordBatch]:
     """One row for a partition: the number of tokens it learned from, followed by its weights times that number."""
-    network = replace(model.network, weights=model.network.weights.copy())
+    network = replace(predictor.network, weights=predictor.network.weights.copy())
     squares, draw, n_masked = np.ones_like(network.weights), np.random.default_rng(step), 0
     for batch in batches:
         for texts in chunks(batch["text"], _SHUFFLED_BYTES):
-            ids, offsets = model.tokenise(texts)
+            ids, offsets = predictor.tokenise(texts)
             windows = network.windows(ids, offsets)
             masked = draw.permutation(np.flatnonzero(draw.random(len(ids)) < mask_rate))
             for first in range(0, len(masked), _BATCH_TOKENS):

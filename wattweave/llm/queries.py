@@ -96,8 +96,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-log-likelihood and pseudo-perplexity under a masked model trained on all of them."""
     docs = read_corpus(spark, data_dir)
-    score = pseudo_likelihood.score("text", pseudo_likelihood.fit_masked_model(docs))
-    return docs.select("doc_id", score.alias("score")).select("doc_id", "score.*")
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.fit_masked_model(docs))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
