@@ -5,6 +5,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, sample_rows
@@ -81,6 +82,13 @@ def test_null_ids_repeated_rows_and_clashing_columns():
     assert tuples(without_repeats(docs.limit(0))) == []
 
 
+def test_a_row_that_makes_up_most_of_the_table_is_still_one_document(spark):
+    passage, own = prose(40, 7), prose(150, 8)
+    flood = spark.range(20_000, numPartitions=9).select(F.lit(1), F.lit(f"{passage}|{own}"))
+    found = without_repeats(numbered([passage, None, f"{own}!"]).union(flood)).groupBy("doc_id", "text").count()
+    assert set(tuples(found)) == {(0, passage, 1), (1, None, 1), (1, f"|{own}", 20_000), (2, "!", 1)}
+
+
 def test_one_of_two_texts_under_one_id_keeps_the_passage():
     passage = prose(40, 5)
     docs = frame("doc_id long, text string", [(1, f"<{passage}"), (1, f">{passage}")])

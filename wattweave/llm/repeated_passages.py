@@ -70,13 +70,15 @@ def remove_repeats(
     sent = _shared_pieces(texts, window)
     crowded = sent.where(F.col("n_total") * 2 * window > group_bytes).select("anchor", F.lit(True).alias("crowded"))
     routed = lookup(sent, crowded.distinct(), "anchor", spread_by="doc_order", broadcast_bytes=BROADCAST_BYTES)
-    wanted = routed.groupBy(_ROW).agg(F.collect_list(F.struct("start", "stop", "anchor", "crowded")).alias("pieces"))
-    pieces = texts.join(wanted, _ROW).mapInArrow(partial(_cut, window=window), f"{_WINDOWS}, route long, piece binary")
+    wanted = routed.groupBy(_ROW).agg(F.collect_set(F.struct("start", "stop", "anchor", "crowded")).alias("pieces"))
+    sources = texts.dropDuplicates(_ROW).join(wanted, _ROW)
+    pieces = sources.mapInArrow(partial(_cut, window=window), f"{_WINDOWS}, route long, piece binary")
     groups = pieces.repartition("route").sortWithinPartitions("route", *_ROW, "start")
     firsts = settle(groups.mapInArrow(partial(_first_occurrences, window=window), _WINDOWS))
 
     ranges = sent.select(*firsts.columns, F.lit(False).alias("is_first")).union(firsts.select("*", F.lit(True)))
-    marks = ranges.groupBy(_ROW).agg(F.collect_list(F.struct("start", "stop", "is_first")).alias("ranges"))
+    # Joined as a table of its own, the marks let Spark split the task of a row that is repeated very often.
+    marks = settle(ranges.groupBy(_ROW).agg(F.collect_set(F.struct("start", "stop", "is_first")).alias("ranges")))
 
     @F.arrow_udf("spans array<struct<start: int, stop: int>>, kept binary")
     def remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -125,7 +127,7 @@ def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _anchor(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in map(_once_each, batches):
         data, offsets = flat_bytes(batch["bytes"])
         strides = [_pieces_from(data, offsets, first, window) for first in range(0, len(data) - window + 1, _STRIDE)]
         row, start, stop, anchor, n_times = map(np.concatenate, zip(*strides, strict=True))
@@ -137,6 +139,11 @@ def _anchor(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         yield pa.record_batch(columns, [*_WINDOW_TYPES, "anchor", "n_local"])
 
 
+def _once_each(ordered: pa.RecordBatch) -> pa.RecordBatch:
+    is_new = np.any([starts_run(ordered[name].to_numpy()) for name in _ROW], axis=0)
+    return ordered if is_new.all() else ordered.filter(is_new)
+
+
 def _pieces_from(data: np.ndarray, offsets: np.ndarray, first: int, window: int) -> tuple[np.ndarray, ...]:
     """For a stride of window starts: each piece's row, start, stop and anchor, and how often that occurs in it."""
     hashes, least = _least_hashes(data[first : first + _STRIDE + window - 1], window)
