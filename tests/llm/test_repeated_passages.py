@@ -73,6 +73,13 @@ def test_very_long_and_periodic_texts():
     assert removed(texts) == brute_force(texts, 100)
 
 
+def test_short_periodic_stretches_match_themselves():
+    draw = random.Random(9)
+    units = ["".join(draw.choices("abcdefghijklmnop", k=period)) for period in range(1, 100) for _ in range(3)]
+    texts = [(unit * 102)[: len(unit) + 99 + number % 3] for number, unit in enumerate(units)]
+    assert removed(texts) == brute_force(texts, 100)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns():
     passage = prose(40, 4)
     rows = [(1, passage, "a", 1), (1, passage, "a", 1), (None, f"{passage}!", "b", 2)]

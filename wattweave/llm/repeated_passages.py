@@ -13,9 +13,11 @@ least hash in it. Equal windows have equal anchors, and neighbouring ones mostly
 Hashes only decide where bytes go. Whether they are equal is decided on the bytes, so the result is exact.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -230,34 +232,53 @@ def _earliest(pieces: Iterable[tuple[bytes, tuple]]) -> Iterator[dict[bytes, tup
 
 def _first_occurrences(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """From pieces sorted by route and place, the ranges of windows that occur nowhere earlier."""
-    for block in _blocks(batches):
-        index = RunLengthIndex(list(block))
-        length, source = index.matching_statistics()
-        position, matched = np.arange(len(length), dtype=np.int32), length >= window
-        chain, earliest = follow(np.where(matched, source, position)), position.copy()
-        np.minimum.at(earliest, chain[matched], position[matched])
-        start, stop = _true_ranges((earliest[chain] == position) & (index.bytes_left() >= window))
-        piece = np.searchsorted(index.offsets, start, "right") - 1
-        *row, origin = np.array(list(block.values()))[piece].T
-        shift = origin - index.offsets[piece]
-        yield pa.record_batch([*row, start + shift, stop + shift], pa.schema(_WINDOW_TYPES))
-
-
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[bytes, list[int]]]:
-    """Whole groups of distinct pieces, each piece with its first place, about ``BLOCK_BYTES`` at a time."""
-    block, size, current = {}, 0, None
-    for batch in batches:
-        columns = (batch[name].to_numpy(False).tolist() for name in ("route", "piece", *_ROW, "start"))
-        for route, piece, *place in zip(*columns, strict=True):
-            if route != current and size >= BLOCK_BYTES:
-                yield block
-                block, size = {}, 0
-            current = route
-            if piece not in block:
-                block[piece] = place
-                size += len(piece)
-    if block:
-        yield block
+    for can_match, block in _blocks(_groups(batches), window):
+        places = np.array(list(block.values()))
+        if can_match:
+            piece, start, stop = _unmatched(RunLengthIndex(list(block)), window)
+        else:
+            piece, start, stop = slice(None), 0, np.fromiter(map(len, block), np.int64) - window + 1
+        *row, origin = places[piece].T
+        yield pa.record_batch([*row, origin + start, origin + stop], pa.schema(_WINDOW_TYPES))
+
+
+def _unmatched(index: RunLengthIndex, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranges of windows that match nothing before them in the index: each one's piece, start and stop in it."""
+    length, source = index.matching_statistics()
+    position, matched = np.arange(len(length)), length >= window
+    chain, earliest = follow(np.where(matched, source, position)), position.copy()
+    np.minimum.at(earliest, chain[matched], position[matched])
+    start, stop = _true_ranges((earliest[chain] == position) & (index.bytes_left() >= window))
+    piece = np.searchsorted(index.offsets, start, "right") - 1
+    return piece, start - index.offsets[piece], stop - index.offsets[piece]
+
+
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[bytes, tuple]]:
+    """The distinct pieces of each route, each with its first place."""
+    names = ("route", "piece", *_ROW, "start")
+    columns = ([batch[name].to_numpy(False).tolist() for name in names] for batch in batches)
+    for _, rows in groupby((row for each in columns for row in zip(*each, strict=True)), itemgetter(0)):
+        group: dict[bytes, tuple] = {}
+        for row in rows:
+            group.setdefault(row[1], row[2:])
+        yield group
+
+
+def _blocks(groups: Iterable[dict[bytes, tuple]], window: int) -> Iterator[tuple[bool, dict[bytes, tuple]]]:
+    """Whole groups, about ``BLOCK_BYTES`` at a time, those in which two windows can match apart from the others.
+
+    All windows of a piece cover its middle. So a lone piece matches itself only if that middle also starts earlier.
+    """
+    blocks, sizes = defaultdict(dict), Counter()
+    for group in groups:
+        piece = next(iter(group))
+        can_match = len(group) > 1 or piece.find(piece[-window:window]) < len(piece) - window
+        blocks[can_match] |= group
+        sizes[can_match] += sum(map(len, group))
+        if sizes[can_match] >= BLOCK_BYTES:
+            sizes[can_match] = 0
+            yield can_match, blocks.pop(can_match)
+    yield from blocks.items()
 
 
 def _true_ranges(flags: np.ndarray) -> np.ndarray:
