@@ -91,6 +91,7 @@ _OPTIONS = {
     "format": {"default": "parquet", "choices": ["parquet", "json"], "help": "format of the message files"},
     "batch-size": {"default": BATCH_SIZE, "type": int, "help": "lines per batch (%(default)s)"},
     "batches-per-file": {"default": BATCHES_PER_FILE, "type": int, "help": "1 for a file per batch (%(default)s)"},
+    "gzip": {"action": "store_true", "help": "compress the files"},
 }
 
 
@@ -195,7 +196,7 @@ def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export all points as line protocol."""
-    export_lines(_existing_store(spark, args).writes(), args.output, args.batch_size, args.batches_per_file)
+    export_lines(_existing_store(spark, args).writes(), args.output, args.batch_size, args.batches_per_file, args.gzip)
 
 
 def _export_range(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -246,7 +247,7 @@ _COMMANDS = {
     "compact": (_compact, ("store", "output")),
     "expire": (_expire, ("store", "run-time", "keep-days")),
     "scan": (_scan, ("store", "measurement", "output")),
-    "export-lines": (_export_lines, ("store", "output", "batch-size", "batches-per-file")),
+    "export-lines": (_export_lines, ("store", "output", "batch-size", "batches-per-file", "gzip")),
     "export-range": (_export_range, ("store", "output", "after", "before", "zone")),
 }
 

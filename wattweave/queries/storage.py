@@ -62,10 +62,12 @@ def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.active_series(maintenance.record_series_sketches(spark, writes, new_folder(spark, "sketches")))
 
 
-def export_line_protocol(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Export all points as batches of line protocol and read the lines back."""
+def export_line_protocol(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, gzip: bool = True
+) -> DataFrame:
+    """Export all points as batches of line protocol, by default in gzip files, and read the lines back."""
     data, path = Dataset(spark, data_dir), new_folder(spark, "lines")
-    exports.export_lines({kind: data.writes(kind) for kind in (METER, PLUG)}, path, batch_size)
+    exports.export_lines({kind: data.writes(kind) for kind in (METER, PLUG)}, path, batch_size, gzip=gzip)
     return read_lines(spark, path)
 
 
