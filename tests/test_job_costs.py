@@ -5,7 +5,8 @@ import gzip
 import pytest
 
 from tests import costs
-from tests.helpers import data_files, tuples
+from tests.helpers import at, data_files, tuples
+from wattweave.jobs.report import ReportRequest, cached_extract
 from wattweave.queries import storage
 from wattweave.schemas import METER, PLUG
 
@@ -31,3 +32,12 @@ def test_exported_lines_take_a_fraction_of_their_length_on_disk(spark, steady_di
     texts = [gzip.decompress(file.read_bytes()).decode() for file in data_files(tmp_path)]
     batches = [batch.splitlines() for text in texts for batch in text.split("\n\n")]
     assert sorted(line for batch in batches for line in batch) == lines and max(map(len, batches)) == 1000
+
+
+def test_an_extract_is_merged_without_holding_its_scan_and_stored_densely(spark, steady_dir, tmp_path):
+    log = spark.read.parquet(f"{steady_dir}/meter_readings.parquet")
+    with costs.recorded_stages(spark) as stages:
+        extract = cached_extract(log, METER, str(tmp_path), ReportRequest(at("12:00"), period=None))
+    assert tuples(extract) == tuples(log)
+    assert costs.held_before_shuffles(stages, N_ROWS) == [0]
+    assert bytes_in(tmp_path) < bytes_in(f"{steady_dir}/meter_readings.parquet")
