@@ -7,7 +7,7 @@ import pytest
 from tests import costs
 from tests.helpers import at, data_files, tuples
 from wattweave.jobs.report import ReportRequest, cached_extract
-from wattweave.queries import storage
+from wattweave.queries import storage, streams
 from wattweave.schemas import METER, PLUG
 
 N_ROWS = 20_000
@@ -41,3 +41,9 @@ def test_an_extract_is_merged_without_holding_its_scan_and_stored_densely(spark,
     assert tuples(extract) == tuples(log)
     assert costs.held_before_shuffles(stages, N_ROWS) == [0]
     assert bytes_in(tmp_path) < bytes_in(f"{steady_dir}/meter_readings.parquet")
+
+
+def test_minutes_are_rolled_up_and_read_back_without_holding_a_scan_in_memory(spark, steady_dir):
+    with costs.recorded_stages(spark) as stages:
+        assert streams.stream_minute_power(spark, steady_dir).toArrow().num_rows == N_ROWS
+    assert set(costs.held_before_shuffles(stages, N_ROWS)) == {0}

@@ -26,11 +26,11 @@ from wattweave.schemas import METER, PLUG
 from wattweave.settings import ZONE
 
 
-def meter_rollup(points: DataFrame, step: int, label: str) -> DataFrame:
+def meter_rollup(points: DataFrame, step: int, label: str, keys: Sequence[str] = METER.keys) -> DataFrame:
     """Per site and occupied slot: its points, their power and the closing counters."""
     return resample(
         points,
-        METER.keys,
+        keys,
         step,
         label,
         F.count("*").alias("n_points"),

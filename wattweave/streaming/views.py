@@ -19,6 +19,7 @@ from wattweave.operators.points import (
     field_points,
     first_written,
     last_written,
+    merge_by_day,
     merge_points,
 )
 from wattweave.plans.usage import meter_rollup
@@ -65,7 +66,7 @@ class SlotView(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read_by_day()
 
     def compact(self) -> None:
         self.writes.compact(lambda writes: effective_writes(writes, self.source))
@@ -102,7 +103,10 @@ class MeterRollup(SlotView):
         super().__init__(spark, folder, METER, step, label, columns)
 
     def summarise(self, writes: DataFrame) -> DataFrame:
-        return meter_rollup(merge_points(writes, METER), self.step, self.label)
+        def roll_up(rows: DataFrame, daily: Measurement) -> DataFrame:
+            return meter_rollup(merge_points(rows, daily), self.step, self.label, daily.keys)
+
+        return merge_by_day(writes, METER, roll_up, self.slot())
 
 
 class LiveBalance(SlotView):
@@ -123,8 +127,12 @@ class LiveBalance(SlotView):
 
     def summarise(self, writes: DataFrame) -> DataFrame:
         means = (F.avg("watt").alias("meter_w"), F.avg("watt_last").alias("pv_w"))
+
+        def average(rows: DataFrame, daily: Measurement) -> DataFrame:
+            return resample(merge_points(rows, daily), daily.keys, self.step, self.label, *means)
+
         return (
-            resample(merge_points(writes, self.source), ["site_id"], self.step, self.label, *means)
+            merge_by_day(writes, self.source, average, self.slot())
             .dropna()
             .withColumn("load_w", household_load(F.col("meter_w"), F.col("pv_w")))
             .withColumn("saving_w", self_consumption("load_w", "pv_w"))
@@ -145,8 +153,12 @@ class HighLoadAlerts(SlotView):
     def summarise(self, writes: DataFrame) -> DataFrame:
         sums = (F.count("*").alias("n_points"), F.sum("watt").alias("sum_w"), F.max("watt").alias("max_w"))
         n_points = F.sum("n_points")
+
+        def add_up(rows: DataFrame, daily: Measurement) -> DataFrame:
+            return resample(field_points(rows, daily, "watt"), daily.keys, self.step, "ts", *sums)
+
         return (
-            resample(field_points(writes, self.source, "watt"), ["site_id"], self.step, "ts", *sums)
+            merge_by_day(writes, self.source, add_up, self.slot())
             .withColumn("offset", F.explode(F.lit(list(range(1 - self.span, 1)))))
             .groupBy("site_id", self.slot(F.col("offset")).alias(self.label))
             .agg(n_points.alias("n_points"), (F.sum("sum_w") / n_points).alias("mean_w"), F.max("max_w").alias("max_w"))
