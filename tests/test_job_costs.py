@@ -5,10 +5,11 @@ import gzip
 import pytest
 
 from tests import costs
-from tests.helpers import at, data_files, tuples
+from tests.helpers import at, data_files, tuples, writes
 from wattweave.jobs.report import ReportRequest, cached_extract
 from wattweave.queries import storage, streams
 from wattweave.schemas import METER, PLUG
+from wattweave.sources.point_table import PointTable
 
 N_ROWS = 20_000
 
@@ -47,3 +48,16 @@ def test_minutes_are_rolled_up_and_read_back_without_holding_a_scan_in_memory(sp
     with costs.recorded_stages(spark) as stages:
         assert streams.stream_minute_power(spark, steady_dir).toArrow().num_rows == N_ROWS
     assert set(costs.held_before_shuffles(stages, N_ROWS)) == {0}
+
+
+def test_a_log_is_compacted_and_read_back_with_one_shuffle(spark, steady_dir):
+    with costs.recorded_stages(spark) as stages:
+        assert storage.compact_meter_store(spark, steady_dir).toArrow().num_rows == N_ROWS
+    assert costs.shuffled(stages) < 1.1 * N_ROWS
+
+
+def test_compacted_loads_that_overlap_are_still_merged(spark, tmp_path):
+    table = PointTable(spark, str(tmp_path), METER)
+    table.load_compacted(writes(METER, [(at("10:00"), 7, None, None)], first_seq=5))
+    table.load_compacted(writes(METER, [(at("10:00"), 1, 2, None)]))
+    assert tuples(table.points()) == [(1, at("10:00"), 7, 2, None, 5)]
