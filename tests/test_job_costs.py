@@ -61,3 +61,9 @@ def test_compacted_loads_that_overlap_are_still_merged(spark, tmp_path):
     table.load_compacted(writes(METER, [(at("10:00"), 7, None, None)], first_seq=5))
     table.load_compacted(writes(METER, [(at("10:00"), 1, 2, None)]))
     assert tuples(table.points()) == [(1, at("10:00"), 7, 2, None, 5)]
+
+
+def test_live_points_are_read_back_without_holding_a_scan_in_memory(spark, steady_dir):
+    with costs.recorded_stages(spark) as stages:
+        assert streams.stream_late_upsert(spark, steady_dir).toArrow().num_rows == N_ROWS
+    assert set(costs.held_before_shuffles(stages, N_ROWS)) == {0}
