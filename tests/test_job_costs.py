@@ -67,3 +67,14 @@ def test_live_points_are_read_back_without_holding_a_scan_in_memory(spark, stead
     with costs.recorded_stages(spark) as stages:
         assert streams.stream_late_upsert(spark, steady_dir).toArrow().num_rows == N_ROWS
     assert set(costs.held_before_shuffles(stages, N_ROWS)) == {0}
+
+
+def test_gaps_are_estimated_without_holding_a_scan_in_memory(spark, tmp_path):
+    log = costs.steady_log(spark, METER, N_ROWS + 8).where("seq not between 400 and 407")
+    log.write.parquet(f"{tmp_path}/meter_readings.parquet")
+    with costs.recorded_stages(spark) as stages:
+        assert streams.stream_gap_estimates(spark, str(tmp_path)).toArrow().num_rows == 8
+    # The broadcast list of days takes one page of each task's memory.
+    page = spark.sparkContext._jsc.sc().env().memoryManager().pageSizeBytes()
+    scans = [stage for stage in stages if min(stage.inputRecords(), stage.shuffleWriteRecords()) >= N_ROWS]
+    assert max(stage.peakExecutionMemory() / stage.numTasks() for stage in scans) < page + 2**16

@@ -6,6 +6,7 @@ own, so no estimate before it looks past it. A small index of the days finds the
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from wattweave.functions.timestamps import DAY, HOUR, MINUTE, day_start, slot_number, utc_day
 from wattweave.operators.grid import explode_slots
 from wattweave.operators.joins import lookup
-from wattweave.operators.points import merge_points
+from wattweave.operators.points import merge_by_day
 from wattweave.operators.series import next_value, previous_value
 from wattweave.plans.gaps import estimated_spans
 from wattweave.schemas import METER
@@ -68,7 +69,7 @@ class GapEstimates(LiveTable):
         stretches = materialise(days_to_recompute(index.read(index.log.read_keys_of(batch)), batch))
         writes = log.read_days_of(stretches, day).withColumn("day", utc_day("ts"))
         needed = lookup(writes, stretches, *_SITE_DAY, spread_by="seq", how="inner")
-        points = merge_points(needed, METER, F.max("stretch").alias("stretch"))
+        points = merge_by_day(needed, replace(METER, tags=("stretch",)))
         estimates = estimated_spans(points, ["site_id", "stretch"])
 
         stale_days = stretches.select("site_id", F.explode(F.sequence("rewrite_from", "day")).alias("day"))
@@ -80,7 +81,7 @@ class GapEstimates(LiveTable):
         self._table.replace(outdated, current, revision)
 
     def read(self) -> DataFrame:
-        return explode_slots(self._table.read(), MINUTE, "minute_ts").select("site_id", "minute_ts", "watt")
+        return explode_slots(self._table.read_by_day(), MINUTE, "minute_ts").select("site_id", "minute_ts", "watt")
 
     def compact(self) -> None:
         self._index.compact()
