@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.costs import recorded_stages
 from tests.helpers import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, sample_rows, shingles, words
 from wattweave.llm import queries
@@ -85,6 +86,19 @@ def test_groups_cut_into_many_blocks_lose_no_link(block_shingles):
     assert classes_of(texts, block_shingles=block_shingles) == brute_force(texts)
 
 
+def test_texts_that_resemble_no_other_are_not_shuffled(spark):
+    texts = [prose(5000, seed) for seed in range(100)]
+    texts.append(texts[0] + " tail")
+    docs = frame("doc_id long, text string", enumerate(texts))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with recorded_stages(spark) as stages:
+            assert [class_id for _, class_id, _ in tuples(duplicate_classes(docs))] == [*range(100), 0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 5
+
+
 def test_odd_and_very_long_texts():
     long = prose(450_000, 6)
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, long[:3000], long[3000:].upper()]

@@ -55,6 +55,7 @@ def duplicate_classes(
     banded = sketches.groupBy("digest", "load", "bands").agg(F.min("doc_id").alias("doc_id"))
     buckets = _with_smallest(banded.select("doc_id", "load", F.explode("bands").alias("band")), ["band"])
     members = settle(buckets.groupBy("pivot", "doc_id").agg(F.max("load").alias("load")))
+    texts = _texts_of(members, texts)
 
     n_blocks = F.ceil(F.sum("load") / block_shingles).alias("n_blocks")
     placed = with_group_totals(members, ["pivot"], n_blocks, spread_by="doc_id")
@@ -64,6 +65,7 @@ def duplicate_classes(
 
     unsettled = _unsettled(placed.where(F.col("n_blocks") > 1).drop("n_blocks"), roots)
     if not unsettled.isEmpty():
+        texts = _texts_of(unsettled, texts)
         # Outsiders that fit one block cost linear work as they are; only larger numbers are thinned out first.
         are_many = F.col("outside_load") > block_shingles
         few, many = unsettled.where(~are_many), unsettled.where(are_many)
@@ -133,6 +135,12 @@ def _with_smallest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return with_group_totals(rows, keys, F.min("doc_id").alias("pivot"), spread_by="doc_id", min_rows=2)
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members' texts, set aside so that the joins that follow do not each shuffle all the others."""
+    ids = settle(members.select("doc_id").distinct())
+    return settle(lookup(texts, ids, "doc_id", spread_by="text", how="left_semi", broadcast_bytes=BROADCAST_BYTES))
+
+
 def _block(goes_to_one: Column, n_blocks: str) -> Column:
     """A row's own block, or else a copy of it for each block."""
     own, every = F.array(F.pmod(F.xxhash64("pivot", "doc_id"), n_blocks)), F.sequence(F.lit(0), F.col(n_blocks) - 1)
